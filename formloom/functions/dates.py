@@ -7,8 +7,8 @@ import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from formloom.functions.cells import ColumnOrName, column
-from formloom.functions.values import SPACES, decimal_number, whole_number
+from formloom.functions.cells import ColumnOrName, column, text_array
+from formloom.functions.values import SPACES, decimal_number
 
 FIRST_STUDY_YEAR = 2019
 ASSUMED_MONTH = 6
@@ -18,7 +18,8 @@ MONTH_SUFFIX = "_dtm"
 
 def _study_year(two_digits: Column, as_of_year: int | None) -> Column:
     last_year = as_of_year or datetime.date.today().year
-    return whole_number(two_digits, FIRST_STUDY_YEAR - 2000, last_year - 2000) + 2000
+    endings = text_array(f"{year % 100:02d}" for year in range(FIRST_STUDY_YEAR, last_year + 1))
+    return F.when(F.array_contains(endings, two_digits), two_digits.try_cast("int") + 2000)
 
 
 def clean_year(year: ColumnOrName, as_of_year: int | None = None) -> Column:

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from formloom.errors import SnapshotNotFoundError
 from formloom.names import FORM, RECORD, form_key, id_columns
 from formloom.operators.core import DERIVED_COLUMNS, core_forms, core_from_tables
-from formloom.operators.forms import split_forms, stack_form_tables, stack_forms, unstack_form
+from formloom.operators.forms import (
+    form_table,
+    split_forms,
+    stack_form_tables,
+    stack_forms,
+    unstack_form,
+)
 from formloom.operators.joins import join_by_key
 from formloom.operators.keys import require_unique_keys, settle_repeats
 from formloom.operators.tables import blanks_to_null, empty_table
@@ -92,13 +98,13 @@ def build_snapshot(
     with scratch_folder(spark, "build") as scratch:
         if release.is_text and forms:
             export = materialize(export, f"{scratch}/export")
-        export = blanks_to_null(export)
         if on_repeats == "quarantine" and forms:
             tables, quarantine = _set_repeats_aside(export, forms, in_core, scratch)
         else:
             require_unique_keys(export, forms)
             require_unique_keys(export, in_core, [RECORD])
-            tables, quarantine = split_forms(export, forms), None
+            tables = {form.name: blanks_to_null(form_table(export, form)) for form in forms}
+            quarantine = None
         if in_core:
             core = core_from_tables(tables, in_core)
         else:

@@ -6,11 +6,13 @@ its answers are stored as maps.
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formloom.functions.cells import text_array
 from formloom.functions.delimited import cell_named, first_record, split_cells
 from formloom.functions.headers import is_api_header
 from formloom.functions.values import non_empty
@@ -55,82 +57,65 @@ def split_deliveries(files: DataFrame, out_dir: str, study: str = DEFAULT_STUDY)
     counts.
     """
     spark = files.sparkSession
-    releases = _choose_files(files, study)
-
-    def texts(role: str) -> DataFrame:
-        chosen = releases.where("missing = ''").select(RELEASE, F.col(role).alias("file_path"))
-        return files.where(file_role(study) == role).join(chosen, "file_path")
-
     with scratch_folder(spark, "deliveries") as scratch:
-        plans = materialize(_plan_forms(texts("dictionary"), texts("export")), f"{scratch}/plans")
+        releases = materialize(_inspect_releases(files, study), f"{scratch}/releases")
+        plans = materialize(_plan_forms(files, releases.where("reason IS NULL")), f"{scratch}/plans")
         rows = materialize(_form_rows(files.join(plans, "file_path")), f"{scratch}/rows")
         planned = plans.select(RELEASE, F.explode(f"forms.{FORM}").alias(FORM))
-        audit = materialize(
-            count_keys(rows, planned, form_key(ID_COLUMNS)), dataset_path(out_dir, "audit")
-        )
-        failed = audit.where("NOT passed").groupBy(RELEASE).agg(F.min(FORM).alias(FORM))
-        passing = join_by_key(rows, failed.select(RELEASE), [RELEASE], "left_anti")
-        unreadable = texts("dictionary").where(~_has_dictionary_columns())
-        skipped = (
-            releases.where("missing <> ''")
-            .select(RELEASE, F.concat(F.lit("no file for: "), "missing").alias("reason"))
-            .union(unreadable.select(RELEASE, F.lit("the dictionary lacks a needed column")))
-            .union(failed.select(RELEASE, F.concat(F.lit("repeated keys in "), FORM)))
-        )
-        written = run_together(
-            spark,
-            [
-                lambda: materialize(passing, dataset_path(out_dir, "forms")),
-                lambda: materialize(skipped, dataset_path(out_dir, "skipped")),
-            ],
-        )
-    return Deliveries(audit, *written)
-
-
-def _choose_files(files: DataFrame, study: str) -> DataFrame:
-    """Per release, the path for each role, and the roles that are `missing`."""
-    role = F.col("role")
-    absent = (F.when(F.col(name).isNull(), name) for name in ROLES)
+        audit = count_keys(rows, planned, form_key(ID_COLUMNS))
+        audit = materialize(audit, dataset_path(out_dir, "audit"))
+
+        first_failure = F.concat(F.lit("repeated keys in "), F.min(FORM))
+        failed = audit.where("NOT passed").groupBy(RELEASE).agg(first_failure)
+        outputs = {
+            "forms": join_by_key(rows, failed.select(RELEASE), [RELEASE], "left_anti"),
+            "skipped": releases.where("reason IS NOT NULL").select(RELEASE, "reason").union(failed),
+        }
+        writes = [partial(materialize, t, dataset_path(out_dir, n)) for n, t in outputs.items()]
+        return Deliveries(audit, *run_together(spark, writes))
+
+
+def _inspect_releases(files: DataFrame, study: str) -> DataFrame:
+    """Per release: each role's `file_path` and `header`, and any `reason` to skip the release."""
+    chosen = []
+    for role, separator in SEPARATORS.items():
+        header = split_cells(first_record("file_text", separator), separator).alias("header")
+        file = F.when(F.col("role") == role, F.struct("file_path", header))
+        chosen.append(F.min(file).alias(role))
+    missing = F.concat_ws(", ", *(F.when(F.col(role).isNull(), role) for role in ROLES))
+    header = F.col("dictionary.header")
+    lacking = F.array_join(F.array_except(_dictionary_names(header), header), ", ")
+    reason = F.when(missing != "", F.concat(F.lit("no file for: "), missing)).when(
+        lacking != "", F.concat(F.lit("the dictionary lacks: "), lacking)
+    )
     return (
-        files.select("file_path", delivery_path().alias(RELEASE), file_role(study).alias("role"))
+        files.withColumns({RELEASE: delivery_path(), "role": file_role(study)})
         .where(F.col(RELEASE).isNotNull())
         .groupBy(RELEASE)
-        .agg(*(F.min(F.when(role == name, F.col("file_path"))).alias(name) for name in ROLES))
-        .withColumn("missing", F.concat_ws(", ", *absent))
+        .agg(*chosen)
+        .withColumn("reason", reason)
     )
 
 
-def _header(role: str) -> Column:
-    return split_cells(first_record("file_text", SEPARATORS[role]), SEPARATORS[role])
-
-
 def _dictionary_names(header: Column) -> Column:
     """The names under which a header of this style holds the needed columns."""
-    return F.when(is_api_header(header), F.lit(list(_DICTIONARY_LABELS))).otherwise(
-        F.lit(list(_DICTIONARY_LABELS.values()))
-    )
-
-
-def _has_dictionary_columns() -> Column:
-    header = _header("dictionary")
-    return F.size(F.array_except(_dictionary_names(header), header)) == 0
+    api_names, labels = text_array(_DICTIONARY_LABELS), text_array(_DICTIONARY_LABELS.values())
+    return F.when(is_api_header(header), api_names).otherwise(labels)
 
 
-def _plan_forms(dictionaries: DataFrame, exports: DataFrame) -> DataFrame:
+def _plan_forms(files: DataFrame, releases: DataFrame) -> DataFrame:
     """Per release, its export's `file_path` and its `forms`, with the positions of their cells."""
-    readable = dictionaries.where(_has_dictionary_columns())
+    dictionaries = files.join(releases.select(RELEASE, "dictionary.file_path"), "file_path")
     names = _dictionary_names(F.col("header"))
-    fields = parse_files(readable, SEPARATORS["dictionary"]).where("is_valid").select(
-        RELEASE,
-        *(
-            non_empty(cell_named("header", "cells", names[at])).alias(name)
-            for at, name in enumerate(_DICTIONARY_LABELS)
-        ),
+    needed = (
+        non_empty(cell_named("header", "cells", names[at])).alias(name)
+        for at, name in enumerate(_DICTIONARY_LABELS)
     )
-    columns = exports.select(RELEASE, F.posexplode(_header("export")).alias("position", "column_name"))
+    fields = parse_files(dictionaries, SEPARATORS["dictionary"]).where("is_valid")
+    headers = F.posexplode("export.header").alias("position", "column_name")
     position = F.col("position")
     forms = (
-        form_columns(fields, columns, RELEASE)
+        form_columns(fields.select(RELEASE, *needed), releases.select(RELEASE, headers), RELEASE)
         .where(F.col("kind") != "id")
         .groupBy(RELEASE, FORM)
         .agg(
@@ -140,7 +125,7 @@ def _plan_forms(dictionaries: DataFrame, exports: DataFrame) -> DataFrame:
         .groupBy(RELEASE)
         .agg(F.collect_list(F.struct(FORM, "positions", "checks")).alias("forms"))
     )
-    return exports.select(RELEASE, "file_path").join(forms, RELEASE)
+    return releases.select(RELEASE, "export.file_path").join(forms, RELEASE)
 
 
 def _form_rows(planned_exports: DataFrame) -> DataFrame:

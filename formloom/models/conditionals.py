@@ -7,6 +7,7 @@ A batch has a column per variable: a number or the index of a code, and NaN wher
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -86,10 +87,12 @@ def complete(
 ) -> np.ndarray:
     """Fill the gaps by drawing each variable in turn, given the others, over several sweeps."""
     batch, rows, blocks = batch.copy(), design(batch, levels), _blocks(levels)
-    gaps = {at: np.flatnonzero(np.isnan(batch[:, at])) for at, model in enumerate(models) if model}
-    for at, gap in gaps.items():
+    gaps = [(at, np.flatnonzero(np.isnan(batch[:, at]))) for at, m in enumerate(models) if m]
+    gaps = [(at, gap) for at, gap in gaps if len(gap)]
+    for at, gap in gaps:
         rows[gap, blocks[at]] = models[at].start
-    for step, (at, gap) in enumerate(list(gaps.items()) * _SWEEPS):
+    for sweep, (at, gap) in product(range(_SWEEPS), gaps):
+        step = sweep * len(levels) + at
         scores = rows[gap] @ models[at].slopes + models[at].offset
         chance = _uniform(seeds[gap], 2 * step)
         if levels[at]:

@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formloom.functions.cells import any_filled, column, quoted, text_array
+from formloom.functions.cells import any_filled, column, text_array
 from formloom.functions.values import plain_number
 from formloom.models import conditionals
 from formloom.names import BASELINE, EVENT, RECORD, REFUSED
@@ -147,7 +147,8 @@ def _impute(
     seeded = table.withColumns(
         {"_weight": -F.log(chance), "_seed": F.xxhash64(*key, COPY, F.lit(seed))}
     )
-    stored = materialize(seeded, path)
+    # The rows are small but costly, so they are spread evenly and even a small table is split.
+    stored = materialize(seeded.hint("rebalance"), path, min_task_bytes=1)
     models: Mapping[int, list] = {}
 
     def completed(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -8,11 +8,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formloom.functions.cells import labelled_cells, literal, quoted
+from formloom.functions.cells import labelled_cells, literal, or_null, quoted
 from formloom.names import FORM, data_columns, id_columns
-from formloom.operators.tables import union_all
+from formloom.operators.tables import MAX_COLUMNS_PER_SCAN, union_all
 from formloom.plans.forms import Form
 
+# Half the usual width, because each column is both tested and copied.
+_COLUMNS_PER_SCAN = MAX_COLUMNS_PER_SCAN // 2
+
 
 def form_table(export: DataFrame, form: Form, keep: Sequence[str] = ()) -> DataFrame:
     """A form's rows: `keep`, the id columns, the form's columns in export order, and `form`.
@@ -36,31 +39,49 @@ def stack_forms(export: DataFrame, forms: Sequence[Form]) -> DataFrame:
     """The rows of all forms in one table, so that one shuffle serves any number of forms.
 
     Its columns are `form`, the id columns, and the parallel arrays `names` and `answers`, sorted
-    by name. Arrays that a query leaves unused are never built.
+    by name, with null for ''. Arrays that a query leaves unused are never built. Small forms share
+    a scan of the export.
     """
-    ids = id_columns(export.columns)
-    return union_all(
-        _stacked(export.where(form.holds_row()), form.name, ids, form.columns)
-        for form in forms or [Form.absent()]
+    groups: list[list[Form]] = []
+    for form in forms or [Form.absent()]:
+        if not groups or sum(len(f.columns) for f in (*groups[-1], form)) > _COLUMNS_PER_SCAN:
+            groups.append([])
+        groups[-1].append(form)
+    return union_all(_stack_group(export, group) for group in groups)
+
+
+def _stack_group(export: DataFrame, forms: Sequence[Form]) -> DataFrame:
+    ids, names = id_columns(export.columns), [sorted(form.columns) for form in forms]
+    rows = export.select(
+        *ids,
+        F.expr(f"array({', '.join(_array(map(or_null, own)) for own in names)}) AS answers"),
+        F.posexplode(F.array(*(form.holds_row() for form in forms))).alias("_form_no", "_is_held"),
+    )
+    return rows.where("_is_held").selectExpr(
+        f"{_array(literal(form.name) for form in forms)}[_form_no] AS {FORM}",
+        *ids,
+        f"array({', '.join(_array(map(literal, own)) for own in names)})[_form_no] AS names",
+        "answers[_form_no] AS answers",
     )
 
 
 def stack_form_tables(tables: Mapping[str, DataFrame], keep: Sequence[str] = ()) -> DataFrame:
     """Like `stack_forms`, for one or more forms that are split already."""
-    return union_all(
-        _stacked(table, name, [*keep, *id_columns(table.columns)], answer_columns(table, keep))
-        for name, table in tables.items()
-    )
 
+    def stacked(form: str, table: DataFrame) -> DataFrame:
+        names = sorted(answer_columns(table, keep))
+        return table.selectExpr(
+            f"{literal(form)} AS {FORM}",
+            *map(quoted, [*keep, *id_columns(table.columns)]),
+            f"{_array(map(literal, names))} AS names",
+            f"{_array(map(or_null, names))} AS answers",
+        )
 
-def _stacked(rows: DataFrame, form: str, ids: Sequence[str], columns: Iterable[str]) -> DataFrame:
-    names = sorted(columns)
-    return rows.selectExpr(
-        f"{literal(form)} AS {FORM}",
-        *map(quoted, ids),
-        f"CAST(array({', '.join(map(literal, names))}) AS array<string>) AS names",
-        f"CAST(array({', '.join(map(quoted, names))}) AS array<string>) AS answers",
-    )
+    return union_all(stacked(form, table) for form, table in tables.items())
+
+
+def _array(texts: Iterable[str]) -> str:
+    return f"CAST(array({', '.join(texts)}) AS array<string>)"
 
 
 def unstack_form(stacked: DataFrame, form: Form) -> DataFrame:

@@ -17,7 +17,7 @@ from formloom.functions.cells import quoted
 from formloom.names import FORM, INSTRUMENT, form_key
 from formloom.operators.forms import stack_forms
 from formloom.operators.joins import join_by_key
-from formloom.operators.tables import blanks_to_null, local_table
+from formloom.operators.tables import local_table
 from formloom.plans.forms import Form
 
 
@@ -77,7 +77,7 @@ def describe_repeated_keys(export: DataFrame, forms: Sequence[Form]) -> DataFram
     Returns `form`, the key, `n_rows`, `n_instruments` and `differing_fields` (joined by ',').
     """
     key = [FORM, *form_key(export.columns)]
-    rows = stack_forms(blanks_to_null(export), [replace(f, columns=f.checks) for f in forms])
+    rows = stack_forms(export, [replace(f, columns=f.checks) for f in forms])
     repeated = rows.groupBy(*key).count().where("count > 1").select(*key)
     instrument = F.col(INSTRUMENT) if INSTRUMENT in export.columns else F.lit(None)
     # The instrument rides along as one more field, so that its variants are counted too.

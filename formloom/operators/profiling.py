@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formloom.functions.cells import quoted, text_array
 from formloom.functions.recodes import site_code
 from formloom.names import RECORD, STATUS_SUFFIX, data_columns
-from formloom.operators.tables import local_table, melt
+from formloom.operators.joins import join_by_key
+from formloom.operators.tables import column_groups, local_table, melt, union_all
 from formloom.plans.dictionary import Field, exported_fields, possible_owners
 
 # 2^13 registers give a standard error near 1%, in at most 8 KiB per column and site.
@@ -69,14 +71,12 @@ def code_frequencies(export: DataFrame, fields: Sequence[Field]) -> DataFrame:
     found = answers.groupBy("field_name", "code").agg(
         F.count("*").alias("n_rows"), F.count_distinct(RECORD).alias("n_records")
     )
-    # Summing n_records too keeps both uses of `found` alike, so Spark computes it only once.
-    totals = (
-        found.groupBy("field_name")
-        .agg(F.sum(F.when(F.col("n_records") > 0, F.col("n_rows"))).alias("n_answers"))
-    )
+    # Reading both counts keeps the two uses of `found` alike, so the export is scanned only once.
+    n_answers = F.sum(F.when(F.col("n_records") > 0, F.col("n_rows"))).alias("n_answers")
+    totals = found.groupBy("field_name").agg(n_answers)
     codes = found.join(listed, ["field_name", "code"], "full").fillna(0, ["n_rows", "n_records"])
     # There is at most one total per export column.
-    return codes.join(F.broadcast(totals), "field_name", "left").select(
+    return join_by_key(codes, F.broadcast(totals), ["field_name"]).select(
         "field_name",
         "code",
         "code_label",
@@ -87,18 +87,30 @@ def code_frequencies(export: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 
 def estimate_coverage(export: DataFrame) -> DataFrame:
-    """Per column and site, and over all sites (null): `n_cells` filled, and about how many records.
+    """Per column and site, and over all sites (null): `n_cells` filled, and `approx_records`.
 
     A HyperLogLog sketch per column and site is all that is shuffled. Sites share no records, so
     their estimates add up to the overall one.
     """
-    cells = melt(export, [RECORD], data_columns(export.columns), "column_name")
-    per_site = cells.groupBy("column_name", site_code().alias("site")).agg(
-        F.count("*").alias("n_cells"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(RECORD, _SKETCH_BITS)).alias("approx_records"),
-    )
-    return per_site.groupingSets([["column_name", "site"], ["column_name"]], "column_name", "site").agg(
-        F.sum("n_cells").alias("n_cells"), F.sum("approx_records").alias("approx_records")
+
+    def per_site(columns: Sequence[str]) -> DataFrame:
+        records = [f"if({quoted(name)} <> '', {RECORD}, NULL)" for name in columns]
+        counts = ", ".join(f"count({record})" for record in records)
+        estimates = ", ".join(
+            f"hll_sketch_estimate(hll_sketch_agg({record}, {_SKETCH_BITS}))" for record in records
+        )
+        totals = export.groupBy(site_code().alias("site")).agg(
+            F.expr(f"CAST(array({counts}) AS array<bigint>) AS n_cells"),
+            F.expr(f"CAST(array({estimates}) AS array<bigint>) AS approx_records"),
+        )
+        names = text_array(columns).alias("column_name")
+        return totals.select("site", F.inline(F.arrays_zip(names, "n_cells", "approx_records")))
+
+    return (
+        union_all(map(per_site, column_groups(data_columns(export.columns))))
+        .where("n_cells > 0")
+        .groupingSets([["column_name", "site"], ["column_name"]], "column_name", "site")
+        .agg(F.sum("n_cells").alias("n_cells"), F.sum("approx_records").alias("approx_records"))
     )
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from formloom.functions.cells import cell_array, quoted, text_array
+from formloom.functions.cells import cell_array, or_null, quoted, text_array
 from formloom.names import ID_COLUMNS
 
 # Spark compiles a scan and the steps after it into one loop only up to 100 columns, and the JVM
@@ -40,19 +39,23 @@ def select_columns(table: DataFrame, columns: Iterable[str]) -> DataFrame:
     )
 
 
-def blanks_to_null(export: DataFrame) -> DataFrame:
+def blanks_to_null(table: DataFrame) -> DataFrame:
     """Turn '' into null outside the id columns, so that there is one way to be unanswered."""
-    return export.selectExpr(
-        *(
-            quoted(name) if name in ID_COLUMNS else f"nullif({quoted(name)}, '') AS {quoted(name)}"
-            for name in export.columns
-        )
+    return table.selectExpr(
+        *(c if c in ID_COLUMNS else f"{or_null(c)} AS {quoted(c)}" for c in table.columns)
     )
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    """The rows of one or more tables that have the same columns in the same order."""
-    return reduce(lambda upper, lower: upper.union(lower), tables)
+    """The rows of one or more tables that have the same columns in the same order.
+
+    Spark analyzes both sides of every union anew, so the tables are joined by halves.
+    """
+    first, *others = tables
+    if not others:
+        return first
+    half = len(others) // 2
+    return union_all([first, *others[:half]]).union(union_all(others[half:]))
 
 
 def column_groups(columns: Sequence[str], width: int = MAX_COLUMNS_PER_SCAN) -> list[Sequence[str]]:

@@ -35,7 +35,10 @@ def read_delimited(
         records.withColumn("cells", F.explode(F.array(split_cells("record", separator))))
         .where(F.when(fits, ~is_header).otherwise(F.raise_error(misfit)))
     )
-    named = [f"nullif(cells[{at}], '') AS {quoted(name)}" for at, name in enumerate(header)]
+    named = (
+        f"if(cells[{at}] = '', NULL, cells[{at}]) AS {quoted(name)}"
+        for at, name in enumerate(header)
+    )
     return rows.selectExpr(*(["line_no"] if line_no else []), *named)
 
 

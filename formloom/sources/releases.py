@@ -10,9 +10,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from formloom.errors import IncompleteReleaseError
-from formloom.plans.cohorts import Cohort, resolve_cohort
+from formloom.plans.cohorts import COHORTS, Cohort, resolve_cohort
 from formloom.plans.dictionary import normalize_dictionary
-from formloom.plans.layout import DEFAULT_STUDY, SEPARATORS, release_prefix, role_patterns
+from formloom.plans.layout import (
+    DATASET_SUFFIX,
+    DEFAULT_STUDY,
+    ROLES,
+    SEPARATORS,
+    release_prefix,
+    role_patterns,
+)
 from formloom.sources.delimited import read_delimited
 from formloom.sources.storage import Storage
 
@@ -45,7 +52,8 @@ def open_release(
     study: str = DEFAULT_STUDY,
 ) -> Release:
     """Open the release of a cohort for a date (YYYYMMDD). Only the headers are read so far."""
-    files = find_release_files(spark, find_release(spark, cohort, dt, base_dir, study=study), study)
+    folder = find_release(spark, cohort, dt, base_dir, study=study)
+    files = find_release_files(spark, cohort, folder, study=study)
     dictionary = read_delimited(spark, files["dictionary"], line_no=True)
     return Release(
         export=read_delimited(spark, files["export"], SEPARATORS["export"]),
@@ -80,28 +88,30 @@ def find_release(
 
 
 def find_release_files(
-    spark: SparkSession, folder: str, study: str = DEFAULT_STUDY
+    spark: SparkSession, cohort: Cohort | str, folder: str, *, study: str = DEFAULT_STUDY
 ) -> dict[str, str]:
-    """The path of each role's file at any depth below a folder; of several, the smallest."""
-    patterns = role_patterns(study)
-    found = sorted(_role_files(Storage(spark, folder), folder, patterns))
+    """The path of each role's file at any depth below a folder; of several, the smallest.
+
+    A folder with a file's name is that file, written in parts. The release folders of other
+    cohorts are not searched, so a cohort without a release is never built from theirs.
+    """
+    storage, patterns, own = Storage(spark, folder), role_patterns(study), resolve_cohort(cohort)
+    foreign = tuple(release_prefix(c.name, study) for c in COHORTS if c.name != own.name)
+
+    def matches_below(parent: str) -> Iterator[tuple[str, str]]:
+        for entry in storage.entries(parent):
+            role = next((r for r in ROLES if re.fullmatch(patterns[r], entry.name)), None)
+            if entry.name.startswith((".", *foreign)) or entry.name.endswith(DATASET_SUFFIX):
+                continue
+            if role:
+                yield role, entry.path
+            elif entry.is_folder:
+                yield from matches_below(entry.path)
+
     files: dict[str, str] = {}
-    for role, path in found:
+    for role, path in sorted(matches_below(folder)):
         if files.setdefault(role, path) != path:
             logger.warning("ignoring a second %s, %s, in favour of %s", role, path, files[role])
-    missing = [role for role in patterns if role not in files]
-    if missing:
+    if missing := [role for role in ROLES if role not in files]:
         raise IncompleteReleaseError(f"{folder} has no file for: {', '.join(missing)}")
     return files
-
-
-def _role_files(
-    storage: Storage, folder: str, patterns: dict[str, str]
-) -> Iterator[tuple[str, str]]:
-    """Role and path of each match. A folder with a file's name is that file, written in parts."""
-    for entry in storage.entries(folder):
-        role = next((r for r, p in patterns.items() if re.fullmatch(p, entry.name)), None)
-        if role and not entry.name.startswith("."):
-            yield role, entry.path
-        elif entry.is_folder and not entry.name.endswith(".parquet"):
-            yield from _role_files(storage, entry.path, patterns)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from formloom.sources.storage import Storage, literal_path, unique_child
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MIN_TASK_BYTES = 4 << 20
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -39,7 +40,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[
     return Storage(spark, root).temporary_folder(root, purpose)
 
 
-def materialize(table: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write a table to a new path and return it as read from there, with its lineage cut."""
+def materialize(
+    table: DataFrame, path: str, *partition_by: str, min_task_bytes: int = MIN_TASK_BYTES
+) -> DataFrame:
+    """Write a table to a new path and return it as read from there, with its lineage cut.
+
+    Spark gives every file a task of its own until the cores are used up, however tiny the files
+    are. Here a task gets at least `min_task_bytes`, which also keeps what it writes in few files.
+    """
+    spark = table.sparkSession
     table.write.parquet(path, partitionBy=list(partition_by) or None)
-    return table.sparkSession.read.schema(table.schema).parquet(literal_path(path))
+    n_tasks = 1 + Storage(spark, path).total_size(path) // min_task_bytes
+    return spark.read.schema(table.schema).parquet(literal_path(path)).coalesce(n_tasks)

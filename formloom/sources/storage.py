@@ -72,6 +72,10 @@ class Storage:
         file = self._path(path)
         return self._fs.getFileStatus(file).getLen() if self._fs.isFile(file) else 0
 
+    def total_size(self, folder: str) -> int:
+        """The bytes of all files below a folder."""
+        return self._fs.getContentSummary(self._path(folder)).getLength()
+
     def create(self, path: str, text: str) -> None:
         """Write a small new file, which readers see either whole or not at all."""
         draft = f"{path}.draft"

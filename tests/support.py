@@ -57,6 +57,7 @@ def run_sql(folder: str, sql: str) -> pa.Table:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same names, types and rows, in any row order. Floats may differ by rounding."""
+    actual, expected = _in_utc(actual), _in_utc(expected)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
     order = [(f.name, "ascending") for f in sorted(actual.schema, key=_is_float)]
@@ -70,5 +71,11 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             assert is_close or got == wanted, [t.slice(at, 1).to_pylist() for t in (actual, expected)]
 
 
+def _in_utc(table: pa.Table) -> pa.Table:
+    utc = pa.timestamp("us", "UTC")
+    fields = [f.with_type(utc) if pa.types.is_timestamp(f.type) else f for f in table.schema]
+    return table.cast(pa.schema(fields))
+
+
 def _is_float(field: pa.Field) -> bool:
     return pa.types.is_floating(field.type)
