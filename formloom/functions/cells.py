@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 _ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
+_MAX_PUSHED_COLUMNS = 16
 
 
 def quoted(name: str) -> str:
@@ -51,9 +52,21 @@ def cell_array(names: Iterable[str]) -> Column:
     return F.expr(f"CAST(array({', '.join(map(quoted, names))}) AS array<string>)")
 
 
+def evaluated_once(value: Column) -> Column:
+    """Select a costly value so that Catalyst cannot copy it into each filter that uses it."""
+    return F.explode(F.array(value))
+
+
 def any_filled(names: Iterable[str]) -> Column:
-    """True if one of these cells is neither null nor ''. Otherwise false or null."""
-    return F.expr(" OR ".join(f"{quoted(name)} <> ''" for name in names) or "false")
+    """True if one of these cells is neither null nor ''. Otherwise false or null.
+
+    For a few columns this is a filter by which Parquet skips the pages that hold no answer. For
+    many it is one flat comparison, which compiles to far less code.
+    """
+    cells = [quoted(name) for name in names]
+    if 0 < len(cells) <= _MAX_PUSHED_COLUMNS:
+        return F.expr(" OR ".join(f"{cell} > ''" for cell in cells))
+    return F.expr(f"greatest({', '.join(cells)}) > ''") if cells else F.lit(False)
 
 
 def any_ticked(names: Iterable[str]) -> Column:
@@ -62,9 +75,10 @@ def any_ticked(names: Iterable[str]) -> Column:
 
 
 def row_fingerprint(names: Iterable[str]) -> Column:
-    """A 64-bit hash of these cells that depends on their order and takes null for ''."""
-    cells = "".join(f", coalesce({quoted(name)}, '')" for name in names)
-    return F.expr(f"xxhash64(''{cells})")
+    """A 64-bit hash of these cells and their places."""
+    # The hash passes over nulls, so a constant after each cell keeps the places apart.
+    cells = "".join(f", {quoted(name)}, 0" for name in names)
+    return F.expr(f"xxhash64(0{cells})")
 
 
 def code_bits(names: Sequence[str], codes: Iterable[str], *, negate: bool = False) -> Column:
@@ -79,14 +93,12 @@ def code_bits(names: Sequence[str], codes: Iterable[str], *, negate: bool = Fals
     return F.expr(" | ".join(bits))
 
 
-def labelled_cells(names: ColumnOrName, cells: ColumnOrName) -> Column:
-    """From parallel arrays, 'name=value' for each cell that is not empty, in array order."""
+def render_cells(names: ColumnOrName, cells: ColumnOrName) -> Column:
+    """Parallel arrays as one text, 'a=1|b=2', so that rows of different forms fit one column.
+
+    Empty cells are left out.
+    """
     labelled = F.zip_with(
         names, cells, lambda name, cell: F.when(cell != "", F.concat(name, F.lit("="), cell))
     )
-    return F.array_compact(labelled)
-
-
-def render_cells(names: ColumnOrName, cells: ColumnOrName) -> Column:
-    """A row's cells as one text, 'a=1|b=2', so that rows of different forms fit one column."""
-    return F.array_join(labelled_cells(names, cells), "|")
+    return F.concat_ws("|", labelled)

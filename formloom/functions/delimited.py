@@ -42,10 +42,15 @@ def first_record(text: ColumnOrName, separator: str) -> Column:
     return F.regexp_extract(_terminated(text), _record_pattern(separator), 1)
 
 
+def without_carriage_return(record: ColumnOrName) -> Column:
+    """A record without what a CRLF line end has left at its end."""
+    record = column(record)
+    return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+
+
 def split_cells(record: ColumnOrName, separator: str) -> Column:
-    """The cells of one record, unquoted. The carriage return of a CRLF line end is dropped."""
-    record, sep = column(record), _escaped(separator)
-    record = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    """The cells of one record, unquoted."""
+    record, sep = without_carriage_return(record), _escaped(separator)
     raw_cells = F.regexp_extract_all(
         F.concat(record, F.lit(separator)), F.lit(rf'({_OPEN_QUOTE}"|[^{sep}]*+){sep}'), 1
     )

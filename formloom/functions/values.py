@@ -32,6 +32,11 @@ def plain_number(text: ColumnOrName) -> Column:
     return F.when(matches(text, r"-?[0-9]+(?:\.[0-9]+)?"), column(text).try_cast("double"))
 
 
+def plain_integer(text: ColumnOrName, as_type: str = "bigint") -> Column:
+    """An optional minus and digits. Null also if the number does not fit the type."""
+    return F.when(matches(text, "-?[0-9]+"), column(text).try_cast(as_type))
+
+
 def whole_number(text: ColumnOrName, lowest: int, highest: int) -> Column:
     """Digits only, as an int, if within the bounds. '007' is 7."""
     number = F.when(matches(text, "[0-9]+"), column(text).try_cast("int"))

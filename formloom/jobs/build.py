@@ -7,28 +7,22 @@ from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from formloom.errors import SnapshotNotFoundError
-from formloom.names import FORM, RECORD, form_key, id_columns
+from formloom.names import RECORD
 from formloom.operators.core import DERIVED_COLUMNS, core_forms, core_from_tables
-from formloom.operators.forms import (
-    form_table,
-    split_forms,
-    stack_form_tables,
-    stack_forms,
-    unstack_form,
-)
-from formloom.operators.joins import join_by_key
-from formloom.operators.keys import require_unique_keys, settle_repeats
-from formloom.operators.tables import blanks_to_null, empty_table
+from formloom.operators.forms import split_forms
+from formloom.operators.keys import require_unique_keys
+from formloom.operators.quarantine import rows_of_repeated_records, set_conflicts_aside
+from formloom.operators.tables import blanks_to_null, empty_table, select_columns
 from formloom.plans.cohorts import Cohort, resolve_cohort
 from formloom.plans.dictionary import read_fields
-from formloom.plans.forms import Form, plan_forms
-from formloom.plans.layout import DEFAULT_STUDY, check_date
+from formloom.plans.forms import Form, plan_forms, used_columns
+from formloom.plans.layout import CORE, DEFAULT_STUDY, check_date
 from formloom.sources.releases import Release, open_release
 from formloom.sources.scratch import materialize, scratch_folder
-from formloom.sources.snapshots import Snapshot, read_snapshot, write_snapshot
+from formloom.sources.snapshots import Snapshot, read_snapshot
+from formloom.sources.writing import OnWritten, draft_snapshot, write_snapshot
 
 logger = logging.getLogger(__name__)
 
@@ -45,6 +39,7 @@ def load_cohort(
     recompile: bool = False,
     on_repeats: OnRepeats = "fail",
     study: str = DEFAULT_STUDY,
+    on_written: OnWritten | None = None,
 ) -> Snapshot:
     """The snapshot of a cohort and date, built first if there is no finished one or on `recompile`.
 
@@ -56,7 +51,8 @@ def load_cohort(
             return read_snapshot(spark, cohort, out_dir, check_date(dt), complete_only=True)
         except SnapshotNotFoundError as miss:
             logger.info("%s; building it", miss)
-    return build_snapshot(spark, cohort, dt, release, out_dir, on_repeats=on_repeats, study=study)
+    options = {"on_repeats": on_repeats, "study": study, "on_written": on_written}
+    return build_snapshot(spark, cohort, dt, release, out_dir, **options)
 
 
 def build_snapshot(
@@ -68,6 +64,7 @@ def build_snapshot(
     *,
     on_repeats: OnRepeats = "fail",
     study: str = DEFAULT_STUDY,
+    on_written: OnWritten | None = None,
 ) -> Snapshot:
     """Build `{out_dir}/{cohort}_{dt}`: a dataset per form, and the core.
 
@@ -81,6 +78,8 @@ def build_snapshot(
         on_repeats: What to do when a form repeats a key, or a core form a record. 'fail' raises
             `RepeatedKeyError`. 'quarantine' keeps identical rows once and sets the others aside.
         study: The prefix of the release's folder and file names.
+        on_written: Called with the path of each dataset once it is written, to report progress.
+            If it raises, the build stops.
     """
     cohort = resolve_cohort(cohort)
     check_date(dt)
@@ -89,66 +88,47 @@ def build_snapshot(
     if not isinstance(release, Release):
         release = open_release(spark, cohort, dt, release, study=study)
 
-    export, forms, in_core = release.export, [], []
+    forms, in_core = [], []
     if cohort.has_forms:
-        forms = plan_forms(read_fields(release.dictionary), export.columns, cohort)
+        forms = plan_forms(read_fields(release.dictionary), release.export.columns, cohort)
     if cohort.placeholder_core is None and release.event_map is not None:
         in_core = core_forms(forms, release.event_map, cohort.spine)
 
     with scratch_folder(spark, "build") as scratch:
-        if release.is_text and forms:
-            export = materialize(export, f"{scratch}/export")
+        export = _columnar_export(release, forms, scratch)
         if on_repeats == "quarantine" and forms:
-            tables, quarantine = _set_repeats_aside(export, forms, in_core, scratch)
+            tables, rejected = set_conflicts_aside(export, forms, scratch)
         else:
             require_unique_keys(export, forms)
             require_unique_keys(export, in_core, [RECORD])
-            tables = {form.name: blanks_to_null(form_table(export, form)) for form in forms}
-            quarantine = None
-        if in_core:
-            core = core_from_tables(tables, in_core)
-        else:
-            core = empty_table(spark, cohort.placeholder_core or [RECORD, *DERIVED_COLUMNS])
-        return write_snapshot(spark, cohort, out_dir, dt, tables, core, quarantine)
-
-
-def _set_repeats_aside(
-    export: DataFrame, forms: Sequence[Form], in_core: Sequence[Form], scratch: str
-) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The form tables with one row per key, and the rejected rows.
-
-    One shuffle settles the keys of all forms. Its result is stored by form, so that each table,
-    and the core, is then a plain read. A rejected row has `form`, `reason`, the id columns and a
-    map of its `answers`. With 'conflicting_key' it is missing from its form. With
-    'repeated_record' it is in its form, but not in the core.
-    """
-    key = [FORM, *form_key(export.columns)]
-    rows = stack_forms(export, forms)
-    settled = materialize(settle_repeats(rows.drop("names"), key), f"{scratch}/settled", FORM)
-    kept = settled.where("agreed")
-    tables = {form.name: unstack_form(kept, form) for form in forms}
-
-    disputed = settled.where("NOT agreed").select(*key)
-    rejected = _with_reason(join_by_key(rows, disputed, key, "left_semi"), "conflicting_key")
-    if in_core:
-        core_rows = stack_form_tables({form.name: tables[form.name] for form in in_core})
-        crowded = core_rows.groupBy(FORM, RECORD).count().where("count > 1").drop("count")
-        left_out = join_by_key(core_rows, crowded, [FORM, RECORD], "left_semi")
-        rejected = rejected.union(_with_reason(left_out, "repeated_record"))
-    return tables, rejected
-
-
-def _with_reason(stacked: DataFrame, reason: str) -> DataFrame:
-    answers = F.map_from_arrays("names", "answers").alias("answers")
-    return stacked.select(FORM, F.lit(reason).alias("reason"), *id_columns(stacked.columns), answers)
+            tables = {n: blanks_to_null(table) for n, table in split_forms(export, forms).items()}
+            rejected = None
+
+        with draft_snapshot(spark, cohort, out_dir, dt, on_written) as draft:
+            stored = draft.write_forms(tables)
+            if in_core:
+                core = core_from_tables(stored, in_core)
+            else:
+                core = empty_table(spark, cohort.placeholder_core or [RECORD, *DERIVED_COLUMNS])
+            if in_core and rejected is not None:
+                core_tables = {form.name: stored[form.name] for form in in_core}
+                rejected = rejected.union(rows_of_repeated_records(core_tables))
+            draft.write_tables({CORE: core}, quarantine=rejected)
+    return Snapshot(spark, draft.destination, dt, was_built=True)
 
 
 def write_forms(release: Release, cohort: Cohort | str, dt: str, out_dir: str) -> Snapshot:
-    """Write a snapshot of the forms exactly as exported: unaudited, with repeats, without a core."""
-    cohort, export = resolve_cohort(cohort), release.export
-    forms = plan_forms(read_fields(release.dictionary), export.columns, cohort)
-    spark = export.sparkSession
+    """Write a snapshot of the forms exactly as exported: unaudited, with repeats, and no core."""
+    spark, cohort = release.export.sparkSession, resolve_cohort(cohort)
+    forms = plan_forms(read_fields(release.dictionary), release.export.columns, cohort)
     with scratch_folder(spark, "split") as scratch:
-        if release.is_text:
-            export = materialize(export, f"{scratch}/export")
+        export = _columnar_export(release, forms, scratch)
         return write_snapshot(spark, cohort, out_dir, dt, split_forms(export, forms))
+
+
+def _columnar_export(release: Release, forms: Sequence[Form], scratch: str) -> DataFrame:
+    """Parse a text export once, into Parquet, from which each form reads only its own columns."""
+    if not (release.is_text and forms):
+        return release.export
+    used = select_columns(release.export, used_columns(forms, release.export.columns))
+    return materialize(used, f"{scratch}/export")

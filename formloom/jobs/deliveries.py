@@ -20,7 +20,7 @@ from formloom.names import FORM, ID_COLUMNS, form_key
 from formloom.operators.file_texts import chunk_files, chunk_rows, parse_files
 from formloom.operators.joins import join_by_key
 from formloom.operators.keys import count_keys
-from formloom.operators.lake import delivery_path, file_role
+from formloom.operators.lake import delivery_path, has_role
 from formloom.operators.metadata import form_columns
 from formloom.plans.layout import DEFAULT_STUDY, ROLES, SEPARATORS, dataset_path
 from formloom.session import run_together
@@ -59,7 +59,8 @@ def split_deliveries(files: DataFrame, out_dir: str, study: str = DEFAULT_STUDY)
     spark = files.sparkSession
     with scratch_folder(spark, "deliveries") as scratch:
         releases = materialize(_inspect_releases(files, study), f"{scratch}/releases")
-        plans = materialize(_plan_forms(files, releases.where("reason IS NULL")), f"{scratch}/plans")
+        readable = releases.where("reason IS NULL")
+        plans = materialize(_plan_forms(files, readable), f"{scratch}/plans")
         rows = materialize(_form_rows(files.join(plans, "file_path")), f"{scratch}/rows")
         planned = plans.select(RELEASE, F.explode(f"forms.{FORM}").alias(FORM))
         audit = count_keys(rows, planned, form_key(ID_COLUMNS))
@@ -80,7 +81,7 @@ def _inspect_releases(files: DataFrame, study: str) -> DataFrame:
     chosen = []
     for role, separator in SEPARATORS.items():
         header = split_cells(first_record("file_text", separator), separator).alias("header")
-        file = F.when(F.col("role") == role, F.struct("file_path", header))
+        file = F.when(has_role(role, study), F.struct("file_path", header))
         chosen.append(F.min(file).alias(role))
     missing = F.concat_ws(", ", *(F.when(F.col(role).isNull(), role) for role in ROLES))
     header = F.col("dictionary.header")
@@ -89,7 +90,7 @@ def _inspect_releases(files: DataFrame, study: str) -> DataFrame:
         lacking != "", F.concat(F.lit("the dictionary lacks: "), lacking)
     )
     return (
-        files.withColumns({RELEASE: delivery_path(), "role": file_role(study)})
+        files.withColumn(RELEASE, delivery_path())
         .where(F.col(RELEASE).isNotNull())
         .groupBy(RELEASE)
         .agg(*chosen)

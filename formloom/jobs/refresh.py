@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formloom.names import FORM, ID_COLUMNS
+from formloom.names import FORM, ID_COLUMNS, id_columns
 from formloom.operators.changes import apply_changes, latest_changes
 from formloom.operators.joins import join_by_key
 from formloom.operators.tables import empty_table, local_table, select_columns, union_all
@@ -13,7 +13,8 @@ from formloom.plans.cohorts import Cohort, resolve_cohort
 from formloom.plans.dictionary import read_fields
 from formloom.plans.forms import form_named, plan_forms
 from formloom.sources.scratch import materialize, scratch_folder
-from formloom.sources.snapshots import Snapshot, write_snapshot
+from formloom.sources.snapshots import Snapshot
+from formloom.sources.writing import write_snapshot
 
 
 def refresh_forms(
@@ -31,8 +32,8 @@ def refresh_forms(
     """
     spark, cohort = changes.sparkSession, resolve_cohort(cohort)
     forms = plan_forms(read_fields(dictionary), changes.columns, cohort)
-    stored = {form.name: empty_table(spark, ID_COLUMNS) for form in forms if form.name not in earlier.forms}
-    stored |= earlier.forms
+    no_rows = empty_table(spark, id_columns(changes.columns))
+    stored = {form.name: no_rows for form in forms} | earlier.forms
     with scratch_folder(spark, "refresh") as scratch:
         latest = materialize(latest_changes(changes), f"{scratch}/latest")
         refreshed = {
@@ -61,7 +62,7 @@ def refresh_report(earlier: Snapshot, later: Snapshot, changes: DataFrame) -> Da
         .groupBy(FORM, *ID_COLUMNS)
         .agg(F.bool_and(is_after).alias("added"), F.bool_and(~is_after).alias("removed"))
         .groupBy(FORM)
-        .agg(F.count_if("added").alias("n_keys_added"), F.count_if("removed").alias("n_keys_removed"))
+        .agg(*(F.count_if(name).alias(f"n_keys_{name}") for name in ("added", "removed")))
     )
     forms = local_table(changes.sparkSession, [(n,) for n in later.form_names], f"{FORM} string")
     return forms.join(sizes, FORM, "left").join(turnover, FORM, "left").fillna(0)

@@ -18,6 +18,9 @@ from formloom.sources.scratch import materialize, scratch_folder
 
 _MAX_ITERATIONS = 100
 
+# The summed squared distance that a run ends with, and its centers.
+_Run = tuple[float, np.ndarray]
+
 
 def fit_centers(
     table: DataFrame, bits: str, n_features: int, k: int, *, restarts: int = 10, seed: int = 0
@@ -44,15 +47,16 @@ def nearest_center(bits: str, centers: np.ndarray) -> Column:
     return F.array_position(distances, F.array_min(distances)).cast("int")
 
 
-def _cluster_runs(counts: DataFrame, n_features: int, k: int, seeds: range) -> list[tuple]:
+def _cluster_runs(counts: DataFrame, n_features: int, k: int, seeds: range) -> list[_Run]:
     if counts.isEmpty():
         return []
     points = counts.withColumn("features", feature_vector("pattern", n_features))
-    fits = (KMeans(k=k, weightCol="count", maxIter=_MAX_ITERATIONS, seed=s).fit(points) for s in seeds)
+    kmeans = KMeans(k=k, weightCol="count", maxIter=_MAX_ITERATIONS)
+    fits = (kmeans.setSeed(seed).fit(points) for seed in seeds)
     return [(fit.summary.trainingCost, np.array(fit.clusterCenters())) for fit in fits]
 
 
-def _local_runs(counts: list[tuple], n_features: int, k: int, seeds: range) -> list[tuple]:
+def _local_runs(counts: list[tuple], n_features: int, k: int, seeds: range) -> list[_Run]:
     if not counts:
         return []
     patterns, weights = zip(*counts, strict=True)
@@ -74,7 +78,7 @@ def _spread_seeds(points: np.ndarray, weights: np.ndarray, k: int, seed: int) ->
     return points[chosen]
 
 
-def _lloyd(points: np.ndarray, weights: np.ndarray, centers: np.ndarray) -> tuple[float, np.ndarray]:
+def _lloyd(points: np.ndarray, weights: np.ndarray, centers: np.ndarray) -> _Run:
     """The cost and centers at convergence. A run that empties a cluster has infinite cost."""
     for _ in range(_MAX_ITERATIONS):
         nearest = _distances(points, centers).argmin(axis=1)

@@ -7,7 +7,7 @@ A batch has a column per variable: a number or the index of a code, and NaN wher
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import product
+from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -16,91 +16,91 @@ _SWEEPS = 10
 
 
 class Conditional(NamedTuple):
-    """A variable given the others: a mean with `spread`, or the log odds of each code."""
+    """A variable's regression on the others: of a number, or of the chance of each code."""
 
     slopes: np.ndarray
     offset: np.ndarray
-    spread: float
-    start: np.ndarray
+    spread: np.ndarray
+    mean: np.ndarray
 
 
 def _blocks(levels: Sequence[int]) -> list[slice]:
-    ends = 1 + np.cumsum([0, *(n or 2 for n in levels)])
-    return [slice(start, end) for start, end in zip(ends, ends[1:])]
+    return [slice(*ends) for ends in pairwise(np.cumsum([1, *(n or 1 for n in levels)]))]
 
 
 def _encode(values: np.ndarray, n_levels: int) -> np.ndarray:
     if n_levels:
-        return values[:, None] == np.arange(n_levels)
-    return np.column_stack([np.nan_to_num(values), ~np.isnan(values)])
+        return (np.arange(n_levels)[:, None] == values).T
+    return np.nan_to_num(values)[:, None]
 
 
-def design(batch: np.ndarray, levels: Sequence[int]) -> np.ndarray:
-    """A constant, then per variable an indicator for each code, or its value and its presence."""
-    return np.column_stack([np.ones(len(batch)), *map(_encode, batch.T, levels)])
+def _design(batch: np.ndarray, levels: Sequence[int]) -> np.ndarray:
+    """A constant, then per variable its value or an indicator for each code. Gaps are zeros."""
+    blocks = _blocks(levels)
+    terms = np.ones((len(batch), blocks[-1].stop), order="F")
+    for values, n_levels, own in zip(batch.T, levels, blocks, strict=True):
+        terms[:, own] = _encode(values, n_levels)
+    return terms
 
 
-def fit(moments: np.ndarray, levels: Sequence[int], *, marginal: bool) -> list[Conditional | None]:
-    """Each variable's model, from the summed products of the design; None if never observed.
+def moments(batch: np.ndarray, levels: Sequence[int], weights: np.ndarray) -> np.ndarray:
+    """The weighted sum of the products of every two terms of the design."""
+    scaled = _design(batch, levels) * np.sqrt(weights)[:, None]
+    return scaled.T @ scaled
 
-    Numbers get a linear regression and codes a linear discriminant. `marginal` models ignore the
-    other variables, which is all that moments of rows with gaps can support.
-    """
-    n_rows = moments[0, 0]
-    mean = moments[0] / n_rows
-    covariance = moments / n_rows - np.outer(mean, mean)
-    ridge = np.diag(np.diag(covariance) * (1e-3 + len(mean) / n_rows) + 1e-9)
-    models: list[Conditional | None] = []
-    for own, n_levels in zip(_blocks(levels), levels, strict=True):
-        present = mean[own].sum() if n_levels else mean[own][1]
-        if not present:
-            models.append(None)
-            continue
-        used = np.full(len(mean), not marginal)
-        used[own] = False
-        among = (covariance + ridge)[np.ix_(used, used)]
-        slopes, start = np.zeros((len(mean), n_levels or 1)), mean[own] / present
-        if n_levels:
-            shares = np.maximum(start, 1e-300)
-            shifts = covariance[used, own] / shares
-            slopes[used] = np.linalg.solve(among - shifts * shares @ shifts.T, shifts)
-            level, spread = np.log(shares) - (shifts * slopes[used]).sum(axis=0) / 2, 0.0
-        else:
-            link = covariance[used, own.start]
-            slopes[used, 0] = np.linalg.solve(among, link)
-            variance = moments[own.start, own.start] / n_rows / present - start[0] ** 2
-            level, spread = start[:1], np.sqrt(max(variance - link @ slopes[used, 0], 0))
-        models.append(Conditional(slopes, level - mean @ slopes, spread, start))
-    return models
 
+def fit(sums: np.ndarray, levels: Sequence[int], at: int, *, marginal: bool) -> Conditional:
+    """Regress variable `at` on the others, from the `moments` of the rows in which it was given.
 
-def _uniform(seeds: np.ndarray, draw_no: int) -> np.ndarray:
-    """The SplitMix64 generator, with one stream per row so that partitioning changes no draw."""
-    state = seeds + np.uint64((draw_no + 1) * 0x9E3779B97F4A7C15 % 2**64)
-    state = (state ^ (state >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    state = (state ^ (state >> 27)) * np.uint64(0x94D049BB133111EB)
-    return (((state ^ (state >> 31)) >> 12) + 0.5) / 2**52
+    A `marginal` model ignores the others, which is all that rows with open gaps can support.
+    """
+    n_rows, own = sums[0, 0], _blocks(levels)[at]
+    mean = sums[0] / n_rows
+    covariance = sums / n_rows - np.outer(mean, mean)
+    # The indicators of one variable add up to 1, so some ridge is needed; few rows need more.
+    ridge = np.diag(covariance) * (1e-4 + len(mean) / n_rows) + 1e-8 * (1 + mean**2)
+    used = np.full(len(mean), not marginal)
+    used[own] = False
+    slopes = np.zeros_like(covariance[:, own])
+    among = (covariance + np.diag(ridge))[np.ix_(used, used)]
+    slopes[used] = np.linalg.solve(among, covariance[used, own])
+    unexplained = np.diag(covariance[own, own] - covariance[own] @ slopes)
+    return Conditional(slopes, mean[own] - mean @ slopes, np.sqrt(unexplained.clip(0)), mean[own])
 
 
 def complete(
-    batch: np.ndarray, seeds: np.ndarray, levels: Sequence[int], models: Sequence[Conditional | None]
+    batch: np.ndarray,
+    seeds: np.ndarray,
+    levels: Sequence[int],
+    models: dict[int, Conditional],
 ) -> np.ndarray:
-    """Fill the gaps by drawing each variable in turn, given the others, over several sweeps."""
-    batch, rows, blocks = batch.copy(), design(batch, levels), _blocks(levels)
-    gaps = [(at, np.flatnonzero(np.isnan(batch[:, at]))) for at, m in enumerate(models) if m]
-    gaps = [(at, gap) for at, gap in gaps if len(gap)]
-    for at, gap in gaps:
-        rows[gap, blocks[at]] = models[at].start
-    for sweep, (at, gap) in product(range(_SWEEPS), gaps):
-        step = sweep * len(levels) + at
-        scores = rows[gap] @ models[at].slopes + models[at].offset
-        chance = _uniform(seeds[gap], 2 * step)
+    """Fill the gaps of the variables in `models` by drawing each in turn, over several sweeps.
+
+    A row with a single gap is done after the first sweep, since nothing else in it can change.
+    """
+    batch, blocks, missing = batch.copy(), _blocks(levels), np.isnan(batch)
+    rows = np.ascontiguousarray(_design(batch, levels))
+    has_several = missing[:, list(models)].sum(axis=1) > 1
+    for at, model in models.items():
+        rows[missing[:, at], blocks[at]] = model.mean
+    for sweep, (at, model) in product(range(_SWEEPS), models.items()):
+        gap = np.flatnonzero(missing[:, at] & (has_several | (sweep == 0)))
+        draw_no = 2 * (sweep * len(levels) + at)
+        expected, chance = rows[gap] @ model.slopes + model.offset, _uniform(seeds[gap], draw_no)
         if levels[at]:
-            odds = np.exp(scores - scores.max(axis=1, keepdims=True)).cumsum(axis=1)
-            batch[gap, at] = (odds < chance[:, None] * odds[:, -1:]).sum(axis=1)
+            ladder = expected.clip(0).cumsum(axis=1)
+            batch[gap, at] = (ladder < chance[:, None] * ladder[:, -1:]).sum(axis=1)
         else:
-            angle = 2 * np.pi * _uniform(seeds[gap], 2 * step + 1)
+            angle = 2 * np.pi * _uniform(seeds[gap], draw_no + 1)
             noise = np.sqrt(-2 * np.log(chance)) * np.cos(angle)
-            batch[gap, at] = scores[:, 0] + models[at].spread * noise
+            batch[gap, at] = expected[:, 0] + model.spread * noise
         rows[gap, blocks[at]] = _encode(batch[gap, at], levels[at])
     return batch
+
+
+def _uniform(seeds: np.ndarray, draw_no: int) -> np.ndarray:
+    """The SplitMix64 generator, with one stream per row so that partitioning changes no draw."""
+    state = seeds.view(np.uint64) + np.uint64((draw_no + 1) * 0x9E3779B97F4A7C15 % 2**64)
+    state = (state ^ (state >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    state = (state ^ (state >> 27)) * np.uint64(0x94D049BB133111EB)
+    return (((state ^ (state >> 31)) >> 12) + 0.5) / 2**52

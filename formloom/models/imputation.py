@@ -1,36 +1,22 @@
-"""Multiple imputation by chained equations, and pooling over the completed copies.
-
-Each copy has its own Bayesian bootstrap of the people, so the copies differ both by sampling noise
-and by how uncertain the models are. A pass completes the rows with the current models and sums
-their moments, which give the next models. Only those sums leave the tasks, and no pass rewrites
-the data. All draws are hashes of the row's key, so a retried task repeats them exactly.
-"""
+"""Multiple imputation of an export's answers, and pooling over the completed copies."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formloom.functions.cells import any_filled, column, text_array
 from formloom.functions.values import plain_number
-from formloom.models import conditionals
+from formloom.models.chained import COPY, complete_table
 from formloom.names import BASELINE, EVENT, RECORD, REFUSED
 from formloom.operators.joins import join_by_key
 from formloom.plans.dictionary import Field
 from formloom.sources.scratch import materialize, scratch_path
 
-# Ship the numeric steps with each job, so that executors need not have this package installed.
-cloudpickle.register_pickle_by_value(conditionals)
-
-COPY = "imputation_no"
-
 
 @dataclass(frozen=True)
 class Variable:
@@ -117,14 +103,15 @@ def impute_answers(
         .withColumn("_person_gaps", _gaps(person_names))
         .withColumn(COPY, F.explode(F.sequence(F.lit(1), F.lit(copies))))
     )
-    helped = [*per_person, *map(Variable, averages)]
-    people = _impute(people, helped, [RECORD], passes, seed, f"{folder}/people").drop(*averages)
+    levels = {v.name: len(v.codes) for v in per_person} | dict.fromkeys(averages, 0)
+    people = complete_table(people, levels, [RECORD], passes, seed, f"{folder}/people")
 
-    visits = join_by_key(observed.drop(*person_names), people, [RECORD], "inner").withColumn(
-        "imputed_fields", F.concat_ws(",", "_person_gaps", _gaps(visit_names))
-    )
+    visits = join_by_key(observed.drop(*person_names), people.drop(*averages), [RECORD], "inner")
+    gaps = F.concat_ws(",", "_person_gaps", _gaps(visit_names))
+    visits = visits.withColumn("imputed_fields", gaps).drop("_person_gaps")
     variables = [*per_person, *per_visit]
-    visits = _impute(visits, variables, [RECORD, EVENT], passes, seed, f"{folder}/visits")
+    levels = {v.name: len(v.codes) for v in variables}
+    visits = complete_table(visits, levels, [RECORD, EVENT], passes, seed, f"{folder}/visits")
     answers = (variable.decoded().alias(variable.name) for variable in variables)
     return visits.select(COPY, RECORD, EVENT, *answers, "imputed_fields")
 
@@ -133,63 +120,6 @@ def _gaps(names: Sequence[str]) -> Column:
     return F.array(*(F.when(column(name).isNull(), name) for name in names)).cast("array<string>")
 
 
-def _impute(
-    table: DataFrame,
-    variables: Sequence[Variable],
-    key: Sequence[str],
-    passes: int,
-    seed: int,
-    path: str,
-) -> DataFrame:
-    """Complete the encoded `variables` of a table that has a row per `key` and copy."""
-    names, levels = [v.name for v in variables], [len(v.codes) for v in variables]
-    chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), COPY, RECORD), 12) + 0.5) / 2**52
-    seeded = table.withColumns(
-        {"_weight": -F.log(chance), "_seed": F.xxhash64(*key, COPY, F.lit(seed))}
-    )
-    # The rows are small but costly, so they are spread evenly and even a small table is split.
-    stored = materialize(seeded.hint("rebalance"), path, min_task_bytes=1)
-    models: Mapping[int, list] = {}
-
-    def completed(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        values = np.column_stack([batch[name].to_numpy(zero_copy_only=False) for name in names])
-        seeds, copy_of = batch["_seed"].to_numpy().view(np.uint64), batch[COPY].to_numpy()
-        for copy in np.unique(copy_of).tolist():
-            rows = copy_of == copy
-            known = models.get(copy, [])
-            yield copy, rows, conditionals.complete(values[rows], seeds[rows], levels, known)
-
-    def sum_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for copy, rows, values in completed(batch):
-                terms = conditionals.design(values, levels)
-                sums[copy] = sums.get(copy, 0) + terms.T * batch["_weight"].to_numpy()[rows] @ terms
-        for copy, moments in sums.items():
-            yield pa.record_batch({COPY: [copy], "moments": [moments.ravel()]})
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, rows, values in completed(batch):
-                drawn = {n: pa.array(v, mask=np.isnan(v)) for n, v in zip(names, values.T)}
-                kept = batch.filter(rows)
-                columns = [drawn.get(name, kept[name]) for name in kept.schema.names]
-                yield pa.record_batch(columns, schema=kept.schema)
-
-    for pass_no in range(passes):
-        moments = _total_moments(stored.mapInArrow(sum_moments, f"{COPY} bigint, moments array<double>"))
-        models = {c: conditionals.fit(m, levels, marginal=pass_no == 0) for c, m in moments.items()}
-    return stored.mapInArrow(fill, stored.schema).drop("_weight", "_seed")
-
-
-def _total_moments(partial: DataFrame) -> dict[int, np.ndarray]:
-    """Sum the tasks' matrices on the cluster. One per copy is collected."""
-    cells = partial.select(COPY, F.posexplode("moments")).groupBy(COPY, "pos").agg(F.sum("col"))
-    copy_of, _, sums = (values.to_numpy() for values in cells.toArrow().sort_by("pos").columns)
-    flat = {copy: sums[copy_of == copy] for copy in np.unique(copy_of).tolist()}
-    return {copy: cells.reshape(math.isqrt(cells.size), -1) for copy, cells in flat.items()}
-
-
 def pool_means(completed: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Per group, the mean of `value` over completed copies, combined by Rubin's rules.
 

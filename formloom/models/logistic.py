@@ -58,8 +58,8 @@ def fit_logistic(
         return None
     patterns, labels, weights = (np.array(values) for values in zip(*rows, strict=True))
     terms = np.column_stack([np.ones(len(rows)), feature_matrix(patterns, n_features)])
-    coefficients = _newton(terms, labels, weights, ridge)
-    return LogisticModel(tuple(coefficients.tolist()), tuple((weights @ terms.astype(int)).tolist()))
+    coefficients, support = _newton(terms, labels, weights, ridge), weights @ terms.astype(int)
+    return LogisticModel(tuple(coefficients.tolist()), tuple(support.tolist()))
 
 
 def _newton(terms: np.ndarray, labels: np.ndarray, weights: np.ndarray, ridge: float) -> np.ndarray:
@@ -98,4 +98,4 @@ def _fit_on_cluster(counts: DataFrame, n_features: int, ridge: float) -> Logisti
         maxIter=_MAX_ITERATIONS,
         tol=_TOLERANCE,
     ).fit(counts.withColumn("features", feature_vector("pattern", n_features)))
-    return LogisticModel((fitted.intercept, *fitted.coefficients.toArray().tolist()), tuple(support))
+    return LogisticModel((fitted.intercept, *map(float, fitted.coefficients)), tuple(support))

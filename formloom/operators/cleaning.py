@@ -8,9 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from formloom.functions.cells import column
+from formloom.functions.cells import column, text_map
 from formloom.functions.dates import partial_date
 from formloom.functions.recodes import binarize, flip_binary
+from formloom.functions.values import iso_date, plain_integer, plain_number
+from formloom.plans.dictionary import Field, exported_fields, possible_owners
+
+_READERS = {"integer": plain_integer, "number": plain_number, "date_ymd": iso_date}
 
 
 def binarize_columns(
@@ -42,6 +46,33 @@ def add_partial_dates(
     return table.withColumns({f"{p}_date": partial_date(p, as_of_year) for p in prefixes})
 
 
+def apply_dictionary(table: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Give a table's text columns the labels and types that the dictionary describes.
+
+    A single choice becomes its label, a checkbox option a boolean, and a validated text a bigint,
+    double or date. An answer that breaks its field's rules becomes null. Other columns stay text.
+    """
+    checkboxes = {field.name for field in fields if field.type == "checkbox"}
+    typed = {
+        name: F.when(column(name).isin("0", "1"), column(name) == "1")
+        for name in table.columns
+        if checkboxes & (possible_owners(name) - {name})
+    }
+    for field in exported_fields(fields, table.columns):
+        if field.is_single_choice:
+            typed[field.name] = F.try_element_at(text_map(field.labels), column(field.name))
+        elif field.validation in _READERS:
+            typed[field.name] = _within_bounds(field)
+    return table.withColumns(typed)
+
+
+def _within_bounds(field: Field) -> Column:
+    read = _READERS[field.validation]
+    value = read(field.name)
+    lowest, highest = (read(F.lit(bound or "")) for bound in (field.minimum, field.maximum))
+    return F.when((value < lowest) | (value > highest), F.lit(None)).otherwise(value)
+
+
 def _is_numeric(table: DataFrame, name: str) -> bool:
     return isinstance(table.schema[name].dataType, NumericType)
 

@@ -8,12 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formloom.functions.cells import render_cells
+from formloom.functions.cells import evaluated_once, render_cells
 from formloom.functions.delimited import cell_named, split_cells, split_records
 from formloom.functions.headers import is_api_header, normalize_header
 from formloom.functions.values import non_empty
 from formloom.names import FORM
-from formloom.operators.lake import file_role
+from formloom.operators.lake import has_role
 from formloom.plans.layout import DEFAULT_STUDY, SEPARATORS
 
 ROWS_PER_CHUNK = 1000
@@ -27,18 +27,14 @@ def chunk_files(files: DataFrame, separator: str) -> DataFrame:
     """
     other = [name for name in files.columns if name != "file_text"]
     starts = F.sequence(F.lit(1), F.size("records") - 1, F.lit(ROWS_PER_CHUNK))
-    # Exploding keeps Catalyst from repeating the split inside the filter.
+    chunks = F.transform(starts, lambda at: F.slice("records", at + 1, ROWS_PER_CHUNK))
+    header = F.col("records")[0].alias("header")
     return (
-        files.select(*other, F.explode(F.array(split_records("file_text", separator))).alias("records"))
+        files.select(*other, evaluated_once(split_records("file_text", separator)).alias("records"))
         .where(F.size("records") > 1)
-        .select(
-            *other,
-            F.col("records")[0].alias("header"),
-            F.posexplode(F.transform(starts, lambda at: F.slice("records", at + 1, ROWS_PER_CHUNK)))
-            .alias("chunk_no", "chunk"),
-        )
+        .select(*other, header, F.posexplode(chunks).alias("chunk_no", "chunk"))
         .repartition("file_path", "chunk_no")
-        .withColumn("header", F.explode(F.array(split_cells("header", separator))))
+        .withColumn("header", evaluated_once(split_cells("header", separator)))
     )
 
 
@@ -50,7 +46,7 @@ def chunk_rows(chunks: DataFrame, separator: str) -> DataFrame:
         .select(
             *other,
             (F.col("chunk_no") * ROWS_PER_CHUNK + F.col("place") + 1).alias("row_no"),
-            F.explode(F.array(split_cells("record", separator))).alias("cells"),
+            evaluated_once(split_cells("record", separator)).alias("cells"),
         )
         .withColumn("is_valid", F.size("cells") == F.size("header"))
     )
@@ -63,7 +59,7 @@ def parse_files(files: DataFrame, separator: str) -> DataFrame:
 
 def export_rows(files: DataFrame, study: str = DEFAULT_STUDY) -> DataFrame:
     """The rows of every export, with their `cells` as text; null for a row of the wrong length."""
-    rows = parse_files(files.where(file_role(study) == "export"), SEPARATORS["export"])
+    rows = parse_files(files.where(has_role("export", study)), SEPARATORS["export"])
     by_name = F.col("by_name")
     return rows.withColumn("by_name", F.sort_array(F.arrays_zip("header", "cells"))).select(
         "file_path",
@@ -77,7 +73,7 @@ def export_rows(files: DataFrame, study: str = DEFAULT_STUDY) -> DataFrame:
 def dictionary_cells(files: DataFrame, study: str = DEFAULT_STUDY) -> DataFrame:
     """The non-empty cells of every data dictionary, under the dotted names of their columns."""
     separator = SEPARATORS["dictionary"]
-    chunks = chunk_files(files.where(file_role(study) == "dictionary"), separator).withColumns(
+    chunks = chunk_files(files.where(has_role("dictionary", study)), separator).withColumns(
         {
             "header_style": F.when(is_api_header("header"), "api").otherwise("label"),
             "names": normalize_header("header"),
@@ -101,8 +97,7 @@ def dictionary_cells(files: DataFrame, study: str = DEFAULT_STUDY) -> DataFrame:
 
 def event_map_rows(files: DataFrame, study: str = DEFAULT_STUDY) -> DataFrame:
     """The rows of every event map: `file_path`, `unique_event_name` and `form`."""
-    rows = parse_files(files.where(file_role(study) == "event_map"), SEPARATORS["event_map"])
-    return rows.where("is_valid").select(
-        "file_path",
-        *(non_empty(cell_named("header", "cells", n)).alias(n) for n in ("unique_event_name", FORM)),
-    )
+    rows = parse_files(files.where(has_role("event_map", study)), SEPARATORS["event_map"])
+    names = ("unique_event_name", FORM)
+    cells = (non_empty(cell_named("header", "cells", name)).alias(name) for name in names)
+    return rows.where("is_valid").select("file_path", *cells)

@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formloom.functions.cells import labelled_cells, literal, or_null, quoted
+from formloom.functions.cells import literal, or_null, quoted, render_cells
 from formloom.names import FORM, data_columns, id_columns
 from formloom.operators.tables import MAX_COLUMNS_PER_SCAN, union_all
 from formloom.plans.forms import Form
 
-# Half the usual width, because each column is both tested and copied.
-_COLUMNS_PER_SCAN = MAX_COLUMNS_PER_SCAN // 2
-
 
 def form_table(export: DataFrame, form: Form, keep: Sequence[str] = ()) -> DataFrame:
     """A form's rows: `keep`, the id columns, the form's columns in export order, and `form`.
@@ -39,32 +37,41 @@ def stack_forms(export: DataFrame, forms: Sequence[Form]) -> DataFrame:
     """The rows of all forms in one table, so that one shuffle serves any number of forms.
 
     Its columns are `form`, the id columns, and the parallel arrays `names` and `answers`, sorted
-    by name, with null for ''. Arrays that a query leaves unused are never built. Small forms share
-    a scan of the export.
+    by name, with null for ''. Small forms share a scan of the export.
     """
     groups: list[list[Form]] = []
+    width = 0
     for form in forms or [Form.absent()]:
-        if not groups or sum(len(f.columns) for f in (*groups[-1], form)) > _COLUMNS_PER_SCAN:
+        own_width = len(form.checks) + len(form.columns)
+        if not groups or width + own_width > MAX_COLUMNS_PER_SCAN:
             groups.append([])
+            width = 0
         groups[-1].append(form)
+        width += own_width
     return union_all(_stack_group(export, group) for group in groups)
 
 
 def _stack_group(export: DataFrame, forms: Sequence[Form]) -> DataFrame:
     ids, names = id_columns(export.columns), [sorted(form.columns) for form in forms]
-    rows = export.select(
-        *ids,
-        F.expr(f"array({', '.join(_array(map(or_null, own)) for own in names)}) AS answers"),
-        F.posexplode(F.array(*(form.holds_row() for form in forms))).alias("_form_no", "_is_held"),
+    answers = (
+        F.when(form.holds_row(), F.expr(_array(map(or_null, own))))
+        for form, own in zip(forms, names, strict=True)
     )
-    return rows.where("_is_held").selectExpr(
+    rows = export.select(*ids, F.posexplode(F.array(*answers)).alias("_form_no", "answers"))
+    return rows.where("answers IS NOT NULL").selectExpr(
         f"{_array(literal(form.name) for form in forms)}[_form_no] AS {FORM}",
         *ids,
         f"array({', '.join(_array(map(literal, own)) for own in names)})[_form_no] AS names",
-        "answers[_form_no] AS answers",
+        "answers",
     )
 
 
+def stack_form_keys(export: DataFrame, forms: Sequence[Form]) -> DataFrame:
+    """`stack_forms` without the answers, which takes fewer scans."""
+    bare = [replace(form, columns=()) for form in forms]
+    return stack_forms(export, bare).drop("names", "answers")
+
+
 def stack_form_tables(tables: Mapping[str, DataFrame], keep: Sequence[str] = ()) -> DataFrame:
     """Like `stack_forms`, for one or more forms that are split already."""
 
@@ -101,9 +108,11 @@ def answer_columns(table: DataFrame, keep: Sequence[str] = ()) -> list[str]:
 
 def render_answers(stacked: DataFrame) -> DataFrame:
     """Replace a stack's arrays by `n_answers` and `cells`, a text such as 'a=1|b=2'."""
-    labelled = stacked.withColumn("answers", labelled_cells("names", "answers"))
-    rendered = {"n_answers": F.size("answers"), "cells": F.array_join("answers", "|")}
-    return labelled.withColumns(rendered).drop("names", "answers")
+    rendered = {
+        "n_answers": F.size(F.array_compact("answers")),
+        "cells": render_cells("names", "answers"),
+    }
+    return stacked.withColumns(rendered).drop("names", "answers")
 
 
 def pool_form(tables: Mapping[tuple[str, str], DataFrame]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from formloom.functions.cells import ColumnOrName, column, text_map
 from formloom.operators.joins import MAX_BROADCAST_BYTES, fits_broadcast, join_by_key
+from formloom.sources.delimited import read_zip_lookup
 
 # The nine divisions of the US Census Bureau, as 'Region: Division', with their postal codes.
 CENSUS_DIVISIONS = {
@@ -66,16 +67,19 @@ def zip_index(lookup: DataFrame) -> DataFrame:
 def add_region(
     table: DataFrame,
     zip_column: str,
-    lookup: DataFrame,
+    lookup: DataFrame | str,
     suffix: str = "",
     *,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Add `region_state{suffix}` and `region{suffix}` for a ZIP column, keeping every row.
 
-    The column must equal a full code or a three-character prefix as it stands. The lookup is
+    The column must equal a full code or a three-character prefix as it stands. The lookup is a
+    table as for `zip_index`, or the path of a comma-separated file with `zip` and `state`. It is
     measured first: if it is small, its index is broadcast and the table is not shuffled.
     """
+    if isinstance(lookup, str):
+        lookup = read_zip_lookup(table.sparkSession, lookup)
     state, region = f"region_state{suffix}", f"region{suffix}"
     index = zip_index(lookup).drop("is_prefix").toDF("_zip_key", state, region)
     if fits_broadcast(lookup.select("zip", "state"), max_broadcast_bytes):

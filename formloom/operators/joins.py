@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formloom.functions.cells import quoted
+from formloom.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 32 << 20
 _BYTES_PER_CELL = 16
@@ -29,6 +30,23 @@ def join_by_key(
     return joined.drop(*renamed.values())
 
 
+def pick_by_key(rows: DataFrame, keys: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Divide wide rows into those that may have one of `keys`, and those that surely don't.
+
+    Spark cannot tell how few keys an aggregate will yield, and would shuffle all the rows to join
+    them. So the keys are first stored at `path`, as 64-bit hashes. If that file is small it is
+    broadcast and the rows stay where they are; otherwise they are joined as in `join_by_key`.
+    """
+    key_hash = F.xxhash64(*keys.columns).alias("_key_hash")
+    hashes = materialize(keys.select(key_hash).distinct(), path)
+    hashed = rows.select("*", key_hash)
+    picked, others = (
+        join_by_key(hashed, hashes, ["_key_hash"], how).drop("_key_hash")
+        for how in ("left_semi", "left_anti")
+    )
+    return picked, others
+
+
 def fits_broadcast(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """Measure, in one pass, whether a table is small enough to send to every executor."""
     text = f"concat_ws('', {', '.join(map(quoted, table.columns))})"

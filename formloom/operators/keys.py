@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from formloom.errors import RepeatedKeyError
 from formloom.functions.cells import quoted
 from formloom.names import FORM, INSTRUMENT, form_key
-from formloom.operators.forms import stack_forms
-from formloom.operators.joins import join_by_key
+from formloom.operators.forms import stack_form_keys, stack_forms
+from formloom.operators.joins import pick_by_key
 from formloom.operators.tables import local_table
 from formloom.plans.forms import Form
+from formloom.sources.scratch import scratch_path
 
 
 def count_keys(rows: DataFrame, groups: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -38,7 +39,7 @@ def audit_keys(
 ) -> DataFrame:
     """Per form: `n_rows`, `n_keys` and `passed`. Null parts of a key equal each other."""
     names = local_table(export.sparkSession, [(form.name,) for form in forms], f"{FORM} string")
-    return count_keys(stack_forms(export, forms), names, key or form_key(export.columns))
+    return count_keys(stack_form_keys(export, forms), names, key or form_key(export.columns))
 
 
 def require_unique_keys(
@@ -53,6 +54,15 @@ def require_unique_keys(
         raise RepeatedKeyError(", ".join(key), in_order)
 
 
+def separate_repeats(
+    export: DataFrame, forms: Sequence[Form], path: str
+) -> tuple[DataFrame, DataFrame]:
+    """The export rows whose key may repeat in some form, and the others; see `pick_by_key`."""
+    key = form_key(export.columns)
+    repeated = stack_form_keys(export, forms).groupBy(FORM, *key).count().where("count > 1")
+    return pick_by_key(export, repeated.select(*key), path)
+
+
 def settle_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key, with `agreed` true if all the key's rows are identical.
 
@@ -77,8 +87,8 @@ def describe_repeated_keys(export: DataFrame, forms: Sequence[Form]) -> DataFram
     Returns `form`, the key, `n_rows`, `n_instruments` and `differing_fields` (joined by ',').
     """
     key = [FORM, *form_key(export.columns)]
-    rows = stack_forms(export, [replace(f, columns=f.checks) for f in forms])
-    repeated = rows.groupBy(*key).count().where("count > 1").select(*key)
+    suspects, _ = separate_repeats(export, forms, scratch_path(export.sparkSession, "keys"))
+    rows = stack_forms(suspects, [replace(form, columns=form.checks) for form in forms])
     instrument = F.col(INSTRUMENT) if INSTRUMENT in export.columns else F.lit(None)
     # The instrument rides along as one more field, so that its variants are counted too.
     cells = F.arrays_zip(
@@ -86,10 +96,10 @@ def describe_repeated_keys(export: DataFrame, forms: Sequence[Form]) -> DataFram
         F.concat("answers", F.array(instrument)).alias("answer"),
     )
     per_field = (
-        join_by_key(rows, repeated, key, "inner")
-        .select(*key, F.inline(cells))
+        rows.select(*key, F.inline(cells))
         .groupBy(*key, "field")
         .agg(F.count("*").alias("n_rows"), F.count_distinct(F.struct("answer")).alias("n_values"))
+        .where("n_rows > 1")
     )
     is_instrument = F.col("field") == INSTRUMENT
     differing = F.collect_list(F.when(~is_instrument & (F.col("n_values") > 1), F.col("field")))

@@ -13,14 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formloom.functions.cells import text_array, text_map
-from formloom.functions.values import matches, non_empty
+from formloom.functions.cells import evaluated_once, text_array, text_map
+from formloom.functions.values import matches
 from formloom.operators.joins import join_by_key
 from formloom.plans.cohorts import COHORT_BY_ALIAS, COHORTS
 from formloom.plans.layout import (
     DATASET_SUFFIX,
     DATE_PATTERN,
     DEFAULT_STUDY,
+    EXTENSIONS,
     FORM_PREFIX,
     MARKER,
     ROLES,
@@ -31,23 +32,22 @@ from formloom.plans.layout import (
 
 _COHORT_NAMES = [cohort.name for cohort in COHORTS]
 _ANY_COHORT = "|".join(_COHORT_NAMES)
-# Groups: the snapshot folder, its cohort, '/' or '_' after that, its date, and the path below it.
-_SNAPSHOT_FILE = rf"(?s)\A([^/]*/{SNAPSHOT_AREA}/(?:({_ANY_COHORT})([/_]))?([0-9]+))/(.*)"
+# Groups: the cohort, '/' or '_' after it, and the date.
+_SNAPSHOT_FOLDER = rf"\A[^/]*/{SNAPSHOT_AREA}/(?:({_ANY_COHORT})([/_]))?([0-9]+)"
 _COHORT_FOLDER = rf"\A[^/]*/{SNAPSHOT_AREA}/({_ANY_COHORT})/"
 _MONTH_IN_NAME = r"(?=([0-9]{4}\.?[0-9]{2}))"
 
 
-def file_role(study: str = DEFAULT_STUDY) -> Column:
-    """'dictionary', 'event_map' or 'export', by the name in `file_path`; else null."""
-    name = F.substring_index("file_path", "/", -1)
-    return F.coalesce(
-        *(F.when(matches(name, pattern), role) for role, pattern in role_patterns(study).items())
-    )
+def has_role(role: str, study: str = DEFAULT_STUDY) -> Column:
+    """Whether `file_path` names a 'dictionary', an 'event_map' or an 'export'."""
+    path = F.col("file_path")
+    is_named = matches(F.substring_index(path, "/", -1), role_patterns(study)[role])
+    return path.endswith(EXTENSIONS[role]) & is_named
 
 
 def delivery_path() -> Column:
     """The first two segments of `file_path`, or null if it has no third."""
-    return non_empty(F.regexp_extract("file_path", r"\A([^/]*/[^/]*)/", 1))
+    return F.nullif(F.substring_index("file_path", "/", 2), F.col("file_path"))
 
 
 def release_cohort(release_path: Column, study: str = DEFAULT_STUDY) -> Column:
@@ -67,11 +67,11 @@ def _role_totals(files: DataFrame, study: str) -> DataFrame:
     folder = F.col("folder")
     tagged = (
         files.where(F.col("file_path").contains("/"))
-        .select("file_path", _workspace(), delivery_path().alias("folder"), file_role(study).alias("role"))
+        .select("file_path", _workspace(), delivery_path().alias("folder"))
         .withColumn("folder", F.when(release_cohort(folder, study).isNotNull(), folder))
         .withColumn("in_folder", folder.isNotNull())
     )
-    path_of = {role: F.when(F.col("role") == role, F.col("file_path")) for role in ROLES}
+    path_of = {role: F.when(has_role(role, study), F.col("file_path")) for role in ROLES}
     counts = ("n_dictionaries", "n_event_maps", "n_exports")
     return (
         tagged.groupingSets([["workspace", "folder"], ["workspace"]], "workspace", "folder")
@@ -144,13 +144,24 @@ def choose_releases(requests: DataFrame, files: DataFrame, study: str = DEFAULT_
 
 
 def _snapshot_files(files: DataFrame) -> DataFrame:
-    """The files that lie in snapshot folders, with the parts of their paths."""
-    parts = ("snapshot_path", "cohort", "joiner", "snapshot_dt", "below")
-    return files.where(F.col("file_path").rlike(_SNAPSHOT_FILE)).select(
-        _workspace(),
-        *(F.regexp_extract("file_path", _SNAPSHOT_FILE, n).alias(p) for n, p in enumerate(parts, 1)),
-        "size_bytes",
-    ).withColumn("is_marker", (F.col("below") == MARKER) & (F.col("size_bytes") > 0))
+    """The files in snapshot folders: `snapshot_path`, the path `below` it, and `is_marker`."""
+    folder = F.regexp_extract("file_path", f"{_SNAPSHOT_FOLDER}(?=/)", 0)
+    return (
+        files.where(F.col("file_path").contains(f"/{SNAPSHOT_AREA}/"))
+        .withColumn("snapshot_path", evaluated_once(folder))
+        .where(F.col("snapshot_path") != "")
+        .withColumn("below", F.substr("file_path", F.length("snapshot_path") + 2))
+        .withColumn("is_marker", (F.col("below") == MARKER) & (F.col("size_bytes") > 0))
+    )
+
+
+def _with_folder_parts(snapshots: DataFrame) -> DataFrame:
+    """Add what `snapshot_path` says: `workspace`, `cohort`, the `joiner` and `snapshot_dt`."""
+    parts = {
+        name: F.regexp_extract("snapshot_path", _SNAPSHOT_FOLDER, group)
+        for group, name in enumerate(("cohort", "joiner", "snapshot_dt"), 1)
+    }
+    return snapshots.withColumns({"workspace": F.substring_index("snapshot_path", "/", 1), **parts})
 
 
 def _with_snapshot(requests: DataFrame, files: DataFrame) -> DataFrame:
@@ -167,8 +178,9 @@ def _with_snapshot(requests: DataFrame, files: DataFrame) -> DataFrame:
     served = F.when(cohort == "", text_array(_COHORT_NAMES)).otherwise(F.array(cohort))
     folders = (
         _snapshot_files(files)
-        .groupBy(*place, "joiner", "snapshot_dt", "snapshot_path")
+        .groupBy("snapshot_path")
         .agg(F.bool_or("is_marker").alias("is_complete"))
+        .transform(_with_folder_parts)
         .withColumn("cohort", F.explode(served))
     )
     ranked = F.struct("snapshot_dt", F.col("joiner") != "_", "snapshot_path", "is_complete")
@@ -195,21 +207,23 @@ def choose_snapshots(requests: DataFrame, files: DataFrame) -> DataFrame:
 
 def snapshot_datasets(files: DataFrame) -> DataFrame:
     """The forms and tables of each snapshot, with their sizes and whether it was finished."""
-    inside = _snapshot_files(files)
     entry = F.substring_index("below", "/", 1)
-    stem = F.left(F.col("entry"), F.length("entry") - len(DATASET_SUFFIX))
-    is_form = stem.startswith(FORM_PREFIX)
     datasets = (
-        inside.where(entry.endswith(DATASET_SUFFIX))
-        .groupBy("snapshot_path", "snapshot_dt", entry.alias("entry"))
+        _snapshot_files(files)
+        .where(entry.endswith(DATASET_SUFFIX))
+        .groupBy("snapshot_path", entry.alias("entry"))
         .agg(F.count("*").alias("n_files"), F.sum("size_bytes").alias("total_bytes"))
+        .transform(_with_folder_parts)
     )
-    finished = inside.where("is_marker").select("snapshot_path", "is_marker")
+    markers = _snapshot_files(files.where(F.col("file_path").endswith(MARKER)))
+    finished = markers.where("is_marker").select("snapshot_path", "is_marker")
+    stem = F.left(F.col("entry"), F.length("entry") - len(DATASET_SUFFIX))
+    form = F.when(stem.startswith(FORM_PREFIX), F.substr(stem, F.lit(len(FORM_PREFIX) + 1)))
     return join_by_key(datasets, finished, ["snapshot_path"]).select(
         "snapshot_path",
         "snapshot_dt",
-        F.when(is_form, "form").otherwise("table").alias("kind"),
-        F.when(is_form, F.substr(stem, F.lit(len(FORM_PREFIX) + 1))).otherwise(stem).alias("dataset"),
+        F.when(form.isNull(), "table").otherwise("form").alias("kind"),
+        F.coalesce(form, stem).alias("dataset"),
         "n_files",
         "total_bytes",
         F.col("is_marker").isNotNull().alias("is_complete"),

@@ -37,7 +37,7 @@ def form_fields(dictionary: DataFrame) -> DataFrame:
 def form_columns(
     dictionary: DataFrame, columns: DataFrame, by: str, with_status: tuple[str, ...] = ()
 ) -> DataFrame:
-    """The columns that each form takes: `by`, `form`, `column_name`, `position`, `kind`, `is_check`.
+    """Each form's columns: `by`, `form`, `column_name`, `position`, `kind` and `is_check`.
 
     `kind` is 'id', 'field', 'checkbox' or, for the `by` values in `with_status`, 'status'.
     `column_no` is the place in the form's table. Forms with nothing to check are left out.
@@ -74,7 +74,8 @@ def form_columns(
     # A list holds at most one header's worth of columns.
     in_order = F.sort_array(F.collect_list(F.struct("position", "column_name", "kind")))
     is_check = F.col("kind").isin(*_CHECK_KINDS)
-    ids = columns.where(is_id).withColumn("kind", F.lit("id")).groupBy(by).agg(in_order.alias("ids"))
+    id_columns = columns.where(is_id).withColumn("kind", F.lit("id"))
+    ids = id_columns.groupBy(by).agg(in_order.alias("ids"))
     forms = taken.groupBy(by, FORM).agg(in_order.alias("own"), F.bool_or(is_check).alias("checked"))
     listed = F.concat(F.coalesce("ids", F.array()), "own")
     return (

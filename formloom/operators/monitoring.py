@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from formloom.functions.cells import any_filled, any_ticked, quoted, text_array
 from formloom.functions.recodes import site_code
 from formloom.names import EVENT, FORM, RECORD, STATUS_SUFFIX
-from formloom.operators.forms import stack_forms
+from formloom.operators.forms import stack_form_keys
 from formloom.operators.joins import join_by_key
 from formloom.operators.tables import union_all
 from formloom.plans.forms import Form
@@ -62,8 +62,8 @@ def form_completion(export: DataFrame, event_map: DataFrame) -> DataFrame:
     counts = (
         export.groupBy(RECORD, EVENT)
         .agg(statuses)
-        .select(site_code().alias("site"), EVENT, F.posexplode_outer("statuses").alias("at", "status"))
-        .groupBy("site", EVENT, "at")
+        .select(RECORD, EVENT, F.posexplode_outer("statuses").alias("at", "status"))
+        .groupBy(site_code().alias("site"), EVENT, "at")
         .agg(
             F.count("*").alias("n_due"),
             *(F.count_if(status == code).alias(name) for name, code in _STATUS_COUNTS.items()),
@@ -86,7 +86,7 @@ def unscheduled_rows(export: DataFrame, forms: Sequence[Form], event_map: DataFr
     """
     due = F.col("forms_due")
     return (
-        join_by_key(stack_forms(export, forms), _forms_due(event_map), [EVENT])
+        join_by_key(stack_form_keys(export, forms), _forms_due(event_map), [EVENT])
         .where(due.isNull() | ~F.array_contains(due, F.col(FORM)))
         .groupBy(FORM, RECORD, EVENT)
         .agg(F.count("*").alias("n_rows"), F.bool_or(due.isNotNull()).alias("event_known"))

@@ -45,7 +45,7 @@ def known_groups(export: DataFrame) -> DataFrame:
 
 
 def summarize_vaccination(rows: DataFrame) -> DataFrame:
-    """Per record, its vaccine answer at baseline (`vacc_base_f`) and overall (`vacc_vaccyn_max`)."""
+    """Per record, its answer at baseline (`vacc_base_f`) and at any event (`vacc_vaccyn_max`)."""
     return record_values(
         rows,
         vacc_base_f=greatest_answer(VACCINE_FIELD, BASELINE),

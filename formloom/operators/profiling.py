@@ -14,9 +14,6 @@ from formloom.operators.joins import join_by_key
 from formloom.operators.tables import column_groups, local_table, melt, union_all
 from formloom.plans.dictionary import Field, exported_fields, possible_owners
 
-# 2^13 registers give a standard error near 1%, in at most 8 KiB per column and site.
-_SKETCH_BITS = 13
-
 
 def profile_columns(table: DataFrame) -> DataFrame:
     """Per text column: how many cells are null, blank and filled, and what the filled ones hold.
@@ -86,31 +83,28 @@ def code_frequencies(export: DataFrame, fields: Sequence[Field]) -> DataFrame:
     )
 
 
-def estimate_coverage(export: DataFrame) -> DataFrame:
-    """Per column and site, and over all sites (null): `n_cells` filled, and `approx_records`.
+def column_coverage(export: DataFrame) -> DataFrame:
+    """Per column and site, and over all sites (null): `n_cells` filled, and `n_records` with one.
 
-    A HyperLogLog sketch per column and site is all that is shuffled. Sites share no records, so
-    their estimates add up to the overall one.
+    Cells are counted per record before the shuffle, which then carries a row per person. That is
+    exact, and cheaper than feeding every row to a sketch per column. Sites share no records, so
+    their counts add up to the overall one.
     """
 
-    def per_site(columns: Sequence[str]) -> DataFrame:
-        records = [f"if({quoted(name)} <> '', {RECORD}, NULL)" for name in columns]
-        counts = ", ".join(f"count({record})" for record in records)
-        estimates = ", ".join(
-            f"hll_sketch_estimate(hll_sketch_agg({record}, {_SKETCH_BITS}))" for record in records
-        )
-        totals = export.groupBy(site_code().alias("site")).agg(
-            F.expr(f"CAST(array({counts}) AS array<bigint>) AS n_cells"),
-            F.expr(f"CAST(array({estimates}) AS array<bigint>) AS approx_records"),
+    def per_record(columns: Sequence[str]) -> DataFrame:
+        counts = ", ".join(f"count(if({quoted(name)} <> '', 1, NULL))" for name in columns)
+        filled = export.groupBy(RECORD).agg(F.expr(f"CAST(array({counts}) AS array<bigint>) AS n"))
+        return filled.select(site_code().alias("site"), F.posexplode_outer("n")).select(
+            F.get(text_array(columns), "pos").alias("column_name"), "site", F.col("col").alias("n")
         )
-        names = text_array(columns).alias("column_name")
-        return totals.select("site", F.inline(F.arrays_zip(names, "n_cells", "approx_records")))
 
     return (
-        union_all(map(per_site, column_groups(data_columns(export.columns))))
-        .where("n_cells > 0")
+        union_all(map(per_record, column_groups(data_columns(export.columns))))
+        .where("n > 0")
+        .groupBy("column_name", "site")
+        .agg(F.sum("n").alias("n_cells"), F.count("*").alias("n_records"))
         .groupingSets([["column_name", "site"], ["column_name"]], "column_name", "site")
-        .agg(F.sum("n_cells").alias("n_cells"), F.sum("approx_records").alias("approx_records"))
+        .agg(F.sum("n_cells").alias("n_cells"), F.sum("n_records").alias("n_records"))
     )
 
 
@@ -125,7 +119,8 @@ def dictionary_drift(export: DataFrame, fields: Sequence[Field]) -> DataFrame:
     statuses = {field.form + STATUS_SUFFIX for field in fields if field.form is not None}
     owners = {name: possible_owners(name) & known for name in export.columns}
 
-    unexported = [(name, "not_exported", None) for name in sorted(known.difference(*owners.values()))]
+    without_column = sorted(known.difference(*owners.values()))
+    unexported = [(name, "not_exported", None) for name in without_column]
     dropped = [
         (name, "no_form" if owners[name] else "not_in_dictionary", 0)
         for name in data_columns(export.columns)
@@ -134,7 +129,7 @@ def dictionary_drift(export: DataFrame, fields: Sequence[Field]) -> DataFrame:
     items = local_table(
         export.sparkSession, unexported + dropped, "item_name string, issue string, n_filled bigint"
     )
-    counts = melt(export, [], [name for name, _, _ in dropped], "item_name").groupBy("item_name").count()
-    return items.join(counts, "item_name", "left").select(
+    cells = melt(export, [], [name for name, _, _ in dropped], "item_name")
+    return items.join(cells.groupBy("item_name").count(), "item_name", "left").select(
         "item_name", "issue", F.coalesce("count", "n_filled").alias("n_filled")
     )

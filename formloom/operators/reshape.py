@@ -61,7 +61,9 @@ def _option_code(field: str, column: str) -> str:
     return "-" + code[1:] if code.startswith("_") else code
 
 
-def pivot_by_event(export: DataFrame, fields: Sequence[str], events: Mapping[str, str]) -> DataFrame:
+def pivot_by_event(
+    export: DataFrame, fields: Sequence[str], events: Mapping[str, str]
+) -> DataFrame:
     """One row per record and answered field, with its greatest answer at each event.
 
     `events` maps each event to the name of its column. A visit's answers are pivoted together, as

@@ -34,7 +34,10 @@ def latest_results(visits: DataFrame, results: DataFrame, max_age_days: int) ->
     return (
         visits.join(daily, in_reach, "left")
         .groupBy(*visits.columns, "test")
-        .agg(F.max("result_date").alias("result_date"), F.max_by("value", "result_date").alias("value"))
+        .agg(
+            F.max("result_date").alias("result_date"),
+            F.max_by("value", "result_date").alias("value"),
+        )
         .withColumn("days_before", age)
     )
 

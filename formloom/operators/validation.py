@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formloom.functions.branching import shown_when
-from formloom.functions.cells import column
-from formloom.functions.values import iso_date, matches, plain_number
-from formloom.names import id_columns
+from formloom.functions.cells import column, evaluated_once
+from formloom.functions.values import iso_date, non_empty, plain_integer, plain_number
+from formloom.names import FORM, id_columns
 from formloom.operators.tables import column_groups, local_table, melt, union_all
 from formloom.plans.dictionary import Field, exported_fields
+from formloom.plans.forms import Form, form_named
 
 logger = logging.getLogger(__name__)
 
 _FORMATS = ("integer", "number", "date_ymd")
+_RULES = "field_name string, codes array<string>, format string, lowest string, highest string"
 # A condition brings the columns that it tests into the scan, so fewer fields fit into one.
 _CONDITIONS_PER_SCAN = 16
 
@@ -33,56 +35,84 @@ def invalid_answers(export: DataFrame, fields: Sequence[Field]) -> DataFrame:
         for field in exported_fields(fields, export.columns)
         if field.is_single_choice or field.validation in _FORMATS
     ]
-    rules = local_table(
-        export.sparkSession,
-        [
-            (f.name, list(f.labels) if f.is_single_choice else None, f.validation, f.minimum, f.maximum)
-            for f in checked
-        ],
-        "field_name string, codes array<string>, format string, lowest string, highest string",
-    ).withColumns({"lowest": _magnitude("lowest"), "highest": _magnitude("highest")})
+    rules = local_table(export.sparkSession, map(_rule, checked), _RULES).withColumns(
+        {"lowest": _magnitude("lowest"), "highest": _magnitude("highest")}
+    )
     magnitude = F.col("magnitude")
     problem = (
         F.when(~F.array_contains("codes", F.col("answer")), "unlisted_code")
         .when(F.col("format").isin(*_FORMATS) & magnitude.isNull(), "bad_format")
         .when((magnitude < F.col("lowest")) | (magnitude > F.col("highest")), "out_of_range")
     )
-    # There is at most one rule per export column. Exploding has each answer parsed only once.
+    # There is at most one rule per export column.
     return (
         melt(export, ids, [field.name for field in checked])
         .join(F.broadcast(rules), "field_name")
-        .withColumn("magnitude", F.explode(F.array(_magnitude("answer"))))
+        .withColumn("magnitude", evaluated_once(_magnitude("answer")))
         .select(*ids, "field_name", "answer", problem.alias("problem"))
         .where(F.col("problem").isNotNull())
     )
 
 
+def _rule(field: Field) -> tuple:
+    codes = list(field.labels) if field.is_single_choice else None
+    return field.name, codes, field.validation, field.minimum, field.maximum
+
+
 def _magnitude(text: str) -> Column:
     """A text in the rule's `format` as a number to compare with bounds; otherwise null."""
     kind = F.col("format")
     return (
-        F.when((kind == "integer") & matches(text, "-?[0-9]+"), F.col(text).try_cast("double"))
+        F.when(kind == "integer", plain_integer(text, "double"))
         .when(kind == "number", plain_number(text))
         .when(kind == "date_ymd", F.unix_date(iso_date(text)))
     )
 
 
 def hidden_answers(export: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """One row per answer to a question that its branching logic should have hidden.
+    """One row per `answer` to a question that its branching logic should have hidden.
 
     Fields whose logic `shown_when` does not understand are skipped, with a warning.
     """
-    ids, columns = id_columns(export.columns), set(export.columns)
-    unexpected = {}
-    for field in exported_fields(fields, export.columns):
-        if not field.branching_logic:
-            continue
-        shown = shown_when(field.branching_logic, columns)
+    conditional = [f for f in exported_fields(fields, export.columns) if f.branching_logic]
+    unexpected = {
+        field.name: F.when(~shown, column(field.name))
+        for field, shown in _display_conditions(conditional, export.columns)
+    }
+    return _findings(export, unexpected, "answer")
+
+
+def missing_answers(export: DataFrame, fields: Sequence[Field], forms: Sequence[Form]) -> DataFrame:
+    """One row per required question that was shown but left empty in a row of its `form`.
+
+    A form that was skipped altogether is not reported. Fields are skipped as in `hidden_answers`.
+    """
+    required = [field for field in exported_fields(fields, export.columns) if field.is_required]
+    gaps = {}
+    for field, shown in _display_conditions(required, export.columns):
+        was_asked = form_named(forms, field.form).holds_row() & shown
+        gaps[field.name] = F.when(non_empty(field.name).isNull() & was_asked, F.lit(field.form))
+    return _findings(export, gaps, FORM)
+
+
+def _display_conditions(
+    fields: Iterable[Field], columns: Collection[str]
+) -> Iterator[tuple[Field, Column]]:
+    for field in fields:
+        logic = field.branching_logic
+        shown = shown_when(logic, columns) if logic else F.lit(True)
         if shown is None:
-            logger.warning("not checking %s: %r", field.name, field.branching_logic)
+            logger.warning("not checking %s: %r", field.name, logic)
         else:
-            unexpected[field.name] = F.when(~shown, column(field.name)).alias(field.name)
-    return union_all(
-        melt(export.select(*ids, *(unexpected[name] for name in group)), ids, group)
-        for group in column_groups(list(unexpected), _CONDITIONS_PER_SCAN)
-    )
+            yield field, shown
+
+
+def _findings(export: DataFrame, by_field: Mapping[str, Column], value_as: str) -> DataFrame:
+    """The id columns and `field_name`, wherever that field's expression gives a text."""
+    ids = id_columns(export.columns)
+
+    def found_in(names: Sequence[str]) -> DataFrame:
+        checked = export.select(*ids, *(by_field[name].alias(name) for name in names))
+        return melt(checked, ids, names, value_as=value_as)
+
+    return union_all(map(found_in, column_groups(list(by_field), _CONDITIONS_PER_SCAN)))

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from formloom.functions.cells import column
+from formloom.functions.cells import any_filled, column
 from formloom.functions.dates import partial_date
 from formloom.functions.recodes import site_code, visit_number
 from formloom.functions.values import iso_date, non_empty
@@ -70,7 +70,7 @@ def retention(
         raise ValueError("a schedule can have at most 63 visits")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), visit_number(schedule))
     people = record_values(
-        export.where("enroll_dt <> '' OR visit_dt <> ''"),
+        export.where(any_filled(["enroll_dt", "visit_dt"])),
         enrolled=F.min(iso_date("enroll_dt")),
         attended=F.bit_or(F.when(F.col("visit_dt") != "", bit)),
     )
@@ -88,6 +88,31 @@ def retention(
     )
 
 
+def window_deviations(
+    export: DataFrame, schedule: Sequence[str], *, days_between: int = 91, grace_days: int = 30
+) -> DataFrame:
+    """The visits more than `grace_days` 'early' or 'late', with `target_date` and `days_off`.
+
+    Visit n is due n times `days_between` after enrollment. Of several dates the earliest counts.
+    """
+    dates = (
+        export.where(any_filled(["enroll_dt", "visit_dt"]))
+        .groupBy(RECORD, visit_number(schedule).alias("visit_no"))
+        .agg(
+            F.min(iso_date("enroll_dt")).alias("enrolled"),
+            F.min(iso_date("visit_dt")).alias("visit_date"),
+        )
+    )
+    enrolled, days_off = F.min("enrolled").over(Window.partitionBy(RECORD)), F.col("days_off")
+    return (
+        dates.withColumn("target_date", F.date_add(enrolled, F.col("visit_no") * days_between))
+        .withColumn("days_off", F.datediff("visit_date", "target_date"))
+        .where(F.abs(days_off) > grace_days)
+        .withColumn("deviation", F.when(days_off < 0, "early").otherwise("late"))
+        .drop("enrolled")
+    )
+
+
 def illness_spells(export: DataFrame, field: str, schedule: Sequence[str]) -> DataFrame:
     """Per record that was ever ill (`field` is '1'): `study_grp`, `visits_elapsed` and `ended`.
 
@@ -139,7 +164,7 @@ def reported_months(export: DataFrame, reports: Mapping[str, str], as_of_year: i
 
 
 def monthly_curve(months: DataFrame) -> DataFrame:
-    """Per site, for every month from its first report to its last: records and their running sum."""
+    """Per site and month, from its first report to its last: the records and their running sum."""
     counts = months.groupBy(site_code().alias("site"), "month_start").agg(
         F.count_distinct(RECORD).alias("n_records")
     )
@@ -148,10 +173,10 @@ def monthly_curve(months: DataFrame) -> DataFrame:
     stretch = F.sequence("month_start", "gap_end", F.expr("INTERVAL 1 MONTH"))
     return (
         counts.withColumns({"gap_end": gap_end, "n_cumulative": F.sum("n_records").over(in_order)})
-        .select("site", "n_records", "n_cumulative", F.posexplode(stretch).alias("step", "month_start"))
+        .select("*", F.posexplode(stretch).alias("step", "month"))
         .select(
             "site",
-            "month_start",
+            F.col("month").alias("month_start"),
             F.when(F.col("step") == 0, F.col("n_records")).otherwise(0).alias("n_records"),
             "n_cumulative",
         )
@@ -169,15 +194,15 @@ def doses_before_infections(months: DataFrame, dose_report: str) -> DataFrame:
         doses=F.collect_set(F.when(is_dose, F.col("month_start"))),
         infections=F.collect_set(F.when(~is_dose, F.col("month_start"))),
     )
-    infected = F.col("infection_date")
+    infected, last_dose = F.col("infection_date"), F.array_max("earlier")
     return (
         people.withColumn("infection_date", F.explode("infections"))
         .withColumn("earlier", F.filter("doses", lambda dose: dose < infected))
         .select(
             RECORD,
             infected,
-            F.array_max("earlier").alias("last_dose_date"),
-            F.months_between(infected, F.array_max("earlier")).cast("int").alias("months_since_dose"),
+            last_dose.alias("last_dose_date"),
+            F.months_between(infected, last_dose).cast("int").alias("months_since_dose"),
             F.size("earlier").cast("bigint").alias("n_earlier_doses"),
         )
     )

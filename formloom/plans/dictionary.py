@@ -53,6 +53,10 @@ class Field:
     def is_single_choice(self) -> bool:
         return self.type in ("radio", "dropdown", "yesno")
 
+    @property
+    def is_required(self) -> bool:
+        return self.required in ("y", "Y")
+
     @property
     def labels(self) -> dict[str, str]:
         """The label of each listed code. A code listed twice keeps its first label."""
@@ -67,7 +71,7 @@ class Field:
 
 
 def normalize_dictionary(dictionary: DataFrame) -> DataFrame:
-    """Rename a dictionary's columns, in either header style, to `vr.name`, `form.name` and so on."""
+    """Give a dictionary in either header style the columns `vr.name`, `form.name` and so on."""
     one_row = dictionary.sparkSession.sql("VALUES (1)")
     names = one_row.select(normalize_header(text_array(dictionary.columns))).first()[0]
     return dictionary.toDF(*names)
@@ -103,6 +107,6 @@ def exported_fields(fields: Iterable[Field], columns: Iterable[str]) -> list[Fie
 
 
 def possible_owners(column: str) -> set[str]:
-    """The names of the fields that a column would belong to: `race___1` and `race` for the first."""
+    """The field names that would claim a column. For `race___1`, that name and `race`."""
     cuts = (at for at in range(len(column)) if column.startswith(OPTION_SEPARATOR, at))
     return {column, *(column[:at] for at in cuts)}

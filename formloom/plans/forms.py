@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from formloom.functions.cells import any_filled
-from formloom.names import EVENT, STATUS_SUFFIX, data_columns
+from formloom.names import EVENT, ID_COLUMNS, STATUS_SUFFIX, data_columns
 from formloom.plans.cohorts import ADULT, Cohort
 from formloom.plans.dictionary import NOTES, Field, possible_owners
 
@@ -88,6 +88,12 @@ def plan_forms(
     return [form for form in describe_forms(fields, columns, cohort) if form.checks]
 
 
+def used_columns(forms: Iterable[Form], columns: Iterable[str]) -> list[str]:
+    """Those of an export's columns that end up in the table of some form."""
+    used = set(ID_COLUMNS).union(*(form.columns for form in forms))
+    return [name for name in columns if name in used]
+
+
 def form_named(forms: Iterable[Form], name: str) -> Form:
     """The form of this name. One that the study lacks is `Form.absent`."""
     return next((form for form in forms if form.name == name), Form.absent(name))

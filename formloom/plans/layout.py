@@ -14,6 +14,8 @@ MARKER = "snapshot.json"
 CORE = "core"
 FORM_PREFIX = "formds_list_"
 DATASET_SUFFIX = ".parquet"
+QUARANTINE = "quarantine/rejected_rows.parquet"
+SUPERSEDED_AREA = "_superseded"
 
 DATE_PATTERN = "[0-9]{8}"
 
@@ -29,6 +31,7 @@ def role_patterns(study: str = DEFAULT_STUDY) -> dict[str, str]:
 
 
 ROLES = tuple(role_patterns())
+EXTENSIONS = {"dictionary": ".csv", "event_map": ".csv", "export": ".tsv"}
 SEPARATORS = {"dictionary": ",", "event_map": ",", "export": "\t"}
 
 

@@ -23,7 +23,11 @@ def binarize_symptoms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flip_reverse_coded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reverse-worded yes/no answers turned around, so that 1 always marks the risk."""
-    risks = {"never_smoked": "ever_smoked", "employed_yn": "not_employed", "rested_yn": "not_rested"}
+    risks = {
+        "never_smoked": "ever_smoked",
+        "employed_yn": "not_employed",
+        "rested_yn": "not_rested",
+    }
     return flip_columns(Study(spark, data_dir).export(), risks).select(*ID_COLUMNS, *risks.values())
 
 

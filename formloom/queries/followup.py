@@ -59,6 +59,11 @@ def visit_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.retention(Study(spark, data_dir).export(), SCHEDULE, released)
 
 
+def visit_window_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visits dated over 30 days off their schedule: protocol deviations or mistyped dates."""
+    return visits.window_deviations(Study(spark, data_dir).export(), SCHEDULE)
+
+
 def carry_answers_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vaccination, illness and weight at every visit, with gaps filled by the last answer."""
     fields = [VACCINE_FIELD, "ongoing_yn", "weight_kg"]

@@ -1,45 +1,80 @@
-"""Read delimited text files as all-text tables, without changing a value."""
+"""Read delimited text files as all-text tables, without changing a value.
+
+Files have a header, RFC 4180 quoting, and LF or CRLF line ends. A folder stands for one file that
+was written in parts. Empty cells become null. A row of the wrong length fails the read, because
+its answers would land in the wrong columns.
+"""
 
 from __future__ import annotations
 
 import csv
 from collections import Counter
+from collections.abc import Sequence
 from contextlib import closing
+from itertools import tee
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from formloom.functions.cells import quoted, text_array
-from formloom.functions.delimited import BYTE_ORDER_MARK, ends_in_open_quote, split_cells
-from formloom.sources.storage import Storage, literal_path
+from formloom.functions.cells import evaluated_once, quoted, text_array
+from formloom.functions.delimited import (
+    BYTE_ORDER_MARK,
+    ends_in_open_quote,
+    split_cells,
+    without_carriage_return,
+)
+from formloom.operators.tables import union_all
+from formloom.sources.storage import Entry, Storage, literal_path
+
+MIN_SPLIT_BYTES = 128 << 20
+
+
+class _Layout(NamedTuple):
+    header: list[str]
+    separator: str
+    line_end: str
+
+    @property
+    def schema(self) -> str:
+        return ", ".join(f"{quoted(name)} string" for name in self.header)
+
+    @property
+    def options(self) -> dict[str, str]:
+        return {
+            "sep": self.separator,
+            "escape": '"',
+            "mode": "FAILFAST",
+            "maxColumns": str(2 * len(self.header)),
+        }
 
 
 def read_delimited(
-    spark: SparkSession, path: str, separator: str = ",", *, line_no: bool = False
+    spark: SparkSession, path: str, separator: str = ",", *, split_files: bool | None = None
 ) -> DataFrame:
-    """Read a file with a header, or a folder of such part files. Empty cells become null.
+    """Read a file of any size, in no particular order.
 
     Spark's CSV reader gives a whole file to one task as soon as quoted cells may hold line feeds.
-    This reader spreads even a single file over the cluster. Quoting must follow RFC 4180; a stray
-    quote or a row of the wrong length fails the read rather than shifting answers silently.
-
-    With `line_no`, a first column of that name rises in the order of the rows within a file.
+    That is fastest while files are small or many. `split_files` spreads each file over the cluster
+    instead, at the price of a shuffle. By default that is done if one file would hold up the job.
     """
-    header = _read_header(Storage(spark, path), path, separator)
-    records = _read_records(spark, path, separator)
-    cells, is_header = F.col("cells"), F.col("line_no") == 1
-    fits = F.when(is_header, cells == text_array(header)).otherwise(F.size(cells) == len(header))
-    misfit = F.format_string("%s, line %d: the cells don't fit the header", "file", "line_no")
-    # Exploding keeps Catalyst from copying the split into every filter that uses a cell.
-    rows = (
-        records.withColumn("cells", F.explode(F.array(split_cells("record", separator))))
-        .where(F.when(fits, ~is_header).otherwise(F.raise_error(misfit)))
-    )
-    named = (
-        f"if(cells[{at}] = '', NULL, cells[{at}]) AS {quoted(name)}"
-        for at, name in enumerate(header)
-    )
-    return rows.selectExpr(*(["line_no"] if line_no else []), *named)
+    parts, layout = _inspect(spark, path, separator)
+    if split_files is None:
+        fair_share = sum(part.size for part in parts) / spark.sparkContext.defaultParallelism
+        split_files = max(part.size for part in parts) > max(MIN_SPLIT_BYTES, 2 * fair_share)
+    return (_read_split_files if split_files else _read_whole_files)(spark, path, layout)
+
+
+def read_in_order(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
+    """Read a dictionary or lookup, whose rows count in the order in which they were written."""
+    parts, layout = _inspect(spark, path, separator)
+    return union_all(_read_whole_files(spark, part.path, layout) for part in parts)
+
+
+def read_zip_lookup(spark: SparkSession, path: str) -> DataFrame:
+    """The `zip` and `state` of a comma-separated lookup, with a `line_no` that rises row by row."""
+    line_no = F.monotonically_increasing_id().alias("line_no")
+    return read_in_order(spark, path).select(line_no, "zip", "state")
 
 
 def write_delimited(table: DataFrame, path: str, separator: str = ",") -> None:
@@ -55,33 +90,64 @@ def write_delimited(table: DataFrame, path: str, separator: str = ",") -> None:
     )
 
 
-def _read_header(storage: Storage, path: str, separator: str) -> list[str]:
-    parts = [entry.path for entry in storage.entries(path) if entry.name[0] not in "._"]
-    for file in parts if storage.is_folder(path) else [path]:
-        with closing(storage.lines(file)) as lines:
-            text = (line.removeprefix(BYTE_ORDER_MARK) for line in lines)
-            header = next(filter(None, csv.reader(text, delimiter=separator)), None)
-        if header:
-            repeated = [name for name, n in Counter(map(str.lower, header)).items() if n > 1]
-            if repeated:
-                raise ValueError(f"{file} repeats the header names {repeated}")
-            return header
-    raise ValueError(f"{path} has no header")
+def _inspect(spark: SparkSession, path: str, separator: str) -> tuple[Sequence[Entry], _Layout]:
+    """The parts of a file, and the layout that the header of the first one shows."""
+    storage = Storage(spark, path)
+    parts = storage.data_files(path)
+    if not parts:
+        raise ValueError(f"{path} is empty")
+    with closing(storage.lines(parts[0].path)) as lines:
+        parsed, raw = tee(line.removeprefix(BYTE_ORDER_MARK) for line in lines)
+        header = next(filter(None, csv.reader(parsed, delimiter=separator)), None)
+        line_end = "\r\n" if next(raw).endswith("\r\n") else "\n"
+    if not header:
+        raise ValueError(f"{path} has no header")
+    if repeated := [name for name, n in Counter(map(str.lower, header)).items() if n > 1]:
+        raise ValueError(f"{path} repeats the header names {repeated}")
+    return parts, _Layout(header, separator, line_end)
+
+
+def _read_whole_files(spark: SparkSession, path: str, layout: _Layout) -> DataFrame:
+    # Naming the line end keeps the reader from rewriting those within quoted cells.
+    return spark.read.options(**layout.options).csv(
+        literal_path(path),
+        layout.schema,
+        header=True,
+        enforceSchema=False,
+        multiLine=True,
+        lineSep=layout.line_end,
+    )
+
+
+def _read_split_files(spark: SparkSession, path: str, layout: _Layout) -> DataFrame:
+    has_header = split_cells("record", layout.separator) == text_array(layout.header)
+    misfit = F.format_string("%s has another header than the first part", "file")
+    is_data = F.when(F.col("line_no") > 1, True).when(has_header, False)
+    row = F.from_csv(without_carriage_return("record"), layout.schema, layout.options)
+    return (
+        _read_records(spark, path, layout.separator)
+        .where(is_data.otherwise(F.raise_error(misfit)))
+        .select(evaluated_once(row).alias("row"))
+        .select("row.*")
+    )
 
 
 def _read_records(spark: SparkSession, path: str, separator: str) -> DataFrame:
     """A row per record: `file`, `line_no` (blank lines don't count) and the text as `record`.
 
     A line starts within quotes if an odd number of quotes precede it in its file. Counting them
-    per input split first lets each split work that out without seeing the text of any other.
+    per input split first lets each split work that out without seeing the text of any other. A
+    quote in an unquoted cell would spoil the count, so it fails the read.
     """
+    line = F.col("value")
+    n_quotes = F.when(line.contains('"'), F.regexp_count(line, F.lit('"'))).otherwise(0)
     lines = spark.read.text(literal_path(path), lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line"),
-        (F.regexp_count("value", F.lit('"')) % 2).alias("unpaired"),
-        (~F.col("value").isin("", "\r")).cast("int").alias("filled"),
+        line.alias("line"),
+        (n_quotes % 2).alias("unpaired"),
+        (~line.isin("", "\r")).cast("int").alias("filled"),
     )
     earlier = (Window.unboundedPreceding, -1)
     in_file = Window.partitionBy("file").orderBy("split").rowsBetween(*earlier)

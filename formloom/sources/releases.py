@@ -20,7 +20,7 @@ from formloom.plans.layout import (
     release_prefix,
     role_patterns,
 )
-from formloom.sources.delimited import read_delimited
+from formloom.sources.delimited import read_delimited, read_in_order
 from formloom.sources.storage import Storage
 
 logger = logging.getLogger(__name__)
@@ -54,11 +54,10 @@ def open_release(
     """Open the release of a cohort for a date (YYYYMMDD). Only the headers are read so far."""
     folder = find_release(spark, cohort, dt, base_dir, study=study)
     files = find_release_files(spark, cohort, folder, study=study)
-    dictionary = read_delimited(spark, files["dictionary"], line_no=True)
     return Release(
         export=read_delimited(spark, files["export"], SEPARATORS["export"]),
-        dictionary=normalize_dictionary(dictionary.orderBy("line_no").drop("line_no")),
-        event_map=read_delimited(spark, files["event_map"]),
+        dictionary=normalize_dictionary(read_in_order(spark, files["dictionary"])),
+        event_map=read_in_order(spark, files["event_map"]),
         is_text=True,
     )
 
@@ -100,12 +99,11 @@ def find_release_files(
 
     def matches_below(parent: str) -> Iterator[tuple[str, str]]:
         for entry in storage.entries(parent):
-            role = next((r for r in ROLES if re.fullmatch(patterns[r], entry.name)), None)
             if entry.name.startswith((".", *foreign)) or entry.name.endswith(DATASET_SUFFIX):
                 continue
-            if role:
-                yield role, entry.path
-            elif entry.is_folder:
+            roles = [role for role in ROLES if re.fullmatch(patterns[role], entry.name)]
+            yield from ((role, entry.path) for role in roles)
+            if entry.is_folder and not roles:
                 yield from matches_below(entry.path)
 
     files: dict[str, str] = {}

@@ -1,7 +1,6 @@
-"""Write, find and read snapshots: dated folders of Parquet datasets.
+"""Find and read snapshots: dated folders of Parquet datasets.
 
-A snapshot counts as finished once it holds its marker, which is written last. Replacing a
-snapshot deletes nothing: the old folder is kept below `_superseded`, next to the snapshots.
+A snapshot counts as finished once it holds its marker.
 """
 
 from __future__ import annotations
@@ -9,8 +8,7 @@ from __future__ import annotations
 import json
 import logging
 import re
-from collections.abc import Mapping
-from functools import cached_property, partial
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,18 +23,13 @@ from formloom.plans.layout import (
     DATASET_SUFFIX,
     FORM_PREFIX,
     MARKER,
+    QUARANTINE,
     dataset_path,
-    snapshot_folder,
 )
-from formloom.session import run_together
-from formloom.sources.storage import Storage, literal_path, unique_child
+from formloom.sources.storage import Storage, literal_path
 
 logger = logging.getLogger(__name__)
 
-QUARANTINE = "quarantine/rejected_rows.parquet"
-STAGING_AREA = "_staging"
-SUPERSEDED_AREA = "_superseded"
-
 
 class Snapshot:
     """A stored snapshot. Its datasets are found by listing and opened on first use.
@@ -66,7 +59,7 @@ class Snapshot:
 
     @property
     def is_complete(self) -> bool:
-        return _is_complete(self._storage, self.path)
+        return is_complete(self._storage, self.path)
 
     @property
     def form_names(self) -> list[str]:
@@ -147,62 +140,11 @@ def read_snapshot(
         if entry.is_folder and (found := re.fullmatch(f"{prefix}([0-9]+)", entry.name))
     ]
     for found in sorted(candidates, reverse=True):
-        if dt in (None, found.dt) and (not complete_only or _is_complete(storage, found.path)):
+        if dt in (None, found.dt) and (not complete_only or is_complete(storage, found.path)):
             return Snapshot(spark, found.path, found.dt)
     raise SnapshotNotFoundError(f"{out_dir} has no {name} snapshot for {dt or 'any date'}")
 
 
-def write_snapshot(
-    spark: SparkSession,
-    cohort: Cohort | str,
-    out_dir: str,
-    dt: str,
-    forms: Mapping[str, DataFrame],
-    core: DataFrame | None = None,
-    quarantine: DataFrame | None = None,
-) -> Snapshot:
-    """Write `{out_dir}/{cohort}_{dt}`, in place of whatever is there.
-
-    A first build writes straight into the folder. A finished snapshot is served until its
-    replacement is finished too. Let only one job at a time write a given cohort and date.
-    """
-    folder = snapshot_folder(out_dir, resolve_cohort(cohort).name, dt)
-    parent, name = folder.rsplit("/", 1)
-    storage = Storage(spark, folder)
-    datasets = {FORM_PREFIX + form: table for form, table in forms.items()}
-    if core is not None:
-        datasets = {CORE: core, **datasets}
-
-    def vacate_folder() -> None:
-        if storage.exists(folder):
-            kept_at = unique_child(f"{parent}/{SUPERSEDED_AREA}", name)
-            storage.move(folder, kept_at)
-            logger.info("kept the earlier %s as %s", name, kept_at)
-
-    if _is_complete(storage, folder):
-        staged = unique_child(f"{parent}/{STAGING_AREA}", name)
-        _write_datasets(spark, staged, datasets, quarantine)
-        vacate_folder()
-        storage.move(staged, folder)
-    else:
-        vacate_folder()
-        _write_datasets(spark, folder, datasets, quarantine)
-    return Snapshot(spark, folder, dt, was_built=True)
-
-
-def _write_datasets(
-    spark: SparkSession,
-    folder: str,
-    datasets: Mapping[str, DataFrame],
-    quarantine: DataFrame | None,
-) -> None:
-    outputs = {} if quarantine is None else {f"{folder}/{QUARANTINE}": quarantine}
-    outputs |= {dataset_path(folder, stem): table for stem, table in datasets.items()}
-    run_together(spark, [partial(table.write.parquet, path) for path, table in outputs.items()])
-    schemas = {stem: table.schema.jsonValue() for stem, table in datasets.items()}
-    marker = {"datasets": sorted(datasets), "schemas": schemas}
-    Storage(spark, folder).create(f"{folder}/{MARKER}", json.dumps(marker))
-
-
-def _is_complete(storage: Storage, folder: str) -> bool:
+def is_complete(storage: Storage, folder: str) -> bool:
+    """Whether a snapshot folder holds its marker."""
     return storage.size(f"{folder}/{MARKER}") > 0

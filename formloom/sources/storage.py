@@ -17,6 +17,7 @@ class Entry(NamedTuple):
     name: str
     path: str
     is_folder: bool
+    size: int
 
 
 def literal_path(path: str) -> str:
@@ -54,18 +55,31 @@ class Storage:
         found = []
         for status in self._fs.listStatus(self._path(folder)):
             name = status.getPath().getName()
-            found.append(Entry(name, f"{folder.rstrip('/')}/{name}", status.isDirectory()))
+            path = f"{folder.rstrip('/')}/{name}"
+            found.append(Entry(name, path, status.isDirectory(), status.getLen()))
         return sorted(found)
 
+    def data_files(self, path: str) -> list[Entry]:
+        """The file itself, or the parts in a folder, without empty and bookkeeping files."""
+        if self.is_folder(path):
+            files = [e for e in self.entries(path) if not e.is_folder and e.name[0] not in "._"]
+        elif self.exists(path):
+            files = [Entry(path.rsplit("/", 1)[-1], path, False, self.size(path))]
+        else:
+            raise FileNotFoundError(path)
+        return [file for file in files if file.size]
+
     def lines(self, path: str) -> Iterator[str]:
         """The lines of a file, read on demand. For headers and markers, not for data."""
-        io = self._jvm.java.io
-        reader = io.BufferedReader(io.InputStreamReader(self._fs.open(self._path(path)), "UTF-8"))
+        stream = self._fs.open(self._path(path))
+        scanner = self._jvm.java.util.Scanner(stream, "UTF-8").useDelimiter("(?<=\n)")
         try:
-            while (line := reader.readLine()) is not None:
-                yield line + "\n"
+            while scanner.hasNext():
+                yield scanner.next()
+            if error := scanner.ioException():
+                raise OSError(f"could not read {path}: {error}")
         finally:
-            reader.close()
+            scanner.close()
 
     def size(self, path: str) -> int:
         """The length of a file in bytes, or 0 if there is no such file."""

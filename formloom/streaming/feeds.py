@@ -10,7 +10,7 @@ from formloom.functions.cells import quoted
 from formloom.sources.listing import LISTING_SCHEMA
 from formloom.sources.storage import literal_path
 
-_CHANGE_HEADER = {
+CHANGE_HEADER = {
     "change_id": "bigint",
     "saved_at": "timestamp",
     "received_at": "timestamp",
@@ -21,8 +21,8 @@ _CHANGE_HEADER = {
 def change_feed(
     spark: SparkSession, folder: str, export_columns: Iterable[str], files_per_batch: int = 1000
 ) -> DataFrame:
-    """Saved rows: `change_id`, `saved_at`, `received_at`, `change_kind` and the export's columns."""
-    types = _CHANGE_HEADER | {c: "string" for c in export_columns if c not in _CHANGE_HEADER}
+    """Saved rows: the columns of `CHANGE_HEADER`, then those of the export."""
+    types = CHANGE_HEADER | {c: "string" for c in export_columns if c not in CHANGE_HEADER}
     schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())
     return _feed(spark, folder, schema, files_per_batch)
 

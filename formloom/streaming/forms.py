@@ -8,11 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from formloom.functions.cells import quoted
-from formloom.names import id_columns
 from formloom.operators.changes import is_delete
 from formloom.operators.forms import split_forms
-from formloom.plans.forms import Form
+from formloom.operators.tables import select_columns
+from formloom.plans.forms import Form, used_columns
 from formloom.plans.layout import FORM_PREFIX, dataset_path
 from formloom.session import run_together
 from formloom.sources.scratch import materialize, scratch_folder
@@ -37,9 +36,8 @@ class FormRouter:
         }
 
     def start(self, checkpoint_dir: str, trigger: Mapping | None = None) -> StreamingQuery:
-        used = dict.fromkeys(name for form in self._forms for name in form.columns)
-        columns = ["change_id", *id_columns(self._changes.columns), *used]
-        upserts = self._changes.where(~is_delete()).selectExpr(*map(quoted, columns))
+        columns = ["change_id", *used_columns(self._forms, self._changes.columns)]
+        upserts = select_columns(self._changes.where(~is_delete()), columns)
         return start_batches(
             upserts.dropDuplicates(["change_id"]), self._route, checkpoint_dir, trigger
         )
@@ -56,7 +54,5 @@ class FormRouter:
         # Storing the batch runs the stateful step once, and lets each form read only its columns.
         with scratch_folder(spark, "route") as scratch:
             routed = self._split(materialize(batch, f"{scratch}/batch"))
-            run_together(
-                spark,
-                [partial(self._tables[name].append, rows, batch_id) for name, rows in routed.items()],
-            )
+            tables = self._tables.items()
+            run_together(spark, [partial(table.append, routed[n], batch_id) for n, table in tables])

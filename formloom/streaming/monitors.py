@@ -5,7 +5,9 @@ Neither sets a watermark, because a row counts however late it comes.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,25 +17,40 @@ from formloom.functions.dates import utc_date
 from formloom.functions.recodes import site_code
 from formloom.names import RECORD
 from formloom.operators.changes import is_delete
-from formloom.operators.lake import delivery_path, file_role, release_cohort
+from formloom.operators.lake import delivery_path, has_role, release_cohort
 from formloom.plans.layout import DEFAULT_STUDY, ROLES
-from formloom.streaming.sinks import BatchTable, start_batches
+from formloom.streaming.sinks import BATCH, MergedTable, last_per_key, start_batches
 
+_ACTIVITY_COUNTS = ("n_changes", "n_deletes", "n_late", "n_records")
 
+
+@dataclass(frozen=True)
 class Monitor:
-    """Stores a streaming aggregate, upserting after each batch the rows that it changed."""
+    """Merges what each batch of `updates` brings into a stored `table`."""
 
-    def __init__(self, aggregate: DataFrame, key: Sequence[str], out_dir: str):
-        self._aggregate = aggregate
-        self._key = key
-        self._table = BatchTable(aggregate.sparkSession, out_dir, aggregate.schema)
+    updates: DataFrame
+    table: MergedTable
 
     def start(self, checkpoint_dir: str, trigger: Mapping | None = None) -> StreamingQuery:
-        return start_batches(self._aggregate, self._table.append, checkpoint_dir, trigger, "update")
+        return start_batches(self.updates, self._store, checkpoint_dir, trigger, "update")
 
     def read(self) -> DataFrame:
         """The current value of the aggregate."""
-        return self._table.read_latest(self._key)
+        return self.table.read()
+
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.append(self.table.merge(batch.withColumn(BATCH, F.lit(batch_id))), batch_id)
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it. Needs update mode.
+
+    `dropDuplicates` would send every copy of a row to one task. An aggregate merges copies before
+    the shuffle, and a row is new if the first and the last batch that had it are the same.
+    """
+    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    return seen.agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")
 
 
 def site_activity_monitor(changes: DataFrame, out_dir: str, late_after_hours: int = 24) -> Monitor:
@@ -45,24 +62,25 @@ def site_activity_monitor(changes: DataFrame, out_dir: str, late_after_hours: in
     """
     is_change = F.col("is_change")
     delay = F.unix_micros("received_at") - F.unix_micros("saved_at")
+    counted = {
+        "n_changes": is_change,
+        "n_deletes": is_change & is_delete(),
+        "n_late": is_change & (delay > late_after_hours * 3_600_000_000),
+        "n_records": ~is_change,
+    }
     facts = changes.withColumn("is_change", F.explode(F.lit([True, False]))).select(
         F.when(is_change, F.col("change_id")).alias("change_id"),
         RECORD,
         utc_date("saved_at").alias("saved_date"),
-        (is_change & is_delete()).alias("is_delete"),
-        (is_change & (delay > late_after_hours * 3_600_000_000)).alias("is_late"),
-    )
-    activity = (
-        facts.dropDuplicates(["change_id", RECORD, "saved_date"])
-        .groupBy(site_code().alias("site"), "saved_date")
-        .agg(
-            F.count("change_id").alias("n_changes"),
-            F.count_if("is_delete").alias("n_deletes"),
-            F.count_if("is_late").alias("n_late"),
-            F.count_if(F.col("change_id").isNull()).alias("n_records"),
-        )
+        *(counted[name].cast("bigint").alias(name) for name in _ACTIVITY_COUNTS),
     )
-    return Monitor(activity, ["site", "saved_date"], out_dir)
+    news = first_sightings(facts).select(site_code().alias("site"), "saved_date", *_ACTIVITY_COUNTS)
+    return Monitor(news, MergedTable(changes.sparkSession, out_dir, news.schema, _daily_totals))
+
+
+def _daily_totals(counts: DataFrame) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in _ACTIVITY_COUNTS)
+    return counts.groupBy("site", "saved_date").agg(*totals)
 
 
 def release_arrival_monitor(files: DataFrame, out_dir: str, study: str = DEFAULT_STUDY) -> Monitor:
@@ -71,14 +89,16 @@ def release_arrival_monitor(files: DataFrame, out_dir: str, study: str = DEFAULT
     A release is announced in the batch that completes it. An older file that is noticed later
     corrects its times.
     """
-    release, role = F.col("release_path"), F.col("role")
+    release = F.col("release_path")
+    times = (F.when(has_role(role, study), F.col("modified_at")).alias(role) for role in ROLES)
     arrivals = (
-        files.withColumns({"release_path": delivery_path(), "role": file_role(study)})
-        .where(release_cohort(release, study).isNotNull() & role.isNotNull())
+        files.select(delivery_path().alias("release_path"), *times)
+        .where(release_cohort(release, study).isNotNull())
         .groupBy(release)
-        .agg(*(F.min(F.when(role == name, F.col("modified_at"))).alias(name) for name in ROLES))
+        .agg(*(F.min(role).alias(role) for role in ROLES))
     )
     ready = arrivals.dropna(subset=list(ROLES)).select(
         release, F.least(*ROLES).alias("first_file_at"), F.greatest(*ROLES).alias("ready_at")
     )
-    return Monitor(ready, ["release_path"], out_dir)
+    upsert = partial(last_per_key, key=["release_path"])
+    return Monitor(ready, MergedTable(files.sparkSession, out_dir, ready.schema, upsert))

@@ -28,19 +28,20 @@ class BatchTable:
     path: str
     schema: StructType
 
-    def has_batch(self, batch_id: int) -> bool:
-        return Storage(self.spark, self.path).exists(self._partition(batch_id))
+    def has_batches(self) -> bool:
+        entries = Storage(self.spark, self.path).entries(self.path)
+        return any(entry.name.startswith(f"{BATCH}=") for entry in entries)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch, unless an attempt before a restart has added it already.
 
         The rows are computed even then, because that is what commits a stream's state.
         """
-        storage = Storage(self.spark, self.path)
+        storage, partition = Storage(self.spark, self.path), f"{self.path}/{BATCH}={batch_id}"
         with storage.temporary_folder(self.path, "_pending") as pending:
             rows.write.parquet(f"{pending}/rows")
-            if not storage.exists(self._partition(batch_id)):
-                storage.move(f"{pending}/rows", self._partition(batch_id))
+            if not storage.exists(partition):
+                storage.move(f"{pending}/rows", partition)
 
     def read(self) -> DataFrame:
         """All rows so far, with their `batch`."""
@@ -49,14 +50,53 @@ class BatchTable:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(literal_path(self.path))
 
-    def read_latest(self, key: Sequence[str]) -> DataFrame:
-        """The table under upserts: for each key, its row from the last batch that has one."""
-        values = [name for name in self.schema.names if name not in key]
-        latest = self.read().groupBy(*key).agg(F.max_by(F.struct(*values), BATCH).alias("row"))
-        return latest.select(*key, "row.*")
 
-    def _partition(self, batch_id: int) -> str:
-        return f"{self.path}/{BATCH}={batch_id}"
+@dataclass(frozen=True)
+class MergedTable:
+    """A table whose batches update one another. `merge` reduces them to its current rows.
+
+    Batches are stored in numbered generations. The first batch of each takes over the merged rows
+    of the one before, so a read never meets more than `batches_per_generation`, however long the
+    stream has run. Earlier generations are no longer read, and may be deleted.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    merge: Callable[[DataFrame], DataFrame]
+    batches_per_generation: int = 100
+
+    def has_batches(self) -> bool:
+        return self._current().has_batches()
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch exactly once. Negative ids are for rows that precede the stream."""
+        current = self._current()
+        target = self._generation(max(batch_id, 0) // self.batches_per_generation)
+        if target.path != current.path:
+            rows = self.merge(current.read().unionByName(rows.withColumn(BATCH, F.lit(batch_id))))
+        target.append(rows, batch_id)
+
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows. `narrow` may drop whole keys first, so that fewer rows are merged."""
+        rows = self._current().read()
+        return self.merge(narrow(rows) if narrow else rows)
+
+    def _generation(self, number: int) -> BatchTable:
+        return BatchTable(self.spark, f"{self.path}/{number}", self.schema)
+
+    def _current(self) -> BatchTable:
+        entries = Storage(self.spark, self.path).entries(self.path)
+        numbers = sorted((int(e.name) for e in entries if e.name.isdigit()), reverse=True)
+        begun = filter(BatchTable.has_batches, map(self._generation, numbers))
+        return next(begun, self._generation(0))
+
+
+def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str] = (BATCH,)) -> DataFrame:
+    """Merge upserts: for each key, the row that comes last in `order`, with nulls first."""
+    values = [name for name in rows.columns if name not in (*key, *order, BATCH)]
+    last = rows.groupBy(*key).agg(F.max(F.struct(*order, *values)).alias("row"))
+    return last.select(*key, "row.*").drop(BATCH)
 
 
 def start_batches(

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from formloom.functions.cells import any_filled
 from formloom.names import RECORD, id_columns
 from formloom.operators.changes import is_delete
 from formloom.operators.joins import join_by_key
 from formloom.operators.people import VACCINE_FIELD, summarize_vaccination
-from formloom.streaming.sinks import BATCH, BatchTable, start_batches
+from formloom.streaming.sinks import MergedTable, last_per_key, start_batches
 
 _SEED_BATCH = -1
+_CHANGE_ORDER = ("saved_at", "change_id")
 
 
 class VaccineTracker:
@@ -26,37 +29,39 @@ class VaccineTracker:
     """
 
     def __init__(self, export: DataFrame, changes: DataFrame, out_dir: str):
-        self._key = id_columns(changes.columns)
-        self._export = export
+        spark, key = export.sparkSession, id_columns(changes.columns)
         answer = F.when(~is_delete(), F.col(VACCINE_FIELD)).alias(VACCINE_FIELD)
-        self._changes = changes.select(*self._key, "saved_at", "change_id", answer)
-        spark = export.sparkSession
-        self._log = BatchTable(spark, f"{out_dir}/answers", self._changes.schema)
-        self._summary = BatchTable(spark, f"{out_dir}/summary", summarize_vaccination(export).schema)
+        self._exported = export.where(any_filled([VACCINE_FIELD])).select(*key, VACCINE_FIELD)
+        self._changes = changes.select(*key, *_CHANGE_ORDER, answer)
+        self._answers = MergedTable(
+            spark,
+            f"{out_dir}/answers",
+            self._changes.schema,
+            partial(last_per_key, key=key, order=_CHANGE_ORDER),
+        )
+        self._summary = MergedTable(
+            spark,
+            f"{out_dir}/summary",
+            summarize_vaccination(export).schema,
+            partial(last_per_key, key=[RECORD]),
+        )
 
     def start(self, checkpoint_dir: str, trigger: Mapping | None = None) -> StreamingQuery:
-        if not self._summary.has_batch(_SEED_BATCH):
+        if not self._summary.has_batches():
             self._seed()
         return start_batches(self._changes, self._apply, checkpoint_dir, trigger)
 
     def read(self) -> DataFrame:
         """The current summary. A record whose last answer has gone is deleted by a row of nulls."""
-        return self._summary.read_latest([RECORD]).where(F.col("vacc_vaccyn_max").isNotNull())
+        return self._summary.read().where(F.col("vacc_vaccyn_max").isNotNull())
 
     def _seed(self) -> None:
         """Log the export's answers without a time, which sorts them before every change."""
-        answered = self._export.where(F.col(VACCINE_FIELD) != "").select(*self._key, VACCINE_FIELD)
-        self._log.append(answered.to(self._log.schema), _SEED_BATCH)
-        self._summary.append(summarize_vaccination(self._log.read()), _SEED_BATCH)
+        self._answers.append(self._exported.to(self._answers.schema), _SEED_BATCH)
+        self._summary.append(summarize_vaccination(self._exported), _SEED_BATCH)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._log.append(batch, batch_id)
-        log = self._log.read()
-        touched = log.where(F.col(BATCH) == batch_id).select(RECORD).distinct()
-        winner = F.max(F.struct("saved_at", "change_id", VACCINE_FIELD))
-        current = (
-            join_by_key(log, touched, [RECORD], "left_semi")
-            .groupBy(*self._key)
-            .agg(winner[VACCINE_FIELD].alias(VACCINE_FIELD))
-        )
-        self._summary.append(summarize_vaccination(current), batch_id)
+        self._answers.append(batch, batch_id)
+        named = batch.select(RECORD).distinct()
+        answers = self._answers.read(lambda log: join_by_key(log, named, [RECORD], "left_semi"))
+        self._summary.append(summarize_vaccination(answers), batch_id)

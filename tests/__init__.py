@@ -1,0 +1,5 @@
+"""Tests of the library. The people, answers and files in them are all made up."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -37,6 +39,29 @@ def export_of(spark: SparkSession, rows: list[dict], also=()) -> DataFrame:
     return text_table(spark, columns, [tuple(map(r.get, columns)) for r in rows])
 
 
+def dictionary_of(spark: SparkSession, **forms: str) -> DataFrame:
+    """A data dictionary from texts such as `demographics="age race:checkbox"`."""
+    rows = [
+        (name, form, kind or "text")
+        for form, fields in forms.items()
+        for name, _, kind in (field.partition(":") for field in fields.split())
+    ]
+    return text_table(spark, ["field_name", "form_name", "field_type"], rows)
+
+
+def study_of(spark: SparkSession, folder: Path, rows: list[dict], also=()) -> str:
+    """A folder of study tables that holds only an adult export of these rows."""
+    export_of(spark, rows, also).write.parquet(str(folder / "adult_export.parquet"))
+    return str(folder)
+
+
+def plan_of(table: DataFrame) -> str:
+    """The physical plan as text. After `collect` it shows what adaptive execution made of it."""
+    with redirect_stdout(io.StringIO()) as text:
+        table.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]
+
+
 def bag(table: DataFrame, *columns: str) -> Counter:
     """The rows, or some columns of them, as a multiset of tuples."""
     return Counter(map(tuple, (table.select(*columns) if columns else table).collect()))
@@ -68,7 +93,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         pairs = zip(actual[field.name].to_pylist(), expected[field.name].to_pylist(), strict=True)
         for at, (got, wanted) in enumerate(pairs):
             is_close = _is_float(field) and None not in (got, wanted) and math.isclose(got, wanted)
-            assert is_close or got == wanted, [t.slice(at, 1).to_pylist() for t in (actual, expected)]
+            assert is_close or got == wanted, [t.take([at]).to_pylist() for t in (actual, expected)]
 
 
 def _in_utc(table: pa.Table) -> pa.Table:
