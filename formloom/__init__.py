@@ -6,7 +6,7 @@ from formloom.errors import (
     SnapshotNotFoundError,
     UnknownCohortError,
 )
-from formloom.jobs.build import build_snapshot, load_cohort, write_forms
+from formloom.jobs.build import audited_forms, build_snapshot, load_cohort, write_forms
 from formloom.plans.cohorts import Cohort
 from formloom.session import start_session
 from formloom.sources.releases import Release, open_release
@@ -20,6 +20,7 @@ __all__ = [
     "Snapshot",
     "SnapshotNotFoundError",
     "UnknownCohortError",
+    "audited_forms",
     "build_snapshot",
     "load_cohort",
     "open_release",

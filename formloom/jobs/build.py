@@ -16,8 +16,7 @@ from formloom.operators.keys import require_unique_keys
 from formloom.operators.quarantine import rows_of_repeated_records, set_conflicts_aside
 from formloom.operators.tables import blanks_to_null, empty_table, select_columns
 from formloom.plans.cohorts import Cohort, resolve_cohort
-from formloom.plans.dictionary import read_fields
-from formloom.plans.forms import Form, plan_forms, used_columns
+from formloom.plans.forms import Form, used_columns
 from formloom.plans.layout import CORE, DEFAULT_STUDY, check_date
 from formloom.sources.releases import Release, open_release
 from formloom.sources.scratch import materialize, scratch_folder
@@ -88,11 +87,9 @@ def build_snapshot(
     if not isinstance(release, Release):
         release = open_release(spark, cohort, dt, release, study=study)
 
-    forms, in_core = [], []
-    if cohort.has_forms:
-        forms = plan_forms(read_fields(release.dictionary), release.export.columns, cohort)
-    if cohort.placeholder_core is None and release.event_map is not None:
-        in_core = core_forms(forms, release.event_map, cohort.spine)
+    forms = release.plan_forms(cohort) if cohort.has_forms else []
+    has_core = cohort.placeholder_core is None and release.event_map is not None
+    in_core = core_forms(forms, release.event_map, cohort.spine) if has_core else []
 
     with scratch_folder(spark, "build") as scratch:
         export = _columnar_export(release, forms, scratch)
@@ -117,10 +114,16 @@ def build_snapshot(
     return Snapshot(spark, draft.destination, dt, was_built=True)
 
 
+def audited_forms(release: Release, cohort: Cohort | str) -> dict[str, DataFrame]:
+    """A release's form tables, without writing them. Raises `RepeatedKeyError` if a key repeats."""
+    forms = release.plan_forms(cohort)
+    require_unique_keys(release.export, forms)
+    return split_forms(release.export, forms)
+
+
 def write_forms(release: Release, cohort: Cohort | str, dt: str, out_dir: str) -> Snapshot:
     """Write a snapshot of the forms exactly as exported: unaudited, with repeats, and no core."""
-    spark, cohort = release.export.sparkSession, resolve_cohort(cohort)
-    forms = plan_forms(read_fields(release.dictionary), release.export.columns, cohort)
+    spark, forms = release.export.sparkSession, release.plan_forms(cohort)
     with scratch_folder(spark, "split") as scratch:
         export = _columnar_export(release, forms, scratch)
         return write_snapshot(spark, cohort, out_dir, dt, split_forms(export, forms))

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formloom.names import FORM, ID_COLUMNS, id_columns
+from formloom.names import FORM, ID_COLUMNS
 from formloom.operators.changes import apply_changes, latest_changes
-from formloom.operators.joins import join_by_key
-from formloom.operators.tables import empty_table, local_table, select_columns, union_all
+from formloom.operators.joins import join_by_key, join_strategy
+from formloom.operators.tables import local_table, select_columns, union_all
 from formloom.plans.cohorts import Cohort, resolve_cohort
 from formloom.plans.dictionary import read_fields
-from formloom.plans.forms import form_named, plan_forms
+from formloom.plans.forms import plan_forms
 from formloom.sources.scratch import materialize, scratch_folder
 from formloom.sources.snapshots import Snapshot
 from formloom.sources.writing import write_snapshot
@@ -27,19 +27,13 @@ def refresh_forms(
 ) -> Snapshot:
     """Write the forms of `earlier`, with `changes` applied, as the snapshot of `dt`.
 
-    The result equals `write_forms` of the merged export, but the export is not read. Only the
-    changes are shuffled, as long as their keys are few enough for Spark to broadcast.
+    The result equals `write_forms` of the merged export, but the export is not read.
     """
     spark, cohort = changes.sparkSession, resolve_cohort(cohort)
     forms = plan_forms(read_fields(dictionary), changes.columns, cohort)
-    no_rows = empty_table(spark, id_columns(changes.columns))
-    stored = {form.name: no_rows for form in forms} | earlier.forms
     with scratch_folder(spark, "refresh") as scratch:
         latest = materialize(latest_changes(changes), f"{scratch}/latest")
-        refreshed = {
-            name: apply_changes(table, latest, form_named(forms, name))
-            for name, table in stored.items()
-        }
+        refreshed = apply_changes(earlier.forms, latest, forms)
         return write_snapshot(spark, cohort, out_dir, dt, refreshed)
 
 
@@ -56,7 +50,8 @@ def refresh_report(earlier: Snapshot, later: Snapshot, changes: DataFrame) -> Da
     sizes = rows.groupBy(FORM).agg(
         F.count_if(~is_after).alias("n_before"), F.count_if(is_after).alias("n_after")
     )
-    named = select_columns(changes, ID_COLUMNS).distinct()
+    named = select_columns(changes, ID_COLUMNS)
+    named = named.distinct().hint(join_strategy(named))
     turnover = (
         join_by_key(rows, named, ID_COLUMNS, "left_semi")
         .groupBy(FORM, *ID_COLUMNS)

@@ -39,17 +39,17 @@ Sums = dict[tuple[int, int], np.ndarray]
 
 
 def complete_table(
-    table: DataFrame, levels: Levels, key: Sequence[str], passes: int, seed: int, path: str
+    table: DataFrame, levels: Levels, key: Sequence[str], path: str, *, passes: int, seed: int
 ) -> DataFrame:
     """Fill the nulls of a table that has a row per `key` and `imputation_no`.
 
     Args:
         levels: The double columns to complete, each with its number of codes, or 0 for a number.
+        path: Where the table is stored. The result is read from there.
         passes: How often the models are fitted. The first fit ignores the other variables.
-        path: Where the table is stored for those passes.
     """
     if not levels:
-        return table
+        return materialize(table, path)
     chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), COPY, RECORD), 12) + 0.5) / 2**52
     helpers = {
         "_weight": -F.log(chance),

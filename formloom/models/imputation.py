@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formloom.functions.cells import any_filled, column, text_array
-from formloom.functions.values import plain_number
+from formloom.functions.values import non_empty, plain_number
 from formloom.models.chained import COPY, complete_table
 from formloom.names import BASELINE, EVENT, RECORD, REFUSED
 from formloom.operators.joins import join_by_key
 from formloom.plans.dictionary import Field
-from formloom.sources.scratch import materialize, scratch_path
+from formloom.sources.scratch import materialize, scratch_folder, scratch_path
+
+_IMPUTED = "imputed_fields"
 
 
 @dataclass(frozen=True)
@@ -31,8 +34,8 @@ class Variable:
     def encoded(self) -> Column:
         """The answer as a number or the index of its code. Null unless it is valid."""
         if self.codes:
-            place = F.array_position(text_array(self.codes), column(self.name))
-            return (F.nullif(place, F.lit(0)) - 1).cast("double")
+            places = F.sequence(F.lit(0), F.lit(len(self.codes) - 1)).cast("array<double>")
+            return F.map_from_arrays(text_array(self.codes), places)[column(self.name)]
         number = plain_number(F.nullif(column(self.name), F.lit(REFUSED)))
         return F.when(number.between(self.lowest, self.highest), number)
 
@@ -42,7 +45,7 @@ class Variable:
         if self.codes:
             return F.get(text_array(self.codes), value.cast("int"))
         bounded = F.least(F.greatest(value, F.lit(self.lowest)), F.lit(self.highest))
-        return F.when(value.isNotNull(), F.round(bounded) if self.is_whole else bounded)
+        return F.when(value.isNotNull(), F.rint(bounded) if self.is_whole else bounded)
 
 
 def imputable(fields: Sequence[Field]) -> list[Variable]:
@@ -83,41 +86,45 @@ def impute_answers(
     `imputed_fields`. A person's answers are completed first, helped by the averages of their
     visits, and so are the same in all their rows. A field that nobody answered stays null.
     """
-    folder = scratch_path(export.sparkSession, "imputation")
+    spark, variables = export.sparkSession, [*per_person, *per_visit]
+    complete = partial(complete_table, passes=passes, seed=seed)
     person_names, visit_names = [v.name for v in per_person], [v.name for v in per_visit]
     # Rows without a visit's answers are filed under baseline, which gives everyone that row.
     event = F.when(any_filled(visit_names), F.col(EVENT)).otherwise(BASELINE).alias(EVENT)
-    observed = materialize(
-        export.groupBy(RECORD, event).agg(
-            *(F.max(v.encoded()).alias(v.name) for v in (*per_person, *per_visit))
-        ),
-        f"{folder}/observed",
-    )
+    observed = _reduce(export, [RECORD, event], {v.name: F.max(v.encoded()) for v in variables})
+    own_answers = {name: F.max(column(name)) for name in person_names}
     averages = {f"_mean_{name}": F.avg(column(name)) for name in visit_names}
-    people = (
-        observed.groupBy(RECORD)
-        .agg(
-            *(F.max(column(name)).alias(name) for name in person_names),
-            *(average.alias(name) for name, average in averages.items()),
+
+    with scratch_folder(spark, "imputation") as scratch:
+        observed = materialize(observed, f"{scratch}/observed")
+        people = (
+            _reduce(observed, [RECORD], own_answers | averages)
+            .withColumn(_IMPUTED, _gaps(person_names))
+            .withColumn(COPY, F.explode(F.sequence(F.lit(1), F.lit(copies))))
         )
-        .withColumn("_person_gaps", _gaps(person_names))
-        .withColumn(COPY, F.explode(F.sequence(F.lit(1), F.lit(copies))))
-    )
-    levels = {v.name: len(v.codes) for v in per_person} | dict.fromkeys(averages, 0)
-    people = complete_table(people, levels, [RECORD], passes, seed, f"{folder}/people")
-
-    visits = join_by_key(observed.drop(*person_names), people.drop(*averages), [RECORD], "inner")
-    gaps = F.concat_ws(",", "_person_gaps", _gaps(visit_names))
-    visits = visits.withColumn("imputed_fields", gaps).drop("_person_gaps")
-    variables = [*per_person, *per_visit]
-    levels = {v.name: len(v.codes) for v in variables}
-    visits = complete_table(visits, levels, [RECORD, EVENT], passes, seed, f"{folder}/visits")
+        levels = _levels([*per_person, *map(Variable, averages)])
+        people = complete(people, levels, [RECORD], f"{scratch}/people").drop(*averages)
+
+        visits = join_by_key(observed.drop(*person_names), people, [RECORD], "inner")
+        gaps = F.concat_ws(",", non_empty(_IMPUTED), non_empty(_gaps(visit_names)))
+        visits = visits.withColumn(_IMPUTED, gaps)
+        path = scratch_path(spark, "imputed-visits")
+        visits = complete(visits, _levels(variables), [RECORD, EVENT], path)
     answers = (variable.decoded().alias(variable.name) for variable in variables)
-    return visits.select(COPY, RECORD, EVENT, *answers, "imputed_fields")
+    return visits.select(COPY, RECORD, EVENT, *answers, _IMPUTED)
+
+
+def _levels(variables: Sequence[Variable]) -> dict[str, int]:
+    return {variable.name: len(variable.codes) for variable in variables}
+
+
+def _reduce(rows: DataFrame, key: Sequence, aggregates: Mapping[str, Column]) -> DataFrame:
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return rows.groupBy(*key).agg(*named) if named else rows.select(*key).distinct()
 
 
 def _gaps(names: Sequence[str]) -> Column:
-    return F.array(*(F.when(column(name).isNull(), name) for name in names)).cast("array<string>")
+    return F.concat_ws(",", *(F.when(column(name).isNull(), name) for name in names))
 
 
 def pool_means(completed: DataFrame, by: Sequence[str], value: str) -> DataFrame:

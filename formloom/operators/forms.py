@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from formloom.functions.cells import literal, or_null, quoted, render_cells
 from formloom.names import FORM, data_columns, id_columns
-from formloom.operators.tables import MAX_COLUMNS_PER_SCAN, union_all
+from formloom.operators.tables import scan_groups, union_all
 from formloom.plans.forms import Form
 
 
@@ -39,15 +39,7 @@ def stack_forms(export: DataFrame, forms: Sequence[Form]) -> DataFrame:
     Its columns are `form`, the id columns, and the parallel arrays `names` and `answers`, sorted
     by name, with null for ''. Small forms share a scan of the export.
     """
-    groups: list[list[Form]] = []
-    width = 0
-    for form in forms or [Form.absent()]:
-        own_width = len(form.checks) + len(form.columns)
-        if not groups or width + own_width > MAX_COLUMNS_PER_SCAN:
-            groups.append([])
-            width = 0
-        groups[-1].append(form)
-        width += own_width
+    groups = scan_groups(forms or [Form.absent()], lambda f: len(f.checks) + len(f.columns))
     return union_all(_stack_group(export, group) for group in groups)
 
 
@@ -57,7 +49,9 @@ def _stack_group(export: DataFrame, forms: Sequence[Form]) -> DataFrame:
         F.when(form.holds_row(), F.expr(_array(map(or_null, own))))
         for form, own in zip(forms, names, strict=True)
     )
-    rows = export.select(*ids, F.posexplode(F.array(*answers)).alias("_form_no", "answers"))
+    # A projection of its own is compiled even for a form too wide to compile with the explode.
+    packed = export.select(*ids, F.array(*answers).alias("answers"))
+    rows = packed.select(*ids, F.posexplode_outer("answers").alias("_form_no", "answers"))
     return rows.where("answers IS NOT NULL").selectExpr(
         f"{_array(literal(form.name) for form in forms)}[_form_no] AS {FORM}",
         *ids,

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formloom.functions.cells import ColumnOrName, column, text_map
-from formloom.operators.joins import MAX_BROADCAST_BYTES, fits_broadcast, join_by_key
+from formloom.operators.joins import MAX_BROADCAST_BYTES, join_by_key, join_strategy
 from formloom.sources.delimited import read_zip_lookup
 
 # The nine divisions of the US Census Bureau, as 'Region: Division', with their postal codes.
@@ -82,8 +82,7 @@ def add_region(
         lookup = read_zip_lookup(table.sparkSession, lookup)
     state, region = f"region_state{suffix}", f"region{suffix}"
     index = zip_index(lookup).drop("is_prefix").toDF("_zip_key", state, region)
-    if fits_broadcast(lookup.select("zip", "state"), max_broadcast_bytes):
-        index = F.broadcast(index)
+    index = index.hint(join_strategy(lookup.select("zip", "state"), max_broadcast_bytes))
     keyed = table.drop(state, region).withColumn("_zip_key", column(zip_column).cast("string"))
     return (
         join_by_key(keyed, index, ["_zip_key"])

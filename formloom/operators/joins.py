@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,20 +36,21 @@ def pick_by_key(rows: DataFrame, keys: DataFrame, path: str) -> tuple[DataFrame,
 
     Spark cannot tell how few keys an aggregate will yield, and would shuffle all the rows to join
     them. So the keys are first stored at `path`, as 64-bit hashes. If that file is small it is
-    broadcast and the rows stay where they are; otherwise they are joined as in `join_by_key`.
+    broadcast and the rows stay where they are. Otherwise they are shuffled, and adaptive execution
+    splits any hot key.
     """
     key_hash = F.xxhash64(*keys.columns).alias("_key_hash")
     hashes = materialize(keys.select(key_hash).distinct(), path)
-    hashed = rows.select("*", key_hash)
-    picked, others = (
-        join_by_key(hashed, hashes, ["_key_hash"], how).drop("_key_hash")
-        for how in ("left_semi", "left_anti")
-    )
-    return picked, others
-
-
-def fits_broadcast(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
-    """Measure, in one pass, whether a table is small enough to send to every executor."""
-    text = f"concat_ws('', {', '.join(map(quoted, table.columns))})"
-    row_bytes = f"octet_length({text}) + {_BYTES_PER_CELL * len(table.columns)}"
-    return (table.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= max_bytes
+    join = partial(rows.select("*", key_hash).join, hashes, "_key_hash")
+    return join("left_semi").drop("_key_hash"), join("left_anti").drop("_key_hash")
+
+
+def join_strategy(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> str:
+    """Measure a lookup, and return the hint for joining it: 'broadcast' if it fits, else 'merge'.
+
+    Spark's own guess, from compressed files, can be far too low for the keys of a sparse table.
+    """
+    text = f"concat_ws('', {', '.join(map(quoted, lookup.columns))})"
+    row_bytes = f"octet_length({text}) + {_BYTES_PER_CELL * len(lookup.columns)}"
+    n_bytes = lookup.selectExpr(f"sum({row_bytes})").first()[0] or 0
+    return "broadcast" if n_bytes <= max_bytes else "merge"

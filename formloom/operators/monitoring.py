@@ -12,7 +12,7 @@ from formloom.functions.recodes import site_code
 from formloom.names import EVENT, FORM, RECORD, STATUS_SUFFIX
 from formloom.operators.forms import stack_form_keys
 from formloom.operators.joins import join_by_key
-from formloom.operators.tables import union_all
+from formloom.operators.tables import Derived, melt_derived
 from formloom.plans.forms import Form
 
 # What each value of a status column means.
@@ -26,19 +26,18 @@ def lost_answers(export: DataFrame, forms: Sequence[Form]) -> DataFrame:
     or 'notes_only'.
     """
 
-    def losses(form: Form) -> DataFrame:
+    def loss(form: Form) -> Derived:
         reason = (
             F.when(form.holds_row(), F.lit(None))
             .when(any_filled(form.checks), "wrong_event")
             .when(any_ticked(form.checkboxes), "checkbox_only")
             .when(any_filled(form.notes), "notes_only")
         )
-        return export.select(RECORD, F.lit(form.name).alias(FORM), reason.alias("reason"))
+        return Derived(form.name, reason, len(form.checks + form.columns + form.notes))
 
     at_risk = [f for f in forms if f.events is not None or f.checkboxes or f.notes]
     return (
-        union_all(map(losses, at_risk or [Form.absent()]))
-        .where(F.col("reason").isNotNull())
+        melt_derived(export, [RECORD], map(loss, at_risk), FORM, "reason")
         .groupBy(site_code().alias("site"), FORM, "reason")
         .agg(F.count("*").alias("n_rows"), F.count_distinct(RECORD).alias("n_records"))
     )

@@ -11,7 +11,7 @@ from formloom.functions.cells import quoted, text_array
 from formloom.functions.recodes import site_code
 from formloom.names import RECORD, STATUS_SUFFIX, data_columns
 from formloom.operators.joins import join_by_key
-from formloom.operators.tables import column_groups, local_table, melt, union_all
+from formloom.operators.tables import local_table, melt, scan_groups, union_all
 from formloom.plans.dictionary import Field, exported_fields, possible_owners
 
 
@@ -99,7 +99,7 @@ def column_coverage(export: DataFrame) -> DataFrame:
         )
 
     return (
-        union_all(map(per_record, column_groups(data_columns(export.columns))))
+        union_all(map(per_record, scan_groups(data_columns(export.columns))))
         .where("n > 0")
         .groupBy("column_name", "site")
         .agg(F.sum("n").alias("n_cells"), F.count("*").alias("n_records"))

@@ -32,7 +32,7 @@ def set_conflicts_aside(
     key = [FORM, *form_key(export.columns)]
     suspects, others = separate_repeats(export, forms, f"{scratch}/keys")
     rows = materialize(stack_forms(suspects, forms), f"{scratch}/suspects")
-    settled = materialize(settle_repeats(rows.drop("names"), key), f"{scratch}/settled", FORM)
+    settled = materialize(settle_repeats(rows.drop("names"), key), f"{scratch}/settled")
     agreed, disputed = settled.where("agreed"), settled.where("NOT agreed").select(*key)
     tables = {
         form.name: blanks_to_null(form_table(others, form)).union(unstack_form(agreed, form))

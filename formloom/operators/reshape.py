@@ -8,13 +8,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formloom.functions.cells import any_filled, any_ticked, literal, quoted, text_array
+from formloom.functions.cells import any_filled, literal, quoted, text_array
 from formloom.functions.values import matches, non_empty
 from formloom.names import EVENT, INSTANCE, INSTRUMENT, OPTION_SEPARATOR, RECORD, id_columns
 from formloom.operators.people import greatest_answer
-from formloom.operators.tables import local_table, melt, union_all
+from formloom.operators.tables import local_table, melt, scan_groups, union_all
 from formloom.plans.dictionary import NOTES, Field, exported_fields, possible_owners
 
+_SELECTION = "field_name string, n_selected int, codes string"
+
 
 def long_answers(export: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """One row per answer: the id columns, `form`, `field_name`, `field_type` and `answer`."""
@@ -41,18 +43,20 @@ def ticked_options(export: DataFrame, fields: Sequence[Field]) -> DataFrame:
         for owner in sorted(checkboxes & possible_owners(name) - {name}):
             options[owner].append(name)
 
-    def selections(field: str, columns: list[str]) -> DataFrame:
-        ticks = [(f"{quoted(name)} = '1'", _option_code(field, name)) for name in columns]
-        marks = "".join(f", if({ticked}, 'x', NULL)" for ticked, _ in ticks)
-        codes = "".join(f", if({ticked}, {literal(code)}, NULL)" for ticked, code in ticks)
-        return export.where(any_ticked(columns)).selectExpr(
-            *id_columns(export.columns),
-            f"{literal(field)} AS field_name",
-            f"length(concat_ws(''{marks})) AS n_selected",
-            f"concat_ws(','{codes}) AS codes",
-        )
+    def selection(field: str) -> str:
+        ticks = [(f"{quoted(name)} = '1'", _option_code(field, name)) for name in options[field]]
+        count = " + ".join(f"if({ticked}, 1, 0)" for ticked, _ in ticks)
+        codes = ", ".join(f"if({ticked}, {literal(code)}, NULL)" for ticked, code in ticks)
+        found = f"struct({literal(field)}, {count}, concat_ws(',', {codes}))"
+        return f"if({' OR '.join(ticked for ticked, _ in ticks)}, {found}, NULL)"
 
-    return union_all(selections(*option) for option in (options or {"": []}).items())
+    def selections(group: Sequence[str]) -> DataFrame:
+        found = f"CAST(array({', '.join(map(selection, group))}) AS array<struct<{_SELECTION}>>)"
+        rows = export.selectExpr(*ids, f"explode({found}) AS selection")
+        return rows.where("selection IS NOT NULL").select(*ids, "selection.*")
+
+    ids = id_columns(export.columns)
+    return union_all(map(selections, scan_groups(options, lambda field: 2 * len(options[field]))))
 
 
 def _option_code(field: str, column: str) -> str:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple, TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 from formloom.functions.cells import cell_array, or_null, quoted, text_array
 from formloom.names import ID_COLUMNS
 
+T = TypeVar("T")
+
 # Spark compiles a scan and the steps after it into one loop only up to 100 columns, and the JVM
 # optimizes that loop only while it is short. Past these limits a scan is about ten times slower.
 MAX_COLUMNS_PER_SCAN = 48
@@ -58,16 +60,24 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return union_all([first, *others[:half]]).union(union_all(others[half:]))
 
 
-def column_groups(columns: Sequence[str], width: int = MAX_COLUMNS_PER_SCAN) -> list[Sequence[str]]:
-    """Cut a list of columns into one or more even groups, each narrow enough for a fast scan."""
-    n_groups = max(1, math.ceil(len(columns) / width))
-    cuts = [len(columns) * group // n_groups for group in range(n_groups + 1)]
-    return [columns[start:end] for start, end in zip(cuts, cuts[1:])]
+def scan_groups(items: Iterable[T], width: Callable[[T], int] = lambda _: 1) -> list[list[T]]:
+    """Pack items into one or more groups that are each narrow enough for a fast scan.
+
+    The `width` of an item is how many times it uses a column.
+    """
+    groups, room = [[]], MAX_COLUMNS_PER_SCAN
+    for item in items:
+        if width(item) > room and groups[-1]:
+            groups.append([])
+            room = MAX_COLUMNS_PER_SCAN
+        groups[-1].append(item)
+        room -= width(item)
+    return groups
 
 
 def melt(
     table: DataFrame,
-    keep: Sequence[Column | str],
+    keep: Sequence[str],
     columns: Sequence[str],
     name_as: str = "field_name",
     value_as: str = "answer",
@@ -78,12 +88,36 @@ def melt(
 
     Each group of columns is scanned by itself. From Parquet, that still reads every cell once.
     """
-    value = F.col(value_as)
-    wanted = value.isNotNull() if keep_blanks else value != ""
-    kept = [quoted(name) for name in table.select(*keep).columns]
-    return union_all(
-        table.select(*keep, F.posexplode(cell_array(group)).alias("_place", value_as))
-        .where(wanted)
-        .select(*kept, F.get(text_array(group), "_place").alias(name_as), value)
-        for group in column_groups(columns)
+    cells = union_all(
+        _unnest(table, keep, names, cell_array(names)) for names in scan_groups(columns)
     )
+    wanted = "_value IS NOT NULL" if keep_blanks else "_value <> ''"
+    return cells.where(wanted).toDF(*keep, name_as, value_as)
+
+
+class Derived(NamedTuple):
+    """A named text that is computed from about `width` cells of a row."""
+
+    name: str
+    text: Column
+    width: int
+
+
+def melt_derived(
+    table: DataFrame,
+    keep: Sequence[str],
+    texts: Iterable[Derived],
+    name_as: str = "field_name",
+    value_as: str = "answer",
+) -> DataFrame:
+    """Like `melt`, for computed texts instead of columns."""
+    cells = union_all(
+        _unnest(table, keep, [d.name for d in group], F.array(*(d.text for d in group)))
+        for group in scan_groups(texts, lambda derived: derived.width)
+    )
+    return cells.where("_value <> ''").toDF(*keep, name_as, value_as)
+
+
+def _unnest(table: DataFrame, keep: Sequence[str], names: list[str], values: Column) -> DataFrame:
+    cells = F.posexplode(values.cast("array<string>")).alias("_place", "_value")
+    return table.select(*keep, cells).select(*keep, F.get(text_array(names), "_place"), "_value")

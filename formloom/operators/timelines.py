@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formloom.names import RECORD
@@ -15,30 +15,32 @@ def latest_results(visits: DataFrame, results: DataFrame, max_age_days: int) ->
     `result_date` and `value`. Of several results on one day the greatest counts. A visit without
     any keeps one row of nulls.
 
-    Time is cut into periods as long as the look-back, and visits meet only the results of their
-    own and the previous period: at most two per day and test, however long the record's history.
+    A result is current until the next of its test or until it is too old, so a visit matches at
+    most one per test. The join is on periods as long as the look-back, which keeps a visit from
+    being compared with its record's whole history.
     """
-    period_days = max_age_days + 1
-    period = F.floor(F.unix_date("result_date") / period_days)
-    daily = (
-        results.groupBy(F.col(RECORD).alias("_record"), "test", "result_date")
+
+    def period(day: str) -> Column:
+        return F.floor(F.unix_date(day) / (max_age_days + 1))
+
+    series = Window.partitionBy(RECORD, "test").orderBy("result_date")
+    until = F.least(F.lead("result_date").over(series) - 1, F.col("result_date") + max_age_days)
+    current = (
+        results.groupBy(RECORD, "test", "result_date")
         .agg(F.max("value").alias("value"))
-        .withColumn("_period", F.explode(F.array(period, period + 1)))
+        .withColumn("_until", until)
+        .withColumn("_period", F.explode(F.sequence(period("result_date"), period("_until"))))
+        .withColumnRenamed(RECORD, "_record")
     )
-    age = F.datediff("visit_date", "result_date")
-    in_reach = (
+    is_current = (
         (F.col(RECORD) == F.col("_record"))
-        & (F.floor(F.unix_date("visit_date") / period_days) == F.col("_period"))
-        & age.between(0, max_age_days)
+        & (period("visit_date") == F.col("_period"))
+        & F.col("visit_date").between(F.col("result_date"), F.col("_until"))
     )
     return (
-        visits.join(daily, in_reach, "left")
-        .groupBy(*visits.columns, "test")
-        .agg(
-            F.max("result_date").alias("result_date"),
-            F.max_by("value", "result_date").alias("value"),
-        )
-        .withColumn("days_before", age)
+        visits.join(current, is_current, "left")
+        .drop("_record", "_until", "_period")
+        .withColumn("days_before", F.datediff("visit_date", "result_date"))
     )
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from formloom.functions.branching import shown_when
 from formloom.functions.cells import column, evaluated_once
 from formloom.functions.values import iso_date, non_empty, plain_integer, plain_number
 from formloom.names import FORM, id_columns
-from formloom.operators.tables import column_groups, local_table, melt, union_all
+from formloom.operators.tables import Derived, local_table, melt, melt_derived
 from formloom.plans.dictionary import Field, exported_fields
 from formloom.plans.forms import Form, form_named
 
@@ -20,8 +20,6 @@ logger = logging.getLogger(__name__)
 
 _FORMATS = ("integer", "number", "date_ymd")
 _RULES = "field_name string, codes array<string>, format string, lowest string, highest string"
-# A condition brings the columns that it tests into the scan, so fewer fields fit into one.
-_CONDITIONS_PER_SCAN = 16
 
 
 def invalid_answers(export: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -75,11 +73,11 @@ def hidden_answers(export: DataFrame, fields: Sequence[Field]) -> DataFrame:
     Fields whose logic `shown_when` does not understand are skipped, with a warning.
     """
     conditional = [f for f in exported_fields(fields, export.columns) if f.branching_logic]
-    unexpected = {
-        field.name: F.when(~shown, column(field.name))
+    unexpected = (
+        Derived(field.name, F.when(~shown, column(field.name)), _width(field))
         for field, shown in _display_conditions(conditional, export.columns)
-    }
-    return _findings(export, unexpected, "answer")
+    )
+    return melt_derived(export, id_columns(export.columns), unexpected)
 
 
 def missing_answers(export: DataFrame, fields: Sequence[Field], forms: Sequence[Form]) -> DataFrame:
@@ -88,11 +86,13 @@ def missing_answers(export: DataFrame, fields: Sequence[Field], forms: Sequence[
     A form that was skipped altogether is not reported. Fields are skipped as in `hidden_answers`.
     """
     required = [field for field in exported_fields(fields, export.columns) if field.is_required]
-    gaps = {}
+    gaps = []
     for field, shown in _display_conditions(required, export.columns):
-        was_asked = form_named(forms, field.form).holds_row() & shown
-        gaps[field.name] = F.when(non_empty(field.name).isNull() & was_asked, F.lit(field.form))
-    return _findings(export, gaps, FORM)
+        form = form_named(forms, field.form)
+        is_missing = form.holds_row() & shown & non_empty(field.name).isNull()
+        width = _width(field) + len(form.checks)
+        gaps.append(Derived(field.name, F.when(is_missing, form.name), width))
+    return melt_derived(export, id_columns(export.columns), gaps, value_as=FORM)
 
 
 def _display_conditions(
@@ -107,12 +107,6 @@ def _display_conditions(
             yield field, shown
 
 
-def _findings(export: DataFrame, by_field: Mapping[str, Column], value_as: str) -> DataFrame:
-    """The id columns and `field_name`, wherever that field's expression gives a text."""
-    ids = id_columns(export.columns)
-
-    def found_in(names: Sequence[str]) -> DataFrame:
-        checked = export.select(*ids, *(by_field[name].alias(name) for name in names))
-        return melt(checked, ids, names, value_as=value_as)
-
-    return union_all(map(found_in, column_groups(list(by_field), _CONDITIONS_PER_SCAN)))
+def _width(field: Field) -> int:
+    """The field's own column, and one for each test in its branching logic."""
+    return 1 + (field.branching_logic or "").count("[")

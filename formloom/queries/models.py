@@ -61,7 +61,7 @@ def score_ongoing_illness(spark: SparkSession, data_dir: str) -> DataFrame:
     If the reports are all alike, every visit gets that answer; without any, it gets one half.
     """
     asked = _reported_visits(Study(spark, data_dir)).where("was_asked")
-    if model := fit_logistic(asked, "present", len(SYMPTOMS), "reported"):
+    if model := fit_logistic(asked, "present", len(SYMPTOMS), "reported", ridge=0.1):
         probability = model.probability("present")
     else:
         probability = F.coalesce(asked.select(F.avg("reported")).scalar(), F.lit(0.5))

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from formloom.errors import RepeatedKeyError, SnapshotNotFoundError
 from formloom.jobs.build import build_snapshot, write_forms
 from formloom.jobs.refresh import refresh_forms, refresh_report
+from formloom.names import FORM, ID_COLUMNS
 from formloom.operators.forms import render_answers, stack_form_tables
-from formloom.operators.tables import local_table, select_columns
+from formloom.operators.tables import empty_table, local_table, select_columns
 from formloom.plans.cohorts import ADULT, PEDIATRIC, Cohort
 from formloom.queries.core import CORE_COLUMNS
 from formloom.queries.study import CURRENT_DT, NEXT_DT, PRIOR_DT, Study
@@ -22,7 +23,9 @@ def _build_with_quarantine(spark: SparkSession, data_dir: str, cohort: Cohort) -
     return build_snapshot(spark, cohort, CURRENT_DT, release, out_dir, on_repeats="quarantine")
 
 
-def _stored_rows(snapshot: Snapshot) -> DataFrame:
+def _stored_rows(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
+    if not snapshot.forms:
+        return empty_table(spark, [FORM, *ID_COLUMNS, "cells"])
     return render_answers(stack_form_tables(snapshot.forms)).drop("n_answers")
 
 
@@ -33,13 +36,13 @@ def build_adult_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_pediatric_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the pediatric snapshot, where a status is an answer, and return its forms' rows."""
-    return _stored_rows(_build_with_quarantine(spark, data_dir, PEDIATRIC))
+    return _stored_rows(spark, _build_with_quarantine(spark, data_dir, PEDIATRIC))
 
 
 def write_adult_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a dataset per adult form, with repeats kept, and return the rows of them all."""
     release, out_dir = Study(spark, data_dir).release(), scratch_path(spark, "snapshots")
-    return _stored_rows(write_forms(release, ADULT, CURRENT_DT, out_dir))
+    return _stored_rows(spark, write_forms(release, ADULT, CURRENT_DT, out_dir))
 
 
 def refuse_duplicate_release(spark: SparkSession, data_dir: str) -> DataFrame:

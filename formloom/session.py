@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A form reads a small share of each split, so default splits would give it tiny files.
+    "spark.sql.files.maxPartitionBytes": "512m",
     # Every form compiles classes of its own, which overflow the default cache of 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for each Column operation makes wide plans slow to build.

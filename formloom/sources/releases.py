@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formloom.errors import IncompleteReleaseError
 from formloom.plans.cohorts import COHORTS, Cohort, resolve_cohort
-from formloom.plans.dictionary import normalize_dictionary
+from formloom.plans.dictionary import normalize_dictionary, read_fields
+from formloom.plans.forms import Form, plan_forms
 from formloom.plans.layout import (
     DATASET_SUFFIX,
     DEFAULT_STUDY,
@@ -42,6 +43,10 @@ class Release:
     event_map: DataFrame | None = None
     is_text: bool = False
 
+    def plan_forms(self, cohort: Cohort | str) -> list[Form]:
+        """The forms into which this release's export splits under a cohort's rules."""
+        return plan_forms(read_fields(self.dictionary), self.export.columns, resolve_cohort(cohort))
+
 
 def open_release(
     spark: SparkSession,

@@ -5,7 +5,6 @@ A table written there outlives any executor, and its files tell Spark how large
 
 from __future__ import annotations
 
-import re
 import tempfile
 from contextlib import AbstractContextManager
 
@@ -23,7 +22,7 @@ def scratch_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="formloom-"))
     return context.getCheckpointDir()
@@ -40,15 +39,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[
     return Storage(spark, root).temporary_folder(root, purpose)
 
 
-def materialize(
-    table: DataFrame, path: str, *partition_by: str, min_task_bytes: int = MIN_TASK_BYTES
-) -> DataFrame:
+def materialize(table: DataFrame, path: str, min_task_bytes: int = MIN_TASK_BYTES) -> DataFrame:
     """Write a table to a new path and return it as read from there, with its lineage cut.
 
     Spark gives every file a task of its own until the cores are used up, however tiny the files
     are. Here a task gets at least `min_task_bytes`, which also keeps what it writes in few files.
     """
     spark = table.sparkSession
-    table.write.parquet(path, partitionBy=list(partition_by) or None)
+    table.write.parquet(path)
     n_tasks = 1 + Storage(spark, path).total_size(path) // min_task_bytes
     return spark.read.schema(table.schema).parquet(literal_path(path)).coalesce(n_tasks)

@@ -7,16 +7,30 @@ import math
 import os
 from collections import Counter
 from contextlib import redirect_stdout
+from dataclasses import astuple
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from formloom.functions.cells import quoted
-from formloom.names import BASELINE, EVENT, ID_COLUMNS, INSTANCE, INSTRUMENT, RECORD
+from formloom.names import BASELINE, EVENT, FORM, ID_COLUMNS, INSTANCE, INSTRUMENT, RECORD
 from formloom.operators.tables import local_table
 
+_DICTIONARY_COLUMNS = (
+    "field_name",
+    "form_name",
+    "field_type",
+    "select_choices_or_calculations",
+    "text_validation_type",
+    "text_validation_min",
+    "text_validation_max",
+    "branching_logic",
+    "required_field",
+)
+
 
 def data_dir(name: str) -> str:
     """A folder of study tables, such as 'sf0.001'."""
@@ -49,9 +63,14 @@ def dictionary_of(spark: SparkSession, **forms: str) -> DataFrame:
     return text_table(spark, ["field_name", "form_name", "field_type"], rows)
 
 
-def study_of(spark: SparkSession, folder: Path, rows: list[dict], also=()) -> str:
-    """A folder of study tables that holds only an adult export of these rows."""
+def study_of(spark: SparkSession, folder: Path, rows: list[dict], also=(), fields=()) -> str:
+    """A folder of study tables: an adult export of these rows, and forms that are each due once."""
     export_of(spark, rows, also).write.parquet(str(folder / "adult_export.parquet"))
+    dictionary = [dict(zip(_DICTIONARY_COLUMNS, astuple(field), strict=True)) for field in fields]
+    event_map = [{FORM: form} for form in {field.form for field in fields}]
+    for name, entries in (("data_dictionary", dictionary), ("event_map", event_map)):
+        table = pd.DataFrame(entries).assign(cohort="adult").astype("string")
+        table.reset_index(names="line_no").to_parquet(folder / f"{name}.parquet")
     return str(folder)
 
 

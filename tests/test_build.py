@@ -6,14 +6,18 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from formloom import (
     IncompleteReleaseError,
     Release,
     RepeatedKeyError,
     SnapshotNotFoundError,
+    audited_forms,
     build_snapshot,
     load_cohort,
+    open_release,
     read_snapshot,
 )
 from formloom.__main__ import main
@@ -174,6 +178,28 @@ def test_every_row_of_a_rough_release_is_either_kept_or_quarantined(spark, rough
     assert bag(snapshot.core) == bag(unwritten)
 
 
+def test_a_build_survives_the_loss_of_every_first_attempt_to_read(spark, out_dir):
+    @F.udf("string")
+    def flaky(record):
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("a made-up failure")
+        return record
+
+    rows = [row(record, x=answer) for record, answer in ("a1", "b1", "b1", "c1", "c2")]
+    release = release_of(spark, rows, a="x")
+    release = replace(release, export=release.export.coalesce(1).withColumn(RECORD, flaky(RECORD)))
+    snapshot = build_snapshot(spark, "adult", DT, release, out_dir, on_repeats="quarantine")
+    assert_rows(snapshot.forms["a"], [("a",), ("b",)], RECORD)
+    assert_rows(snapshot.quarantine, [("c",), ("c",)], RECORD)
+
+
+def test_forms_can_be_had_without_writing_them(spark, releases):
+    forms = audited_forms(open_release(spark, "adult", DT, releases), "adult")
+    assert_rows(forms["about"], [("00501",), ("02139",)], "zip")
+    with pytest.raises(RepeatedKeyError):
+        audited_forms(release_of(spark, [row("r", x="1")] * 2), "adult")
+
+
 def test_the_spine_decides_who_is_in_the_core(spark, out_dir):
     release = release_of(spark, [row("only a", x="1"), row("only b", y="1")])
     snapshot = build_snapshot(spark, replace(ADULT, spine="b"), DT, release, out_dir)

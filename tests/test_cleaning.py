@@ -18,7 +18,8 @@ from formloom.operators.cleaning import (
 )
 from formloom.operators.tables import local_table
 from formloom.plans.dictionary import Field
-from tests.support import assert_rows, text_table
+from formloom.queries.core import CORE_COLUMNS, labelled_core
+from tests.support import assert_rows, row, study_of, text_table
 
 EMPTY = {"": None, None: None}
 
@@ -146,3 +147,17 @@ def test_the_dictionary_gives_labels_and_types(spark):
             (None,) * 7,
         ],
     )
+
+
+def test_the_labelled_core_still_derives_its_groups_from_the_codes(spark, tmp_path):
+    fields = [Field(name, "enrollment", "yesno") for name in ("infect_yn", "acute_yn")]
+    fields.append(Field("age_years", "demographics", "text", validation="integer"))
+    rows = [
+        *[row("twice", infect_yn="1", acute_yn="0", age_years="40")] * 2,
+        row("odd", infect_yn="1.0", acute_yn="", age_years="NA"),
+        *(row("conflict", age_years=age) for age in ("30", "31")),
+    ]
+    core = labelled_core(spark, study_of(spark, tmp_path, rows, fields=fields))
+    assert tuple(core.columns) == CORE_COLUMNS
+    expected = [("twice", "Yes", 40, "Post-acute Infected"), ("odd", None, None, None)]
+    assert_rows(core, expected, "record_id", "infect_yn", "age_years", "study_grp")

@@ -121,6 +121,10 @@ def test_an_export_without_rows_gives_no_copies(export):
     assert impute_answers(export.where("false"), PER_PERSON, PER_VISIT).isEmpty()
 
 
+def test_with_nothing_to_impute_every_record_still_has_its_rows(export):
+    assert impute_answers(export, [], [], copies=2).count() == 2 * N_PEOPLE
+
+
 def test_the_query_leaves_no_gap_for_any_record(spark, rough_tables):
     completed = impute_missing_answers(spark, rough_tables).toPandas()
     records = {record for (record,) in bag(Study(spark, rough_tables).export(), RECORD)}

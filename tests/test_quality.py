@@ -15,11 +15,14 @@ from formloom.names import FORM, RECORD
 from formloom.operators.linkage import connected_components
 from formloom.operators.sampling import stratified_sample
 from formloom.operators.tables import local_table
-from formloom.operators.validation import hidden_answers, missing_answers
+from formloom.operators.validation import hidden_answers
 from formloom.plans.dictionary import Field
-from formloom.plans.forms import plan_forms
 from formloom.queries.cohort import approx_lab_quantiles
-from formloom.queries.quality import sample_records_for_review
+from formloom.queries.quality import (
+    check_branching_logic,
+    missing_required_answers,
+    sample_records_for_review,
+)
 from tests.support import assert_rows, bag, export_of, row, study_of
 
 LOGIC = {
@@ -32,8 +35,8 @@ LOGIC = {
 
 
 @pytest.fixture(scope="module")
-def branching(spark):
-    """Fields with each logic, all combinations of the cells, and where each field is shown."""
+def branching(spark, tmp_path_factory):
+    """A study with a field per logic and a row per mix of cells, and where each field is shown."""
     fields = [Field(f"q{n}", "f", branching_logic=x, required="y") for n, x in enumerate(LOGIC)]
     values = (None, "", "1", " 1", r"x or \ (y)")
     rows, cases = [], []
@@ -42,20 +45,20 @@ def branching(spark):
         for field in fields:
             is_shown = LOGIC[field.branching_logic](a or "", b or "", c or "")
             cases.append((rows[-1], field.name, is_shown))
-    return export_of(spark, rows), [*fields, Field("b", "f")], cases
+    folder = tmp_path_factory.mktemp("branching")
+    return study_of(spark, folder, rows, fields=[*fields, Field("b", "f")]), cases
 
 
-def test_answers_to_hidden_questions_are_found(branching):
-    export, fields, cases = branching
+def test_answers_to_hidden_questions_are_found(spark, branching):
+    study, cases = branching
     expected = [(r[RECORD], name, r[name]) for r, name, shown in cases if r[name] and not shown]
-    assert_rows(hidden_answers(export, fields), expected, RECORD, "field_name", "answer")
+    assert_rows(check_branching_logic(spark, study), expected, RECORD, "field_name", "answer")
 
 
-def test_required_answers_are_missed_only_where_shown_in_a_form_that_was_filled_in(branching):
-    export, fields, cases = branching
+def test_required_answers_are_missed_only_where_shown_in_a_filled_form(spark, branching):
+    study, cases = branching
     expected = [(r[RECORD], q, "f") for r, q, shown in cases if shown and r["b"] and not r[q]]
-    missing = missing_answers(export, fields, plan_forms(fields, export.columns))
-    assert_rows(missing, expected, RECORD, "field_name", FORM)
+    assert_rows(missing_required_answers(spark, study), expected, RECORD, "field_name", FORM)
 
 
 @pytest.mark.parametrize(

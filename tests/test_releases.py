@@ -32,7 +32,7 @@ def touch(folder, *names: str) -> str:
         ("20240101", "202512.2", True),
     ],
 )
-def test_the_last_release_of_the_month_wins_or_else_of_all(spark, tmp_path, caplog, dt, chosen, warns):
+def test_the_months_last_release_wins_or_else_the_last(spark, tmp_path, caplog, dt, chosen, warns):
     folders = [f"STUDYAdult_Data_{end}/x" for end in ("2025.10.1", "202512.10", "202512.2")]
     base = touch(tmp_path, *folders, "STUDYAdult_Data_202512.3.zip", "STUDYPediatric_Data_202401/x")
     assert find_release(spark, "Adult", dt, base) == f"{base}/STUDYAdult_Data_{chosen}"
