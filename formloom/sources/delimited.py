@@ -14,17 +14,13 @@ from contextlib import closing
 from itertools import tee
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formloom.functions.cells import evaluated_once, quoted, text_array
-from formloom.functions.delimited import (
-    BYTE_ORDER_MARK,
-    ends_in_open_quote,
-    split_cells,
-    without_carriage_return,
-)
+from formloom.functions.cells import quoted
+from formloom.functions.delimited import BYTE_ORDER_MARK, without_carriage_return
 from formloom.operators.tables import union_all
+from formloom.sources.records import read_records
 from formloom.sources.storage import Entry, Storage, literal_path
 
 MIN_SPLIT_BYTES = 128 << 20
@@ -56,7 +52,7 @@ def read_delimited(
 
     Spark's CSV reader gives a whole file to one task as soon as quoted cells may hold line feeds.
     That is fastest while files are small or many. `split_files` spreads each file over the cluster
-    instead, at the price of a shuffle. By default that is done if one file would hold up the job.
+    instead, for a second scan. By default that is done if one file would hold up the job.
     """
     parts, layout = _inspect(spark, path, separator)
     if split_files is None:
@@ -120,66 +116,5 @@ def _read_whole_files(spark: SparkSession, path: str, layout: _Layout) -> DataFr
 
 
 def _read_split_files(spark: SparkSession, path: str, layout: _Layout) -> DataFrame:
-    has_header = split_cells("record", layout.separator) == text_array(layout.header)
-    misfit = F.format_string("%s has another header than the first part", "file")
-    is_data = F.when(F.col("line_no") > 1, True).when(has_header, False)
     row = F.from_csv(without_carriage_return("record"), layout.schema, layout.options)
-    return (
-        _read_records(spark, path, layout.separator)
-        .where(is_data.otherwise(F.raise_error(misfit)))
-        .select(evaluated_once(row).alias("row"))
-        .select("row.*")
-    )
-
-
-def _read_records(spark: SparkSession, path: str, separator: str) -> DataFrame:
-    """A row per record: `file`, `line_no` (blank lines don't count) and the text as `record`.
-
-    A line starts within quotes if an odd number of quotes precede it in its file. Counting them
-    per input split first lets each split work that out without seeing the text of any other. A
-    quote in an unquoted cell would spoil the count, so it fails the read.
-    """
-    line = F.col("value")
-    n_quotes = F.when(line.contains('"'), F.regexp_count(line, F.lit('"'))).otherwise(0)
-    lines = spark.read.text(literal_path(path), lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("position"),
-        line.alias("line"),
-        (n_quotes % 2).alias("unpaired"),
-        (~line.isin("", "\r")).cast("int").alias("filled"),
-    )
-    earlier = (Window.unboundedPreceding, -1)
-    in_file = Window.partitionBy("file").orderBy("split").rowsBetween(*earlier)
-    in_split = Window.partitionBy("file", "split").orderBy("position").rowsBetween(*earlier)
-    splits = (
-        lines.groupBy("file", "split")
-        .agg(F.sum("unpaired").alias("unpaired"), F.sum("filled").alias("filled"))
-        .select(
-            "file",
-            "split",
-            F.zeroifnull(F.sum("unpaired").over(in_file)).alias("unpaired_before"),
-            F.zeroifnull(F.sum("filled").over(in_file)).alias("filled_before"),
-        )
-    )
-    placed = lines.join(splits, ["file", "split"]).withColumns(
-        {
-            "quotes": F.col("unpaired_before") + F.zeroifnull(F.sum("unpaired").over(in_split)),
-            "line_no": F.col("filled_before") + F.zeroifnull(F.sum("filled").over(in_split)) + 1,
-        }
-    )
-    in_quotes = F.col("quotes") % 2 == 1
-    is_fragment = in_quotes | (F.col("unpaired") == 1)
-    stray = F.format_string("%s, line %d: a quote in an unquoted cell", "file", "line_no")
-    fragment = F.when(in_quotes | ends_in_open_quote("line", separator), F.col("line"))
-
-    whole = placed.where(~is_fragment & (F.col("filled") == 1))
-    pieces = F.sort_array(F.collect_list(F.struct("split", "position", "line")))
-    stitched = (
-        placed.where(is_fragment)
-        .withColumn("line", fragment.otherwise(F.raise_error(stray)))
-        .groupBy("file", F.floor(F.col("quotes") / 2))
-        .agg(F.min("line_no").alias("line_no"), F.array_join(pieces["line"], "\n").alias("line"))
-    )
-    record = ("file", "line_no", F.col("line").alias("record"))
-    return whole.select(*record).union(stitched.select(*record))
+    return read_records(spark, path, layout.header, layout.separator).select(F.inline(F.array(row)))

@@ -56,7 +56,7 @@ def open_release(
     *,
     study: str = DEFAULT_STUDY,
 ) -> Release:
-    """Open the release of a cohort for a date (YYYYMMDD). Only the headers are read so far."""
+    """Open the release of a cohort for a date (YYYYMMDD). Its tables are all text."""
     folder = find_release(spark, cohort, dt, base_dir, study=study)
     files = find_release_files(spark, cohort, folder, study=study)
     return Release(

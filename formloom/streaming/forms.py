@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,9 +40,7 @@ class FormRouter:
     def start(self, checkpoint_dir: str, trigger: Mapping | None = None) -> StreamingQuery:
         columns = ["change_id", *used_columns(self._forms, self._changes.columns)]
         upserts = select_columns(self._changes.where(~is_delete()), columns)
-        return start_batches(
-            upserts.dropDuplicates(["change_id"]), self._route, checkpoint_dir, trigger
-        )
+        return start_batches(_first_deliveries(upserts), self._route, checkpoint_dir, trigger)
 
     def read(self) -> dict[str, DataFrame]:
         """Each form's changes so far: `change_id`, then the columns of its form table."""
@@ -56,3 +56,17 @@ class FormRouter:
             routed = self._split(materialize(batch, f"{scratch}/batch"))
             tables = self._tables.items()
             run_together(spark, [partial(table.append, routed[n], batch_id) for n, table in tables])
+
+
+def _first_deliveries(changes: DataFrame) -> DataFrame:
+    """Each change once, with only its id kept as state.
+
+    A stream's `dropDuplicates` merges nothing before its shuffle, so a change that is resent in a
+    loop would flood one task. Each Arrow batch therefore sheds its own copies first.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["change_id"], return_index=True)[1])
+
+    return changes.mapInArrow(without_copies, changes.schema).dropDuplicates(["change_id"])

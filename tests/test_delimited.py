@@ -98,8 +98,24 @@ def test_an_unusable_header_is_refused(spark, tmp_path, text, message):
 def test_only_a_file_that_would_hold_up_the_job_is_split(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("formloom.sources.delimited.MIN_SPLIT_BYTES", 1)
     parts = [write(tmp_path / "f.csv" / f"part-{n}", "a\n1\n") for n in range(16)]
-    assert "Exchange" in plan_of(read_delimited(spark, parts[0]))
-    assert "Exchange" not in plan_of(read_delimited(spark, str(tmp_path / "f.csv")))
+    assert "FileScan text" in plan_of(read_delimited(spark, parts[0]))
+    assert "FileScan csv" in plan_of(read_delimited(spark, str(tmp_path / "f.csv")))
+
+
+@pytest.mark.parametrize("pasted_row_at", [None, 0, 150, 299])
+def test_all_lines_are_shuffled_only_if_a_cell_holds_what_looks_like_a_row(
+    spark, tmp_path, configure, caplog, pasted_row_at
+):
+    configure({"spark.sql.files.maxPartitionBytes": "500"})
+    note = "".join("a\tpasted\trow\n" if n == pasted_row_at else "text\n" for n in range(300))
+    rows = [(str(n), None, "two\n\nparagraphs" if n % 9 == 0 else 'a "b"') for n in range(300)]
+    rows += [r for r in odd_rows(600)[:-1] if sum("\n" in (cell or "") for cell in r) < 2]
+    rows.insert(100, ("long", None, f"\n{note}"))
+    with caplog.at_level("INFO", "formloom"):
+        table = read_delimited(spark, write(tmp_path / "f", as_text(rows)), "\t", split_files=True)
+    assert_rows(table, rows)
+    assert ("shuffling all" in caplog.text) == (pasted_row_at is not None)
+    assert "Exchange" not in plan_of(table)
 
 
 def test_parts_of_a_dictionary_keep_their_order(spark, tmp_path):

@@ -95,7 +95,10 @@ def test_each_change_is_routed_once_despite_a_crash_and_redeliveries(changes):
     assert_rows(tables["treatment"], [(1, "0")], "change_id", "rx_yn")
 
 
-def test_the_vaccine_summary_follows_corrections_that_arrive_out_of_order(spark, changes):
+@pytest.mark.parametrize("generation", [1, 100])
+def test_the_vaccine_summary_follows_late_corrections(spark, changes, monkeypatch, generation):
+    table = partial(MergedTable, batches_per_generation=generation)
+    monkeypatch.setattr("formloom.streaming.vaccines.MergedTable", table)
     exported = [row("falls", vacc_vaccyn=code) for code in "19"]
     exported += [row(record, vacc_vaccyn="1") for record in ("erased", "untouched", "revived")]
     tracker = VaccineTracker(export_of(spark, exported), changes.stream, changes.out_dir)
