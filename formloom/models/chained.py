@@ -8,34 +8,25 @@ the data. All draws are hashes of the row's key, so a retried task repeats them
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import chain
+from collections.abc import Sequence
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formloom.functions.cells import column, quoted
-from formloom.models import conditionals
+from formloom.models import batches, conditionals
+from formloom.models.batches import COPY, GAPPED, SEED, WEIGHT, WHOLE, Levels, Models, Sums
 from formloom.names import RECORD
 from formloom.sources.scratch import materialize
 
-# Ship the numeric steps with each job, so that executors need not have this package installed.
+# Ship the tasks' code with each job, so that executors need not have this package installed.
+cloudpickle.register_pickle_by_value(batches)
 cloudpickle.register_pickle_by_value(conditionals)
 
-COPY = "imputation_no"
-
-# Moments are summed per copy over several sets of rows: those without gaps, those with gaps, and,
-# under the position of each variable, those that lack it.
-_WHOLE, _GAPPED = -2, -1
-_SUMS = "copy bigint, row_set bigint, moments binary"
-
-Levels = Mapping[str, int]
-Models = Mapping[int, dict[int, conditionals.Conditional]]
-Sums = dict[tuple[int, int], np.ndarray]
+# Every task hands in a full set of matrices, so beyond this number tasks take more rows instead.
+_MAX_SUMMING_TASKS = 20_000
 
 
 def complete_table(
@@ -52,8 +43,8 @@ def complete_table(
         return materialize(table, path)
     chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), COPY, RECORD), 12) + 0.5) / 2**52
     helpers = {
-        "_weight": -F.log(chance),
-        "_seed": F.xxhash64(*key, COPY, F.lit(seed)),
+        WEIGHT: -F.log(chance),
+        SEED: F.xxhash64(*key, COPY, F.lit(seed)),
         "_has_gaps": F.expr(" OR ".join(f"{quoted(name)} IS NULL" for name in levels)),
     }
     # The rows are small but costly, so they are spread evenly and even a small table is split.
@@ -66,14 +57,15 @@ def complete_table(
         # Rows without gaps give the same sums every time, so only the others are read again.
         sums |= _sum_moments(gapped, levels, models)
         models = _fit(sums, levels, marginal=False)
-    return whole.union(_fill(gapped, levels, models)).drop(*helpers)
+    filled = gapped.mapInArrow(partial(batches.fill, levels=levels, models=models), gapped.schema)
+    return whole.union(filled).drop(*helpers)
 
 
 def _fit(sums: Sums, levels: Levels, *, marginal: bool) -> Models:
     """Per copy, a model of each variable that has both gaps and answers."""
     models = {copy: {} for copy, _ in sums}
     for copy, at in sorted(key for key in sums if key[1] >= 0):
-        total = sums.get((copy, _WHOLE), 0) + sums[copy, _GAPPED]
+        total = sums.get((copy, WHOLE), 0) + sums[copy, GAPPED]
         given = total - sums[copy, at]
         if given[0, 0] > 1e-9 * total[0, 0]:
             models[copy][at] = conditionals.fit(given, list(levels.values()), at, marginal=marginal)
@@ -85,56 +77,11 @@ def _sum_moments(rows: DataFrame, levels: Levels, models: Models) -> Sums:
 
     The tasks' matrices are added up on the cluster, so only one per copy and set is collected.
     """
-    names, sizes = list(levels), list(levels.values())
-
-    def summed(parts: Iterable[tuple[int, int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        sums = {}
-        for copy, row_set, moments in parts:
-            sums[copy, row_set] = sums.get((copy, row_set), 0) + moments
-        for (copy, row_set), moments in sums.items():
-            cells = {"copy": [copy], "row_set": [row_set], "moments": [moments.tobytes()]}
-            yield pa.record_batch(cells)
-
-    def measure(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray]]:
-        values = np.column_stack([batch[n].to_numpy(zero_copy_only=False) for n in names])
-        copy_of, seeds, weights = (batch[n].to_numpy() for n in (COPY, "_seed", "_weight"))
-        missing = np.isnan(values)
-        row_sets = {_WHOLE: ~missing.any(axis=1), _GAPPED: missing.any(axis=1)}
-        row_sets |= enumerate(missing.T)
-        for copy in np.unique(copy_of).tolist():
-            own = copy_of == copy
-            if models:
-                values[own] = conditionals.complete(values[own], seeds[own], sizes, models[copy])
-            for row_set, members in row_sets.items():
-                if (held := own & members).any():
-                    yield copy, row_set, conditionals.moments(values[held], sizes, weights[held])
-
-    def unpack(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, int, np.ndarray]]:
-        for row in batch.to_pylist():
-            cells = np.frombuffer(row["moments"])
-            yield row["copy"], row["row_set"], cells.reshape(math.isqrt(cells.size), -1)
-
     totals = (
-        rows.select(*map(column, names), COPY, "_seed", "_weight")
-        .mapInArrow(lambda batches: summed(chain.from_iterable(map(measure, batches))), _SUMS)
+        rows.select(*map(column, levels), COPY, SEED, WEIGHT)
+        .coalesce(_MAX_SUMMING_TASKS)
+        .mapInArrow(partial(batches.measure, levels=levels, models=models), batches.SUMS_SCHEMA)
         .repartition("copy", "row_set")
-        .mapInArrow(lambda batches: summed(chain.from_iterable(map(unpack, batches))), _SUMS)
+        .mapInArrow(batches.add_up, batches.SUMS_SCHEMA)
     )
-    return {(copy, row_set): moments for copy, row_set, moments in unpack(totals.toArrow())}
-
-
-def _fill(rows: DataFrame, levels: Levels, models: Models) -> DataFrame:
-    names, sizes = list(levels), list(levels.values())
-
-    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = np.column_stack([batch[n].to_numpy(zero_copy_only=False) for n in names])
-            copy_of, seeds = batch[COPY].to_numpy(), batch["_seed"].to_numpy()
-            for copy in np.unique(copy_of).tolist():
-                own = copy_of == copy
-                values[own] = conditionals.complete(values[own], seeds[own], sizes, models[copy])
-            drawn = {n: pa.array(v, mask=np.isnan(v)) for n, v in zip(names, values.T, strict=True)}
-            columns = [drawn.get(name, batch[name]) for name in batch.schema.names]
-            yield pa.record_batch(columns, schema=batch.schema)
-
-    return rows.mapInArrow(per_task, rows.schema)
+    return batches.read_sums(totals.toArrow().to_batches())

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from formloom.functions.cells import any_filled, column, text_array
 from formloom.functions.values import non_empty, plain_number
-from formloom.models.chained import COPY, complete_table
+from formloom.models.batches import COPY
+from formloom.models.chained import complete_table
 from formloom.names import BASELINE, EVENT, RECORD, REFUSED
 from formloom.operators.joins import join_by_key
 from formloom.plans.dictionary import Field

@@ -156,26 +156,25 @@ def _snapshot_files(files: DataFrame) -> DataFrame:
 
 
 def _with_folder_parts(snapshots: DataFrame) -> DataFrame:
-    """Add what `snapshot_path` says: `workspace`, `cohort`, the `joiner` and `snapshot_dt`."""
-    parts = {
-        name: F.regexp_extract("snapshot_path", _SNAPSHOT_FOLDER, group)
-        for group, name in enumerate(("cohort", "joiner", "snapshot_dt"), 1)
-    }
-    return snapshots.withColumns({"workspace": F.substring_index("snapshot_path", "/", 1), **parts})
+    """Add what `snapshot_path` says: `workspace`, `cohort`, `snapshot_dt` and `layout`.
 
-
-def _with_snapshot(requests: DataFrame, files: DataFrame) -> DataFrame:
-    """Add `snapshot`, a struct of `snapshot_dt`, `snapshot_path` and `is_complete`, or null."""
-    place = ["workspace", "cohort"]
-    cohort = F.col("cohort")
-    cohort_folders = (
-        files.select(_workspace(), F.regexp_extract("file_path", _COHORT_FOLDER, 1).alias("cohort"))
-        .where(cohort != "")
-        .distinct()
-        .withColumn("joiner", F.lit(""))
+    The layout is 'nested' for `adult/20251206`, 'flat' for `adult_20251206`, or 'bare' for a date.
+    """
+    cohort, joiner, dt = (F.regexp_extract("snapshot_path", _SNAPSHOT_FOLDER, n) for n in (1, 2, 3))
+    layout = F.when(joiner == "/", "nested").when(joiner == "_", "flat").otherwise("bare")
+    workspace = F.substring_index("snapshot_path", "/", 1)
+    return snapshots.withColumns(
+        {"workspace": workspace, "cohort": cohort, "snapshot_dt": dt, "layout": layout}
     )
-    # A folder that is only a date serves every cohort that has no folder of its own.
-    served = F.when(cohort == "", text_array(_COHORT_NAMES)).otherwise(F.array(cohort))
+
+
+def _snapshot_candidates(files: DataFrame) -> DataFrame:
+    """A row per snapshot folder and cohort that it may serve, with `is_complete`.
+
+    A bare folder serves every cohort that has no folder of its own in the workspace.
+    """
+    is_bare = F.col("layout") == "bare"
+    served = F.when(is_bare, text_array(_COHORT_NAMES)).otherwise(F.array("cohort"))
     folders = (
         _snapshot_files(files)
         .groupBy("snapshot_path")
@@ -183,15 +182,27 @@ def _with_snapshot(requests: DataFrame, files: DataFrame) -> DataFrame:
         .transform(_with_folder_parts)
         .withColumn("cohort", F.explode(served))
     )
-    ranked = F.struct("snapshot_dt", F.col("joiner") != "_", "snapshot_path", "is_complete")
+    ruled_out = (
+        files.select(_workspace(), F.regexp_extract("file_path", _COHORT_FOLDER, 1).alias("cohort"))
+        .where("cohort <> ''")
+        .distinct()
+        .withColumn("layout", F.lit("bare"))
+    )
+    return join_by_key(folders, ruled_out, ruled_out.columns, "left_anti")
+
+
+def _with_snapshot(requests: DataFrame, files: DataFrame) -> DataFrame:
+    """Add `snapshot`, a struct of `snapshot_dt`, `snapshot_path` and `is_complete`, or null."""
+    question = ["workspace", "cohort", "dt"]
+    ranked = F.struct("snapshot_dt", F.col("layout") != "flat", "snapshot_path", "is_complete")
     # Each folder competes for its own date and for the null date, which asks for the latest.
     best = (
-        join_by_key(folders, cohort_folders, [*place, "joiner"], "left_anti")
+        _snapshot_candidates(files)
         .withColumn("dt", F.explode(F.array("snapshot_dt", F.lit(None))))
-        .groupBy(*place, "dt")
+        .groupBy(*question)
         .agg(F.max(ranked).alias("snapshot"))
     )
-    return join_by_key(requests, best, [*place, "dt"])
+    return join_by_key(requests, best, question)
 
 
 def choose_snapshots(requests: DataFrame, files: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +13,9 @@ from formloom.functions.cells import any_filled, literal, quoted, text_array
 from formloom.functions.values import matches, non_empty
 from formloom.names import EVENT, INSTANCE, INSTRUMENT, OPTION_SEPARATOR, RECORD, id_columns
 from formloom.operators.people import greatest_answer
-from formloom.operators.tables import local_table, melt, scan_groups, union_all
+from formloom.operators.tables import Derived, local_table, melt, melt_derived
 from formloom.plans.dictionary import NOTES, Field, exported_fields, possible_owners
 
-_SELECTION = "field_name string, n_selected int, codes string"
-
 
 def long_answers(export: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """One row per answer: the id columns, `form`, `field_name`, `field_type` and `answer`."""
@@ -43,20 +42,19 @@ def ticked_options(export: DataFrame, fields: Sequence[Field]) -> DataFrame:
         for owner in sorted(checkboxes & possible_owners(name) - {name}):
             options[owner].append(name)
 
-    def selection(field: str) -> str:
-        ticks = [(f"{quoted(name)} = '1'", _option_code(field, name)) for name in options[field]]
-        count = " + ".join(f"if({ticked}, 1, 0)" for ticked, _ in ticks)
-        codes = ", ".join(f"if({ticked}, {literal(code)}, NULL)" for ticked, code in ticks)
-        found = f"struct({literal(field)}, {count}, concat_ws(',', {codes}))"
-        return f"if({' OR '.join(ticked for ticked, _ in ticks)}, {found}, NULL)"
-
-    def selections(group: Sequence[str]) -> DataFrame:
-        found = f"CAST(array({', '.join(map(selection, group))}) AS array<struct<{_SELECTION}>>)"
-        rows = export.selectExpr(*ids, f"explode({found}) AS selection")
-        return rows.where("selection IS NOT NULL").select(*ids, "selection.*")
-
-    ids = id_columns(export.columns)
-    return union_all(map(selections, scan_groups(options, lambda field: 2 * len(options[field]))))
+    def selection(field: str, columns: list[str]) -> Derived:
+        """The ticked codes, each after a comma. A dictionary cannot put a comma within a code."""
+        codes = {name: literal("," + _option_code(field, name)) for name in columns}
+        ticked = (f"if({quoted(name)} = '1', {code}, NULL)" for name, code in codes.items())
+        return Derived(field, F.expr(f"concat_ws('', {', '.join(ticked)})"), len(columns))
+
+    ids, selections = id_columns(export.columns), starmap(selection, options.items())
+    return melt_derived(export, ids, selections, value_as="codes").select(
+        *ids,
+        "field_name",
+        F.regexp_count("codes", F.lit(",")).alias("n_selected"),
+        F.substr("codes", F.lit(2)).alias("codes"),
+    )
 
 
 def _option_code(field: str, column: str) -> str:

@@ -67,6 +67,7 @@ class Study:
         self._spark = spark
         self._data_dir = str(data_dir)
         self._opened: dict[str, DataFrame] = {}
+        self._fields: dict[str, list[Field]] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._opened:
@@ -90,7 +91,9 @@ class Study:
         return Release(self.export(cohort), self.dictionary(cohort), self.event_map(cohort))
 
     def fields(self, cohort: Cohort = ADULT) -> list[Field]:
-        return read_fields(self.dictionary(cohort))
+        if cohort.name not in self._fields:
+            self._fields[cohort.name] = read_fields(self.dictionary(cohort))
+        return self._fields[cohort.name]
 
     def forms(self, cohort: Cohort = ADULT) -> list[Form]:
         return plan_forms(self.fields(cohort), self.export(cohort).columns, cohort)
