@@ -27,11 +27,6 @@ def literal(text: str) -> str:
     return "'" + text.translate(_ESCAPES) + "'"
 
 
-def or_null(name: str) -> str:
-    """A column as SQL, with null for ''. This plans much faster than `nullif` on wide tables."""
-    return f"if({quoted(name)} = '', NULL, {quoted(name)})"
-
-
 def column(value: ColumnOrName) -> Column:
     """The column of exactly this name, or the Column itself."""
     return F.col(quoted(value)) if isinstance(value, str) else value

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formloom.functions.cells import literal, or_null, quoted, render_cells
+from formloom.functions.cells import literal, quoted, render_cells
 from formloom.names import FORM, data_columns, id_columns
 from formloom.operators.tables import scan_groups, union_all
 from formloom.plans.forms import Form
@@ -37,7 +37,7 @@ def stack_forms(export: DataFrame, forms: Sequence[Form]) -> DataFrame:
     """The rows of all forms in one table, so that one shuffle serves any number of forms.
 
     Its columns are `form`, the id columns, and the parallel arrays `names` and `answers`, sorted
-    by name, with null for ''. Small forms share a scan of the export.
+    by name. Small forms share a scan of the export.
     """
     groups = scan_groups(forms or [Form.absent()], lambda f: len(f.checks) + len(f.columns))
     return union_all(_stack_group(export, group) for group in groups)
@@ -46,7 +46,7 @@ def stack_forms(export: DataFrame, forms: Sequence[Form]) -> DataFrame:
 def _stack_group(export: DataFrame, forms: Sequence[Form]) -> DataFrame:
     ids, names = id_columns(export.columns), [sorted(form.columns) for form in forms]
     answers = (
-        F.when(form.holds_row(), F.expr(_array(map(or_null, own))))
+        F.when(form.holds_row(), F.expr(_array(map(quoted, own))))
         for form, own in zip(forms, names, strict=True)
     )
     # A projection of its own is compiled even for a form too wide to compile with the explode.
@@ -75,7 +75,7 @@ def stack_form_tables(tables: Mapping[str, DataFrame], keep: Sequence[str] = ())
             f"{literal(form)} AS {FORM}",
             *map(quoted, [*keep, *id_columns(table.columns)]),
             f"{_array(map(literal, names))} AS names",
-            f"{_array(map(or_null, names))} AS answers",
+            f"{_array(map(quoted, names))} AS answers",
         )
 
     return union_all(stacked(form, table) for form, table in tables.items())
@@ -103,7 +103,7 @@ def answer_columns(table: DataFrame, keep: Sequence[str] = ()) -> list[str]:
 def render_answers(stacked: DataFrame) -> DataFrame:
     """Replace a stack's arrays by `n_answers` and `cells`, a text such as 'a=1|b=2'."""
     rendered = {
-        "n_answers": F.size(F.array_compact("answers")),
+        "n_answers": F.size(F.filter("answers", lambda answer: answer != "")),
         "cells": render_cells("names", "answers"),
     }
     return stacked.withColumns(rendered).drop("names", "answers")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from formloom.errors import RepeatedKeyError
 from formloom.functions.cells import quoted
+from formloom.functions.values import non_empty
 from formloom.names import FORM, INSTRUMENT, form_key
 from formloom.operators.forms import stack_form_keys, stack_forms
 from formloom.operators.joins import pick_by_key
@@ -93,7 +94,7 @@ def describe_repeated_keys(export: DataFrame, forms: Sequence[Form]) -> DataFram
     # The instrument rides along as one more field, so that its variants are counted too.
     cells = F.arrays_zip(
         F.array_append("names", INSTRUMENT).alias("field"),
-        F.concat("answers", F.array(instrument)).alias("answer"),
+        F.concat(F.transform("answers", non_empty), F.array(instrument)).alias("answer"),
     )
     per_field = (
         rows.select(*key, F.inline(cells))

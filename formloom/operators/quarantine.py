@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formloom.functions.values import non_empty
 from formloom.names import FORM, RECORD, form_key, id_columns
 from formloom.operators.forms import form_table, stack_form_tables, stack_forms, unstack_form
 from formloom.operators.joins import join_by_key
@@ -31,7 +32,8 @@ def set_conflicts_aside(
     """
     key = [FORM, *form_key(export.columns)]
     suspects, others = separate_repeats(export, forms, f"{scratch}/keys")
-    rows = materialize(stack_forms(suspects, forms), f"{scratch}/suspects")
+    rows = stack_forms(suspects, forms).withColumn("answers", F.transform("answers", non_empty))
+    rows = materialize(rows, f"{scratch}/suspects")
     settled = materialize(settle_repeats(rows.drop("names"), key), f"{scratch}/settled")
     agreed, disputed = settled.where("agreed"), settled.where("NOT agreed").select(*key)
     tables = {

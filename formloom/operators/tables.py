@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from formloom.functions.cells import cell_array, or_null, quoted, text_array
+from formloom.functions.cells import cell_array, quoted, text_array
 from formloom.names import ID_COLUMNS
 
 T = TypeVar("T")
@@ -43,9 +43,9 @@ def select_columns(table: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 def blanks_to_null(table: DataFrame) -> DataFrame:
     """Turn '' into null outside the id columns, so that there is one way to be unanswered."""
-    return table.selectExpr(
-        *(c if c in ID_COLUMNS else f"{or_null(c)} AS {quoted(c)}" for c in table.columns)
-    )
+    # On wide tables this plans much faster than `nullif`.
+    or_null = "if({0} = '', NULL, {0}) AS {0}".format
+    return table.selectExpr(*(c if c in ID_COLUMNS else or_null(quoted(c)) for c in table.columns))
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -24,6 +24,7 @@ from formloom.__main__ import main
 from formloom.names import BASELINE, EVENT, FORM, ID_COLUMNS, RECORD
 from formloom.operators.core import core_from_export
 from formloom.operators.forms import stack_form_tables, stack_forms
+from formloom.operators.tables import blanks_to_null
 from formloom.plans.cohorts import ADULT
 from formloom.queries.study import Study
 from tests.support import assert_rows, bag, dictionary_of, export_of, row, text_table
@@ -169,7 +170,7 @@ def test_every_row_of_a_rough_release_is_either_kept_or_quarantined(spark, rough
     def rows(table, answers="answers"):
         return bag(table.selectExpr(FORM, *ID_COLUMNS, f"to_json({answers})"))
 
-    exported = rows(stack_forms(study.export(), study.forms()))
+    exported = rows(stack_forms(blanks_to_null(study.export()), study.forms()))
     kept = rows(stack_form_tables(snapshot.forms))
     rejected = rows(snapshot.quarantine.where("reason = 'conflicting_key'"), "map_values(answers)")
     assert set(kept.values()) == {1} and kept.keys() <= exported.keys()

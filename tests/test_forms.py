@@ -15,7 +15,6 @@ from formloom.operators.forms import (
 )
 from formloom.operators.keys import audit_keys, describe_repeated_keys, require_unique_keys
 from formloom.operators.metadata import column_table, form_columns
-from formloom.operators.tables import blanks_to_null
 from formloom.plans import dictionary as dictionaries
 from formloom.plans.cohorts import ADULT, CONGENITAL, PEDIATRIC, resolve_cohort
 from formloom.plans.dictionary import Field, normalize_dictionary, read_fields
@@ -109,7 +108,7 @@ def test_unstacking_gives_the_form_table_back(spark):
     export = export_of(spark, [row("a", age="1", race___1="", rx_yn="1"), row("b")], COLUMNS[::-1])
     forms = plan_forms(FIELDS, export.columns)
     for form in forms:
-        expected = blanks_to_null(form_table(export, form))
+        expected = form_table(export, form)
         assert unstack_form(stack_forms(export, forms), form).collect() == expected.collect()
 
 
