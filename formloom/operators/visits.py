@@ -13,8 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from formloom.functions.cells import any_filled, column
-from formloom.functions.dates import partial_date
+from formloom.functions.cells import any_filled, column, evaluated_once
+from formloom.functions.dates import MONTH_SUFFIX, YEAR_SUFFIX, partial_date
 from formloom.functions.recodes import site_code, visit_number
 from formloom.functions.values import iso_date, non_empty
 from formloom.names import EVENT, RECORD, REFUSED
@@ -153,14 +153,20 @@ def reported_months(export: DataFrame, reports: Mapping[str, str], as_of_year: i
 
     `reports` maps the prefix of a partial date to the field that must be '1' for it to count.
     """
-    dated = (
+    parts = (
         F.struct(
-            F.lit(prefix).alias("report"),
-            F.when(column(field) == "1", partial_date(prefix, as_of_year)).alias("month_start"),
+            F.when(column(field) == "1", prefix).alias("report"),
+            *(column(prefix + part).alias(f"report{part}") for part in (YEAR_SUFFIX, MONTH_SUFFIX)),
         )
         for prefix, field in reports.items()
     )
-    return export.select(RECORD, F.inline(F.array(*dated))).where("month_start IS NOT NULL")
+    month_start = evaluated_once(partial_date("report", as_of_year)).alias("month_start")
+    return (
+        export.select(RECORD, F.inline(F.array(*parts)))
+        .where("report IS NOT NULL")
+        .select(RECORD, "report", month_start)
+        .where("month_start IS NOT NULL")
+    )
 
 
 def monthly_curve(months: DataFrame) -> DataFrame:

@@ -73,9 +73,11 @@ def read_zip_lookup(spark: SparkSession, path: str) -> DataFrame:
     return read_in_order(spark, path).select(line_no, "zip", "state")
 
 
-def write_delimited(table: DataFrame, path: str, separator: str = ",") -> None:
-    """Write a new folder of part files that `read_delimited` reads back unchanged."""
-    table.write.csv(
+def write_delimited(
+    table: DataFrame, path: str, separator: str = ",", *, rows_per_part: int = 1_000_000
+) -> None:
+    """Write a new folder of part files that `read_delimited` reads back unchanged, in parallel."""
+    table.write.option("maxRecordsPerFile", rows_per_part).csv(
         path,
         sep=separator,
         header=True,
