@@ -17,6 +17,7 @@ from formloom.operators.people import (
     record_values,
 )
 from formloom.operators.symptoms import prevalence_by_group
+from formloom.operators.tables import local_table
 from formloom.plans.cohorts import PEDIATRIC
 from formloom.queries.study import SYMPTOMS, Study
 
@@ -34,12 +35,14 @@ def baseline_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
         never_smoked=greatest_answer("never_smoked"),
     )
     groups = F.array(F.coalesce("study_grp", F.lit("Unknown")), F.lit("Overall"))
+    always_listed = local_table(spark, [("Overall",)], "study_grp string")
     # The exact median holds one counter per distinct age, of which there are fewer than 100.
     return (
         people.withColumn("study_grp", F.explode(groups))
+        .unionByName(always_listed, allowMissingColumns=True)
         .groupBy("study_grp")
         .agg(
-            F.count("*").alias("n_records"),
+            F.count(RECORD).alias("n_records"),
             F.count("age").alias("n_age"),
             F.avg("age").alias("age_mean"),
             F.stddev_samp("age").alias("age_sd"),
