@@ -90,12 +90,12 @@ class Storage:
         """The bytes of all files below a folder."""
         return self._fs.getContentSummary(self._path(folder)).getLength()
 
-    def create(self, path: str, text: str) -> None:
+    def create(self, path: str, content: str | bytes) -> None:
         """Write a small new file, which readers see either whole or not at all."""
         draft = f"{path}.draft"
         stream = self._fs.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         self.move(draft, path)
