@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formloom.llm.arrays import flat_lists, offsets_of, owners_of, runs
+from formloom.llm.arrays import flat_lists, owners_of, runs
 from formloom.llm.corpus import readable_text
 from formloom.llm.tasks import map_cells, stored
 from formloom.llm.vocabularies import byte_ids, vocabulary_path, word_memo
@@ -71,6 +71,7 @@ def apply_quality_rules(
 ) -> DataFrame:
     """Per row: `doc_id`, `lang`, the fields of `measure_texts`, `base_failed`, `reason` and `kept`.
 
+    `piece_model` is a SentencePiece model, and `byte_vocabulary` a file of `.tiktoken` ranks.
     A text fails the base rules with fewer than 50 words, or with over half of them in repeated
     windows. Otherwise it must keep to the band of its script, if there is one, and to that of its
     language (see `language_bands`). `reason` names the first rule broken; a limit itself is allowed.
@@ -144,7 +145,7 @@ def measure_texts(texts: pa.Array, piece_model: str, byte_vocabulary: str) -> pa
     """
     words = split_words(texts)
     pieces = word_memo(piece_model).ids(words.distinct)
-    tokens = word_memo(byte_vocabulary, " ").ids(words.distinct)
+    tokens = word_memo(byte_vocabulary).ids(words.distinct)
     n_chars = words.total(pc.utf8_length(words.distinct).to_numpy())
     n_pieces, n_tokens = (
         np.maximum(1, words.total(ids.value_lengths().to_numpy())) for ids in (pieces, tokens)
@@ -182,13 +183,16 @@ def _duplicate_lines(texts: pa.Array) -> np.ndarray:
 
 
 def _repeated_words(words: Words) -> np.ndarray:
-    n_windows = max(0, len(words.codes) - 2)
-    windows = words.owners[:n_windows]
+    starts = np.flatnonzero(words.owners[:-2] == words.owners[2:])
+    # A window's text and words are the digits of one number, renumbered before it could overflow.
+    windows, base = words.owners[starts], len(words.distinct)
     for place in range(3):
-        longer = pa.array(windows.astype(np.int64) << 32 | words.codes[place:][:n_windows])
-        windows = longer.dictionary_encode().indices.to_numpy()
-    starts = np.flatnonzero(words.owners[:n_windows] == words.owners[2:])
-    starts = starts[np.bincount(windows[starts])[windows[starts]] > 1]
+        if (int(windows.max(initial=0)) + 1) * base >> 63:
+            windows = np.unique(windows, return_inverse=True)[1]
+        windows = windows * base + words.codes[starts + place]
+    ordered = np.sort(windows)
+    repeated = pc.is_in(windows, value_set=pa.array(ordered[1:][ordered[1:] == ordered[:-1]]))
+    starts = starts[repeated.to_numpy(zero_copy_only=False)]
     covered = np.zeros(len(words.codes), bool)
     covered[starts[:, None] + np.arange(3)] = True
     return np.bincount(words.owners[covered], minlength=words.n_texts)

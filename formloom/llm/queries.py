@@ -23,7 +23,7 @@ from formloom.llm.tasks import stored
 from formloom.sources.scratch import scratch_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
-BYTE_VOCABULARY = "byte_bpe_50k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
 MIN_QUALITY = 0.3

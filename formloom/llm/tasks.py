@@ -2,11 +2,7 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
-from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -15,33 +11,14 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from formloom.llm.arrays import binary_array, flat_bytes, portions
+from formloom.shipping import ship_library
 from formloom.sources.scratch import scratch_path
-from formloom.sources.storage import Storage, literal_path
+from formloom.sources.storage import literal_path
 
 PORTION_BYTES = 4 << 20
 _PAGE_CELLS = 1 << 12
 
 
-@lru_cache(maxsize=1)
-def ship_library(spark: SparkSession) -> None:
-    """Send formloom's code to the executors, so that it need not be installed there."""
-
-    def modules(folder, name: str) -> Iterator[tuple[str, bytes]]:
-        for entry in folder.iterdir():
-            if entry.is_dir():
-                yield from modules(entry, f"{name}/{entry.name}")
-            elif entry.name.endswith(".py"):
-                yield f"{name}/{entry.name}", entry.read_bytes()
-
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, code in modules(resources.files("formloom"), "formloom"):
-            archive.writestr(name, code)
-    path = f"{scratch_path(spark, 'formloom')}.zip"
-    Storage(spark, path).create(path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-
-
 def stored(table: DataFrame, purpose: str, folder: str | None = None) -> DataFrame:
     """A table as read back from the shared scratch folder, where it outlives any executor."""
     spark = table.sparkSession

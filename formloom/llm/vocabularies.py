@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from base64 import b64decode
 from collections.abc import Callable
 from functools import lru_cache, partial
 
@@ -10,10 +11,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from formloom.llm.arrays import portions
 
+# How text is split before the merges of the public byte-level vocabularies.
+RANK_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 MEMO_BYTES = 48 << 20
 _BYTES_PER_CALL = 1 << 16
 _ID_LISTS = pa.list_(pa.int32())
@@ -63,17 +67,22 @@ class WordMemo:
 
 
 @lru_cache(maxsize=2)
-def word_memo(path: str, prefix: str = "") -> WordMemo:
-    """This worker's memo for a SentencePiece `.model` or a `tokenizers` JSON file.
+def word_memo(path: str) -> WordMemo:
+    """This worker's memo for a SentencePiece `.model`, `.tiktoken` ranks or a `tokenizers` file.
 
-    `prefix` goes before each word of a JSON vocabulary that keeps spaces in its tokens.
+    Ranks keep spaces in their tokens, so there each word is encoded with a space before it.
     """
     if path.endswith(".model"):
         return WordMemo(partial(piece_processor(path).encode, num_threads=1))
+    if path.endswith(".tiktoken"):
+        with open(path, "rb") as lines:
+            ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        encoding = Encoding(path, pat_str=RANK_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        return WordMemo(lambda words: [encoding.encode_ordinary(f" {word}") for word in words])
     # Spark runs a task on every core already.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encode = partial(Tokenizer.from_file(path).encode_batch_fast, add_special_tokens=False)
-    return WordMemo(lambda words: [x.ids for x in encode([prefix + word for word in words])])
+    return WordMemo(lambda words: [encoded.ids for encoded in encode(words)])
 
 
 @lru_cache(maxsize=2)

@@ -56,7 +56,7 @@ def test_measures_equal_plain_counts_and_whole_text_tokens(spark):
     assert Counter(row.doc_id for row in judged) == Counter(doc_id for doc_id, _ in rows)
 
     model = piece_processor(vocabulary_path(queries.PIECE_MODEL))
-    tokenizer = Tokenizer.from_file(vocabulary_path(queries.BYTE_VOCABULARY))
+    tokenizer = Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json"))
     for row in judged:
         text = dict(rows)[row.doc_id]
         assert tuple(row[name] for name in BASE) == plain_counts(text)

@@ -94,7 +94,7 @@ def test_documents_without_words_give_their_end_ids(spark):
 
 def test_a_tokenizer_that_keeps_white_space_is_refused(spark):
     with pytest.raises(ValueError, match="white space"):
-        pack_documents(documents(spark, []), queries.BYTE_VOCABULARY, 2)
+        pack_documents(documents(spark, []), "byte_bpe_50k.json", 2)
 
 
 def test_a_full_memo_forgets_idle_words_and_stays_right():
