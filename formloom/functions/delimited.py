@@ -12,7 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from formloom.functions.cells import ColumnOrName, column
-from formloom.functions.values import matches
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _OPEN_QUOTE = '"(?:[^"]++|"")*+'
@@ -64,12 +63,6 @@ def _unquote(cell: Column) -> Column:
     return F.when(cell.like('"%"'), inner).otherwise(cell)
 
 
-def ends_in_open_quote(line: ColumnOrName, separator: str) -> Column:
-    """Whether a line is whole cells followed by a quoted cell that goes on in the next line."""
-    sep = _escaped(separator)
-    return matches(line, rf'(?:(?:{_OPEN_QUOTE}"|(?!")[^{sep}]*+){sep})*+{_OPEN_QUOTE}')
-
-
 def cell_named(header: ColumnOrName, cells: ColumnOrName, name: Column | str) -> Column:
     """The cell under a header name, or null if the header has no such name."""
     return F.get(cells, F.array_position(header, name).cast("int") - 1)

@@ -1,70 +1,44 @@
 """Read delimited text files as all-text tables, without changing a value.
 
-Files have a header, RFC 4180 quoting, and LF or CRLF line ends. A folder stands for one file that
-was written in parts. Empty cells become null. A row of the wrong length fails the read, because
-its answers would land in the wrong columns.
+Files have a header, RFC 4180 quoting, and any mix of LF and CRLF line ends. A quote inside an
+unquoted cell is plain text. A folder stands for one file that was written in parts. Empty cells
+become null. Files of every size are read in the same way; see `records`.
 """
 
 from __future__ import annotations
 
 import csv
 from collections import Counter
-from collections.abc import Sequence
 from contextlib import closing
-from itertools import tee
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formloom.functions.cells import quoted
-from formloom.functions.delimited import BYTE_ORDER_MARK, without_carriage_return
-from formloom.operators.tables import union_all
+from formloom.functions.cells import quoted, text_array
+from formloom.functions.delimited import BYTE_ORDER_MARK, split_cells
 from formloom.sources.records import read_records
-from formloom.sources.storage import Entry, Storage, literal_path
+from formloom.sources.storage import Storage
 
-MIN_SPLIT_BYTES = 128 << 20
+_ORDER = ("file", "split", "place")
 
 
-class _Layout(NamedTuple):
-    header: list[str]
-    separator: str
-    line_end: str
-
-    @property
-    def schema(self) -> str:
-        return ", ".join(f"{quoted(name)} string" for name in self.header)
-
-    @property
-    def options(self) -> dict[str, str]:
-        return {
-            "sep": self.separator,
-            "escape": '"',
-            "mode": "FAILFAST",
-            "maxColumns": str(2 * len(self.header)),
-        }
-
-
-def read_delimited(
-    spark: SparkSession, path: str, separator: str = ",", *, split_files: bool | None = None
-) -> DataFrame:
+def read_delimited(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
     """Read a file of any size, in no particular order.
 
-    Spark's CSV reader gives a whole file to one task as soon as quoted cells may hold line feeds.
-    That is fastest while files are small or many. `split_files` spreads each file over the cluster
-    instead, for a second scan. By default that is done if one file would hold up the job.
+    A row of the wrong length fails the read, because its answers may lie in the wrong columns.
     """
-    parts, layout = _inspect(spark, path, separator)
-    if split_files is None:
-        fair_share = sum(part.size for part in parts) / spark.sparkContext.defaultParallelism
-        split_files = max(part.size for part in parts) > max(MIN_SPLIT_BYTES, 2 * fair_share)
-    return (_read_split_files if split_files else _read_whole_files)(spark, path, layout)
+    header = _read_header(spark, path, separator)
+    return _as_columns(_data_rows(spark, path, separator, header, len(header)), header)
 
 
 def read_in_order(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
-    """Read a dictionary or lookup, whose rows count in the order in which they were written."""
-    parts, layout = _inspect(spark, path, separator)
-    return union_all(_read_whole_files(spark, part.path, layout) for part in parts)
+    """Read a dictionary or lookup, whose rows count in the order in which they were written.
+
+    Spreadsheets leave out a row's last cells if they are empty, so short rows are padded with nulls.
+    """
+    header = _read_header(spark, path, separator)
+    rows = _data_rows(spark, path, separator, header, min_cells=1)
+    return _as_columns(rows.coalesce(1).sortWithinPartitions(*_ORDER), header)
 
 
 def read_zip_lookup(spark: SparkSession, path: str) -> DataFrame:
@@ -88,35 +62,44 @@ def write_delimited(
     )
 
 
-def _inspect(spark: SparkSession, path: str, separator: str) -> tuple[Sequence[Entry], _Layout]:
-    """The parts of a file, and the layout that the header of the first one shows."""
+def _read_header(spark: SparkSession, path: str, separator: str) -> list[str]:
+    """The column names in the first part of a file."""
     storage = Storage(spark, path)
     parts = storage.data_files(path)
     if not parts:
         raise ValueError(f"{path} is empty")
     with closing(storage.lines(parts[0].path)) as lines:
-        parsed, raw = tee(line.removeprefix(BYTE_ORDER_MARK) for line in lines)
-        header = next(filter(None, csv.reader(parsed, delimiter=separator)), None)
-        line_end = "\r\n" if next(raw).endswith("\r\n") else "\n"
+        unmarked = (line.removeprefix(BYTE_ORDER_MARK) for line in lines)
+        header = next(filter(None, csv.reader(unmarked, delimiter=separator)), None)
     if not header:
         raise ValueError(f"{path} has no header")
     if repeated := [name for name, n in Counter(map(str.lower, header)).items() if n > 1]:
         raise ValueError(f"{path} repeats the header names {repeated}")
-    return parts, _Layout(header, separator, line_end)
+    return header
 
 
-def _read_whole_files(spark: SparkSession, path: str, layout: _Layout) -> DataFrame:
-    # Naming the line end keeps the reader from rewriting those within quoted cells.
-    return spark.read.options(**layout.options).csv(
-        literal_path(path),
-        layout.schema,
-        header=True,
-        enforceSchema=False,
-        multiLine=True,
-        lineSep=layout.line_end,
+def _data_rows(
+    spark: SparkSession, path: str, separator: str, header: list[str], min_cells: int
+) -> DataFrame:
+    """The `cells` of every record but the headers, each checked as it is read."""
+    cells, is_header = F.col("cells"), F.expr("split = 0 AND place = 0")
+    misfit = F.format_string("%s has another header than the first part", "file")
+    malformed = F.format_string(
+        f"MALFORMED row in %s: it has %d cells, and the header {len(header)}", "file", F.size(cells)
+    )
+    checked = (
+        F.when(is_header & (cells != text_array(header)), F.raise_error(misfit))
+        .when(~F.size(cells).between(min_cells, len(header)), F.raise_error(malformed))
+        .when(~is_header, F.array(cells))
+    )
+    # A filter would be pushed below the splitting, and split each record again for every test.
+    return (
+        read_records(spark, path, separator)
+        .select(*_ORDER, split_cells("record", separator).alias("cells"))
+        .select(*_ORDER, F.explode(checked).alias("cells"))
     )
 
 
-def _read_split_files(spark: SparkSession, path: str, layout: _Layout) -> DataFrame:
-    row = F.from_csv(without_carriage_return("record"), layout.schema, layout.options)
-    return read_records(spark, path, layout.header, layout.separator).select(F.inline(F.array(row)))
+def _as_columns(rows: DataFrame, header: list[str]) -> DataFrame:
+    cell = "if(get(cells, {0}) <> '', get(cells, {0}), NULL) AS {1}".format
+    return rows.selectExpr(*(cell(place, quoted(name)) for place, name in enumerate(header)))

@@ -1,131 +1,211 @@
 """Find the records of delimited files without giving a whole file to one task.
 
-A quoted cell may hold line feeds, so a task that starts in the middle of a file cannot know where
-records begin. But nearly every line is plainly a whole row. Only the other lines are shuffled and
-stitched together: a line starts within quotes if an odd number of quotes precede it in its file.
+A quoted cell may hold line feeds, so a task that starts in the middle of a file cannot know whether
+it is within quotes. A first scan works out how each input split would end in either case, and
+following those answers through the file settles every split. Tasks then join their own lines into
+records. Only a record that crosses from one split into the next is shuffled, and nothing is stored.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formloom.functions.cells import text_array
-from formloom.functions.delimited import ends_in_open_quote, split_cells
-from formloom.sources.scratch import materialize, scratch_path
+from formloom.shipping import ship_library
 from formloom.sources.storage import literal_path
 
-logger = logging.getLogger(__name__)
-
-_SPLIT = ("file", "split")
-
-
-def read_records(
-    spark: SparkSession, path: str, header: Sequence[str], separator: str
-) -> DataFrame:
-    """The text of every data row, as `record`. This call already scans the files once.
-
-    A quote in an unquoted cell would spoil the count of quotes, so it fails the read.
-    """
-    lines = spark.read.text(literal_path(path), lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line"),
-    )
-    is_row = _looks_like_a_row(header, separator)
-    others = _stitch(lines, is_row, separator)
-    if not _is_consistent(others, n_files=len(lines.inputFiles())):
-        logger.info("some lines of %s only look like rows; shuffling all its lines", path)
-        is_row = F.lit(False)
-        others = _stitch(lines, is_row, separator)
-
-    misfit = F.format_string("%s has another header than the first part", "file")
-    is_data = (
-        F.when(~F.col("is_header"), True)
-        .when(split_cells("record", separator) == text_array(header), False)
-        .otherwise(F.raise_error(misfit))
-    )
-    return others.where(is_data).select("record").union(lines.select("line").where(is_row))
-
-
-def _has_unpaired_quote() -> Column:
-    return F.col("line").contains('"') & (F.regexp_count("line", F.lit('"')) % 2 == 1)
-
+MAX_RECORD_BYTES = 64 << 20
+_MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+_LAST_PLACE = 1 << 62
+_OUTCOMES = (
+    "file string, start long, length long, starts_open boolean,"
+    " ends_open boolean, ends_a_record boolean, is_broken boolean"
+)
+_PIECES = "file string, split long, place long, found_in long, record binary"
 
-def _is_blank() -> Column:
-    return F.col("line").isin("", "\r")
 
+def read_records(spark: SparkSession, path: str, separator: str) -> DataFrame:
+    """Every `record` that is not blank, in order by `file`, `split` and `place`.
 
-def _looks_like_a_row(header: Sequence[str], separator: str) -> Column:
-    line = F.col("line")
-    has_enough_cells = F.substring_index(line, separator, len(header) - 1) != line
-    may_be_header = line.startswith(header[0]) | line.startswith(f'"{header[0]}')
-    return has_enough_cells & ~(may_be_header | _is_blank() | _has_unpaired_quote())
-
-
-def _stitch(lines: DataFrame, skipped: Column, separator: str) -> DataFrame:
-    """The records of the lines that are not `skipped`: `file`, `record` and `is_header`.
-
-    `has_holes` tells that a skipped line lay within the record.
+    A file's first record has split 0 and place 0. A quote opens a cell only at its start, and is
+    plain text elsewhere. This call scans the files once, and raises `ValueError` if a quoted cell
+    is never closed properly.
     """
-    in_quotes = F.col("unpaired_before") % 2 == 1
-    is_fragment = in_quotes | _has_unpaired_quote()
-    stray = F.format_string("%s, line %d: a quote in an unquoted cell", "file", "line_no")
-    is_sound = in_quotes | ~_has_unpaired_quote() | ends_in_open_quote("line", separator)
-    # The lines from an opening quote to its closing one share a number. The others stand alone.
-    record_no = F.when(is_fragment, F.expr("unpaired_before div 2")).otherwise(-F.col("line_no"))
-    pieces = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    records = (
-        _place_lines(lines, skipped)
-        .where(in_quotes | ~_is_blank())
-        .withColumn("record_no", F.when(is_sound, record_no).otherwise(F.raise_error(stray)))
-        .groupBy("file", "record_no")
-        .agg(
-            F.array_join(pieces, "\n").alias("record"),
-            F.expr("min(line_no - blank_before) = 1 AS is_header"),
-            F.expr("max(line_no) - min(line_no) >= count(*) AS has_holes"),
-        )
+    ship_library(spark)
+    # Spark cuts files by the number of cores, which may change between the scans. This pins it.
+    if spark.conf.get(_MIN_SPLITS_SETTING, None) is None:
+        spark.conf.set(_MIN_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
+    lines = spark.read.text(literal_path(path), lineSep="\n").selectExpr(
+        "_metadata.file_name AS file",
+        "_metadata.file_block_start AS start",
+        "_metadata.file_block_length AS length",
+        "binary(value) AS line",
     )
-    return materialize(records, scratch_path(lines.sparkSession, "records"))
-
-
-def _place_lines(lines: DataFrame, skipped: Column) -> DataFrame:
-    """Each line that is not `skipped`, with `line_no`, `unpaired_before` and `blank_before`.
-
-    Counts run within each input split and then over a file's splits, so no window holds a file.
-    """
-    # The skipped lines of a split collapse into one row before the shuffle, which counts them.
-    kept = (F.when(~skipped, F.col(name)).alias(name) for name in ("position", "line"))
-    counted = lines.groupBy(*_SPLIT, *kept).agg(
-        F.count("*").alias("lines"), F.min("position").alias("start")
-    )
-    marks = {"unpaired": _has_unpaired_quote().cast("int"), "blank": _is_blank().cast("int")}
-    counted = materialize(counted.withColumns(marks), scratch_path(lines.sparkSession, "lines"))
-
-    def before(name: str, within: Sequence[str], order: str) -> Column:
-        earlier = Window.partitionBy(*within).orderBy(order)
-        return F.zeroifnull(F.sum(name).over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
-
-    counts = ("lines", *marks)
-    splits = (
-        counted.groupBy(*_SPLIT)
-        .agg(F.min("start").alias("split_start"), *(F.sum(name).alias(name) for name in counts))
-        .withColumns({f"{name}_before": before(name, ["file"], "split") for name in counts})
-        .drop(*counts)
-    )
-    totals = {f"{m}_before": F.col(f"{m}_before") + before(m, _SPLIT, "position") for m in marks}
-    return (
-        counted.where("line IS NOT NULL")
-        .join(splits, list(_SPLIT))
-        .withColumns({"line_no": F.expr("lines_before + position - split_start + 1"), **totals})
+    quoting = _Quoting(separator)
+    with_quotes = lines.where(F.col("line").cast("string").contains('"'))
+    ends = _follow_splits(path, with_quotes.mapInArrow(quoting.outcomes, _OUTCOMES).collect())
+
+    cut = partial(_cut_records, quoting, ends)
+    pieces = lines.mapInArrow(partial(cut, False), _PIECES)
+    records = pieces.selectExpr("file", "split", "place", "string(record) AS record")
+    open_ends = [end for file in ends.values() for end in file if end.open_since is not None]
+    if not open_ends:
+        return records
+    # A file's splits have one length, but for the last.
+    involved = {
+        start
+        for file in ends.values()
+        for end, following in zip(file, file[1:])
+        if end.open_since is not None
+        for start in range(end.start, following.start + 1, end.length)
+    }
+    crossing = (
+        lines.where(f"start IN ({', '.join(map(str, involved))})")
+        .mapInArrow(partial(cut, True), _PIECES)
+        .groupBy("file", "split", "place")
+        .agg(F.expr(r"listagg(string(record), '\n') WITHIN GROUP (ORDER BY found_in)"))
     )
-
-
-def _is_consistent(records: DataFrame, n_files: int) -> bool:
-    """Whether the skipped lines all were data rows: none lay in a quoted cell or was a header."""
-    found = records.agg(F.count_if("has_holes"), F.count_if("is_header")).first()
-    return found == (0, n_files)
+    return records.union(crossing)
+
+
+class _SplitEnd(NamedTuple):
+    """A split with quotes. If it ends within some, the start of the split where that record began."""
+
+    start: int
+    length: int
+    open_since: int | None
+
+
+def _follow_splits(path: str, outcomes: Iterable) -> dict[str, list[_SplitEnd]]:
+    """Choose the true outcome of each split. There are two rows per split that has a quote."""
+    ends = {}
+    for file, rows in groupby(sorted(outcomes), itemgetter(0)):
+        ends[file], open_since, open_from = [], None, 0
+        for start, (if_closed, if_open) in groupby(rows, itemgetter(1)):
+            outcome = if_closed if open_since is None else if_open
+            if outcome.is_broken or (outcome.starts_open and start - open_from > MAX_RECORD_BYTES):
+                open_since = start if open_since is None else open_since
+                break
+            if not outcome.ends_open:
+                open_since = None
+            elif outcome.ends_a_record or open_since is None:
+                open_since, open_from = start, start + outcome.length
+            ends[file].append(_SplitEnd(start, outcome.length, open_since))
+        if open_since is not None:
+            raise ValueError(f"{path}: broken quoting in {file}, after byte {open_since}")
+    return ends
+
+
+@dataclass(frozen=True)
+class _Quoting:
+    separator: str
+
+    def follow(self, lines: pa.Array, starts_open: bool) -> tuple[np.ndarray, bool]:
+        """Which lines end within quotes, and whether text follows the end of such a cell."""
+        sep, quoted = rf"\x{{{ord(self.separator):x}}}", '(?:[^"]|"")*'
+        plain = f'(?:[^"{sep}][^{sep}]*)?'
+        opening = f'(?:(?:"{quoted}")?{plain}{sep})*"'
+        has_quote = pc.match_substring_regex(lines, '"').to_numpy(zero_copy_only=False)
+        if_closed, if_open, overruns = np.zeros((3, len(lines)), bool)
+        if_open[:] = True
+        for answers, pattern in (
+            (if_closed, f"^{opening}{quoted}$"),
+            (if_open, f'^(?:{quoted}"{plain}{sep}{opening})?{quoted}$'),
+            (overruns, rf'^{quoted}"[^"\r{sep}]'),
+        ):
+            answers[has_quote] = pc.match_substring_regex(lines.filter(has_quote), pattern)
+        # A line keeps the state, flips it, or sets it whatever it was.
+        flipped = np.cumsum(if_closed & ~if_open) % 2 == 1
+        last_set = np.maximum.accumulate(np.where(if_closed == if_open, np.arange(len(lines)), -1))
+        ends_open = np.where(last_set < 0, starts_open, (if_open ^ flipped)[last_set]) ^ flipped
+        return ends_open, bool((overruns & np.append(starts_open, ends_open[:-1])).any())
+
+    def outcomes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """How each split ends if it starts outside quotes, and if it starts within them."""
+        for (file, start, length), stretches in _by_split(batches):
+            cases = [
+                dict(starts_open=state, ends_open=state, ends_a_record=False, is_broken=False)
+                for state in (False, True)
+            ]
+            for _, lines in stretches:
+                for case in cases:
+                    ends_open, is_broken = self.follow(lines, case["ends_open"])
+                    case["ends_open"] = bool(ends_open[-1])
+                    case["ends_a_record"] |= not ends_open.all()
+                    case["is_broken"] |= is_broken
+            split = {"file": file, "start": start, "length": length}
+            yield pa.RecordBatch.from_pylist([split | case for case in cases])
+
+
+def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator[tuple]]]:
+    """A task's lines, split by split, in stretches that lie within one batch."""
+
+    def stretches() -> Iterator[tuple[tuple, pa.Array]]:
+        for batch in batches:
+            changes = (pc.run_end_encode(batch[name]).run_ends for name in ("file", "start"))
+            stops = np.union1d(*changes).tolist()
+            for at, stop in zip([0, *stops], stops):
+                yield tuple(part[at].as_py() for part in batch.columns[:3]), batch["line"][at:stop]
+
+    return groupby(stretches(), itemgetter(0))
+
+
+def _cut_records(
+    quoting: _Quoting,
+    ends: dict[str, list[_SplitEnd]],
+    crossing: bool,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """The records that lie within one split or, with `crossing`, the pieces of the others."""
+    for (file, start, length), stretches in _by_split(batches):
+        open_since = _open_before(ends.get(file, []), start, length)
+        pending, n_records = pa.array([], pa.binary()), 0
+        for _, lines in stretches:
+            ends_open, _ = quoting.follow(lines, open_since is not None or len(pending) > 0)
+            stops = np.append(0, len(pending) + 1 + np.flatnonzero(~ends_open))
+            lines = pa.concat_arrays([pending, lines.cast(pa.binary())])
+            records = pc.binary_join(pa.ListArray.from_arrays(stops, lines), b"\n")
+            pending = lines[stops[-1] :]
+            if open_since is not None and len(records):
+                if crossing:
+                    yield _pieces(file, open_since, _LAST_PLACE, start, records[:1])
+                open_since, records = None, records[1:]
+            if not crossing:
+                records = records.filter(pc.invert(pc.match_substring_regex(records, r"^\r?$")))
+                yield _pieces(file, start, n_records, start, records)
+                n_records += len(records)
+        if crossing and len(pending):
+            rest = pa.array([b"\n".join(pending.to_pylist())])
+            yield _pieces(file, start if open_since is None else open_since, _LAST_PLACE, start, rest)
+        elif len(pending) and start == n_records == 0:
+            raise ValueError(f"the header of {file} does not end within its first {length} bytes")
+
+
+def _open_before(ends: list[_SplitEnd], start: int, length: int) -> int | None:
+    at = bisect_left(ends, start, key=itemgetter(0))
+    for near in ends[max(0, at - 1) : at + 1]:
+        if near[:2] != (start, length) and start - near.length < near.start < start + length:
+            raise RuntimeError("the settings for splitting files changed; open the file again")
+    return ends[at - 1].open_since if at else None
+
+
+def _pieces(file: str, split: int, place: int, found_in: int, records: pa.Array) -> pa.RecordBatch:
+    n = len(records)
+    return pa.record_batch({
+        "file": pa.repeat(file, n),
+        "split": np.full(n, split),
+        "place": place + np.arange(n),
+        "found_in": np.full(n, found_in),
+        "record": records,
+    })

@@ -21,6 +21,7 @@ from formloom.plans.layout import (
     release_prefix,
     role_patterns,
 )
+from formloom.session import run_together
 from formloom.sources.delimited import read_delimited, read_in_order
 from formloom.sources.storage import Storage
 
@@ -59,12 +60,12 @@ def open_release(
     """Open the release of a cohort for a date (YYYYMMDD). Its tables are all text."""
     folder = find_release(spark, cohort, dt, base_dir, study=study)
     files = find_release_files(spark, cohort, folder, study=study)
-    return Release(
-        export=read_delimited(spark, files["export"], SEPARATORS["export"]),
-        dictionary=normalize_dictionary(read_in_order(spark, files["dictionary"])),
-        event_map=read_in_order(spark, files["event_map"]),
-        is_text=True,
-    )
+    readers = [
+        lambda: read_delimited(spark, files["export"], SEPARATORS["export"]),
+        lambda: normalize_dictionary(read_in_order(spark, files["dictionary"])),
+        lambda: read_in_order(spark, files["event_map"]),
+    ]
+    return Release(*run_together(spark, readers), is_text=True)
 
 
 def find_release(

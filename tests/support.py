@@ -81,6 +81,18 @@ def plan_of(table: DataFrame) -> str:
     return text.getvalue().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(table: DataFrame) -> int:
+    """How many rows the last `collect` of a table wrote to shuffles."""
+
+    def below(node) -> int:
+        written = node.metrics().get("shuffleRecordsWritten")
+        children = [node.children().apply(n) for n in range(node.children().size())]
+        inner = [node.plan()] if node.nodeName().endswith("QueryStage") else children
+        return (written.get().value() if written.isDefined() else 0) + sum(map(below, inner))
+
+    return below(table._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def bag(table: DataFrame, *columns: str) -> Counter:
     """The rows, or some columns of them, as a multiset of tuples."""
     return Counter(map(tuple, (table.select(*columns) if columns else table).collect()))

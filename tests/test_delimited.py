@@ -1,4 +1,4 @@
-"""Delimited text must come back exactly as Python's csv module wrote it, by every reader."""
+"""Delimited text must come back exactly as Python's csv module wrote it, however it is split."""
 
 from __future__ import annotations
 
@@ -10,13 +10,16 @@ import pytest
 
 from formloom.operators import file_texts
 from formloom.sources.delimited import read_delimited, read_in_order, write_delimited
-from tests.support import assert_rows, plan_of, text_table
+from tests.support import assert_rows, shuffled_rows, text_table
 
 HEADER = ["record_id", "odd name.1", "notes"]
 # Made-up scraps of text that readers tend to trim, convert or trip over.
 SCRAPS = ["007", " ", "NA", "null", "#", '"', '""', "\\", "\t", ",", "\n", "\n\n", "\r\n", "é", "x"]
 
-both_readers = pytest.mark.parametrize("split_files", [False, True], ids=["whole", "split"])
+
+@pytest.fixture(params=["128MB", "700"], ids=["one split", "many splits"])
+def any_splits(request, configure):
+    configure({"spark.sql.files.maxPartitionBytes": request.param})
 
 
 def odd_rows(n_rows: int) -> list[tuple]:
@@ -43,48 +46,68 @@ def write(path, text: str) -> str:
     return str(path)
 
 
-@both_readers
 @pytest.mark.parametrize(
     ("separator", "line_end", "start"), [("\t", "\n", ""), (",", "\r\n", "\N{BYTE ORDER MARK}")]
 )
-def test_every_value_survives(spark, tmp_path, configure, split_files, separator, line_end, start):
-    configure({"spark.sql.files.maxPartitionBytes": "1500"})
+def test_every_value_survives(spark, tmp_path, any_splits, separator, line_end, start):
     rows = odd_rows(400)
     path = write(tmp_path / "export [1].txt", start + as_text(rows, separator, line_end) + line_end)
-    table = read_delimited(spark, path, separator, split_files=split_files)
+    table = read_delimited(spark, path, separator)
     assert table.columns == HEADER
     assert_rows(table, rows)
 
 
-@both_readers
-def test_a_table_written_in_parts_reads_back_unchanged(spark, tmp_path, split_files):
+def test_a_table_written_in_parts_reads_back_unchanged(spark, tmp_path, any_splits):
     rows, path = odd_rows(200), str(tmp_path / "export.tsv")
     write_delimited(text_table(spark, HEADER, rows).repartition(3), path, "\t")
-    assert_rows(read_delimited(spark, path, "\t", split_files=split_files), rows)
+    assert_rows(read_delimited(spark, path, "\t"), rows)
 
 
-@both_readers
 @pytest.mark.parametrize("text", ["a,b", "a,b\n", "\na,b\n\n"])
-def test_a_file_may_have_only_a_header(spark, tmp_path, split_files, text):
-    table = read_delimited(spark, write(tmp_path / "f.csv", text), split_files=split_files)
+def test_a_file_may_have_only_a_header(spark, tmp_path, text):
+    table = read_delimited(spark, write(tmp_path / "f.csv", text))
     assert (table.columns, table.collect()) == (["a", "b"], [])
 
 
-@both_readers
 @pytest.mark.parametrize("second_part", ["a,b\n1\n", "a,b\n1,2,3\n", "b,a\n1,2\n"])
-def test_cells_never_land_in_the_wrong_column(spark, tmp_path, split_files, second_part):
+def test_cells_never_land_in_the_wrong_column(spark, tmp_path, second_part):
     write(tmp_path / "f.csv" / "part-0", "a,b\n1,2\n")
     write(tmp_path / "f.csv" / "part-1", second_part)
-    table = read_delimited(spark, str(tmp_path / "f.csv"), split_files=split_files)
+    table = read_delimited(spark, str(tmp_path / "f.csv"))
     with pytest.raises(Exception, match="MALFORMED|header"):
         table.select("a").collect()
 
 
-def test_a_stray_quote_is_plain_text_or_an_error_but_never_merges_rows(spark, tmp_path):
-    path = write(tmp_path / "f.csv", "id,height\n1,5'10\"\n2,6'1\"\n")
-    assert_rows(read_delimited(spark, path), [("1", "5'10\""), ("2", "6'1\"")])
-    with pytest.raises(Exception, match="a quote in an unquoted cell"):
-        read_delimited(spark, path, split_files=True).collect()
+@pytest.mark.parametrize(
+    ("header", "lines", "rows"),
+    [
+        ("a,b\n", '1,5\'10"\n"x\n",y"\n', [("1", "5'10\""), ("x\n", 'y"')]),
+        ("a,b\n", "1,1\r\n2,\r\n", [("1", "1"), ("2", None)]),
+        ("a,b\r\n", "1,1\n2,\n", [("1", "1"), ("2", None)]),
+        ("\na,b\r\n", '1,"\r"\r\n', [("1", "\r")]),
+    ],
+)
+def test_bare_quotes_and_mixed_line_ends(spark, tmp_path, any_splits, header, lines, rows):
+    assert_rows(read_delimited(spark, write(tmp_path / "f.csv", header + lines * 201)), rows * 201)
+
+
+@pytest.mark.parametrize("later", ["", '3,"a later cell"\n'])
+def test_an_unclosed_quote_fails_before_any_row_is_read(spark, tmp_path, any_splits, later):
+    path = write(tmp_path / "f.csv", 'a,b\n1,"never closed\n' + "2,x\n" * 1000 + later)
+    with pytest.raises(ValueError, match="broken quoting"):
+        read_delimited(spark, path)
+
+
+def test_short_metadata_rows_are_padded(spark, tmp_path):
+    table = read_in_order(spark, write(tmp_path / "f.csv", "a,b,c\n1,2\r\n3\n4,,6\r\n"))
+    assert table.collect() == [("1", "2", None), ("3", None, None), ("4", None, "6")]
+
+
+def test_a_file_that_is_split_anew_is_not_misread(spark, tmp_path, configure):
+    table = read_delimited(spark, write(tmp_path / "f.csv", "a\n" + '"x\ny\nz"\n' * 300))
+    configure({"spark.sql.files.maxPartitionBytes": "700"})
+    with pytest.raises(Exception, match="open the file again"):
+        table.collect()
 
 
 @pytest.mark.parametrize(
@@ -95,27 +118,16 @@ def test_an_unusable_header_is_refused(spark, tmp_path, text, message):
         read_delimited(spark, write(tmp_path / "f.csv", text))
 
 
-def test_only_a_file_that_would_hold_up_the_job_is_split(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("formloom.sources.delimited.MIN_SPLIT_BYTES", 1)
-    parts = [write(tmp_path / "f.csv" / f"part-{n}", "a\n1\n") for n in range(16)]
-    assert "FileScan text" in plan_of(read_delimited(spark, parts[0]))
-    assert "FileScan csv" in plan_of(read_delimited(spark, str(tmp_path / "f.csv")))
-
-
-@pytest.mark.parametrize("pasted_row_at", [None, 0, 150, 299])
-def test_all_lines_are_shuffled_only_if_a_cell_holds_what_looks_like_a_row(
-    spark, tmp_path, configure, caplog, pasted_row_at
-):
-    configure({"spark.sql.files.maxPartitionBytes": "500"})
-    note = "".join("a\tpasted\trow\n" if n == pasted_row_at else "text\n" for n in range(300))
-    rows = [(str(n), None, "two\n\nparagraphs" if n % 9 == 0 else 'a "b"') for n in range(300)]
-    rows += [r for r in odd_rows(600)[:-1] if sum("\n" in (cell or "") for cell in r) < 2]
-    rows.insert(100, ("long", None, f"\n{note}"))
-    with caplog.at_level("INFO", "formloom"):
-        table = read_delimited(spark, write(tmp_path / "f", as_text(rows)), "\t", split_files=True)
+def test_pasted_rows_stay_in_their_cell_and_only_crossing_records_move(spark, tmp_path, configure):
+    configure({
+        "spark.sql.files.maxPartitionBytes": "20000",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "101",
+    })
+    rows = [(str(n), None, f"see\n{n}\tpasted\trow\nabove") for n in range(5000)]
+    text = as_text(rows)
+    table = read_delimited(spark, write(tmp_path / "f", text), "\t")
     assert_rows(table, rows)
-    assert ("shuffling all" in caplog.text) == (pasted_row_at is not None)
-    assert "Exchange" not in plan_of(table)
+    assert 0 < shuffled_rows(table) <= 2 * len(text) // 20000
 
 
 def test_parts_of_a_dictionary_keep_their_order(spark, tmp_path):
