@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,14 +15,14 @@ from formloom.plans.forms import Form, used_columns
 from formloom.plans.layout import FORM_PREFIX, dataset_path
 from formloom.session import run_together
 from formloom.sources.scratch import materialize, scratch_folder
-from formloom.streaming.sinks import BATCH, BatchTable, start_batches
+from formloom.streaming.sinks import BATCH, BatchTable, first_sightings, start_batches
 
 
 class FormRouter:
     """Appends each upsert of a change feed to the table of every form that holds it.
 
     A change is routed once, however late it is delivered again. That takes one entry of state per
-    change id, spread evenly by that id; use the RocksDB state store for long feeds.
+    change id, on disk and spread evenly by that id.
     """
 
     def __init__(self, changes: DataFrame, forms: Sequence[Form], out_dir: str):
@@ -40,7 +38,8 @@ class FormRouter:
     def start(self, checkpoint_dir: str, trigger: Mapping | None = None) -> StreamingQuery:
         columns = ["change_id", *used_columns(self._forms, self._changes.columns)]
         upserts = select_columns(self._changes.where(~is_delete()), columns)
-        return start_batches(_first_deliveries(upserts), self._route, checkpoint_dir, trigger)
+        news = first_sightings(upserts, ["change_id"])
+        return start_batches(news, self._route, checkpoint_dir, trigger, "update")
 
     def read(self) -> dict[str, DataFrame]:
         """Each form's changes so far: `change_id`, then the columns of its form table."""
@@ -56,17 +55,3 @@ class FormRouter:
             routed = self._split(materialize(batch, f"{scratch}/batch"))
             tables = self._tables.items()
             run_together(spark, [partial(table.append, routed[n], batch_id) for n, table in tables])
-
-
-def _first_deliveries(changes: DataFrame) -> DataFrame:
-    """Each change once, with only its id kept as state.
-
-    A stream's `dropDuplicates` merges nothing before its shuffle, so a change that is resent in a
-    loop would flood one task. Each Arrow batch therefore sheds its own copies first.
-    """
-
-    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["change_id"], return_index=True)[1])
-
-    return changes.mapInArrow(without_copies, changes.schema).dropDuplicates(["change_id"])

@@ -19,7 +19,13 @@ from formloom.names import RECORD
 from formloom.operators.changes import is_delete
 from formloom.operators.lake import delivery_path, has_role, release_cohort
 from formloom.plans.layout import DEFAULT_STUDY, ROLES
-from formloom.streaming.sinks import BATCH, MergedTable, last_per_key, start_batches
+from formloom.streaming.sinks import (
+    BATCH,
+    MergedTable,
+    first_sightings,
+    last_per_key,
+    start_batches,
+)
 
 _ACTIVITY_COUNTS = ("n_changes", "n_deletes", "n_late", "n_records")
 
@@ -42,17 +48,6 @@ class Monitor:
         self.table.append(self.table.merge(batch.withColumn(BATCH, F.lit(batch_id))), batch_id)
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first brings it. Needs update mode.
-
-    `dropDuplicates` would send every copy of a row to one task. An aggregate merges copies before
-    the shuffle, and a row is new if the first and the last batch that had it are the same.
-    """
-    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    return seen.agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")
-
-
 def site_activity_monitor(changes: DataFrame, out_dir: str, late_after_hours: int = 24) -> Monitor:
     """Per site and UTC day of saving: `n_changes`, `n_deletes`, `n_late` and distinct `n_records`.
 
@@ -74,7 +69,8 @@ def site_activity_monitor(changes: DataFrame, out_dir: str, late_after_hours: in
         utc_date("saved_at").alias("saved_date"),
         *(counted[name].cast("bigint").alias(name) for name in _ACTIVITY_COUNTS),
     )
-    news = first_sightings(facts).select(site_code().alias("site"), "saved_date", *_ACTIVITY_COUNTS)
+    news = first_sightings(facts, facts.columns)
+    news = news.select(site_code().alias("site"), "saved_date", *_ACTIVITY_COUNTS)
     return Monitor(news, MergedTable(changes.sparkSession, out_dir, news.schema, _daily_totals))
 
 

@@ -6,27 +6,44 @@ rename, so, like a streaming checkpoint, it needs a file system on which renames
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+from formloom.functions.cells import quoted
 from formloom.sources.storage import Storage, literal_path
 
 BATCH = "batch"
+BUCKET = "bucket"
 UNTIL_CAUGHT_UP = {"availableNow": True}
+# State grows with the feed, so it is kept on disk, and a checkpoint holds only what has changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A table at `path` that grows by whole batches."""
+    """A table at `path` that grows by whole batches.
+
+    With a `bucket` expression each batch has a folder per value, so that a filter on the column of
+    that name reads no other files.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
+    bucket: Column | None = None
 
     def has_batches(self) -> bool:
         entries = Storage(self.spark, self.path).entries(self.path)
@@ -38,14 +55,19 @@ class BatchTable:
         The rows are computed even then, because that is what commits a stream's state.
         """
         storage, partition = Storage(self.spark, self.path), f"{self.path}/{BATCH}={batch_id}"
+        writer = rows.write
+        if self.bucket is not None:
+            bucketed = rows.withColumn(BUCKET, self.bucket).hint("rebalance", BUCKET)
+            writer = bucketed.write.partitionBy(BUCKET)
         with storage.temporary_folder(self.path, "_pending") as pending:
-            rows.write.parquet(f"{pending}/rows")
+            writer.parquet(f"{pending}/rows")
             if not storage.exists(partition):
                 storage.move(f"{pending}/rows", partition)
 
     def read(self) -> DataFrame:
-        """All rows so far, with their `batch`."""
-        schema = StructType([*self.schema, StructField(BATCH, LongType())])
+        """All rows so far, with their `batch` and any `bucket`."""
+        folders = [BATCH] if self.bucket is None else [BATCH, BUCKET]
+        schema = StructType([*self.schema, *(StructField(name, LongType()) for name in folders)])
         if not Storage(self.spark, self.path).exists(self.path):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(literal_path(self.path))
@@ -65,6 +87,7 @@ class MergedTable:
     schema: StructType
     merge: Callable[[DataFrame], DataFrame]
     batches_per_generation: int = 100
+    bucket: Column | None = None
 
     def has_batches(self) -> bool:
         return self._current().has_batches()
@@ -74,16 +97,17 @@ class MergedTable:
         current = self._current()
         target = self._generation(max(batch_id, 0) // self.batches_per_generation)
         if target.path != current.path:
-            rows = self.merge(current.read().unionByName(rows.withColumn(BATCH, F.lit(batch_id))))
+            numbered = rows.withColumn(BATCH, F.lit(batch_id))
+            rows = self.merge(current.read().drop(BUCKET).unionByName(numbered))
         target.append(rows, batch_id)
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. `narrow` may drop whole keys first, so that fewer rows are merged."""
         rows = self._current().read()
-        return self.merge(narrow(rows) if narrow else rows)
+        return self.merge((narrow(rows) if narrow else rows).drop(BUCKET))
 
     def _generation(self, number: int) -> BatchTable:
-        return BatchTable(self.spark, f"{self.path}/{number}", self.schema)
+        return BatchTable(self.spark, f"{self.path}/{number}", self.schema, self.bucket)
 
     def _current(self) -> BatchTable:
         entries = Storage(self.spark, self.path).entries(self.path)
@@ -99,6 +123,19 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str] = (BA
     return last.select(*key, "row.*").drop(BATCH)
 
 
+def first_sightings(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row of a stream per key, in the batch that first brings it. Needs update mode.
+
+    `dropDuplicates` would send every copy of a row to one task. An aggregate merges copies before
+    the shuffle, and a key is new if the first and the last batch that had it are the same.
+    """
+    rest = F.struct(*(quoted(name) for name in stream.columns if name not in key))
+    kept = [F.first(rest).alias("_rest")] if len(stream.columns) > len(key) else []
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*key).agg(is_new, *kept)
+    return seen.where("_is_new").select(*key, *["_rest.*"] * len(kept))
+
+
 def start_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
@@ -106,11 +143,19 @@ def start_batches(
     trigger: Mapping[str, object] | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Hand each micro-batch to `handle`. Without a `trigger`, stop once the feed is used up."""
-    return (
+    """Hand each micro-batch to `handle`. Without a `trigger`, stop once the feed is used up.
+
+    The query takes `STATE_SETTINGS` with it as it starts; the session keeps its own.
+    """
+    writer = (
         stream.writeStream.foreachBatch(handle)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**(trigger or UNTIL_CAUGHT_UP))
-        .start()
     )
+    settings = stream.sparkSession.conf
+    with _STARTING, ExitStack() as undo:
+        for name, value in STATE_SETTINGS.items():
+            undo.callback(settings.set, name, settings.get(name, "false"))
+            settings.set(name, value)
+        return writer.start()

@@ -14,7 +14,7 @@ from formloom.names import RECORD, id_columns
 from formloom.operators.changes import is_delete
 from formloom.operators.joins import join_by_key
 from formloom.operators.people import VACCINE_FIELD, summarize_vaccination
-from formloom.streaming.sinks import MergedTable, last_per_key, start_batches
+from formloom.streaming.sinks import BUCKET, MergedTable, last_per_key, start_batches
 
 _SEED_BATCH = -1
 _CHANGE_ORDER = ("saved_at", "change_id")
@@ -26,18 +26,23 @@ class VaccineTracker:
     A maximum cannot be taken back, so the answers behind it are kept as a narrow log. Each batch
     is added to the log, and the records that it names are summarized anew. Deletes stay in the log,
     where they keep an older upsert that arrives late from reviving its row.
+
+    The log is stored in `n_buckets` by a hash of the record, and a batch reads only the buckets of
+    its own records. Choose several times as many buckets as a batch usually has records, and keep
+    that number for the life of `out_dir`.
     """
 
-    def __init__(self, export: DataFrame, changes: DataFrame, out_dir: str):
+    def __init__(self, export: DataFrame, changes: DataFrame, out_dir: str, n_buckets: int = 32):
         spark, key = export.sparkSession, id_columns(changes.columns)
         answer = F.when(~is_delete(), F.col(VACCINE_FIELD)).alias(VACCINE_FIELD)
         self._exported = export.where(any_filled([VACCINE_FIELD])).select(*key, VACCINE_FIELD)
         self._changes = changes.select(*key, *_CHANGE_ORDER, answer)
         self._answers = MergedTable(
             spark,
-            f"{out_dir}/answers",
+            f"{out_dir}/answers-in-{n_buckets}",
             self._changes.schema,
             partial(last_per_key, key=key, order=_CHANGE_ORDER),
+            bucket=F.pmod(F.xxhash64(RECORD), F.lit(n_buckets)),
         )
         self._summary = MergedTable(
             spark,
@@ -49,6 +54,8 @@ class VaccineTracker:
     def start(self, checkpoint_dir: str, trigger: Mapping | None = None) -> StreamingQuery:
         if not self._summary.has_batches():
             self._seed()
+        elif not self._answers.has_batches():
+            raise ValueError("the log of this folder was begun with another number of buckets")
         return start_batches(self._changes, self._apply, checkpoint_dir, trigger)
 
     def read(self) -> DataFrame:
@@ -63,5 +70,9 @@ class VaccineTracker:
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         self._answers.append(batch, batch_id)
         named = batch.select(RECORD).distinct()
-        answers = self._answers.read(lambda log: join_by_key(log, named, [RECORD], "left_semi"))
+        buckets = batch.select(F.collect_set(self._answers.bucket)).first()[0]
+        in_reach = F.col(BUCKET).isin(buckets)
+        answers = self._answers.read(
+            lambda log: join_by_key(log.where(in_reach), named, [RECORD], "left_semi")
+        )
         self._summary.append(summarize_vaccination(answers), batch_id)

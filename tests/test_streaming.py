@@ -20,7 +20,7 @@ from formloom.plans.forms import Form
 from formloom.streaming.feeds import change_feed, listing_feed
 from formloom.streaming.forms import FormRouter
 from formloom.streaming.monitors import release_arrival_monitor, site_activity_monitor
-from formloom.streaming.sinks import BatchTable, MergedTable, last_per_key
+from formloom.streaming.sinks import STATE_SETTINGS, BatchTable, MergedTable, last_per_key
 from formloom.streaming.vaccines import VaccineTracker
 from tests.support import assert_rows, export_of, row
 
@@ -119,6 +119,27 @@ def test_the_vaccine_summary_follows_late_corrections(spark, changes, monkeypatc
     assert_rows(changes.drain(tracker), expected)
 
 
+def test_state_lies_on_disk_and_the_session_keeps_its_settings(spark, changes, tmp_path):
+    before = {name: spark.conf.get(name, "false") for name in STATE_SETTINGS}
+    changes.deliver(change(1, "a", rx_yn="1"))
+    changes.drain(FormRouter(changes.stream, [Form("f", ("rx_yn",), ("rx_yn",))], changes.out_dir))
+    assert list(tmp_path.glob("checkpoint/state/**/1.changelog"))
+    assert before == {name: spark.conf.get(name, "false") for name in STATE_SETTINGS}
+
+
+def test_a_vaccine_batch_reads_only_the_buckets_of_its_records(spark, changes, tmp_path):
+    export = export_of(spark, [row(str(n), vacc_vaccyn="1") for n in range(20)])
+    tracker = VaccineTracker(export, changes.stream, changes.out_dir)
+    changes.drain(tracker)
+    log = list(tmp_path.glob("out/answers*/**/part-*"))
+    others = [path for path in log if "7" not in pq.ParquetFile(path).read()["record_id"].to_pylist()]
+    for path in others:
+        path.write_text("made-up damage, which any read of this file would trip over")
+    changes.deliver(change(1, "7", "later", vacc_vaccyn="9"))
+    assert others
+    assert_rows(changes.drain(tracker).where("record_id = '7'"), [("7", "1", "9")])
+
+
 def test_site_activity_counts_changes_and_records_once(changes):
     monitor = site_activity_monitor(changes.stream, changes.out_dir)
     monitor = replace(monitor, table=replace(monitor.table, batches_per_generation=2))
