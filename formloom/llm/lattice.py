@@ -21,7 +21,7 @@ class Lattice:
     """The search over one vocabulary, given as the score of each piece."""
 
     def __init__(self, scores: Mapping[str, float], by_merges: bool):
-        self._scores = scores
+        self._scores, self._unbeatable = scores, 0.0 if by_merges else inf
         self.longest = max(map(len, scores))
         self._pieces = ahocorasick.Automaton()
         for piece, score in scores.items():
@@ -41,7 +41,7 @@ class Lattice:
         # For each boundary, by the place of the character before it: score, boundary before, piece.
         paths = {-1: (0.0, -1, "")}
         committed, next_look, may_follow = -1, 2 * self.longest, self._may_follow
-        at, best = -1, 0.0
+        at, best, unbeatable = -1, 0.0, self._unbeatable
         for end, (piece, length, gain) in self._pieces.iter(text):
             if end != at:
                 if end >= next_look:
@@ -51,6 +51,8 @@ class Lattice:
                         del paths[boundary]
                     committed, next_look = meeting, 2 * end - meeting
                 at, best = end, -inf
+            elif best == unbeatable:
+                continue
             score, _, before = paths[end - length]
             if score + gain > best and may_follow(before, piece):
                 best = score + gain

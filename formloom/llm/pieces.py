@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from functools import lru_cache
 from io import BytesIO
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +74,10 @@ class PieceCodec:
         known = "".join(re.escape(piece) for piece in self._ids if len(piece) == 1)
         self._split_unknown = re.compile(f"([^{known}]+)").split
         self._spans_words = any(SPACE in piece.lstrip(SPACE) for piece in self._ids)
+        # Which two bytes can be neighbours within a piece, or within one character.
+        self._inseparable = np.arange(1 << 16) & 0xC0 == 0x80
+        encoded = [piece.encode() for piece in self._ids]
+        self._inseparable[[a << 8 | b for piece in encoded for a, b in pairwise(piece)]] = True
         self._memo = WordMemo(lambda words: [self._encode_word(word) for word in words])
 
         surfaces = {i: piece.replace(SPACE, " ").encode() for piece, i in self._ids.items()}
@@ -81,10 +86,11 @@ class PieceCodec:
         self._surfaces = pa.array([surfaces.get(i, b"") for i in every_id])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """All paths meet before a word unless pieces span words, so each word is searched once."""
+        """All paths meet where no piece can span, so equal stretches between are searched once."""
         normalized = [self._processor.normalize(text) for text in texts.to_pylist()]
         data, lengths = flat_bytes(pa.array(normalized, pa.string()))
         cut = np.zeros(len(data) + 1, bool)
+        cut[1:-1] = ~self._inseparable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         if not self._spans_words:
             first, second, third = SPACE.encode()
             spaces = np.flatnonzero(data == first)

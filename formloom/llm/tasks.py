@@ -16,6 +16,7 @@ from formloom.sources.scratch import scratch_path
 from formloom.sources.storage import literal_path
 
 PORTION_BYTES = 4 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
 _PAGE_CELLS = 1 << 12
 
 
@@ -63,9 +64,12 @@ def map_cells(
     """Apply an array function to a column, portion by portion, and once only.
 
     The optimizer may copy a deterministic function into each filter and field that uses it, so
-    this one is declared not to be.
+    this one is declared not to be. A batch and its result are held whole, in the JVM and in Python,
+    so this also sets the session's limit on Arrow batches, unless it has one of its own.
     """
     ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
     def apply(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(batch[part]) for part in cell_portions(batch)])
