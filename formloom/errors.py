@@ -17,6 +17,10 @@ class SnapshotNotFoundError(FileNotFoundError):
     """No stored snapshot matches the cohort and date."""
 
 
+class SnapshotConflictError(FileExistsError):
+    """A snapshot cannot be written because of another that is already there."""
+
+
 class RepeatedKeyError(ValueError):
     """Forms hold more than one row for a key that should be unique.
 

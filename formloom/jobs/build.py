@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +19,9 @@ from formloom.plans.cohorts import Cohort, resolve_cohort
 from formloom.plans.forms import Form, used_columns
 from formloom.plans.layout import CORE, DEFAULT_STUDY, check_date
 from formloom.sources.releases import Release, open_release
-from formloom.sources.scratch import materialize, scratch_folder
+from formloom.sources.scratch import materialize, scratch_folder, scratch_path
 from formloom.sources.snapshots import Snapshot, read_snapshot
-from formloom.sources.writing import OnWritten, draft_snapshot, write_snapshot
+from formloom.sources.writing import Draft, OnWritten, draft_snapshot, write_snapshot
 
 logger = logging.getLogger(__name__)
 
@@ -40,14 +40,14 @@ def load_cohort(
     study: str = DEFAULT_STUDY,
     on_written: OnWritten | None = None,
 ) -> Snapshot:
-    """The snapshot of a cohort and date, built first if there is no finished one or on `recompile`.
+    """The snapshot of a cohort and date, built first if there is no full build or on `recompile`.
 
-    Reusing a snapshot neither reads the release nor writes anything. For the other arguments, see
-    `build_snapshot`.
+    Reusing a snapshot neither reads the release nor writes anything. One that is unfinished or holds
+    forms only is not reused. For the other arguments, see `build_snapshot`.
     """
     if not recompile:
         try:
-            return read_snapshot(spark, cohort, out_dir, check_date(dt), complete_only=True)
+            return read_snapshot(spark, cohort, out_dir, check_date(dt), builds_only=True)
         except SnapshotNotFoundError as miss:
             logger.info("%s; building it", miss)
     options = {"on_repeats": on_repeats, "study": study, "on_written": on_written}
@@ -88,8 +88,7 @@ def build_snapshot(
         release = open_release(spark, cohort, dt, release, study=study)
 
     forms = release.plan_forms(cohort) if cohort.has_forms else []
-    has_core = cohort.placeholder_core is None and release.event_map is not None
-    in_core = core_forms(forms, release.event_map, cohort.spine) if has_core else []
+    in_core = choose_core_forms(cohort, forms, release.event_map)
 
     with scratch_folder(spark, "build") as scratch:
         export = _columnar_export(release, forms, scratch)
@@ -101,32 +100,60 @@ def build_snapshot(
             tables = {n: blanks_to_null(table) for n, table in split_forms(export, forms).items()}
             rejected = None
 
-        with draft_snapshot(spark, cohort, out_dir, dt, on_written) as draft:
-            stored = draft.write_forms(tables)
-            if in_core:
-                core = core_from_tables(stored, in_core)
-            else:
-                core = empty_table(spark, cohort.placeholder_core or [RECORD, *DERIVED_COLUMNS])
-            if in_core and rejected is not None:
-                core_tables = {form.name: stored[form.name] for form in in_core}
-                rejected = rejected.union(rows_of_repeated_records(core_tables))
-            draft.write_tables({CORE: core}, quarantine=rejected)
+        with draft_snapshot(spark, cohort, out_dir, dt, on_written, audited=True) as draft:
+            write_build(draft, cohort, tables, in_core, rejected)
     return Snapshot(spark, draft.destination, dt, was_built=True)
 
 
+def choose_core_forms(
+    cohort: Cohort, forms: Sequence[Form], event_map: DataFrame | None
+) -> list[Form]:
+    """`core_forms` under a cohort's rules; none if its core is a placeholder."""
+    has_core = cohort.placeholder_core is None and event_map is not None
+    return core_forms(forms, event_map, cohort.spine) if has_core else []
+
+
+def write_build(
+    draft: Draft,
+    cohort: Cohort,
+    tables: Mapping[str, DataFrame],
+    in_core: Sequence[Form],
+    rejected: DataFrame | None,
+) -> None:
+    """Write audited form tables, then the core that follows from them, and any quarantine."""
+    stored = draft.write_forms(tables)
+    if in_core:
+        core = core_from_tables(stored, in_core)
+    else:
+        core = empty_table(draft.spark, cohort.placeholder_core or [RECORD, *DERIVED_COLUMNS])
+    if in_core and rejected is not None:
+        core_tables = {form.name: stored[form.name] for form in in_core}
+        rejected = rejected.unionByName(rows_of_repeated_records(core_tables))
+    draft.write_tables({CORE: core}, quarantine=rejected)
+
+
 def audited_forms(release: Release, cohort: Cohort | str) -> dict[str, DataFrame]:
-    """A release's form tables, without writing them. Raises `RepeatedKeyError` if a key repeats."""
+    """A release's form tables, without a snapshot. Raises `RepeatedKeyError` if a key repeats.
+
+    A text export is parsed once, into the scratch folder, from where the tables go on reading it.
+    """
     forms = release.plan_forms(cohort)
-    require_unique_keys(release.export, forms)
-    return split_forms(release.export, forms)
+    export = _columnar_export(release, forms, scratch_path(release.export.sparkSession, "forms"))
+    require_unique_keys(export, forms)
+    return split_forms(export, forms)
 
 
-def write_forms(release: Release, cohort: Cohort | str, dt: str, out_dir: str) -> Snapshot:
-    """Write a snapshot of the forms exactly as exported: unaudited, with repeats, and no core."""
+def write_forms(
+    release: Release, cohort: Cohort | str, dt: str, out_dir: str, *, replace_build: bool = False
+) -> Snapshot:
+    """Write a snapshot of the forms exactly as exported: unaudited, with repeats, and no core.
+
+    It takes the place of a full build of that date only with `replace_build`.
+    """
     spark, forms = release.export.sparkSession, release.plan_forms(cohort)
     with scratch_folder(spark, "split") as scratch:
-        export = _columnar_export(release, forms, scratch)
-        return write_snapshot(spark, cohort, out_dir, dt, split_forms(export, forms))
+        tables = split_forms(_columnar_export(release, forms, scratch), forms)
+        return write_snapshot(spark, cohort, out_dir, dt, tables, replace_build=replace_build)
 
 
 def _columnar_export(release: Release, forms: Sequence[Form], scratch: str) -> DataFrame:

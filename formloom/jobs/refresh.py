@@ -1,20 +1,64 @@
-"""Derive the next snapshot's forms from the last snapshot and the changes since."""
+"""Derive the next snapshot from the last one and the changes since, without reading the export."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formloom.names import FORM, ID_COLUMNS
-from formloom.operators.changes import apply_changes, latest_changes
+from formloom.jobs.build import choose_core_forms, write_build
+from formloom.names import FORM, ID_COLUMNS, form_key, id_columns
+from formloom.operators.changes import apply_changes, is_delete, latest_changes
+from formloom.operators.forms import answer_columns, stack_answers, stack_form_tables
 from formloom.operators.joins import join_by_key, join_strategy
+from formloom.operators.quarantine import rows_in_dispute, settle_suspects
 from formloom.operators.tables import local_table, select_columns, union_all
 from formloom.plans.cohorts import Cohort, resolve_cohort
 from formloom.plans.dictionary import read_fields
 from formloom.plans.forms import plan_forms
 from formloom.sources.scratch import materialize, scratch_folder
 from formloom.sources.snapshots import Snapshot
-from formloom.sources.writing import write_snapshot
+from formloom.sources.writing import draft_snapshot, write_snapshot
+
+
+def refresh_snapshot(
+    earlier: Snapshot,
+    changes: DataFrame,
+    dictionary: DataFrame,
+    event_map: DataFrame | None,
+    cohort: Cohort | str,
+    dt: str,
+    out_dir: str,
+) -> Snapshot:
+    """Write the full build of `dt` that follows from the full build `earlier` and `changes`.
+
+    Its forms, core and quarantine equal those of a build of the merged export with a quarantine.
+    Only rejected rows and those whose key a change names are judged again. Raises `ValueError` if
+    `earlier` is no full build, or if the dictionary now gives other forms or columns.
+    """
+    spark, cohort = changes.sparkSession, resolve_cohort(cohort)
+    forms = plan_forms(read_fields(dictionary), changes.columns, cohort)
+    stored = {name: set(answer_columns(table)) for name, table in earlier.forms.items()}
+    if not (earlier.is_full_build and forms and stored == {f.name: set(f.columns) for f in forms}):
+        raise ValueError(f"{earlier.path} is not a full build of the forms that the changes have")
+    in_core = choose_core_forms(cohort, forms, event_map)
+    ids, key = id_columns(changes.columns), form_key(changes.columns)
+
+    with scratch_folder(spark, "refresh") as scratch:
+        latest = materialize(latest_changes(changes), f"{scratch}/latest")
+        changed = latest.select(*ids)
+        changed = changed.hint(join_strategy(changed))
+        named = changed.select(*key)
+        untouched = {n: join_by_key(rows, named, key, "left_anti") for n, rows in earlier.forms.items()}
+        rivals = join_by_key(stack_form_tables(earlier.forms), named, key, "left_semi")
+        if (quarantine := earlier.quarantine) is not None:
+            rivals = rivals.unionByName(rows_in_dispute(quarantine))
+        suspects = join_by_key(rivals, changed, ids, "left_anti").unionByName(
+            stack_answers(latest.where(~is_delete()), forms)
+        )
+        tables, rejected = settle_suspects(untouched, suspects, forms, scratch)
+        with draft_snapshot(spark, cohort, out_dir, dt, audited=True) as draft:
+            write_build(draft, cohort, tables, in_core, rejected)
+    return Snapshot(spark, draft.destination, dt, was_built=True)
 
 
 def refresh_forms(
@@ -27,7 +71,7 @@ def refresh_forms(
 ) -> Snapshot:
     """Write the forms of `earlier`, with `changes` applied, as the snapshot of `dt`.
 
-    The result equals `write_forms` of the merged export, but the export is not read.
+    The result equals `write_forms` of the merged export: it is unaudited and has no core.
     """
     spark, cohort = changes.sparkSession, resolve_cohort(cohort)
     forms = plan_forms(read_fields(dictionary), changes.columns, cohort)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formloom.functions.cells import literal, quoted, render_cells
+from formloom.functions.values import non_empty
 from formloom.names import FORM, data_columns, id_columns
 from formloom.operators.tables import scan_groups, union_all
 from formloom.plans.forms import Form
@@ -60,6 +61,11 @@ def _stack_group(export: DataFrame, forms: Sequence[Form]) -> DataFrame:
     )
 
 
+def stack_answers(export: DataFrame, forms: Sequence[Form]) -> DataFrame:
+    """`stack_forms` with null for '', so that rows which say the same are equal."""
+    return stack_forms(export, forms).withColumn("answers", F.transform("answers", non_empty))
+
+
 def stack_form_keys(export: DataFrame, forms: Sequence[Form]) -> DataFrame:
     """`stack_forms` without the answers, which takes fewer scans."""
     bare = [replace(form, columns=()) for form in forms]

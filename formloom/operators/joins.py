@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from formloom.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 32 << 20
 _BYTES_PER_CELL = 16
+_SIEVE_WORDS = 1 << 19
 
 
 def join_by_key(
@@ -34,15 +34,23 @@ def join_by_key(
 def pick_by_key(rows: DataFrame, keys: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """Divide wide rows into those that may have one of `keys`, and those that surely don't.
 
-    Spark cannot tell how few keys an aggregate will yield, and would shuffle all the rows to join
-    them. So the keys are first stored at `path`, as 64-bit hashes. If that file is small it is
-    broadcast and the rows stay where they are. Otherwise they are shuffled, and adaptive execution
-    splits any hot key.
+    The keys grow with the data, so what is broadcast is a sieve of fixed size with a bit set for
+    each. Only the rows that it catches are joined to the keys' 64-bit hashes, once, and stored below
+    `path` with the outcome. However often the two results are read, no row is shuffled again.
     """
-    key_hash = F.xxhash64(*keys.columns).alias("_key_hash")
-    hashes = materialize(keys.select(key_hash).distinct(), path)
-    join = partial(rows.select("*", key_hash).join, hashes, "_key_hash")
-    return join("left_semi").drop("_key_hash"), join("left_anti").drop("_key_hash")
+    key_hash = F.xxhash64(*keys.columns).alias("_hash")
+    hashes = materialize(keys.select(key_hash).distinct(), f"{path}/hashes")
+    word, bit = F.expr(f"pmod(_hash >> 6, {_SIEVE_WORDS})"), F.expr("1L << int(_hash & 63)")
+    sieve = hashes.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    sifted = rows.select("*", key_hash).join(F.broadcast(sieve), word == F.col("_word"), "left")
+    is_caught = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+
+    columns = list(map(quoted, rows.columns))
+    caught = sifted.where(is_caught).join(hashes.withColumn("_picked", F.lit(True)), "_hash", "left")
+    caught = materialize(caught.selectExpr(*columns, "_picked"), f"{path}/caught")
+    passed = sifted.where(~is_caught).selectExpr(*columns)
+    released = caught.where("_picked IS NULL").drop("_picked")
+    return caught.where("_picked").drop("_picked"), passed.union(released)
 
 
 def join_strategy(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> str:

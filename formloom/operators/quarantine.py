@@ -1,8 +1,8 @@
 """Settle the repeated rows of a release, so that a build can go on without them.
 
 Identical rows count once. Rows that share a key but differ are all rejected, since nothing says
-which of them is right. A rejected row has `form`, `reason`, the id columns and a map of its
-`answers`.
+which of them is right. Each distinct rejected row is listed once, with `form`, `reason`, the id
+columns and a map of its `answers`.
 """
 
 from __future__ import annotations
@@ -12,42 +12,58 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formloom.functions.values import non_empty
 from formloom.names import FORM, RECORD, form_key, id_columns
-from formloom.operators.forms import form_table, stack_form_tables, stack_forms, unstack_form
+from formloom.operators.forms import form_table, stack_answers, stack_form_tables, unstack_form
 from formloom.operators.joins import join_by_key
-from formloom.operators.keys import separate_repeats, settle_repeats
+from formloom.operators.keys import separate_repeats
 from formloom.operators.tables import blanks_to_null
 from formloom.plans.forms import Form
 from formloom.sources.scratch import materialize
 
+REPEATED_KEY, REPEATED_RECORD = "repeated_key", "repeated_record"
+
 
 def set_conflicts_aside(
     export: DataFrame, forms: Sequence[Form], scratch: str
 ) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The form tables with one row per key, and the rows rejected for a 'conflicting_key'.
+    """The form tables with one row per key, and the rows rejected for a `REPEATED_KEY`.
 
     Only the rows whose key repeats are compared. They are stored below `scratch`, which must last
     until the results have been read.
     """
-    key = [FORM, *form_key(export.columns)]
     suspects, others = separate_repeats(export, forms, f"{scratch}/keys")
-    rows = stack_forms(suspects, forms).withColumn("answers", F.transform("answers", non_empty))
-    rows = materialize(rows, f"{scratch}/suspects")
-    settled = materialize(settle_repeats(rows.drop("names"), key), f"{scratch}/settled")
-    agreed, disputed = settled.where("agreed"), settled.where("NOT agreed").select(*key)
-    tables = {
-        form.name: blanks_to_null(form_table(others, form)).union(unstack_form(agreed, form))
-        for form in forms
-    }
-    return tables, _with_reason(join_by_key(rows, disputed, key, "inner"), "conflicting_key")
+    sound = {form.name: blanks_to_null(form_table(others, form)) for form in forms}
+    return settle_suspects(sound, stack_answers(suspects, forms), forms, scratch)
+
+
+def settle_suspects(
+    sound: Mapping[str, DataFrame], suspects: DataFrame, forms: Sequence[Form], scratch: str
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Add to form tables the stacked `suspects` that are alone with their key; reject the others."""
+    key = [FORM, *form_key(suspects.columns)]
+    rows = materialize(suspects.distinct(), f"{scratch}/suspects")
+    disputed = rows.groupBy(*key).count().where("count > 1")
+    rows = materialize(join_by_key(rows, disputed, key), f"{scratch}/settled")
+    agreed = rows.where("count IS NULL")
+    tables = {form.name: sound[form.name].unionByName(unstack_form(agreed, form)) for form in forms}
+    return tables, _with_reason(rows.where("count > 1"), REPEATED_KEY)
+
+
+def rows_in_dispute(quarantine: DataFrame) -> DataFrame:
+    """The rejected rows that are in no form table, stacked again."""
+    return quarantine.where(F.col("reason") != REPEATED_RECORD).select(
+        FORM,
+        *id_columns(quarantine.columns),
+        F.map_keys("answers").alias("names"),
+        F.map_values("answers").alias("answers"),
+    )
 
 
 def rows_of_repeated_records(core_tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows that stay in their form but miss the core, because of a 'repeated_record' there."""
+    """The rows that stay in their form but miss the core, because of a `REPEATED_RECORD` there."""
     rows = stack_form_tables(core_tables)
     repeated = rows.groupBy(FORM, RECORD).count().where("count > 1").drop("count")
-    return _with_reason(join_by_key(rows, repeated, [FORM, RECORD], "inner"), "repeated_record")
+    return _with_reason(join_by_key(rows, repeated, [FORM, RECORD], "inner"), REPEATED_RECORD)
 
 
 def _with_reason(stacked: DataFrame, reason: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Find and read snapshots: dated folders of Parquet datasets.
 
-A snapshot counts as finished once it holds its marker.
+A snapshot counts as finished once it holds its marker. The marker also tells a full build, which
+was audited and has a core, from a snapshot of forms only.
 """
 
 from __future__ import annotations
@@ -61,6 +62,11 @@ class Snapshot:
     def is_complete(self) -> bool:
         return is_complete(self._storage, self.path)
 
+    @property
+    def is_full_build(self) -> bool:
+        """Whether it is finished, audited and has a core. Where the marker is silent, the core tells."""
+        return self.is_complete and CORE in self._stems and self._marker.get("audited", True)
+
     @property
     def form_names(self) -> list[str]:
         return [s.removeprefix(FORM_PREFIX) for s in self._stems if s.startswith(FORM_PREFIX)]
@@ -77,7 +83,13 @@ class Snapshot:
 
     @property
     def core(self) -> DataFrame:
-        """The table with one row per person. Empty in a snapshot of forms only."""
+        """The table with one row per person.
+
+        A finished snapshot of forms only raises `SnapshotNotFoundError`, so that it cannot pass for
+        a study without people. An unfinished folder that lacks its core gives an empty one.
+        """
+        if CORE not in self._stems and self.is_complete:
+            raise SnapshotNotFoundError(f"{self.path} holds forms only, and no core")
         return self.tables[CORE] if CORE in self.tables else empty_table(self._spark, [RECORD])
 
     @property
@@ -93,20 +105,22 @@ class Snapshot:
         return self._spark.read.schema(keys.schema).parquet(*paths) if paths else keys
 
     @cached_property
-    def _schemas(self) -> dict[str, StructType]:
-        """The schemas noted in the marker, which save a Spark job per dataset."""
+    def _marker(self) -> dict:
+        """What the marker notes; nothing if there is none, or if another tool wrote it."""
         if not self.is_complete:
             return {}
         try:
-            noted = json.loads("".join(self._storage.lines(f"{self.path}/{MARKER}")))["schemas"]
-            return {stem: StructType.fromJson(noted[stem]) for stem in noted}
+            noted = json.loads("".join(self._storage.lines(f"{self.path}/{MARKER}")))
+            schemas = noted["schemas"]
+            return noted | {"schemas": {stem: StructType.fromJson(schemas[stem]) for stem in schemas}}
         except (ValueError, KeyError, TypeError):
             logger.info("the marker of %s notes no schemas; reading them from the files", self.path)
             return {}
 
     def _open(self, stem: str) -> DataFrame:
+        """A schema from the marker saves a Spark job."""
         path = literal_path(dataset_path(self.path, stem))
-        return self._spark.read.load(path, "parquet", self._schemas.get(stem))
+        return self._spark.read.load(path, "parquet", self._marker.get("schemas", {}).get(stem))
 
 
 class _Candidate(NamedTuple):
@@ -122,12 +136,13 @@ def read_snapshot(
     dt: str | None = None,
     *,
     complete_only: bool = False,
+    builds_only: bool = False,
 ) -> Snapshot:
     """Open a cohort's snapshot of a date, or its latest.
 
     Snapshots lie in `{cohort}/{dt}`, or in `{dt}` if there is no folder for the cohort, or in
     `{cohort}_{dt}`; for one date, that is the order of preference. With `complete_only`, folders
-    without a marker are passed over.
+    without a marker are passed over, and with `builds_only` all but full builds.
     """
     name = resolve_cohort(cohort).name
     storage = Storage(spark, out_dir)
@@ -141,7 +156,9 @@ def read_snapshot(
     ]
     for found in sorted(candidates, reverse=True):
         if dt in (None, found.dt) and (not complete_only or is_complete(storage, found.path)):
-            return Snapshot(spark, found.path, found.dt)
+            snapshot = Snapshot(spark, found.path, found.dt)
+            if not builds_only or snapshot.is_full_build:
+                return snapshot
     raise SnapshotNotFoundError(f"{out_dir} has no {name} snapshot for {dt or 'any date'}")
 
 

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from formloom.errors import SnapshotConflictError
 from formloom.plans.cohorts import Cohort, resolve_cohort
 from formloom.plans.layout import (
     FORM_PREFIX,
@@ -24,7 +25,7 @@ from formloom.plans.layout import (
     snapshot_folder,
 )
 from formloom.session import run_together
-from formloom.sources.snapshots import Snapshot, is_complete, read_snapshot
+from formloom.sources.snapshots import Snapshot, is_complete
 from formloom.sources.storage import Storage, literal_path, unique_child
 
 logger = logging.getLogger(__name__)
@@ -45,7 +46,7 @@ class Draft:
     ):
         self.folder = folder
         self.destination = destination
-        self._spark = spark
+        self.spark = spark
         self._on_written = on_written
         self._schemas: dict[str, dict] = {}
 
@@ -54,7 +55,7 @@ class Draft:
         self.write_tables({FORM_PREFIX + name: table for name, table in forms.items()})
         paths = {name: dataset_path(self.folder, FORM_PREFIX + name) for name in forms}
         return {
-            name: self._spark.read.schema(table.schema).parquet(literal_path(paths[name]))
+            name: self.spark.read.schema(table.schema).parquet(literal_path(paths[name]))
             for name, table in forms.items()
         }
 
@@ -65,12 +66,12 @@ class Draft:
         outputs = {dataset_path(self.folder, stem): table for stem, table in tables.items()}
         if quarantine is not None:
             outputs[f"{self.folder}/{QUARANTINE}"] = quarantine
-        run_together(self._spark, [partial(self._write, *output) for output in outputs.items()])
+        run_together(self.spark, [partial(self._write, *output) for output in outputs.items()])
         self._schemas |= {stem: table.schema.jsonValue() for stem, table in tables.items()}
 
-    def mark_complete(self) -> None:
-        marker = json.dumps({"datasets": sorted(self._schemas), "schemas": self._schemas})
-        Storage(self._spark, self.folder).create(f"{self.folder}/{MARKER}", marker)
+    def mark_complete(self, audited: bool) -> None:
+        marker = {"audited": audited, "datasets": sorted(self._schemas), "schemas": self._schemas}
+        Storage(self.spark, self.folder).create(f"{self.folder}/{MARKER}", json.dumps(marker))
 
     def _write(self, path: str, table: DataFrame) -> None:
         table.write.parquet(path)
@@ -86,28 +87,40 @@ def draft_snapshot(
     out_dir: str,
     dt: str,
     on_written: OnWritten | None = None,
+    *,
+    audited: bool = False,
+    replace_build: bool = False,
 ) -> Iterator[Draft]:
     """A draft that becomes `{out_dir}/{cohort}_{dt}` if the block ends without an error.
 
     A first build writes straight into that folder, which spares an object store a second copy. A
-    finished snapshot is served until its replacement is finished too.
+    finished snapshot, there or in `{cohort}/{dt}`, is served until its replacement is finished too.
+
+    Raises `SnapshotConflictError` before writing if a draft that is not `audited` would replace a
+    full build without `replace_build`, or if a folder that cohorts share would hide it from readers.
     """
-    folder = snapshot_folder(out_dir, resolve_cohort(cohort).name, dt)
+    name, out_dir = resolve_cohort(cohort).name, out_dir.rstrip("/")
+    folder = snapshot_folder(out_dir, name, dt)
     storage = Storage(spark, folder)
-    if is_complete(storage, folder):
+    if storage.is_folder(f"{out_dir}/{dt}") and not storage.is_folder(f"{out_dir}/{name}"):
+        raise SnapshotConflictError(f"readers would get {out_dir}/{dt} instead of {folder}")
+    earlier = [path for path in (folder, f"{out_dir}/{name}/{dt}") if storage.exists(path)]
+    finished = [Snapshot(spark, path, dt) for path in earlier if is_complete(storage, path)]
+    if not (audited or replace_build) and any(old.is_full_build for old in finished):
+        raise SnapshotConflictError(f"{folder} would replace a full build; pass replace_build=True")
+
+    if finished:
         with storage.temporary_folder(out_dir, "_staging") as staging:
             draft = Draft(spark, f"{staging}/snapshot", folder, on_written)
             yield draft
-            draft.mark_complete()
-            _supersede(storage, folder)
-            storage.move(draft.folder, folder)
+            draft.mark_complete(audited)
+            with _superseding(storage, earlier, folder):
+                storage.move(draft.folder, folder)
     else:
-        _supersede(storage, folder)
-        draft = Draft(spark, folder, folder, on_written)
+        with _superseding(storage, earlier, folder):
+            draft = Draft(spark, folder, folder, on_written)
         yield draft
-        draft.mark_complete()
-    if (served := read_snapshot(spark, cohort, out_dir, dt).path) != folder:
-        logger.warning("readers get %s instead of the new %s, which has its date", served, folder)
+        draft.mark_complete(audited)
 
 
 def write_snapshot(
@@ -117,17 +130,25 @@ def write_snapshot(
     dt: str,
     forms: Mapping[str, DataFrame],
     tables: Mapping[str, DataFrame] | None = None,
+    *,
+    replace_build: bool = False,
 ) -> Snapshot:
-    """Store forms and other tables as `{out_dir}/{cohort}_{dt}`, in place of whatever is there."""
+    """Store unaudited forms and other tables as `{out_dir}/{cohort}_{dt}`; see `draft_snapshot`."""
     datasets = {FORM_PREFIX + name: table for name, table in forms.items()}
-    with draft_snapshot(spark, cohort, out_dir, dt) as draft:
+    with draft_snapshot(spark, cohort, out_dir, dt, replace_build=replace_build) as draft:
         draft.write_tables({**datasets, **(tables or {})})
     return Snapshot(spark, draft.destination, dt, was_built=True)
 
 
-def _supersede(storage: Storage, folder: str) -> None:
-    if storage.exists(folder):
-        parent, name = folder.rsplit("/", 1)
-        kept_at = unique_child(f"{parent}/{SUPERSEDED_AREA}", name)
-        storage.move(folder, kept_at)
-        logger.info("kept the earlier %s as %s", name, kept_at)
+@contextmanager
+def _superseding(storage: Storage, earlier: Sequence[str], folder: str) -> Iterator[None]:
+    """Set aside the folders that `folder` replaces, and put them back if anything then fails."""
+    parent, name = folder.rsplit("/", 1)
+    with ExitStack() as undo:
+        for path in earlier:
+            kept_at = unique_child(f"{parent}/{SUPERSEDED_AREA}", name)
+            storage.move(path, kept_at)
+            undo.callback(storage.move, kept_at, path)
+            logger.info("keeping the earlier %s as %s", path, kept_at)
+        yield
+        undo.pop_all()

@@ -13,12 +13,17 @@ from formloom import (
     IncompleteReleaseError,
     Release,
     RepeatedKeyError,
+    SnapshotConflictError,
     SnapshotNotFoundError,
     audited_forms,
     build_snapshot,
+    erase_records,
     load_cohort,
     open_release,
     read_snapshot,
+    refresh_forms,
+    refresh_snapshot,
+    write_forms,
 )
 from formloom.__main__ import main
 from formloom.names import BASELINE, EVENT, FORM, ID_COLUMNS, RECORD
@@ -27,7 +32,7 @@ from formloom.operators.forms import stack_form_tables, stack_forms
 from formloom.operators.tables import blanks_to_null
 from formloom.plans.cohorts import ADULT
 from formloom.queries.study import Study
-from tests.support import assert_rows, bag, dictionary_of, export_of, row, text_table
+from tests.support import assert_rows, bag, dictionary_of, export_of, plan_of, row, text_table
 
 DT = "20251206"
 EXPORT = """record_id,redcap_event_name,infect_yn,acute_yn,zip,about_complete,vacc_vaccyn
@@ -68,6 +73,14 @@ def release_of(spark, rows, due_once=("a", "b"), **forms) -> Release:
     return Release(export_of(spark, rows, ["x", "y"]), dictionary, event_map)
 
 
+def changes_of(spark, rows):
+    """Upserts, or what `change_kind` says, saved in this order."""
+    numbered = [{"change_kind": "upsert", "change_id": str(n)} | r for n, r in enumerate(rows)]
+    order = F.col("change_id").cast("bigint")
+    table = export_of(spark, numbered, ["x", "y"])
+    return table.withColumns({"change_id": order, "saved_at": F.timestamp_seconds(order)})
+
+
 def test_an_adult_release_becomes_forms_and_a_core(spark, releases, out_dir):
     snapshot = load_cohort(spark, "Adult", DT, releases, out_dir)
     assert snapshot.was_built and snapshot.is_complete and snapshot.quarantine is None
@@ -156,8 +169,8 @@ def test_conflicts_are_quarantined_and_copies_kept_once(spark, out_dir, configur
     assert_rows(
         snapshot.quarantine.selectExpr(FORM, "reason", RECORD, "coalesce(answers.x, answers.y)"),
         [
-            *(("b", "conflicting_key", "conflict", answer) for answer in "7789"),
-            *(("a", "conflicting_key", "one left", answer) for answer in "12"),
+            *(("b", "repeated_key", "conflict", answer) for answer in "789"),
+            *(("a", "repeated_key", "one left", answer) for answer in "12"),
             *[("a", "repeated_record", "two events", "1")] * 2,
         ],
     )
@@ -172,9 +185,9 @@ def test_every_row_of_a_rough_release_is_either_kept_or_quarantined(spark, rough
 
     exported = rows(stack_forms(blanks_to_null(study.export()), study.forms()))
     kept = rows(stack_form_tables(snapshot.forms))
-    rejected = rows(snapshot.quarantine.where("reason = 'conflicting_key'"), "map_values(answers)")
+    rejected = rows(snapshot.quarantine.where("reason = 'repeated_key'"), "map_values(answers)")
     assert set(kept.values()) == {1} and kept.keys() <= exported.keys()
-    assert rejected and rejected == {row: n for row, n in exported.items() if row not in kept}
+    assert rejected and rejected == dict.fromkeys(exported.keys() - kept.keys(), 1)
     unwritten = core_from_export(study.export(), study.forms(), study.event_map())
     assert bag(snapshot.core) == bag(unwritten)
 
@@ -197,6 +210,7 @@ def test_a_build_survives_the_loss_of_every_first_attempt_to_read(spark, out_dir
 def test_forms_can_be_had_without_writing_them(spark, releases):
     forms = audited_forms(open_release(spark, "adult", DT, releases), "adult")
     assert_rows(forms["about"], [("00501",), ("02139",)], "zip")
+    assert "FileScan text" not in plan_of(forms["about"])
     with pytest.raises(RepeatedKeyError):
         audited_forms(release_of(spark, [row("r", x="1")] * 2), "adult")
 
@@ -226,3 +240,86 @@ def test_the_command_line_builds_reuses_and_reports_failures(spark, releases, ou
     assert codes == [0, 0, 1]
     assert [line.split()[0] for line in printed.out.splitlines()] == ["built", "found"]
     assert "has no file for" in printed.err
+
+
+def test_a_build_from_one_file_of_many_splits_leaves_no_scratch(spark, releases, out_dir, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    export = next(Path(releases).glob("STUDYAdult*/redcap_data.tsv"))
+    export.write_text(EXPORT + "".join(f'{n}\te\t\t\t"{n}\n{n}"\t\t\r\n' for n in range(1000)))
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("*/"))
+    core = build_snapshot(spark, "adult", DT, releases, out_dir).core
+    assert core.where("zip = record_id || '\n' || record_id").count() == 1000
+    assert set(scratch.glob("*/")) == before
+
+
+def test_snapshots_of_forms_only_never_pass_for_builds(spark, out_dir):
+    release, later = release_of(spark, [row("r", x="1")] * 2), "20260306"
+    earlier = write_forms(release, "adult", DT, out_dir)
+    changes = changes_of(spark, [row("s", x="1")])
+    refresh_forms(earlier, changes, release.dictionary, "adult", later, out_dir)
+    with pytest.raises(SnapshotNotFoundError, match="forms only"):
+        read_snapshot(spark, "adult", out_dir).core.count()
+    with pytest.raises(RepeatedKeyError):
+        load_cohort(spark, "adult", DT, release, out_dir)
+    with pytest.raises(ValueError, match="not a full build"):
+        refresh_snapshot(earlier, changes, release.dictionary, None, "adult", later, out_dir)
+
+    built = load_cohort(spark, "adult", later, release_of(spark, [row("s", x="1")]), out_dir)
+    assert built.was_built and built.core.count() == 1
+    with pytest.raises(SnapshotConflictError):
+        write_forms(release, "adult", later, out_dir)
+    assert not write_forms(release, "adult", later, out_dir, replace_build=True).is_full_build
+
+
+def test_a_recompile_replaces_a_snapshot_in_the_cohorts_own_folder(spark, out_dir):
+    text_table(spark, [RECORD], [("old",)]).write.parquet(f"{out_dir}/adult/{DT}/core.parquet")
+    Path(out_dir, "adult", DT, "snapshot.json").write_text("done")
+    release = release_of(spark, [row("new", x="1")])
+    for recompile, served in ((False, "old"), (True, "new"), (False, "new")):
+        snapshot = load_cohort(spark, "adult", DT, release, out_dir, recompile=recompile)
+        assert_rows(snapshot.core, [(served,)], RECORD)
+
+
+def test_a_refreshed_build_equals_a_fresh_one(spark, out_dir):
+    staying = [
+        row("settled", x="1"),
+        row("disputed", x="1", y="1"),
+        row("single again", x="1"),
+        row("doubled", x="1"),
+        *(row("still disputed", y=answer) for answer in "12"),
+    ]
+    going = [row("settled", instrument="i", x="2"), row("single again", "e", x="1"), row("moved", x="1")]
+    coming = [row("disputed", instrument="i", y="2"), row("doubled", "e", x="1"), row("moved", x="", y="5")]
+    deletes = [gone | {"change_kind": "delete"} for gone in going]
+    old, merged = (release_of(spark, staying + rows) for rows in (going, coming))
+    earlier = build_snapshot(spark, "adult", DT, old, out_dir, on_repeats="quarantine")
+    fresh = build_snapshot(spark, "adult", "20260101", merged, out_dir, on_repeats="quarantine")
+    changes = changes_of(spark, deletes + coming)
+    refresh_snapshot(earlier, changes, old.dictionary, old.event_map, "adult", "20260306", out_dir)
+
+    later = load_cohort(spark, "adult", "20260306", "/no/such/folder", out_dir)
+    people = [("settled", None), ("disputed", None), ("single again", None)]
+    assert_rows(later.core, people, RECORD, "y")
+    contents = [
+        [bag(t) for t in (s.core, *s.forms.values(), s.quarantine.selectExpr("to_json(struct(*))"))]
+        for s in (later, fresh)
+    ]
+    assert contents[0] == contents[1]
+
+
+def test_erasure_reaches_forms_cores_and_quarantines_of_all_layouts(spark, out_dir, tmp_path):
+    rows = [row(record, x="1", y=answer) for record in ("gone", "stays") for answer in "12"]
+    for _ in range(2):
+        build_snapshot(spark, "adult", DT, release_of(spark, rows), out_dir, on_repeats="quarantine")
+    export_of(spark, rows).write.parquet(f"{out_dir}/pediatric/1/visits.parquet")
+    Path(out_dir, "pediatric/1/snapshot.json").write_text("done")
+    withdrawn, new_dir = text_table(spark, [RECORD], [("gone",), ("gone",), (None,)]), tmp_path / "new"
+
+    report = erase_records(out_dir, withdrawn, str(new_dir))
+    assert_rows(report.drop("snapshot"), [(DT, "a", 1, 1, 1), (DT, "b", 0, 0, 0)])
+    files = [str(path) for path in new_dir.rglob("part-*")]
+    assert_rows(spark.read.schema(f"{RECORD} string").parquet(*files), [("stays",)] * 6)
+    assert load_cohort(spark, "adult", DT, "/no/such/folder", str(new_dir)).quarantine.count() == 2
+    assert read_snapshot(spark, "adult", out_dir).core.count() == 2
+    assert_rows(erase_records(str(new_dir), withdrawn, f"{new_dir}2"), [(0,), (0,)], "n_erased")

@@ -67,11 +67,17 @@ def test_a_hot_key_is_split_even_if_the_lookup_was_just_aggregated(skewed, confi
     assert "skew=true" in plan_of(joined)
 
 
-def test_picking_a_few_keys_leaves_the_rows_where_they_are(skewed, tmp_path):
-    repeated = skewed.groupBy("key").count().where("count > 1").select("key")
-    picked, others = pick_by_key(skewed, repeated, str(tmp_path / "keys"))
-    assert (picked.count(), others.count()) == (20_000, 40_000)
-    assert not re.search(r"\bExchange", plan_of(picked) + plan_of(others))
+@pytest.mark.parametrize("sieve_words", [1, 1 << 19], ids=["full sieve", "sparse sieve"])
+def test_picked_rows_are_read_without_a_shuffle(skewed, tmp_path, configure, monkeypatch, sieve_words):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("formloom.operators.joins._SIEVE_WORDS", sieve_words)
+    picked, others = pick_by_key(skewed, skewed.where("key < 900").select("key"), str(tmp_path / "k"))
+    assert (picked.count(), others.count()) == (20_600, 39_400)
+    assert not re.search("SortMergeJoin|ShuffledHashJoin", plan_of(picked) + plan_of(others))
+
+
+def test_the_core_takes_two_shuffles_for_all_its_forms(spark, rough_tables):
+    assert len(re.findall(r"\bExchange", plan_of(core.labelled_core(spark, rough_tables)))) == 2
 
 
 def test_scratch_tables_go_to_the_shared_folder(spark):

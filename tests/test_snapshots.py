@@ -6,7 +6,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from formloom import SnapshotNotFoundError, read_snapshot
+from formloom import SnapshotConflictError, SnapshotNotFoundError, read_snapshot
+from formloom.sources.storage import Storage
 from formloom.sources.writing import draft_snapshot, write_snapshot
 from tests.support import assert_rows, text_table
 
@@ -76,9 +77,26 @@ def test_a_finished_snapshot_is_served_until_its_replacement_is_finished(spark,
     assert len(list(tmp_path.glob("_superseded/*/formds_list_retired.parquet"))) == 1
 
 
-def test_a_new_snapshot_that_another_layout_hides_is_reported(spark, tmp_path, caplog):
-    write_snapshot(spark, "adult", store(tmp_path, f"adult/{DT}/core"), DT, {})
-    assert f"readers get {tmp_path}/adult/{DT}" in caplog.text
+def test_a_snapshot_that_a_shared_folder_would_hide_is_refused(spark, tmp_path):
+    with pytest.raises(SnapshotConflictError, match="readers would get"):
+        write_snapshot(spark, "adult", store(tmp_path, f"{DT}/core"), DT, {})
+    assert [path.name for path in tmp_path.iterdir()] == [DT]
+
+
+def test_a_failed_swap_leaves_the_old_snapshot_in_place(spark, tmp_path, monkeypatch):
+    base, move = str(tmp_path), Storage.move
+    old, new = ({"kept": text_table(spark, ["x"], [(text,)])} for text in ("old", "new"))
+    write_snapshot(spark, "adult", base, DT, old)
+
+    def fail_to_publish(storage, source, target):
+        if source.endswith("/snapshot"):
+            raise OSError("a made-up failure")
+        move(storage, source, target)
+
+    monkeypatch.setattr(Storage, "move", fail_to_publish)
+    with pytest.raises(OSError, match="made-up"):
+        write_snapshot(spark, "adult", base, DT, new)
+    assert_rows(read_snapshot(spark, "adult", base, complete_only=True).forms["kept"], [("old",)])
 
 
 @pytest.mark.parametrize(("dt", "form"), [(DT, "x/../../y"), ("../12345", "x")])
