@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# The bits of a bigint below its sign.
+WORD_BITS = 63
+
 _ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
 _MAX_PUSHED_COLUMNS = 16
 
@@ -76,16 +79,21 @@ def row_fingerprint(names: Iterable[str]) -> Column:
     return F.expr(f"xxhash64(0{cells})")
 
 
-def code_bits(names: Sequence[str], codes: Iterable[str], *, negate: bool = False) -> Column:
-    """A bigint whose bit i is set if cell i is one of `codes` or, with `negate`, another value.
+def any_code_bits(names: Sequence[str], codes: Iterable[str], *, negate: bool = False) -> Column:
+    """Aggregate: bit i is set if any row's cell i is one of `codes` or, with `negate`, another value.
 
-    Null cells never set a bit. One `bit_or` then merges all the columns over a group of rows.
+    The bits fill an array of bigints, `WORD_BITS` to each. Null cells never set a bit.
     """
-    if not 0 < len(names) < 64:
-        raise ValueError(f"expected 1 to 63 columns, got {len(names)}")
     test = f"{'NOT IN' if negate else 'IN'} ({', '.join(map(literal, codes))})"
-    bits = (f"if({quoted(name)} {test}, {1 << bit}L, 0L)" for bit, name in enumerate(names))
-    return F.expr(" | ".join(bits))
+    bits = [f"if({quoted(name)} {test}, {1 << at % WORD_BITS}L, 0L)" for at, name in enumerate(names)]
+    words = (" | ".join(bits[at : at + WORD_BITS]) for at in range(0, len(bits), WORD_BITS))
+    return F.array(*(F.expr(f"bit_or({word})") for word in words))
+
+
+def bit_at(bits: str, place: str) -> Column:
+    """The bit of `any_code_bits` whose number is in the column `place`."""
+    word = f"{quoted(bits)}[int({quoted(place)} DIV {WORD_BITS})]"
+    return F.expr(f"bit_get({word}, {quoted(place)} % {WORD_BITS})")
 
 
 def render_cells(names: ColumnOrName, cells: ColumnOrName) -> Column:

@@ -1,26 +1,17 @@
-"""K-means on yes/no features."""
+"""K-means on yes/no features. All restarts advance together, in one pass over the patterns."""
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formloom.models.patterns import (
-    MAX_LOCAL_FEATURES,
-    count_patterns,
-    feature_matrix,
-    feature_vector,
-    weighted_sum,
-)
-from formloom.sources.scratch import materialize, scratch_folder
+from formloom.models.patterns import Block, PatternCounts, weighted_sum
 
 _MAX_ITERATIONS = 100
 
-# The summed squared distance that a run ends with, and its centers.
-_Run = tuple[float, np.ndarray]
-
 
 def fit_centers(
     table: DataFrame, bits: str, n_features: int, k: int, *, restarts: int = 10, seed: int = 0
@@ -29,14 +20,16 @@ def fit_centers(
 
     There are fewer than `k` only if there are fewer distinct patterns.
     """
-    counts = count_patterns(table, bits, n_features)
-    if n_features > MAX_LOCAL_FEATURES:
-        with scratch_folder(table.sparkSession, "kmeans") as scratch:
-            stored = materialize(counts, f"{scratch}/counts")
-            runs = _cluster_runs(stored, n_features, k, range(seed, seed + restarts))
-    else:
-        runs = _local_runs(sorted(counts.collect()), n_features, k, range(seed, seed + restarts))
-    _, centers = min(runs, key=lambda run: run[0], default=(0.0, np.zeros((1, n_features))))
+    counts = PatternCounts(table, bits, range(n_features))
+    if not counts:
+        return np.zeros((1, n_features))
+    runs = _spread_seeds(counts, np.zeros((restarts, 0, n_features)), k, seed)
+    for _ in range(_MAX_ITERATIONS):
+        sizes, costs, sums = np.split(counts.fold(partial(_assign, runs)), [1, 2], axis=2)
+        earlier, runs = runs, np.where(sizes > 0, sums / np.maximum(sizes, 1), runs)
+        if np.array_equal(earlier, runs):
+            break
+    centers = runs[np.where(sizes > 0, costs, np.inf).sum(axis=(1, 2)).argmin()]
     return centers[np.argsort(centers.sum(axis=1), kind="stable")]
 
 
@@ -47,45 +40,37 @@ def nearest_center(bits: str, centers: np.ndarray) -> Column:
     return F.array_position(distances, F.array_min(distances)).cast("int")
 
 
-def _cluster_runs(counts: DataFrame, n_features: int, k: int, seeds: range) -> list[_Run]:
-    if counts.isEmpty():
-        return []
-    points = counts.withColumn("features", feature_vector("pattern", n_features))
-    kmeans = KMeans(k=k, weightCol="count", maxIter=_MAX_ITERATIONS)
-    fits = (kmeans.setSeed(seed).fit(points) for seed in seeds)
-    return [(fit.summary.trainingCost, np.array(fit.clusterCenters())) for fit in fits]
-
-
-def _local_runs(counts: list[tuple], n_features: int, k: int, seeds: range) -> list[_Run]:
-    if not counts:
-        return []
-    patterns, weights = zip(*counts, strict=True)
-    points, weights = feature_matrix(patterns, n_features), np.array(weights, float)
-    k = min(k, len(points))
-    return [_lloyd(points, weights, _spread_seeds(points, weights, k, seed)) for seed in seeds]
-
-
 def _distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return np.maximum((centers**2).sum(axis=1) + points @ (1 - 2 * centers.T), 0)
 
 
-def _spread_seeds(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
+def _spread_seeds(counts: PatternCounts, runs: np.ndarray, k: int, seed: int) -> np.ndarray:
     """K-means++: draw each further center in proportion to its distance from those so far."""
-    random, chosen, pull = np.random.default_rng(seed), [], weights
-    for _ in range(k):
-        chosen.append(random.choice(len(points), p=pull / pull.sum()))
-        pull = weights * _distances(points, points[chosen]).min(axis=1)
-    return points[chosen]
-
-
-def _lloyd(points: np.ndarray, weights: np.ndarray, centers: np.ndarray) -> _Run:
-    """The cost and centers at convergence. A run that empties a cluster has infinite cost."""
-    for _ in range(_MAX_ITERATIONS):
-        nearest = _distances(points, centers).argmin(axis=1)
-        shares = (nearest == np.arange(len(centers))[:, None]) * weights
-        if not shares.any(axis=1).all():
-            return np.inf, centers
-        earlier, centers = centers, shares @ points / shares.sum(axis=1, keepdims=True)
-        if np.array_equal(earlier, centers):
+    for salts in np.random.default_rng(seed).integers(0, 1 << 64, (k, len(runs)), np.uint64) | 1:
+        drawn = counts.fold(partial(_race, runs, salts), lambda a, b: np.where(a[:, :1] > b[:, :1], a, b))
+        if not drawn[:, 0].all():
             break
-    return weights @ _distances(points, centers).min(axis=1), centers
+        runs = np.concatenate([runs, drawn[:, None, 1:]], axis=1)
+    return runs
+
+
+def _race(runs: np.ndarray, salts: np.ndarray, block: Block) -> np.ndarray:
+    """Per run, the speed and features of a block's winner in an exponential race, a weighted draw."""
+    winners = []
+    for centers, salt in zip(runs, salts, strict=True):
+        distance = _distances(block.features, centers).min(axis=1) if len(centers) else 1
+        chance = ((block.hashes.view(np.uint64) * salt >> 12) + 0.5) / 2**52
+        speeds = block.weights * distance / -np.log(chance)
+        winners.append([speeds.max(), *block.features[speeds.argmax()]])
+    return np.array(winners)
+
+
+def _assign(runs: np.ndarray, block: Block) -> np.ndarray:
+    """Per run and center: the weight nearest to it, their squared distance, and their features."""
+    totals = []
+    for centers in runs:
+        distances = _distances(block.features, centers)
+        shares = (distances.argmin(axis=1) == np.arange(len(centers))[:, None]) * block.weights
+        terms = np.column_stack([np.ones(len(distances)), distances.min(axis=1), block.features])
+        totals.append(shares @ terms)
+    return np.array(totals)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formloom.functions.cells import any_filled, column, text_array
-from formloom.functions.values import non_empty, plain_number
+from formloom.functions.values import non_empty, plain_integer, plain_number
 from formloom.models.batches import COPY
 from formloom.models.chained import complete_table
 from formloom.names import BASELINE, EVENT, RECORD, REFUSED
@@ -20,6 +20,7 @@ from formloom.plans.dictionary import Field
 from formloom.sources.scratch import materialize, scratch_folder, scratch_path
 
 _IMPUTED = "imputed_fields"
+_ADDED = "is_added_visit"
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,8 @@ class Variable:
         if self.codes:
             places = F.sequence(F.lit(0), F.lit(len(self.codes) - 1)).cast("array<double>")
             return F.map_from_arrays(text_array(self.codes), places)[column(self.name)]
-        number = plain_number(F.nullif(column(self.name), F.lit(REFUSED)))
+        answer = F.nullif(column(self.name), F.lit(REFUSED))
+        number = plain_integer(answer, "double") if self.is_whole else plain_number(answer)
         return F.when(number.between(self.lowest, self.highest), number)
 
     def decoded(self) -> Column:
@@ -86,13 +88,19 @@ def impute_answers(
     answer. Valid answers are kept; empty, refused and invalid ones are drawn, and named in
     `imputed_fields`. A person's answers are completed first, helped by the averages of their
     visits, and so are the same in all their rows. A field that nobody answered stays null.
+    `is_added_visit` marks a baseline row for which the export has no row at all.
     """
     spark, variables = export.sparkSession, [*per_person, *per_visit]
     complete = partial(complete_table, passes=passes, seed=seed)
     person_names, visit_names = [v.name for v in per_person], [v.name for v in per_visit]
     # Rows without a visit's answers are filed under baseline, which gives everyone that row.
-    event = F.when(any_filled(visit_names), F.col(EVENT)).otherwise(BASELINE).alias(EVENT)
-    observed = _reduce(export, [RECORD, event], {v.name: F.max(v.encoded()) for v in variables})
+    event = F.when(any_filled(visit_names), F.col(EVENT)).otherwise(BASELINE)
+    given = {variable.name: F.max(variable.encoded()) for variable in variables}
+    observed = _reduce(
+        export.withColumn(_ADDED, ~F.col(EVENT).eqNullSafe(event)),
+        [RECORD, event.alias(EVENT)],
+        given | {_ADDED: F.bool_and(_ADDED)},
+    )
     own_answers = {name: F.max(column(name)) for name in person_names}
     averages = {f"_mean_{name}": F.avg(column(name)) for name in visit_names}
 
@@ -112,7 +120,7 @@ def impute_answers(
         path = scratch_path(spark, "imputed-visits")
         visits = complete(visits, _levels(variables), [RECORD, EVENT], path)
     answers = (variable.decoded().alias(variable.name) for variable in variables)
-    return visits.select(COPY, RECORD, EVENT, *answers, _IMPUTED)
+    return visits.select(COPY, RECORD, EVENT, *answers, _IMPUTED, _ADDED)
 
 
 def _levels(variables: Sequence[Variable]) -> dict[str, int]:
@@ -131,17 +139,23 @@ def _gaps(names: Sequence[str]) -> Column:
 def pool_means(completed: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Per group, the mean of `value` over completed copies, combined by Rubin's rules.
 
-    Rows within a copy must be independent. Returns `n_records` (averaged over the copies), `mean`,
-    `std_error`, and `missing_information`, the share of the variance that imputation adds.
+    Rows within a copy must be independent. Values that are not finite are ignored, and so is a copy
+    with fewer than two in the group. Returns `n_copies`, their `n_values`, the `pooled_mean`, and,
+    given two copies, its `std_error` and `missing_information`: the share of the variance that
+    imputation adds.
     """
-    per_copy = completed.groupBy(*by, COPY).agg(
-        F.count(value).alias("n"), F.avg(value).alias("mean"), F.var_samp(value).alias("variance")
+    per_copy = (
+        completed.where(F.abs(value) < math.inf)
+        .groupBy(*by, COPY)
+        .agg(F.count("*").alias("n"), F.avg(value).alias("mean"), F.var_samp(value).alias("variance"))
+        .where("n > 1")
     )
     between = (1 + 1 / F.count("*")) * F.var_samp("mean")
-    total = F.avg(F.try_divide("variance", "n")) + between
+    total = F.avg(F.col("variance") / F.col("n")) + between
     return per_copy.groupBy(*by).agg(
-        F.avg("n").alias("n_records"),
-        F.avg("mean").alias("mean"),
+        F.count("*").alias("n_copies"),
+        F.sum("n").alias("n_values"),
+        F.avg("mean").alias("pooled_mean"),
         F.sqrt(total).alias("std_error"),
         F.try_divide(between, total).alias("missing_information"),
     )

@@ -3,20 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formloom.models.patterns import (
-    MAX_LOCAL_FEATURES,
-    count_patterns,
-    feature_matrix,
-    feature_vector,
-    weighted_sum,
-)
-from formloom.sources.scratch import materialize, scratch_folder
+from formloom.functions.cells import WORD_BITS
+from formloom.models.patterns import Block, PatternCounts, weighted_sum
 
 _MAX_ITERATIONS = 200
 _TOLERANCE = 1e-10
@@ -47,55 +41,42 @@ def fit_logistic(
     The intercept is not penalized. Rows whose `outcome` is null are left out. Returns None unless
     both 0 and 1 occur, because the intercept would be infinite.
     """
-    labelled = table.select(bits, (F.col(outcome) == 1).cast("int").alias("label")).dropna()
-    counts = count_patterns(labelled, bits, n_features, "label")
-    if n_features > MAX_LOCAL_FEATURES:
-        with scratch_folder(table.sparkSession, "logistic") as scratch:
-            return _fit_on_cluster(materialize(counts, f"{scratch}/counts"), n_features, ridge)
-
-    rows = sorted(counts.collect())
-    if len({row.label for row in rows}) < 2:
+    # The outcome and a constant 1 go into a word of their own, ahead of the features.
+    leading = (F.col(outcome) == 1).cast("bigint") + 2
+    places = [0, 1, *range(WORD_BITS, WORD_BITS + n_features)]
+    counts = PatternCounts(table.dropna(subset=[bits, outcome]), F.array_prepend(bits, leading), places)
+    if not counts:
         return None
-    patterns, labels, weights = (np.array(values) for values in zip(*rows, strict=True))
-    terms = np.column_stack([np.ones(len(rows)), feature_matrix(patterns, n_features)])
-    coefficients, support = _newton(terms, labels, weights, ridge), weights @ terms.astype(int)
-    return LogisticModel(tuple(coefficients.tolist()), tuple(support.tolist()))
-
-
-def _newton(terms: np.ndarray, labels: np.ndarray, weights: np.ndarray, ridge: float) -> np.ndarray:
-    penalty = np.full(terms.shape[1], float(ridge))
-    penalty[0] = 0.0
+    n_ones, *support = counts.fold(lambda block: block.weights @ block.features.astype(int)).tolist()
+    if n_ones in (0, support[0]):
+        return None
+    penalty = np.append(0.0, np.full(n_features, ridge))
+    return LogisticModel(tuple(_newton(counts, penalty).tolist()), tuple(support))
 
-    def loss(beta: np.ndarray) -> float:
-        scores = terms @ beta
-        return weights @ (np.logaddexp(0, scores) - labels * scores) + penalty @ beta**2 / 2
 
-    beta = np.zeros(terms.shape[1])
+def _newton(counts: PatternCounts, penalty: np.ndarray) -> np.ndarray:
+    beta, step, least_loss = np.zeros(len(penalty)), np.zeros(len(penalty)), np.inf
     for _ in range(_MAX_ITERATIONS):
-        chance = np.exp(-np.logaddexp(0, -terms @ beta))
-        gradient = terms.T @ (weights * (chance - labels)) + penalty * beta
-        curvature = (terms.T * (weights * chance * (1 - chance))) @ terms + np.diag(penalty)
-        step = np.linalg.lstsq(curvature, gradient)[0]
-        # Far from the optimum a full step can overshoot.
-        while loss(beta - step) > loss(beta) * (1 + _TOLERANCE):
+        tried = beta - step
+        sums = counts.fold(partial(_loss_and_derivatives, tried))
+        loss = sums[0] + penalty @ tried**2 / 2
+        if loss > least_loss * (1 + _TOLERANCE):
+            # Far from the optimum a full step can overshoot.
             step /= 2
-        beta -= step
+            continue
+        beta, least_loss = tried, loss
+        gradient, *curvature = sums[1:].reshape(-1, len(beta))
+        step = np.linalg.lstsq(curvature + np.diag(penalty), gradient + penalty * beta)[0]
         if np.abs(step).max() < _TOLERANCE:
             break
-    return beta
+    return beta - step
 
 
-def _fit_on_cluster(counts: DataFrame, n_features: int, ridge: float) -> LogisticModel | None:
-    sums = (F.sum(F.col("count") * F.bit_get("pattern", F.lit(bit))) for bit in range(n_features))
-    n_labels, *support = counts.agg(F.count_distinct("label"), F.sum("count"), *sums).first()
-    if n_labels < 2:
-        return None
-    # MLlib minimizes the mean loss, so the penalty is divided by the number of observations.
-    fitted = LogisticRegression(
-        weightCol="count",
-        regParam=ridge / support[0],
-        standardization=False,
-        maxIter=_MAX_ITERATIONS,
-        tol=_TOLERANCE,
-    ).fit(counts.withColumn("features", feature_vector("pattern", n_features)))
-    return LogisticModel((fitted.intercept, *map(float, fitted.coefficients)), tuple(support))
+def _loss_and_derivatives(beta: np.ndarray, block: Block) -> np.ndarray:
+    labels, terms, weights = block.features[:, 0], block.features[:, 1:], block.weights
+    scores = terms @ beta
+    chance = np.exp(-np.logaddexp(0, -scores))
+    loss = weights @ (np.logaddexp(0, scores) - labels * scores)
+    gradient = terms.T @ (weights * (chance - labels))
+    curvature = (terms.T * (weights * chance * (1 - chance))) @ terms
+    return np.concatenate([[loss], gradient, curvature.ravel()])

@@ -1,4 +1,4 @@
-"""Symptom answers per visit. A visit's symptoms are the bits of one bigint, in the given order."""
+"""Symptom answers per visit. A visit's symptoms are an array of bits, in the given order."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formloom.functions.cells import any_filled, code_bits, text_array
+from formloom.functions.cells import WORD_BITS, any_code_bits, any_filled, bit_at, text_array
 from formloom.names import EVENT, RECORD
 from formloom.operators.joins import join_by_key
 from formloom.operators.people import known_groups
@@ -25,28 +25,29 @@ def symptom_visits(
     Returns `present` (the bits of the symptoms that any row reports), `n_symptoms`, `was_asked`
     (some symptom cell is filled) and any named aggregates.
     """
+    words = [F.col("present")[at // WORD_BITS] for at in range(0, len(symptoms), WORD_BITS)]
     return (
         export.where(any_filled([*symptoms, *also_reads]))
         .groupBy(RECORD, EVENT)
         .agg(
-            F.bit_or(code_bits(symptoms, PRESENT_CODES)).alias("present"),
+            any_code_bits(symptoms, PRESENT_CODES).alias("present"),
             F.bool_or(any_filled(symptoms)).alias("was_asked"),
             *(value.alias(name) for name, value in aggregates.items()),
         )
-        .withColumn("n_symptoms", F.bit_count("present"))
+        .withColumn("n_symptoms", sum(map(F.bit_count, words)))
     )
 
 
 def prevalence_by_group(export: DataFrame, symptoms: Sequence[str]) -> DataFrame:
     """Per study group, event and symptom: the records that answered, and the share that have it."""
-    answered = F.bit_or(code_bits(symptoms, ("", *MISSING_CODES), negate=True))
+    answered = any_code_bits(symptoms, ("", *MISSING_CODES), negate=True)
     visits = symptom_visits(export, symptoms, answered=answered)
     bit = F.col("bit")
     return (
         join_by_key(visits, known_groups(export), [RECORD])
         .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(len(symptoms) - 1))))
-        .where(F.bit_get("answered", bit) == 1)
+        .where(bit_at("answered", "bit") == 1)
         .groupBy("study_grp", EVENT, F.get(text_array(symptoms), bit).alias("symptom"))
-        .agg(F.count("*").alias("n_answered"), F.sum(F.bit_get("present", bit)).alias("n_yes"))
+        .agg(F.count("*").alias("n_answered"), F.sum(bit_at("present", "bit")).alias("n_yes"))
         .withColumn("prevalence", F.col("n_yes") / F.col("n_answered"))
     )

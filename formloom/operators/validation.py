@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formloom.functions.branching import shown_when
-from formloom.functions.cells import column, evaluated_once
+from formloom.functions.cells import any_ticked, column, evaluated_once, text_map
 from formloom.functions.values import iso_date, non_empty, plain_integer, plain_number
 from formloom.names import FORM, id_columns
 from formloom.operators.tables import Derived, local_table, melt, melt_derived
-from formloom.plans.dictionary import Field, exported_fields
+from formloom.plans.dictionary import Field, exported_fields, possible_owners
 from formloom.plans.forms import Form, form_named
 
 logger = logging.getLogger(__name__)
@@ -81,18 +81,31 @@ def hidden_answers(export: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 
 def missing_answers(export: DataFrame, fields: Sequence[Field], forms: Sequence[Form]) -> DataFrame:
-    """One row per required question that was shown but left empty in a row of its `form`.
+    """One row per required question without an answer in a row of its `form`.
 
-    A form that was skipped altogether is not reported. Fields are skipped as in `hidden_answers`.
+    `problem` is 'empty', or 'no_tick' for a checkbox question, if the question was shown. It is
+    'unchecked' if its branching logic is not understood, so that someone has to look. A form that
+    was skipped altogether is not reported.
     """
-    required = [field for field in exported_fields(fields, export.columns) if field.is_required]
+    first: dict[str, Field] = {}
+    for field in fields:
+        first.setdefault(field.name, field)
     gaps = []
-    for field, shown in _display_conditions(required, export.columns):
-        form = form_named(forms, field.form)
-        is_missing = form.holds_row() & shown & non_empty(field.name).isNull()
-        width = _width(field) + len(form.checks)
-        gaps.append(Derived(field.name, F.when(is_missing, form.name), width))
-    return melt_derived(export, id_columns(export.columns), gaps, value_as=FORM)
+    for field in (field for field in first.values() if field.is_required):
+        form, logic = form_named(forms, field.form), field.branching_logic
+        options = [name for name in form.checkboxes if field.name in possible_owners(name)]
+        if field.name not in form.checks and not options:
+            continue
+        is_typed = field.name in form.checks
+        answered = column(field.name) != "" if is_typed else any_ticked(options)
+        shown = shown_when(logic, export.columns) if logic else F.lit(True)
+        problem = "unchecked" if shown is None else F.when(shown, "empty" if is_typed else "no_tick")
+        is_open = form.holds_row() & ~answered.eqNullSafe(True)
+        width = _width(field) + len(form.checks) + len(options)
+        gaps.append(Derived(field.name, F.when(is_open, problem), width))
+    found = melt_derived(export, id_columns(export.columns), gaps, value_as="problem")
+    form_of = text_map({gap.name: first[gap.name].form for gap in gaps})
+    return found.select(*found.columns[:-1], form_of[F.col("field_name")].alias(FORM), "problem")
 
 
 def _display_conditions(

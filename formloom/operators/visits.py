@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from formloom.functions.cells import any_filled, column, evaluated_once
+from formloom.functions.cells import any_filled, column, evaluated_once, quoted
 from formloom.functions.dates import MONTH_SUFFIX, YEAR_SUFFIX, partial_date
 from formloom.functions.recodes import site_code, visit_number
 from formloom.functions.values import iso_date, non_empty
@@ -65,14 +65,10 @@ def retention(
     grace_days: int = 30,
 ) -> DataFrame:
     """Per enrollment quarter and visit: the records due by `as_of`, and those that attended."""
-    # Bit n of `attended` stands for visit n.
-    if len(schedule) > 63:
-        raise ValueError("a schedule can have at most 63 visits")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), visit_number(schedule))
     people = record_values(
         export.where(any_filled(["enroll_dt", "visit_dt"])),
         enrolled=F.min(iso_date("enroll_dt")),
-        attended=F.bit_or(F.when(F.col("visit_dt") != "", bit)),
+        attended=F.collect_set(F.when(F.col("visit_dt") != "", visit_number(schedule))),
     )
     visit_no = F.col("visit_no")
     due_on = F.date_add("enrolled", visit_no * days_between + grace_days)
@@ -82,7 +78,7 @@ def retention(
         .groupBy(F.trunc("enrolled", "quarter").alias("enroll_quarter"), "visit_no")
         .agg(
             F.count("*").alias("n_due"),
-            F.count_if(F.bit_get("attended", visit_no) == 1).alias("n_attended"),
+            F.count_if(F.array_contains("attended", visit_no)).alias("n_attended"),
         )
         .withColumn("retention", F.col("n_attended") / F.col("n_due"))
     )
@@ -113,6 +109,24 @@ def window_deviations(
     )
 
 
+def scale_scores(
+    export: DataFrame, items: Sequence[str], n_points: int, min_items: int, schedule: Sequence[str]
+) -> DataFrame:
+    """Per record and `visit_no`, the mean `score` of a scale, if at least `min_items` are answered.
+
+    Items are coded '1' to `n_points`. Of several answers to one item the greatest counts.
+    """
+    codes = ",".join(str(point + 1) for point in range(n_points))
+    points = [f"max(find_in_set({quoted(item)}, '{codes}'))" for item in items]
+    return (
+        export.where(any_filled(items) & F.col(EVENT).isin(*schedule))
+        .groupBy(RECORD, visit_number(schedule).alias("visit_no"))
+        .agg(F.expr(f"filter(array({', '.join(points)}), point -> point > 0) AS points"))
+        .where(F.size("points") >= min_items)
+        .selectExpr(RECORD, "visit_no", "reduce(points, 0, (a, b) -> a + b) / size(points) AS score")
+    )
+
+
 def illness_spells(export: DataFrame, field: str, schedule: Sequence[str]) -> DataFrame:
     """Per record that was ever ill (`field` is '1'): `study_grp`, `visits_elapsed` and `ended`.
 

@@ -1,4 +1,4 @@
-"""Models of ongoing illness, and multiple imputation of missing answers."""
+"""Models of ongoing illness and quality of life, matched controls, and multiple imputation."""
 
 from __future__ import annotations
 
@@ -7,16 +7,22 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formloom.functions.cells import code_bits
+from formloom.functions.cells import any_code_bits, any_filled
+from formloom.functions.recodes import site_code
+from formloom.functions.values import whole_number
+from formloom.models.batches import COPY
 from formloom.models.clustering import fit_centers, nearest_center
-from formloom.models.imputation import imputable, impute_answers
+from formloom.models.imputation import imputable, impute_answers, pool_means
 from formloom.models.logistic import fit_logistic
+from formloom.models.matching import match_by_age
+from formloom.models.trends import fit_trends
 from formloom.names import EVENT, RECORD
-from formloom.operators.people import record_values
+from formloom.operators.people import greatest_answer, record_values
 from formloom.operators.symptoms import symptom_visits
 from formloom.operators.tables import local_table
+from formloom.operators.visits import scale_scores
 from formloom.plans.dictionary import exported_fields
-from formloom.queries.study import SYMPTOMS, Study
+from formloom.queries.study import SCHEDULE, SYMPTOMS, Study
 
 _RISK_FACTORS = (
     "infect_yn",
@@ -29,6 +35,8 @@ _RISK_FACTORS = (
 )
 # The core forms that everybody is asked. The end of study is not missing until it has happened.
 _ENTRY_FORMS = ("enrollment", "demographics", "medical_history")
+_QUALITY_OF_LIFE = tuple(f"qol_q{number}" for number in range(1, 9))
+_REHABILITATION_MEASURES = ["fatigue_score", "walk_metres", "back_at_work", "n_sessions"]
 
 
 def _reported_illness() -> Column:
@@ -45,7 +53,7 @@ def fit_ongoing_illness_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjusted odds ratios of ever reporting ongoing illness, for infection, sex and history."""
     people = record_values(
         Study(spark, data_dir).export(),
-        risks=F.bit_or(code_bits(_RISK_FACTORS, ["1"])),
+        risks=any_code_bits(_RISK_FACTORS, ["1"]),
         reported=_reported_illness(),
     )
     rows = []
@@ -84,3 +92,36 @@ def impute_missing_answers(spark: SparkSession, data_dir: str) -> DataFrame:
         per_person=imputable([field for field in fields if field.form in _ENTRY_FORMS]),
         per_visit=imputable([field for field in fields if field.form == "quality_of_life"]),
     )
+
+
+def pool_imputed_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each measure's mean and standard error per study group and event, over all imputed copies."""
+    by = ["study_grp", EVENT]
+    visits = Study(spark, data_dir).table("imputed_visits")
+    values = visits.unpivot([*by, COPY], _REHABILITATION_MEASURES, "measure", "value")
+    return pool_means(values, [*by, "measure"], "value").drop("missing_information")
+
+
+def match_uninfected_controls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair infected with uninfected adults of the same site and sex, at most five years apart."""
+    answered = Study(spark, data_dir).export().where(any_filled(["infect_yn", "biosex", "age_years"]))
+    age = whole_number(greatest_answer("age_years"), 18, 110)
+    people = (
+        record_values(answered, ["biosex", "infect_yn"], age=age)
+        .where("infect_yn IN ('0', '1') AND biosex IN ('0', '1', '2') AND age IS NOT NULL")
+        .select(RECORD, site_code().alias("site"), "biosex", "infect_yn", "age")
+        .withColumn("is_case", F.col("infect_yn") == "1")
+    )
+    return match_by_age(people, ["site", "biosex"], max_gap=5).drop("is_case")
+
+
+def fit_quality_of_life_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How quality of life changes per visit, for infected and for uninfected people.
+
+    A visit counts if at least half of the eight questions are answered.
+    """
+    export = Study(spark, data_dir).export()
+    scores = scale_scores(export, _QUALITY_OF_LIFE, n_points=5, min_items=4, schedule=SCHEDULE)
+    groups = record_values(export.where(any_filled(["infect_yn"])), ["infect_yn"])
+    trends = fit_trends(scores, groups.where("infect_yn IN ('0', '1')"), "visit_no", "score")
+    return trends.withColumnRenamed("n_observations", "n_visits")

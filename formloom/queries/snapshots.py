@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from formloom.errors import RepeatedKeyError, SnapshotNotFoundError
+from formloom.functions.cells import render_cells
 from formloom.jobs.build import build_snapshot, write_forms
-from formloom.jobs.refresh import refresh_forms, refresh_report
+from formloom.jobs.erasure import erase_records
+from formloom.jobs.refresh import refresh_forms, refresh_report, refresh_snapshot
 from formloom.names import FORM, ID_COLUMNS
 from formloom.operators.forms import render_answers, stack_form_tables
+from formloom.operators.history import answer_history
 from formloom.operators.tables import empty_table, local_table, select_columns
 from formloom.plans.cohorts import ADULT, PEDIATRIC, Cohort
 from formloom.queries.core import CORE_COLUMNS
-from formloom.queries.study import CURRENT_DT, NEXT_DT, PRIOR_DT, Study
+from formloom.queries.study import CURRENT_DT, NEXT_DT, Study
+from formloom.session import run_together
 from formloom.sources.releases import Release
-from formloom.sources.scratch import scratch_path
+from formloom.sources.scratch import materialize, scratch_path
 from formloom.sources.snapshots import Snapshot, read_snapshot
 
+_CONSENT_WITHDRAWN = "2"
+
 
 def _build_with_quarantine(spark: SparkSession, data_dir: str, cohort: Cohort) -> Snapshot:
     release, out_dir = Study(spark, data_dir).release(cohort), scratch_path(spark, "snapshots")
@@ -52,7 +62,7 @@ def refuse_duplicate_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     study, out_dir = Study(spark, data_dir), scratch_path(spark, "snapshots")
     verdicts = []
-    for dt, export in ((PRIOR_DT, study.prior_export()), (CURRENT_DT, study.export())):
+    for dt, export in study.adult_releases().items():
         try:
             build_snapshot(spark, ADULT, dt, Release(export, study.dictionary()), out_dir)
             failed = {}
@@ -79,3 +89,45 @@ def refresh_snapshot_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier = write_forms(study.release(), ADULT, CURRENT_DT, out_dir)
     later = refresh_forms(earlier, changes, study.dictionary(), ADULT, NEXT_DT, out_dir)
     return refresh_report(earlier, later, changes)
+
+
+def refresh_snapshot_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the adult snapshot, derive the next from the changes since, and return its core."""
+    study, out_dir = Study(spark, data_dir), scratch_path(spark, "snapshots")
+    release, changes = study.release(), study.table("adult_increments")
+    earlier = build_snapshot(spark, ADULT, CURRENT_DT, release, out_dir, on_repeats="quarantine")
+    refresh_snapshot(earlier, changes, release.dictionary, release.event_map, ADULT, NEXT_DT, out_dir)
+    return select_columns(read_snapshot(spark, ADULT, out_dir, builds_only=True).core, CORE_COLUMNS)
+
+
+def quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the adult snapshot, and return the rows that it set aside, with form and reason."""
+    rejected = _build_with_quarantine(spark, data_dir, ADULT).quarantine
+    if rejected is None:
+        return empty_table(spark, [FORM, *ID_COLUMNS, "reason", "cells"])
+    cells = render_cells(F.map_keys("answers"), F.map_values("answers"))
+    return rejected.select(FORM, *ID_COLUMNS, "reason", cells.alias("cells"))
+
+
+def erase_withdrawn_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build both adult snapshots, reissue them without those who withdrew, and count the losses."""
+    study, out_dir = Study(spark, data_dir), scratch_path(spark, "snapshots")
+
+    def build(dt: str, export: DataFrame) -> None:
+        release = Release(export, study.dictionary(), study.event_map())
+        build_snapshot(spark, ADULT, dt, release, out_dir, on_repeats="quarantine")
+
+    run_together(spark, [partial(build, *release) for release in study.adult_releases().items()])
+    withdrawn = study.export().where(F.col("exit_reason") == _CONSENT_WITHDRAWN)
+    return erase_records(out_dir, withdrawn, scratch_path(spark, "snapshots")).drop("snapshot")
+
+
+def build_answer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every adult answer with the period in which it held, so any date can be replayed."""
+    study = Study(spark, data_dir)
+    releases = {
+        datetime.strptime(dt, "%Y%m%d").replace(tzinfo=timezone.utc): export
+        for dt, export in study.adult_releases().items()
+    }
+    history = answer_history(releases, study.table("adult_increments"))
+    return materialize(history, scratch_path(spark, "history"))

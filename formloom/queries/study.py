@@ -47,7 +47,7 @@ _SCHEMAS = {
     "event_map": (
         "line_no bigint, cohort string, arm_num string, unique_event_name string, form string"
     ),
-    "zip_lookup": "line_no bigint, zip string, state string",
+    "zip_lookup": "line_no bigint, zip string, state string, place_name string",
     "lake_files": LISTING_SCHEMA,
     "load_requests": (
         "request_id bigint, workspace string, cohort string, dt string, recompile boolean"
@@ -81,6 +81,10 @@ class Study:
     def prior_export(self) -> DataFrame:
         return self.table("adult_export_prior")
 
+    def adult_releases(self) -> dict[str, DataFrame]:
+        """The export of each adult release, by rising date."""
+        return {PRIOR_DT: self.prior_export(), CURRENT_DT: self.export()}
+
     def dictionary(self, cohort: Cohort = ADULT) -> DataFrame:
         return self.table("data_dictionary").where(f"cohort = {literal(cohort.name)}")
 

@@ -16,7 +16,14 @@ import pyarrow.parquet as pq
 from formloom.names import EVENT, INSTANCE, INSTRUMENT, RECORD, data_columns
 
 EXPORTS = ("adult_export", "adult_export_prior", "pediatric_export", "pregnancy_export")
-GROWING_TABLES = (*EXPORTS, "adult_increments", "lake_files", "load_requests", "file_texts")
+GROWING_TABLES = (
+    *EXPORTS,
+    "adult_increments",
+    "lake_files",
+    "load_requests",
+    "file_texts",
+    "imputed_visits",
+)
 FIXED_TABLES = ("data_dictionary", "event_map", "zip_lookup")
 
 _ODD_CELLS = (

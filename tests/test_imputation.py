@@ -12,7 +12,7 @@ from formloom.operators.tables import local_table
 from formloom.plans.dictionary import Field
 from formloom.queries.models import impute_missing_answers
 from formloom.queries.study import Study
-from tests.support import bag, export_of, row
+from tests.support import assert_rows, bag, export_of, row
 
 N_PEOPLE = 2000
 PER_PERSON = [
@@ -21,7 +21,7 @@ PER_PERSON = [
     Variable("never_answered", ("0", "1")),
 ]
 PER_VISIT = [Variable(name, ("1", "2", "3")) for name in ("q1", "q2")]
-GAPS = (None, "", "-88", "NA", "999")
+GAPS = (None, "", "-88", "NA", "999", "40.5")
 
 
 @pytest.fixture(scope="module")
@@ -92,7 +92,7 @@ def test_drawn_answers_keep_the_relations_between_questions(copies, truth):
 def test_pooling_corrects_the_bias_of_the_given_answers(completed, truth):
     assert truth.age[~truth.hides_age].mean() < truth.age.mean() - 3
     pooled = pool_means(completed.where(f"{EVENT} = '{BASELINE}'"), [], "age").first()
-    assert pooled.mean == pytest.approx(truth.age.mean(), abs=pooled.std_error)
+    assert pooled.pooled_mean == pytest.approx(truth.age.mean(), abs=pooled.std_error)
     assert 0 < pooled.missing_information < 1
 
 
@@ -101,10 +101,10 @@ def test_the_draws_do_not_depend_on_partitioning(export, completed):
 
 
 def test_pooling_follows_rubins_rules(spark):
-    rows = [(1, 1.0), (1, 3.0), (2, 3.0), (2, 5.0)]
+    rows = [(1, 1.0), (1, 3.0), (2, 3.0), (2, 5.0), (2, np.nan), (2, -np.inf), (3, 9.0), (3, None)]
     pooled = pool_means(local_table(spark, rows, "imputation_no int, x double"), [], "x").first()
     within, between = 1.0, (1 + 1 / 2) * 2.0
-    assert pooled == (2, 3.0, (within + between) ** 0.5, between / (within + between))
+    assert pooled == (2, 4, 3.0, (within + between) ** 0.5, between / (within + between))
 
 
 def test_only_coded_and_numeric_questions_that_everybody_sees_are_imputed():
@@ -125,6 +125,12 @@ def test_with_nothing_to_impute_every_record_still_has_its_rows(export):
     assert impute_answers(export, [], [], copies=2).count() == 2 * N_PEOPLE
 
 
+def test_a_baseline_visit_that_the_export_lacks_is_marked(spark):
+    rows = [row("came", "enrollment"), row("came"), row("missed", "enrollment")]
+    completed = impute_answers(export_of(spark, rows), [], [], copies=1)
+    assert_rows(completed, [("came", False), ("missed", True)], RECORD, "is_added_visit")
+
+
 def test_the_query_leaves_no_gap_for_any_record(spark, rough_tables):
     completed = impute_missing_answers(spark, rough_tables).toPandas()
     records = {record for (record,) in bag(Study(spark, rough_tables).export(), RECORD)}

@@ -5,11 +5,12 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from formloom.models import clustering, logistic
+from formloom.models import clustering, logistic, patterns
 from formloom.names import RECORD
+from formloom.operators.symptoms import prevalence_by_group, symptom_visits
 from formloom.queries import models
 from formloom.queries.study import SYMPTOMS
-from tests.support import assert_rows, row, study_of
+from tests.support import assert_rows, export_of, row, study_of
 
 RISKS = ("infect_yn", "biosex", "hx_asthma", "hx_diabetes", "hx_heart", "hx_kidney", "hx_immune")
 COLUMNS = (*RISKS, *SYMPTOMS, "ongoing_yn")
@@ -17,10 +18,9 @@ NOT_YES = ("0", "0", "", None, "98", "1.0", " 1")
 
 
 @pytest.fixture(params=["few patterns", "many patterns"])
-def either_solver(request, monkeypatch):
+def held_or_stored(request, monkeypatch):
     if request.param == "many patterns":
-        for module in (clustering, logistic):
-            monkeypatch.setattr(module, "MAX_LOCAL_FEATURES", 0)
+        monkeypatch.setattr(patterns, "MAX_HELD_CELLS", 0)
 
 
 def answer_rows(names, features, reports) -> list[dict]:
@@ -42,7 +42,7 @@ def log_loss(chances: np.ndarray, outcomes: np.ndarray) -> float:
     return -np.log(np.where(outcomes, chances, 1 - chances)).mean()
 
 
-@pytest.mark.usefixtures("either_solver")
+@pytest.mark.usefixtures("held_or_stored")
 def test_the_odds_ratios_minimize_the_penalized_loss(spark, tmp_path):
     random = np.random.default_rng(1)
     features = random.random((500, 7)) < [0.6, 0.5, 0.2, 0.2, 0.1, 0.02, 0]
@@ -82,7 +82,7 @@ def test_without_both_outcomes_there_is_no_model_but_still_a_score(spark, tmp_pa
     assert_rows(models.score_ongoing_illness(spark, folder), [(chance,)], "probability")
 
 
-@pytest.mark.usefixtures("either_solver")
+@pytest.mark.usefixtures("held_or_stored")
 def test_the_clusters_are_converged_and_as_tight_as_the_planted_ones(spark, tmp_path):
     random = np.random.default_rng(3)
     planted = random.choice(4, 600, p=[0.55, 0.25, 0.15, 0.05])
@@ -107,3 +107,23 @@ def test_there_are_no_more_clusters_than_patterns(spark, tmp_path, n_patterns):
     rows = [row(str(n), ongoing_yn="1", sym_fog=str(n // 2)) for n in range(2 * n_patterns)]
     clustered = models.cluster_symptom_profiles(spark, study_of(spark, tmp_path, rows, COLUMNS))
     assert_rows(clustered, [(n, n + 1) for n in range(n_patterns)] * 2, "n_symptoms", "cluster_no")
+
+
+def test_seventy_symptoms_give_the_same_models_wherever_their_counts_lie(spark, monkeypatch):
+    random, names = np.random.default_rng(5), [f"s{n}" for n in range(70)]
+    kinds = np.arange(200) % 2
+    features = random.random((200, 70)) < np.where(kinds, 0.8, 0.1)[:, None]
+    export = export_of(spark, answer_rows(names, features, "0" * 200), ["infect_yn", "acute_yn"])
+    visits = symptom_visits(export, names).selectExpr("*", "bit_get(present[1], 6) AS last")
+    assert_rows(visits, [(n,) for n in features.sum(axis=1)], "n_symptoms")
+    assert_rows(prevalence_by_group(export, names), zip(names, features.sum(axis=0)), "symptom", "n_yes")
+
+    def fit() -> tuple:
+        model = logistic.fit_logistic(visits, "present", 70, "last")
+        return model.coefficients, clustering.fit_centers(visits, "present", 70, k=2)
+
+    coefficients, centers = fit()
+    assert np.argmax(coefficients) == 70
+    assert centers == pytest.approx(np.array([features[kinds == n].mean(axis=0) for n in (0, 1)]))
+    monkeypatch.setattr(patterns, "MAX_HELD_CELLS", 0)
+    assert fit() == (pytest.approx(coefficients, abs=1e-9), pytest.approx(centers))

@@ -61,6 +61,22 @@ def test_required_answers_are_missed_only_where_shown_in_a_filled_form(spark, br
     assert_rows(missing_required_answers(spark, study), expected, RECORD, "field_name", FORM)
 
 
+def test_required_checkboxes_and_questions_with_unknown_logic_are_reported(spark, tmp_path):
+    fields = [
+        Field("a", "f"),
+        Field("race", "f", "checkbox", required="y"),
+        Field("why", "f", branching_logic="[a] = 1", required="y"),
+    ]
+    rows = [
+        row("gaps", a="1", race___1="0"),
+        row("complete", a="1", race___2="1", why="x"),
+        row("skipped", race___1="0"),
+    ]
+    found = missing_required_answers(spark, study_of(spark, tmp_path, rows, fields=fields))
+    expected = [("gaps", "race", "no_tick"), ("gaps", "why", "unchecked")]
+    assert_rows(found, expected, RECORD, "field_name", "problem")
+
+
 @pytest.mark.parametrize(
     "logic",
     ["[a] = 1", "[a] > '1'", "[z] = '1'", "[A] = '1'", "([a] = '1'", "[a] = '1' or", "()", " "]
