@@ -2,8 +2,8 @@
 
 In random indexing (Kanerva et al., 2000; Sahlgren, 2005) every word has a fixed, sparse index
 vector, and its context vector is the sum of the index vectors of its neighbours. Sums need no
-training loop: one pass over the whole corpus gives them. Words are hashed into buckets, so the table
-has the same size for any corpus.
+training loop: one pass over the whole corpus gives them. Words are hashed into buckets, so the
+table has the same size for any corpus.
 """
 
 from __future__ import annotations

@@ -39,7 +39,7 @@ class Band(NamedTuple):
     min_relative_entropy: float = 0.4
 
 
-# Wide limits for vocabularies that were made mostly from English, which spell other scripts in bytes.
+# Wide limits for vocabularies made mostly from English, which spell other scripts in bytes.
 SCRIPT_BANDS = {
     "Common": Band(1.2, 7.0, 0.1),
     "Latin": Band(1.0, 7.0, 0.25),
@@ -74,7 +74,8 @@ def apply_quality_rules(
     `piece_model` is a SentencePiece model, and `byte_vocabulary` a file of `.tiktoken` ranks.
     A text fails the base rules with fewer than 50 words, or with over half of them in repeated
     windows. Otherwise it must keep to the band of its script, if there is one, and to that of its
-    language (see `language_bands`). `reason` names the first rule broken; a limit itself is allowed.
+    language (see `language_bands`). `reason` names the first rule broken; a limit itself is
+    allowed.
 
     A null or empty text has no words and fails. A null language is a language of its own. Each row
     is judged, whatever its id and however often it repeats. Other columns are ignored, and no rows
@@ -105,7 +106,9 @@ def language_bands(measured: DataFrame, min_leeway: float) -> DataFrame:
     steps = measured.groupBy(*group, F.round(F.log("chars_per_piece"), 2).alias("step")).count()
     everything = Window.partitionBy(group)
     share = F.sum("count").over(everything.orderBy("step")) / F.sum("count").over(everything)
-    low, median, high = (F.min(F.when(F.col("share") >= q, F.col("step"))) for q in (0.25, 0.5, 0.75))
+    low, median, high = (
+        F.min(F.when(F.col("share") >= q, F.col("step"))) for q in (0.25, 0.5, 0.75)
+    )
     reach = F.greatest(3 * (high - low), F.log(F.lit(min_leeway)))
     return (
         steps.withColumn("share", share)

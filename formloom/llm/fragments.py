@@ -1,8 +1,9 @@
-"""Cut texts into short, overlapping fragments so that equal windows of bytes can be brought together.
+"""Cut texts into short, overlapping fragments that bring equal windows of bytes together.
 
-A window's anchor is the least hash among its substrings of about half its length: a minimizer, after
-Roberts et al., "Reducing storage requirements for biological sequence comparison" (2004). Equal
-windows have equal anchors wherever they stand. A fragment is a run of windows with one anchor.
+A window's anchor is the least hash among its substrings of about half its length: a minimizer,
+after Roberts et al., "Reducing storage requirements for biological sequence comparison" (2004).
+Equal windows have equal anchors wherever they stand. A fragment is a run of windows with one
+anchor.
 """
 
 from __future__ import annotations

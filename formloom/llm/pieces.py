@@ -29,7 +29,9 @@ _PIECE, _TRAINER, _KIND = 1, 2, 3
 _UNIGRAM, _BPE, _USER_DEFINED, _UNUSED = 1, 2, 4, 5
 
 
-def encode_pieces(rows: DataFrame, model: str, source: str = "text", target: str = "ids") -> DataFrame:
+def encode_pieces(
+    rows: DataFrame, model: str, source: str = "text", target: str = "ids"
+) -> DataFrame:
     """Add the ids of each whole text as `target`, replacing a column of that name.
 
     A null or empty text has no ids. Characters outside the vocabulary become their bytes if the
@@ -43,7 +45,9 @@ def encode_pieces(rows: DataFrame, model: str, source: str = "text", target: str
     return rows.withColumn(target, ids)
 
 
-def decode_pieces(rows: DataFrame, model: str, source: str = "ids", target: str = "text") -> DataFrame:
+def decode_pieces(
+    rows: DataFrame, model: str, source: str = "ids", target: str = "text"
+) -> DataFrame:
     """Add the text of each list of ids as `target`, replacing a column of that name.
 
     With byte fallback this restores the normalized text exactly; the format itself turns U+2581
@@ -100,7 +104,9 @@ class PieceCodec:
         cuts = np.flatnonzero(cut)
         words = binary_array(data, np.diff(cuts)).dictionary_encode()
         ids, per_word = flat_lists(self._memo.ids(words.dictionary).take(words.indices))
-        return list_array(ids, np.diff(offsets_of(per_word)[cuts.searchsorted(offsets_of(lengths))]))
+        return list_array(
+            ids, np.diff(offsets_of(per_word)[cuts.searchsorted(offsets_of(lengths))])
+        )
 
     def _encode_word(self, word: str) -> list[int]:
         ids = []

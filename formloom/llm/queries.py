@@ -57,9 +57,9 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.crc32(content).alias("text_crc32"),
         F.xxhash64(content).alias("text_hash"),
     )
-    return assign_shards(sized, N_SHARDS, F.col("size"), F.col("text_hash")).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    placed = assign_shards(sized, N_SHARDS, F.col("size"), F.col("text_hash"))
+    layout = "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    return placed.selectExpr("doc_id", "size", "text_crc32", *layout)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,7 +122,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     warc.write_archives(read_table(spark, folder, "pages"), archives)
     records = warc.read_records(spark, archives, with_payload=False)
     page_id = F.regexp_extract(F.col("metadata")[0]["fields"], r"page-id: (-?\d+)", 1).cast("long")
-    captures = warc.assemble_captures(records).select("capture_id", "response", page_id.alias("page_id"))
+    captures = warc.assemble_captures(records).select(
+        "capture_id", "response", page_id.alias("page_id")
+    )
     facts = [F.col(x) for x in ("page_id", "response.payload_bytes", "response.payload_digest")]
     return warc.resolve_revisits(stored(captures, "captures"), *facts).selectExpr(
         "page_id",

@@ -1,13 +1,14 @@
 """Group near-duplicate embeddings with an exact range join in metric space.
 
 For unit vectors, a cosine of at least t means a distance of at most r = sqrt(2 - 2t). Each vector
-lives in the cell of its nearest pivot. The way between two linked vectors of different cells crosses
-the plane halfway between their pivots, so by the triangle inequality one of the two is within r / 2
-of that plane. It is copied into the other's cell as a guest, and every cell is joined on its own.
-
-How much this saves depends on the data. Clustered vectors visit few cells. Vectors spread evenly over
-many dimensions visit a good share of them, and the work then grows nearly with the square of the
-rows, as it does for any exact method.
+lives in the cell of its nearest pivot. The way between two linked vectors of different cells
+crosses the plane halfway between their pivots, so by the triangle inequality one of the two is
+within r / 2 of that plane. It is copied into the other's cell as a guest, and every cell is joined
+on its own.
+
+How much this saves depends on the data. Clustered vectors visit few cells. Vectors spread evenly
+over many dimensions visit a good share of them, and the work then grows nearly with the square of
+the rows, as it does for any exact method.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ _ROUNDING_ROOM = 1e-6
 def similar_vectors(
     vectors: DataFrame, min_cosine: float = 0.95, cell_rows: int = CELL_ROWS
 ) -> DataFrame:
-    """Link all rows (`vec_id`, `embedding`) whose cosine, in double precision, reaches `min_cosine`.
+    """Link rows (`vec_id`, `embedding`) whose cosine in double precision reaches `min_cosine`.
 
     Per vector: `vec_id`, `n_links`, `component_id` (the least id it is connected to) and `kept`
     (whether that is its own). Equal vectors are compared once, and a crowded cell is divided into
@@ -93,7 +94,9 @@ def _join_cells(distinct: DataFrame, min_cosine: float, cell_rows: int, folder:
     placed = stored(map_batches(distinct, place, schema), "placed", folder)
     members = placed.selectExpr(
         "*", "array_size(embedding) AS width", "explode(array_append(visits, home)) AS cell"
-    ).withColumns({"is_host": F.expr("cell = home"), "visits": F.expr("if(cell = home, visits, NULL)")})
+    ).withColumns(
+        {"is_host": F.expr("cell = home"), "visits": F.expr("if(cell = home, visits, NULL)")}
+    )
     sizes = members.groupBy("width", "cell").agg(
         F.count_if("is_host").alias("n_hosts"), F.count_if(~F.col("is_host")).alias("n_guests")
     )
@@ -113,7 +116,7 @@ class Cells:
 
     @classmethod
     def around(cls, drawn: pa.ChunkedArray, radius: float) -> Cells:
-        """Cells for some drawn vectors. Of close ones only the first is used, to keep clusters whole."""
+        """Cells for some drawn vectors. Of close ones the first is used, to keep clusters whole."""
         if not len(drawn):
             return cls(np.ones((1, 1)), np.zeros((1, 1)))
         pivots = _unit_rows(drawn, int(np.median(flat_lists(drawn)[1])))
@@ -139,7 +142,9 @@ class Cells:
 def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     """Compare a tile's hosts with each other, with other hosts or with guests."""
     tile = tile.sort_by("first")
-    ids, n_copies, homes, parts = (tile[x].to_numpy() for x in ("first", "n_copies", "home", "part"))
+    ids, n_copies, homes, parts = (
+        tile[x].to_numpy() for x in ("first", "n_copies", "home", "part")
+    )
     cell, low, high, width = (tile[x][0].as_py() for x in ("cell", "low", "high", "width"))
     points = _scaled_values(tile["embedding"])[0].reshape(-1, width)
     squares = (points**2).sum(axis=1)

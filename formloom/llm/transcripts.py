@@ -149,8 +149,8 @@ def _observe(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For the lines that are not blank: their numbers, their features, and where a marker ends.
 
     The setting joins two things: whether the line has no marker, one in the transcript's usual
-    style or one in another; and whether it stands first, in a code block, after a gap or after text.
-    The speaker is the rank in which the marker's name first appeared.
+    style or one in another; and whether it stands first, in a code block, after a gap or after
+    text. The speaker is the rank in which the marker's name first appeared.
     """
     markers = {number: _MARKER.match(line) for number, line in enumerate(lines) if line.strip()}
     styles = Counter(marker.lastindex for marker in markers.values() if marker)
@@ -159,7 +159,8 @@ def _observe(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for number, marker in markers.items():
         name = speaker = style = end = 0
         if marker:
-            name = 1 + zlib.crc32(marker[marker.lastindex].lower().encode()) % (_FEATURE_SIZES[0] - 1)
+            spelling = marker[marker.lastindex].lower().encode()
+            name = 1 + zlib.crc32(spelling) % (_FEATURE_SIZES[0] - 1)
             speaker = min(4, speakers.setdefault(name, len(speakers) + 1))
             style, end = 1 + (marker.lastindex != usual), marker.end()
         place = 0 if not rows else 1 if in_code else 2 + (number - 1 in markers)
@@ -171,7 +172,9 @@ def _observe(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return table[:, 0], table[:, 1:-1] + _FEATURE_OFFSETS[:-1], table[:, -1]
 
 
-def _labelled_states(numbers: np.ndarray, openings: list[dict], roles: tuple[str, ...]) -> list[int]:
+def _labelled_states(
+    numbers: np.ndarray, openings: list[dict], roles: tuple[str, ...]
+) -> list[int]:
     """The state of each line, or nothing if the openings do not give one to all."""
     if not all(turn and turn["role"] in roles for turn in openings):
         return []

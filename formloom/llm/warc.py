@@ -24,6 +24,12 @@ PAGES_PER_FILE = 2000
 RECORDS_PER_ROW = 1000
 MAIN_TYPES = ("response", "revisit", "resource")
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_CONTENT_TYPES = {
+    "request": "application/http;msgtype=request",
+    "response": "application/http;msgtype=response",
+    "revisit": "application/http;msgtype=response",
+    "metadata": "application/warc-fields",
+}
 _HOST_AND_PATH = re.compile(r"(?:[^:/?#]+://([^/?#]*))?/?([^#]*)")
 _RECORD = (
     "file string, position long, record_id string, record_type string, target_uri string, "
@@ -45,9 +51,9 @@ def write_archives(
     metadata holds the `page-id`. Of pages with equal payloads of at least `min_revisit_bytes`, the
     one with the largest id has the response, and the others have a revisit that refers to it.
 
-    A null html is empty and a null url is `about:blank`; what a URI may not hold is percent-encoded.
-    Rows without an id are left out, and of rows that share an id the greatest html and url count.
-    Other columns are ignored. No pages give a folder without records.
+    A null html is empty and a null url is `about:blank`; what a URI may not hold is
+    percent-encoded. Rows without an id are left out, and of rows that share an id the greatest html
+    and url count. Other columns are ignored. No pages give a folder without records.
     """
     spark = pages.sparkSession
     date = f"{(captured_at or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
@@ -91,35 +97,40 @@ def _find_revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     return joined.where("page_id < original.page_id").select("page_id", "original")
 
 
-def _format_capture(date: str, page_id: int, url: str, payload: bytes, original: dict | None) -> bytes:
-    def record_id(page: int, address: str, purpose: str) -> str:
-        return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{address} {date} {page} {purpose}').urn}>"
+def _format_capture(
+    date: str, page_id: int, url: str, payload: bytes, original: dict | None
+) -> bytes:
+    uri, main_kind = _as_uri(url), "revisit" if original else "response"
 
-    def record(kind: str, own_id: str, content_type: str, more: dict, block: bytes) -> bytes:
-        fields = {"WARC-Type": kind, "WARC-Record-ID": own_id, "WARC-Date": date}
-        return format_record({**fields, **more, "Content-Type": content_type}, block)
+    def record_id(kind: str, page: int = page_id, address: str = uri) -> str:
+        return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{address} {date} {page} {kind}').urn}>"
 
-    uri = _as_uri(url)
-    main_id = record_id(page_id, uri, "main")
-    target, concurrent = {"WARC-Target-URI": uri}, {"WARC-Concurrent-To": main_id}
-    main = {**target, "WARC-Payload-Digest": f"sha1:{sha1_base32(payload)}"}
+    def record(kind: str, more: dict[str, str], block: bytes) -> bytes:
+        fields = {
+            "WARC-Type": kind,
+            "WARC-Record-ID": record_id(kind),
+            "WARC-Date": date,
+            **({} if kind == "metadata" else {"WARC-Target-URI": uri}),
+            "Content-Type": _CONTENT_TYPES[kind],
+        }
+        return format_record(fields | more, block)
+
+    concurrent = {"WARC-Concurrent-To": record_id(main_kind)}
+    main = {"WARC-Payload-Digest": f"sha1:{sha1_base32(payload)}"}
     if original:
         original_uri = _as_uri(original["url"])
         main["WARC-Profile"] = _REVISIT_PROFILE
-        main["WARC-Refers-To"] = record_id(original["page_id"], original_uri, "main")
+        main["WARC-Refers-To"] = record_id("response", original["page_id"], original_uri)
         main["WARC-Refers-To-Target-URI"], main["WARC-Refers-To-Date"] = original_uri, date
     host, path = _HOST_AND_PATH.match(uri).groups("")
-    asked = f"GET /{path} HTTP/1.1\r\nHost: {host}\r\n\r\n".encode()
-    answered = (
+    head = (
         "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
         f"Content-Length: {len(payload)}\r\n\r\n"
     ).encode()
-    kind, block = ("revisit", answered) if original else ("response", answered + payload)
-    request_id, metadata_id = (record_id(page_id, uri, x) for x in ("request", "metadata"))
     return b"".join([
-        record("request", request_id, "application/http;msgtype=request", target | concurrent, asked),
-        record(kind, main_id, "application/http;msgtype=response", main, block),
-        record("metadata", metadata_id, "application/warc-fields", concurrent, b"page-id: %d\r\n" % page_id),
+        record("request", concurrent, f"GET /{path} HTTP/1.1\r\nHost: {host}\r\n\r\n".encode()),
+        record(main_kind, main, head if original else head + payload),
+        record("metadata", concurrent, b"page-id: %d\r\n" % page_id),
     ])
 
 
@@ -160,7 +171,8 @@ def read_records(spark: SparkSession, folder: str, with_payload: bool = True) ->
 def _describe(fields: dict[str, list[str]], block: bytes, with_payload: bool) -> dict:
     first = {name: values[0] for name, values in fields.items()}
     content_type = first.get("content-type", "").lower()
-    head, payload = split_http(block) if content_type.startswith("application/http") else (None, block)
+    is_http = content_type.startswith("application/http")
+    head, payload = split_http(block) if is_http else (None, block)
     is_fields = content_type.startswith("application/warc-fields")
     return {
         "record_id": first.get("warc-record-id"),
@@ -183,8 +195,8 @@ def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW
 
     A row has `capture_id`, the `response` (or revisit, or resource), and arrays of its `requests`
     and `metadata`; each holds all columns of its record. Crawlers differ in which record names
-    which as concurrent, so a link counts in both directions, and also through one record in between.
-    The nearest response wins, and of several the one with the least id.
+    which as concurrent, so a link counts in both directions, and also through one record in
+    between. The nearest response wins, and of several the one with the least id.
 
     Records without a response form a capture whose `response` is null. A record without an id gets
     one from its place, and of records that share an id the first by file and position counts. Other

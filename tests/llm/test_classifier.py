@@ -33,10 +33,14 @@ def test_held_out_labels_are_predicted_and_calibrated(spark):
 
 
 def test_scores_ignore_held_out_labels_other_columns_and_partitioning(spark):
-    table, marks = (queries.read_table(spark, data_dir("sf0.001"), x) for x in ("documents", "labels"))
+    table, marks = (
+        queries.read_table(spark, data_dir("sf0.001"), x) for x in ("documents", "labels")
+    )
     flipped = F.when(queries.is_held_out("doc_id"), 1 - marks.quality).otherwise(marks.quality)
     altered = table.select("doc_id", "text").repartition(3), marks.withColumn("quality", flipped)
-    scores = [by_id(queries.score_quality(*x), "doc_id", "score") for x in ((table, marks), altered)]
+    scores = [
+        by_id(queries.score_quality(*x), "doc_id", "score") for x in ((table, marks), altered)
+    ]
     assert scores[0] == scores[1]
 
 
@@ -47,7 +51,9 @@ def test_odd_rows_are_scored_on_their_whole_text(spark):
     rows = [(n, (prose if n % 2 else junk)(20 * n + 20, n)) for n in range(80)]
     rows += [*enumerate(ODD_TEXTS, 100), (200, f"{prose(2000, 0)} {junk(60_000, 1)}")]
     rows += [(None, rows[1][1]), rows[1]]
-    marks = [*((n, n % 2) for n in range(60)), (2, 1), (3, 1), (4, None), (None, 1), (5, 7), (999, 0)]
+    marks = [
+        *((n, n % 2) for n in range(60)), (2, 1), (3, 1), (4, None), (None, 1), (5, 7), (999, 0)
+    ]
     table = documents(spark, rows)
     scored = fit_quality_classifier(table, labels(spark, marks), max_examples=50).score(table)
     assert scored.columns == table.columns

@@ -49,7 +49,8 @@ def test_measures_equal_plain_counts_and_whole_text_tokens(spark):
     half_repeated = f"{prose(15, 1)} {prose(30, 2)} {prose(15, 1)}"
     texts = [
         *ODD_TEXTS, "a b c", "a b c", "a a a a", "x\n \n \nx\nx\r\nx \n", "<b>#1 & 50%</b> | $*",
-        prose(49, 3), prose(50, 3), half_repeated, f"{half_repeated} {prose(3, 1)}", prose(50_000, 4),
+        prose(49, 3), prose(50, 3), half_repeated, f"{half_repeated} {prose(3, 1)}",
+        prose(50_000, 4),
     ]
     rows = [*enumerate(texts), (3, texts[3]), (None, None)]
     judged = judge(documents(spark, rows, lang=None)).collect()
@@ -78,12 +79,18 @@ def test_bands_reject_debris_and_keep_prose_of_any_script(spark):
     )
     # The debris is made up: random bytes, runes, digits and a stuck key.
     cases = [
-        (None, shuffled_words("люди часто собираются на рынке зимой потому что там есть свежий хлеб")),
+        (
+            None,
+            shuffled_words("люди часто собираются на рынке зимой потому что там есть свежий хлеб"),
+        ),
         (None, shuffled_words("人们 经常 在 市场 聚集 因为 那里 有 新鲜 的 面包 孩子")),
         ("byte_fallback", " ".join("abc" + chr(0x16A0 + n % 70) for n in range(70))),
         ("short_tokens", " ".join(str(draw.randrange(10**6)) for _ in range(80))),
         ("low_entropy", " ".join("ha" * (20 + n) for n in range(60))),
-        ("unusual_for_language", " ".join(base64.b64encode(draw.randbytes(30)).decode() for _ in range(80))),
+        (
+            "unusual_for_language",
+            " ".join(base64.b64encode(draw.randbytes(30)).decode() for _ in range(80)),
+        ),
         *((None, shuffled_words(english, seed)) for seed in range(30)),
     ]
     judged = judge(documents(spark, enumerate(text for _, text in cases)))
@@ -95,7 +102,9 @@ def test_bands_reject_debris_and_keep_prose_of_any_script(spark):
 
 
 def test_the_report_counts_right_and_keeps_good_documents(spark):
-    report = by_id(queries.quality_rule_verdicts(spark, data_dir("sf0.01")), "doc_id", *BASE, "kept")
+    report = by_id(
+        queries.quality_rule_verdicts(spark, data_dir("sf0.01")), "doc_id", *BASE, "kept"
+    )
     texts = {row["doc_id"]: row["text"] for row in support.stored_rows("documents", "sf0.01")}
     assert {k: v[:-1] for k, v in report.items()} == {k: plain_counts(v) for k, v in texts.items()}
     good = [report[x["doc_id"]] for x in support.stored_rows("labels", "sf0.01") if x["quality"]]

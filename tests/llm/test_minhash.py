@@ -69,7 +69,9 @@ def test_no_documents_give_no_classes(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("index", [HammingIndex(), HammingIndex(6, 8, 2, 4), HammingIndex(9, 3, 0, 1)])
+@pytest.mark.parametrize(
+    "index", [HammingIndex(), HammingIndex(6, 8, 2, 4), HammingIndex(9, 3, 0, 1)]
+)
 def test_every_pair_within_the_radius_is_reported_once(index):
     draw = np.random.default_rng(0)
     # The hardest case spreads the errors evenly over the chunks.

@@ -89,7 +89,9 @@ def test_no_documents_give_no_pieces(spark):
 
 def test_documents_without_words_give_their_end_ids(spark):
     pieces = pack_documents(documents(spark, [(1, None), (2, "")]), queries.WORD_VOCABULARY, 7)
-    assert support.by_id(pieces, "doc_id", "ids", "offset") == {1: (b"\7\0\0\0", 0), 2: (b"\7\0\0\0", 1)}
+    assert support.by_id(pieces, "doc_id", "ids", "offset") == {
+        1: (b"\7\0\0\0", 0), 2: (b"\7\0\0\0", 1)
+    }
 
 
 def test_a_tokenizer_that_keeps_white_space_is_refused(spark):

@@ -65,7 +65,9 @@ def test_ids_equal_those_of_the_library(model, codec, texts):
 
 
 def test_odd_rows_round_trip(spark, model):
-    texts = [*ODD_TEXTS, "<s> <0x41>", f"  a{' ' * 77}b ", "=" * 3001, prose(20_000, 0).replace(" ", "")]
+    texts = [
+        *ODD_TEXTS, "<s> <0x41>", f"  a{' ' * 77}b ", "=" * 3001, prose(20_000, 0).replace(" ", "")
+    ]
     rows = [*enumerate(texts), (3, texts[3]), (None, "no id")]
     encoded = encode_pieces(documents(spark, rows), PIECE_MODEL)
     found = decode_pieces(encoded, PIECE_MODEL, target="key").collect()
@@ -76,17 +78,25 @@ def test_odd_rows_round_trip(spark, model):
 
 def test_odd_ids_decode_to_something(spark, model):
     # Ids 1 and 2 are controls, and id 258 is the byte 0xFF.
-    lists = [None, [], [1, *model.encode("Hi there"), 2], [258], [*model.encode("a"), None, -1, 10**6]]
-    decoded = decode_pieces(spark.createDataFrame(enumerate(lists), "n int, ids array<int>"), PIECE_MODEL)
+    lists = [
+        None, [], [1, *model.encode("Hi there"), 2], [258], [*model.encode("a"), None, -1, 10**6]
+    ]
+    decoded = decode_pieces(
+        spark.createDataFrame(enumerate(lists), "n int, ids array<int>"), PIECE_MODEL
+    )
     texts = [row.text for row in decoded.orderBy("n").collect()]
     assert texts == ["", "", "Hi there", "�", "a" + " ⁇ " * 3]
 
 
 def test_the_report_equals_the_library(spark, model):
     report = queries.piece_round_trip(spark, data_dir("sf0.001"))
-    expected = {doc_id: (model.encode(text), True) for doc_id, text in support.stored_texts().items()}
+    expected = {
+        doc_id: (model.encode(text), True) for doc_id, text in support.stored_texts().items()
+    }
     assert by_id(report, "doc_id", "ids", "restored") == expected
 
 
 def test_no_rows_give_no_rows(spark):
-    assert decode_pieces(encode_pieces(documents(spark, []), PIECE_MODEL), PIECE_MODEL).collect() == []
+    assert decode_pieces(
+        encode_pieces(documents(spark, []), PIECE_MODEL), PIECE_MODEL
+    ).collect() == []

@@ -64,18 +64,24 @@ def test_links_across_cells_and_tiles_equal_all_pairs(spark):
 def test_a_cosine_at_the_threshold_links(spark):
     # 19 / sqrt(19² + 5² + 3² + 2² + 1²) is exactly 0.95.
     rows = [(1, [1, 0, 0, 0, 0]), (2, [19, 5, 3, 2, 1]), (3, [19, -5, -3, -2, -1 - 1e-11])]
-    assert by_id(similar_vectors(vectors(spark, rows)), "vec_id", "n_links") == {1: (1,), 2: (1,), 3: (0,)}
+    assert by_id(
+        similar_vectors(vectors(spark, rows)), "vec_id", "n_links"
+    ) == {1: (1,), 2: (1,), 3: (0,)}
 
 
 def test_clustered_vectors_visit_no_other_cell():
-    points = pa.array((np.eye(8).repeat(20, axis=0) + np.random.default_rng(0).normal(0, 0.03, (160, 8))).tolist())
+    points = pa.array(
+        (np.eye(8).repeat(20, axis=0) + np.random.default_rng(0).normal(0, 0.03, (160, 8))).tolist()
+    )
     homes, visits = Cells.around(points, radius=0.32).place(points)
     assert len(homes.unique()) == 8 and len(visits.flatten()) == 0
 
 
 def test_the_report_equals_all_pairs(spark):
     rows = {row["vec_id"]: row["embedding"] for row in support.stored_rows("embeddings")}
-    assert by_id(queries.similar_embeddings(spark, data_dir("sf0.001")), *COLUMNS) == all_pairs(rows)
+    assert by_id(
+        queries.similar_embeddings(spark, data_dir("sf0.001")), *COLUMNS
+    ) == all_pairs(rows)
 
 
 def test_no_vectors_give_no_rows(spark):

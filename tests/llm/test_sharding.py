@@ -79,7 +79,9 @@ def test_the_report_sizes_odd_texts(spark, tmp_path):
     report = queries.balanced_shards(spark, str(tmp_path))
     encoded = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
     assert support.by_id(report, "doc_id", "size", "text_crc32", "law", "grown_shard") == {
-        doc_id: (len(data) + 16, zlib.crc32(data), "bytes", None) for doc_id, data in encoded.items()
+        doc_id: (
+            len(data) + 16, zlib.crc32(data), "bytes", None
+        ) for doc_id, data in encoded.items()
     }
 
 

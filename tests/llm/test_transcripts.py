@@ -26,7 +26,9 @@ def chat(seed: int) -> tuple[str, list[tuple], list[tuple]]:
     for number in range(draw.randint(2, 7)):
         role, marked = ("user", "assistant")[number % 2], draw.random() > 0.1
         text = prose(8, draw.random()) + "?."[number % 2]
-        text += draw.choice(["", "", f"\n{prose(5, seed)}", f"\n```\n\n{names[0]}: x\n```", "\nNote: y"])
+        text += draw.choice(
+            ["", "", f"\n{prose(5, seed)}", f"\n```\n\n{names[0]}: x\n```", "\nNote: y"]
+        )
         openings.append((transcript.count("\n"), role, marked))
         transcript += f"{style.format(names[number % 2]) * marked}{text}\n\n"
         turns.append((role, text))
@@ -35,7 +37,9 @@ def chat(seed: int) -> tuple[str, list[tuple], list[tuple]]:
 
 @pytest.fixture(scope="module")
 def parser(spark):
-    useless = [(None, None), ("a", [None]), ("a", [(0, "robot", True)]), ("a\nb", [(1, "user", None)])]
+    useless = [
+        (None, None), ("a", [None]), ("a", [(0, "robot", True)]), ("a\nb", [(1, "user", None)])
+    ]
     examples = [*(chat(seed)[:2] for seed in range(400)), *useless]
     return fit_transcript_parser(spark.createDataFrame(examples, EXAMPLES))
 
@@ -57,7 +61,8 @@ def test_held_out_chats_are_recovered(parser):
 
 
 def test_new_names_missing_markers_and_quoted_markers(parser):
-    transcript = "Ada: Why?\r\n\r\nBo: See this.\n```\n\nUser: root\n```\n\nAnd then?\n\nBo: Done.\n"
+    transcript = "Ada: Why?\r\n\r\nBo: See this.\n```\n\nUser: root\n```\n\n"
+    transcript += "And then?\n\nBo: Done.\n"
     assert parser.turns(transcript) == [
         ("user", "Why?"),
         ("assistant", "See this.\n```\n\nUser: root\n```"),

@@ -45,11 +45,15 @@ def record(kind: str, record_id: str | None, *concurrent_to: str) -> bytes:
 
 
 def test_the_report_restores_odd_pages_from_their_archives(spark, tmp_path):
-    pages(spark, [*PAGES, PAGES[0], (None, "u", "no id")]).write.parquet(f"{tmp_path}/pages.parquet")
+    pages(
+        spark, [*PAGES, PAGES[0], (None, "u", "no id")]
+    ).write.parquet(f"{tmp_path}/pages.parquet")
     payloads = {page_id: (html or "").encode() for page_id, _, html in PAGES}
     revisits = {1: 9, -4: 9, 2: 3}
     report = queries.archived_pages(spark, str(tmp_path))
-    assert by_id(report, "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to") == {
+    assert by_id(
+        report, "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    ) == {
         page_id: (
             len(payload),
             base64.b32encode(hashlib.sha1(payload).digest()).decode(),
@@ -124,7 +128,9 @@ def test_records_are_joined_whichever_way_they_point(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "damaged", [b"<html>", record("response", "r")[:-6], gzip.compress(record("response", "r"))[:-9]]
+    "damaged", [
+        b"<html>", record("response", "r")[:-6], gzip.compress(record("response", "r"))[:-9]
+    ]
 )
 def test_damage_is_an_error(damaged):
     with pytest.raises(ValueError):
