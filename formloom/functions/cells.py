@@ -80,12 +80,14 @@ def row_fingerprint(names: Iterable[str]) -> Column:
 
 
 def any_code_bits(names: Sequence[str], codes: Iterable[str], *, negate: bool = False) -> Column:
-    """Aggregate: bit i is set if any row's cell i is one of `codes` or, with `negate`, another value.
+    """Aggregate: bit i is set if any row has one of `codes` in cell i; with `negate`, another.
 
     The bits fill an array of bigints, `WORD_BITS` to each. Null cells never set a bit.
     """
     test = f"{'NOT IN' if negate else 'IN'} ({', '.join(map(literal, codes))})"
-    bits = [f"if({quoted(name)} {test}, {1 << at % WORD_BITS}L, 0L)" for at, name in enumerate(names)]
+    bits = [
+        f"if({quoted(name)} {test}, {1 << at % WORD_BITS}L, 0L)" for at, name in enumerate(names)
+    ]
     words = (" | ".join(bits[at : at + WORD_BITS]) for at in range(0, len(bits), WORD_BITS))
     return F.array(*(F.expr(f"bit_or({word})") for word in words))
 

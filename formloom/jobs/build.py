@@ -42,8 +42,8 @@ def load_cohort(
 ) -> Snapshot:
     """The snapshot of a cohort and date, built first if there is no full build or on `recompile`.
 
-    Reusing a snapshot neither reads the release nor writes anything. One that is unfinished or holds
-    forms only is not reused. For the other arguments, see `build_snapshot`.
+    Reusing a snapshot neither reads the release nor writes anything. One that is unfinished or
+    holds forms only is not reused. For the other arguments, see `build_snapshot`.
     """
     if not recompile:
         try:

@@ -30,9 +30,10 @@ def erase_records(out_dir: str, withdrawn: DataFrame, new_out_dir: str) -> DataF
     row. `out_dir` is left untouched: the erasure is complete once you have pointed readers to the
     new folder and deleted the old one.
 
-    Returns per `snapshot` folder, `dt` and `form`: `n_erased`, and the `n_rows` and `n_records` left.
+    Returns per `snapshot`, `dt` and `form`: `n_erased`, and the `n_rows` and `n_records` left.
     """
-    spark, out_dir, new_out_dir = withdrawn.sparkSession, out_dir.rstrip("/"), new_out_dir.rstrip("/")
+    spark = withdrawn.sparkSession
+    out_dir, new_out_dir = out_dir.rstrip("/"), new_out_dir.rstrip("/")
     if Storage(spark, new_out_dir).entries(new_out_dir):
         raise SnapshotConflictError(f"{new_out_dir} is not empty")
     snapshots = {old.path.removeprefix(f"{out_dir}/"): old for old in _finished(spark, out_dir)}

@@ -48,7 +48,9 @@ def refresh_snapshot(
         changed = latest.select(*ids)
         changed = changed.hint(join_strategy(changed))
         named = changed.select(*key)
-        untouched = {n: join_by_key(rows, named, key, "left_anti") for n, rows in earlier.forms.items()}
+        untouched = {
+            n: join_by_key(rows, named, key, "left_anti") for n, rows in earlier.forms.items()
+        }
         rivals = join_by_key(stack_form_tables(earlier.forms), named, key, "left_semi")
         if (quarantine := earlier.quarantine) is not None:
             rivals = rivals.unionByName(rows_in_dispute(quarantine))

@@ -47,7 +47,9 @@ def _distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
 def _spread_seeds(counts: PatternCounts, runs: np.ndarray, k: int, seed: int) -> np.ndarray:
     """K-means++: draw each further center in proportion to its distance from those so far."""
     for salts in np.random.default_rng(seed).integers(0, 1 << 64, (k, len(runs)), np.uint64) | 1:
-        drawn = counts.fold(partial(_race, runs, salts), lambda a, b: np.where(a[:, :1] > b[:, :1], a, b))
+        drawn = counts.fold(
+            partial(_race, runs, salts), lambda a, b: np.where(a[:, :1] > b[:, :1], a, b)
+        )
         if not drawn[:, 0].all():
             break
         runs = np.concatenate([runs, drawn[:, None, 1:]], axis=1)
@@ -55,7 +57,7 @@ def _spread_seeds(counts: PatternCounts, runs: np.ndarray, k: int, seed: int) ->
 
 
 def _race(runs: np.ndarray, salts: np.ndarray, block: Block) -> np.ndarray:
-    """Per run, the speed and features of a block's winner in an exponential race, a weighted draw."""
+    """A weighted draw per run: the speed and features of the winner of an exponential race."""
     winners = []
     for centers, salt in zip(runs, salts, strict=True):
         distance = _distances(block.features, centers).min(axis=1) if len(centers) else 1

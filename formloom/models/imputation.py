@@ -147,7 +147,9 @@ def pool_means(completed: DataFrame, by: Sequence[str], value: str) -> DataFrame
     per_copy = (
         completed.where(F.abs(value) < math.inf)
         .groupBy(*by, COPY)
-        .agg(F.count("*").alias("n"), F.avg(value).alias("mean"), F.var_samp(value).alias("variance"))
+        .agg(
+            F.count("*").alias("n"), F.avg(value).alias("mean"), F.var_samp(value).alias("variance")
+        )
         .where("n > 1")
     )
     between = (1 + 1 / F.count("*")) * F.var_samp("mean")

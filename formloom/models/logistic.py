@@ -44,10 +44,12 @@ def fit_logistic(
     # The outcome and a constant 1 go into a word of their own, ahead of the features.
     leading = (F.col(outcome) == 1).cast("bigint") + 2
     places = [0, 1, *range(WORD_BITS, WORD_BITS + n_features)]
-    counts = PatternCounts(table.dropna(subset=[bits, outcome]), F.array_prepend(bits, leading), places)
+    labelled = table.dropna(subset=[bits, outcome])
+    counts = PatternCounts(labelled, F.array_prepend(bits, leading), places)
     if not counts:
         return None
-    n_ones, *support = counts.fold(lambda block: block.weights @ block.features.astype(int)).tolist()
+    totals = counts.fold(lambda block: block.weights @ block.features.astype(int))
+    n_ones, *support = totals.tolist()
     if n_ones in (0, support[0]):
         return None
     penalty = np.append(0.0, np.full(n_features, ridge))

@@ -22,7 +22,7 @@ _N_STRETCHES = 1024
 
 
 def match_by_age(people: DataFrame, strata: Sequence[str], max_gap: int) -> DataFrame:
-    """Add `partner_id` to people with a `record_id`, `is_case` and a whole `age`, none of them null.
+    """Add `partner_id` to people with a `record_id`, `is_case` and a whole `age`, none null.
 
     Partners agree in the columns `strata` and are at most `max_gap` years apart. Each stratum gets
     as many pairs as possible (`n_pairs`) and, given that, the least `total_age_gap`. A hash of the
@@ -36,7 +36,8 @@ def match_by_age(people: DataFrame, strata: Sequence[str], max_gap: int) -> Data
     schema = f"{counts.schema.toDDL()}, ages array<int>, shares array<long>"
     plan = counts.repartition(spark.sparkContext.defaultParallelism, *strata).groupBy(*strata)
     plan = plan.applyInArrow(
-        lambda stratum: _plan_stratum(stratum, max_gap), f"{schema}, n_pairs long, total_age_gap long"
+        lambda stratum: _plan_stratum(stratum, max_gap),
+        f"{schema}, n_pairs long, total_age_gap long",
     )
     dealt = join_by_key(_ranked(people, cell), materialize(plan, f"{folder}/plan"), cell, "inner")
 

@@ -51,7 +51,9 @@ class PatternCounts:
     def __bool__(self) -> bool:
         return len(self._held) > 0
 
-    def fold(self, summarize: Callable[[Block], np.ndarray], merge: Callable = np.add) -> np.ndarray:
+    def fold(
+        self, summarize: Callable[[Block], np.ndarray], merge: Callable = np.add
+    ) -> np.ndarray:
         """The merged summaries of all blocks. There must be a pattern."""
         unpack = self._unpack
         if self._stored is None:

@@ -38,6 +38,7 @@ def fit_trends(observations: DataFrame, groups: DataFrame, x: str, y: str) -> Da
         "xy - mean_x * y - mean_y * (x - n * mean_x)"
         " - slope * (xx - 2 * mean_x * x + n * mean_x * mean_x)"
     )
+    error = f"sqrt(sum(pow({pull}, 2))) / max(spread)"
     return (
         join_by_key(sums, lines, by)
         .groupBy(by)
@@ -46,6 +47,6 @@ def fit_trends(observations: DataFrame, groups: DataFrame, x: str, y: str) -> Da
             F.expr("sum(n) AS n_observations"),
             F.expr("max(mean_y - slope * mean_x) AS intercept"),
             F.expr("max(slope) AS slope"),
-            F.expr(f"if(count(*) > 1, sqrt(sum(pow({pull}, 2))) / max(spread), NULL) AS slope_std_error"),
+            F.expr(f"if(count(*) > 1, {error}, NULL) AS slope_std_error"),
         )
     )

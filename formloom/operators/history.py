@@ -70,6 +70,7 @@ def _merge_runs(periods: DataFrame, cell: list[str]) -> DataFrame:
         "opens": ~F.lag(end).over(in_order).eqNullSafe(begin),
         "closes": ~F.lead(begin).over(in_order).eqNullSafe(end),
     })
-    run_end = F.when(F.col("closes"), F.col("valid_to")).otherwise(F.lead("valid_to").over(in_order))
+    next_end = F.lead("valid_to").over(in_order)
+    run_end = F.when(F.col("closes"), F.col("valid_to")).otherwise(next_end)
     runs = edges.where("opens OR closes").withColumn("valid_to", run_end).where("opens")
     return runs.select(*cell, "answer", "valid_from", "valid_to")

@@ -35,8 +35,8 @@ def pick_by_key(rows: DataFrame, keys: DataFrame, path: str) -> tuple[DataFrame,
     """Divide wide rows into those that may have one of `keys`, and those that surely don't.
 
     The keys grow with the data, so what is broadcast is a sieve of fixed size with a bit set for
-    each. Only the rows that it catches are joined to the keys' 64-bit hashes, once, and stored below
-    `path` with the outcome. However often the two results are read, no row is shuffled again.
+    each. Only the rows that it catches are joined to the keys' 64-bit hashes, once, and stored
+    below `path` with the outcome. However often the two results are read, no row is shuffled again.
     """
     key_hash = F.xxhash64(*keys.columns).alias("_hash")
     hashes = materialize(keys.select(key_hash).distinct(), f"{path}/hashes")
@@ -46,7 +46,9 @@ def pick_by_key(rows: DataFrame, keys: DataFrame, path: str) -> tuple[DataFrame,
     is_caught = F.zeroifnull("_bits").bitwiseAND(bit) != 0
 
     columns = list(map(quoted, rows.columns))
-    caught = sifted.where(is_caught).join(hashes.withColumn("_picked", F.lit(True)), "_hash", "left")
+    caught = sifted.where(is_caught).join(
+        hashes.withColumn("_picked", F.lit(True)), "_hash", "left"
+    )
     caught = materialize(caught.selectExpr(*columns, "_picked"), f"{path}/caught")
     passed = sifted.where(~is_caught).selectExpr(*columns)
     released = caught.where("_picked IS NULL").drop("_picked")

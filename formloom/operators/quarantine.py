@@ -39,7 +39,7 @@ def set_conflicts_aside(
 def settle_suspects(
     sound: Mapping[str, DataFrame], suspects: DataFrame, forms: Sequence[Form], scratch: str
 ) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Add to form tables the stacked `suspects` that are alone with their key; reject the others."""
+    """Add to form tables the stacked `suspects` that are alone with their key; reject the rest."""
     key = [FORM, *form_key(suspects.columns)]
     rows = materialize(suspects.distinct(), f"{scratch}/suspects")
     disputed = rows.groupBy(*key).count().where("count > 1")

@@ -99,7 +99,8 @@ def missing_answers(export: DataFrame, fields: Sequence[Field], forms: Sequence[
         is_typed = field.name in form.checks
         answered = column(field.name) != "" if is_typed else any_ticked(options)
         shown = shown_when(logic, export.columns) if logic else F.lit(True)
-        problem = "unchecked" if shown is None else F.when(shown, "empty" if is_typed else "no_tick")
+        gap = "empty" if is_typed else "no_tick"
+        problem = "unchecked" if shown is None else F.when(shown, gap)
         is_open = form.holds_row() & ~answered.eqNullSafe(True)
         width = _width(field) + len(form.checks) + len(options)
         gaps.append(Derived(field.name, F.when(is_open, problem), width))

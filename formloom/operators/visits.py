@@ -123,7 +123,9 @@ def scale_scores(
         .groupBy(RECORD, visit_number(schedule).alias("visit_no"))
         .agg(F.expr(f"filter(array({', '.join(points)}), point -> point > 0) AS points"))
         .where(F.size("points") >= min_items)
-        .selectExpr(RECORD, "visit_no", "reduce(points, 0, (a, b) -> a + b) / size(points) AS score")
+        .selectExpr(
+            RECORD, "visit_no", "reduce(points, 0, (a, b) -> a + b) / size(points) AS score"
+        )
     )
 
 

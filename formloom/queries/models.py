@@ -104,7 +104,8 @@ def pool_imputed_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_uninfected_controls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair infected with uninfected adults of the same site and sex, at most five years apart."""
-    answered = Study(spark, data_dir).export().where(any_filled(["infect_yn", "biosex", "age_years"]))
+    export = Study(spark, data_dir).export()
+    answered = export.where(any_filled(["infect_yn", "biosex", "age_years"]))
     age = whole_number(greatest_answer("age_years"), 18, 110)
     people = (
         record_values(answered, ["biosex", "infect_yn"], age=age)

@@ -96,7 +96,9 @@ def refresh_snapshot_core(spark: SparkSession, data_dir: str) -> DataFrame:
     study, out_dir = Study(spark, data_dir), scratch_path(spark, "snapshots")
     release, changes = study.release(), study.table("adult_increments")
     earlier = build_snapshot(spark, ADULT, CURRENT_DT, release, out_dir, on_repeats="quarantine")
-    refresh_snapshot(earlier, changes, release.dictionary, release.event_map, ADULT, NEXT_DT, out_dir)
+    refresh_snapshot(
+        earlier, changes, release.dictionary, release.event_map, ADULT, NEXT_DT, out_dir
+    )
     return select_columns(read_snapshot(spark, ADULT, out_dir, builds_only=True).core, CORE_COLUMNS)
 
 

@@ -34,7 +34,7 @@ def read_delimited(spark: SparkSession, path: str, separator: str = ",") -> Data
 def read_in_order(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
     """Read a dictionary or lookup, whose rows count in the order in which they were written.
 
-    Spreadsheets leave out a row's last cells if they are empty, so short rows are padded with nulls.
+    Spreadsheets leave out a row's last cells if they are empty, so short rows get nulls.
     """
     header = _read_header(spark, path, separator)
     rows = _data_rows(spark, path, separator, header, min_cells=1)

@@ -80,7 +80,7 @@ def read_records(spark: SparkSession, path: str, separator: str) -> DataFrame:
 
 
 class _SplitEnd(NamedTuple):
-    """A split with quotes. If it ends within some, the start of the split where that record began."""
+    """A split with quotes. If it ends within some, `open_since` is that record's first split."""
 
     start: int
     length: int
@@ -187,7 +187,8 @@ def _cut_records(
                 n_records += len(records)
         if crossing and len(pending):
             rest = pa.array([b"\n".join(pending.to_pylist())])
-            yield _pieces(file, start if open_since is None else open_since, _LAST_PLACE, start, rest)
+            begun_in = start if open_since is None else open_since
+            yield _pieces(file, begun_in, _LAST_PLACE, start, rest)
         elif len(pending) and start == n_records == 0:
             raise ValueError(f"the header of {file} does not end within its first {length} bytes")
 

@@ -64,7 +64,7 @@ class Snapshot:
 
     @property
     def is_full_build(self) -> bool:
-        """Whether it is finished, audited and has a core. Where the marker is silent, the core tells."""
+        """Whether it is finished, audited and has a core. A silent marker counts as audited."""
         return self.is_complete and CORE in self._stems and self._marker.get("audited", True)
 
     @property
@@ -111,8 +111,8 @@ class Snapshot:
             return {}
         try:
             noted = json.loads("".join(self._storage.lines(f"{self.path}/{MARKER}")))
-            schemas = noted["schemas"]
-            return noted | {"schemas": {stem: StructType.fromJson(schemas[stem]) for stem in schemas}}
+            schemas = {stem: StructType.fromJson(x) for stem, x in dict(noted["schemas"]).items()}
+            return noted | {"schemas": schemas}
         except (ValueError, KeyError, TypeError):
             logger.info("the marker of %s notes no schemas; reading them from the files", self.path)
             return {}

@@ -97,7 +97,8 @@ def draft_snapshot(
     finished snapshot, there or in `{cohort}/{dt}`, is served until its replacement is finished too.
 
     Raises `SnapshotConflictError` before writing if a draft that is not `audited` would replace a
-    full build without `replace_build`, or if a folder that cohorts share would hide it from readers.
+    full build without `replace_build`, or if a folder that cohorts share would hide it from
+    readers.
     """
     name, out_dir = resolve_cohort(cohort).name, out_dir.rstrip("/")
     folder = snapshot_folder(out_dir, name, dt)

@@ -242,7 +242,9 @@ def test_the_command_line_builds_reuses_and_reports_failures(spark, releases, ou
     assert "has no file for" in printed.err
 
 
-def test_a_build_from_one_file_of_many_splits_leaves_no_scratch(spark, releases, out_dir, configure):
+def test_a_build_from_one_file_of_many_splits_leaves_no_scratch(
+    spark, releases, out_dir, configure
+):
     configure({"spark.sql.files.maxPartitionBytes": "2000"})
     export = next(Path(releases).glob("STUDYAdult*/redcap_data.tsv"))
     export.write_text(EXPORT + "".join(f'{n}\te\t\t\t"{n}\n{n}"\t\t\r\n' for n in range(1000)))
@@ -289,8 +291,14 @@ def test_a_refreshed_build_equals_a_fresh_one(spark, out_dir):
         row("doubled", x="1"),
         *(row("still disputed", y=answer) for answer in "12"),
     ]
-    going = [row("settled", instrument="i", x="2"), row("single again", "e", x="1"), row("moved", x="1")]
-    coming = [row("disputed", instrument="i", y="2"), row("doubled", "e", x="1"), row("moved", x="", y="5")]
+    going = [
+        row("settled", instrument="i", x="2"), row("single again", "e", x="1"), row("moved", x="1")
+    ]
+    coming = [
+        row("disputed", instrument="i", y="2"),
+        row("doubled", "e", x="1"),
+        row("moved", x="", y="5"),
+    ]
     deletes = [gone | {"change_kind": "delete"} for gone in going]
     old, merged = (release_of(spark, staying + rows) for rows in (going, coming))
     earlier = build_snapshot(spark, "adult", DT, old, out_dir, on_repeats="quarantine")
@@ -311,10 +319,14 @@ def test_a_refreshed_build_equals_a_fresh_one(spark, out_dir):
 def test_erasure_reaches_forms_cores_and_quarantines_of_all_layouts(spark, out_dir, tmp_path):
     rows = [row(record, x="1", y=answer) for record in ("gone", "stays") for answer in "12"]
     for _ in range(2):
-        build_snapshot(spark, "adult", DT, release_of(spark, rows), out_dir, on_repeats="quarantine")
+        build_snapshot(
+            spark, "adult", DT, release_of(spark, rows), out_dir, on_repeats="quarantine"
+        )
     export_of(spark, rows).write.parquet(f"{out_dir}/pediatric/1/visits.parquet")
     Path(out_dir, "pediatric/1/snapshot.json").write_text("done")
-    withdrawn, new_dir = text_table(spark, [RECORD], [("gone",), ("gone",), (None,)]), tmp_path / "new"
+    withdrawn, new_dir = text_table(
+        spark, [RECORD], [("gone",), ("gone",), (None,)]
+    ), tmp_path / "new"
 
     report = erase_records(out_dir, withdrawn, str(new_dir))
     assert_rows(report.drop("snapshot"), [(DT, "a", 1, 1, 1), (DT, "b", 0, 0, 0)])

@@ -47,7 +47,9 @@ def test_a_history_has_a_row_per_unbroken_run_of_an_answer(spark):
         (4, 40, "a", "upsert", "overruled"),
         (6, 5, "e", "upsert", "early"),
     ]
-    rows = [row(r, change_id=str(n), saved_at=str(t), change_kind=k, x=x) for n, t, r, k, x in saved]
+    rows = [
+        row(r, change_id=str(n), saved_at=str(t), change_kind=k, x=x) for n, t, r, k, x in saved
+    ]
     changes = export_of(spark, rows * 2).withColumns({
         "change_id": F.col("change_id").cast("bigint"),
         "saved_at": F.timestamp_seconds(F.col("saved_at").cast("bigint")),
@@ -72,7 +74,9 @@ def test_pairs_are_as_many_and_as_close_as_possible():
     draw = random.Random(0)
     for _ in range(300):
         sides = [tuple(sorted(draw.choices(range(20, 45), k=draw.randrange(14)))) for _ in range(2)]
-        (case_ages, cases), (control_ages, controls) = (np.unique(x, return_counts=True) for x in sides)
+        (case_ages, cases), (control_ages, controls) = (
+            np.unique(x, return_counts=True) for x in sides
+        )
         gaps = np.abs(case_ages[:, None] - control_ages)
         pairs = cheapest_pairs(cases, controls, np.where(gaps <= 5, gaps, np.inf))
         assert (pairs.sum(), -(pairs * gaps).sum()) == best_matching(*sides)
@@ -80,7 +84,9 @@ def test_pairs_are_as_many_and_as_close_as_possible():
 
 
 def test_partners_name_each_other_and_an_exact_match_may_have_to_go(spark, tmp_path):
-    people = [("1", "1", "30"), ("2", "1", "35"), ("3", "0", "35"), ("4", "0", "40"), ("5", "0", "46")]
+    people = [
+        ("1", "1", "30"), ("2", "1", "35"), ("3", "0", "35"), ("4", "0", "40"), ("5", "0", "46")
+    ]
     people += [("6", "1", "17"), ("7", "9", "46"), *((f"8{n}", str(n % 2), "70") for n in range(9))]
     rows = [row(f"PT10412-{n}", infect_yn=x, age_years=age, biosex="1") for n, x, age in people]
     rows += [rows[0], row("PT10977-1", infect_yn="1", age_years="46", biosex="1")]
@@ -88,12 +94,16 @@ def test_partners_name_each_other_and_an_exact_match_may_have_to_go(spark, tmp_p
     partners = dict(matched.select(RECORD, "partner_id").collect())
     assert [partners[f"PT10412-{n}"] for n in "125"] == ["PT10412-3", "PT10412-4", None]
     assert sum(partners[other] == one for one, other in partners.items() if other) == 12
-    assert_rows(matched, [("0412", 6, 10)] * 14 + [("0977", 0, 0)], "site", "n_pairs", "total_age_gap")
+    assert_rows(
+        matched, [("0412", 6, 10)] * 14 + [("0977", 0, 0)], "site", "n_pairs", "total_age_gap"
+    )
 
 
 def test_a_trend_and_its_error_by_record(spark, tmp_path):
     def visit(record: str, event: str, answers: str, **cells) -> dict:
-        return row(record, f"{event}_arm_1", **{f"qol_q{n}": x for n, x in enumerate(answers, 1)}, **cells)
+        return row(
+            record, f"{event}_arm_1", **{f"qol_q{n}": x for n, x in enumerate(answers, 1)}, **cells
+        )
 
     rows = [
         visit("a", "baseline", "1111", infect_yn="1"),

@@ -116,7 +116,9 @@ def test_seventy_symptoms_give_the_same_models_wherever_their_counts_lie(spark,
     export = export_of(spark, answer_rows(names, features, "0" * 200), ["infect_yn", "acute_yn"])
     visits = symptom_visits(export, names).selectExpr("*", "bit_get(present[1], 6) AS last")
     assert_rows(visits, [(n,) for n in features.sum(axis=1)], "n_symptoms")
-    assert_rows(prevalence_by_group(export, names), zip(names, features.sum(axis=0)), "symptom", "n_yes")
+    assert_rows(
+        prevalence_by_group(export, names), zip(names, features.sum(axis=0)), "symptom", "n_yes"
+    )
 
     def fit() -> tuple:
         model = logistic.fit_logistic(visits, "present", 70, "last")

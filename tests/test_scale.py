@@ -68,10 +68,14 @@ def test_a_hot_key_is_split_even_if_the_lookup_was_just_aggregated(skewed, confi
 
 
 @pytest.mark.parametrize("sieve_words", [1, 1 << 19], ids=["full sieve", "sparse sieve"])
-def test_picked_rows_are_read_without_a_shuffle(skewed, tmp_path, configure, monkeypatch, sieve_words):
+def test_picked_rows_are_read_without_a_shuffle(
+    skewed, tmp_path, configure, monkeypatch, sieve_words
+):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr("formloom.operators.joins._SIEVE_WORDS", sieve_words)
-    picked, others = pick_by_key(skewed, skewed.where("key < 900").select("key"), str(tmp_path / "k"))
+    picked, others = pick_by_key(
+        skewed, skewed.where("key < 900").select("key"), str(tmp_path / "k")
+    )
     assert (picked.count(), others.count()) == (20_600, 39_400)
     assert not re.search("SortMergeJoin|ShuffledHashJoin", plan_of(picked) + plan_of(others))
 

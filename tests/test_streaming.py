@@ -132,7 +132,9 @@ def test_a_vaccine_batch_reads_only_the_buckets_of_its_records(spark, changes, t
     tracker = VaccineTracker(export, changes.stream, changes.out_dir)
     changes.drain(tracker)
     log = list(tmp_path.glob("out/answers*/**/part-*"))
-    others = [path for path in log if "7" not in pq.ParquetFile(path).read()["record_id"].to_pylist()]
+    others = [
+        path for path in log if "7" not in pq.ParquetFile(path).read()["record_id"].to_pylist()
+    ]
     for path in others:
         path.write_text("made-up damage, which any read of this file would trip over")
     changes.deliver(change(1, "7", "later", vacc_vaccyn="9"))

@@ -26,6 +26,8 @@ ADULTS = [
     row(CAT, ENROLLED, race___1="1", zip_code="2139"),
     row(DAN, "party", vacc_vaccyn=" "),
 ]
+AGES = [(ANN, "30"), (BOB, "40"), (BOB, "34")]
+VACCINE_ANSWERS = [(ANN, "1"), (BOB, "9"), (DAN, " ")]
 FIELDS = [
     ("adult", "vacc_vaccyn", "vaccine_status", "yesno", None),
     ("adult", "age_years", "demographics", "text", None),
@@ -89,7 +91,9 @@ def ask(spark, tmp_path_factory):
         ],
         "pregnancy_export": [],
         "data_dictionary": numbered("line_no", field_columns, FIELDS),
-        "event_map": numbered("line_no", "cohort unique_event_name form", (("adult", *x) for x in DUE)),
+        "event_map": numbered(
+            "line_no", "cohort unique_event_name form", (("adult", *x) for x in DUE)
+        ),
         "zip_lookup": numbered("line_no", "zip state", [("2139", "MA")]),
         "lake_files": [{"file_path": path, "size_bytes": n} for path, n in FILE_SIZES.items()],
         "load_requests": numbered("request_id", "workspace cohort dt recompile", REQUESTS),
@@ -104,7 +108,9 @@ def ask(spark, tmp_path_factory):
 
 def test_release_folders_compare_as_text_and_fall_back_to_the_last(ask):
     latest, march = "STUDYAdult_Data_202512.2", "STUDYAdult_Data_2024.03.1"
-    expected = [(1, latest, False), (2, march, False), (3, march, False), (4, latest, True), (7, None, True)]
+    expected = [
+        (1, latest, False), (2, march, False), (3, march, False), (4, latest, True), (7, None, True)
+    ]
     assert_rows(ask(lake.select_release).drop("cohort"), expected)
 
 
@@ -164,7 +170,7 @@ def test_forms_are_listed_in_dictionary_order(ask):
 def test_only_a_childs_status_keeps_a_stacked_row(ask):
     expected = [
         ("adult", "20240306", ANN, "0", None),
-        *(("adult", "20251206", record, x, None) for record, x in ((ANN, "1"), (BOB, "9"), (DAN, " "))),
+        *(("adult", "20251206", record, x, None) for record, x in VACCINE_ANSWERS),
         ("pediatric", "20251206", "kid 1", None, "0"),
     ]
     columns = "cohort", "dt", RECORD, "vacc_vaccyn", "vaccine_status_complete"
@@ -173,15 +179,17 @@ def test_only_a_childs_status_keeps_a_stacked_row(ask):
 
 def test_long_answers_hold_dictionary_fields_but_no_checkboxes(ask):
     expected = [
-        *((record, "demographics", "text", x) for record, x in ((ANN, "30"), (BOB, "40"), (BOB, "34"))),
-        *((record, "vaccine_status", "yesno", x) for record, x in ((ANN, "1"), (BOB, "9"), (DAN, " "))),
+        *((record, "demographics", "text", x) for record, x in AGES),
+        *((record, "vaccine_status", "yesno", x) for record, x in VACCINE_ANSWERS),
         (ANN, "demographics", "radio", "1"),
     ]
     assert_rows(ask(forms.answers_long), expected, RECORD, FORM, "field_type", "answer")
 
 
 def test_answers_are_laid_out_by_visit(ask):
-    answers = [(ANN, "sym_fog", "2", "0"), (ANN, "sym_cough", "98", None), (BOB, "sym_fog", "1.0", None)]
+    answers = [
+        (ANN, "sym_fog", "2", "0"), (ANN, "sym_cough", "98", None), (BOB, "sym_fog", "1.0", None)
+    ]
     assert_rows(ask(forms.pivot_answers_by_event), [(*given, *[None] * 11) for given in answers])
 
 
@@ -211,7 +219,9 @@ def test_the_codebook_has_unused_and_unlisted_codes(ask):
 
 
 def test_records_per_field_are_counted_by_site_and_overall(ask):
-    counts = ask(quality.approx_records_per_field).where("column_name IN ('sym_fog', 'vacc_vaccyn')")
+    counts = ask(quality.approx_records_per_field).where(
+        "column_name IN ('sym_fog', 'vacc_vaccyn')"
+    )
     expected = [("sym_fog", site, 4, 2) for site in ("0412", None)]
     expected += [("vacc_vaccyn", site, n, n) for site, n in (("0412", 2), ("0977", 1), (None, 3))]
     assert_rows(counts, expected)
@@ -263,6 +273,8 @@ def test_people_change_group_join_and_leave(ask):
 
 def test_an_unreadable_month_is_june_and_an_impossible_day_no_date(ask):
     june = date(2021, 6, 1)
-    expected = [(ANN, BASELINE, june, 10, 1), (ANN, FIRST, june, None, 0), (BOB, BASELINE, None, None, 0)]
+    expected = [
+        (ANN, BASELINE, june, 10, 1), (ANN, FIRST, june, None, 0), (BOB, BASELINE, None, None, 0)
+    ]
     columns = RECORD, EVENT, "index_date", "days_since_index", "n_symptoms"
     assert_rows(ask(followup.analysis_visit_table), expected, *columns)
