@@ -7,7 +7,6 @@ streaming search of `lattice`, so its memory does not grow with a text that has
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 from io import BytesIO
 from itertools import pairwise
 
@@ -21,7 +20,13 @@ from formloom.llm.arrays import binary_array, flat_bytes, flat_lists, list_array
 from formloom.llm.corpus import readable_text
 from formloom.llm.lattice import Lattice
 from formloom.llm.tasks import map_cells
-from formloom.llm.vocabularies import WordMemo, byte_ids, piece_processor, vocabulary_path
+from formloom.llm.vocabularies import (
+    WordMemo,
+    byte_ids,
+    kept_while_in_use,
+    piece_processor,
+    vocabulary_path,
+)
 
 SPACE = "\u2581"
 # Field numbers and values of the model file's format.
@@ -131,7 +136,7 @@ class PieceCodec:
         )
 
 
-@lru_cache(maxsize=1)
+@kept_while_in_use
 def _codec(path: str) -> PieceCodec:
     return PieceCodec(path)
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import gc
 import os
+import threading
 from base64 import b64decode
 from collections.abc import Callable
-from functools import lru_cache, partial
+from functools import lru_cache, partial, wraps
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +19,12 @@ from tokenizers import Tokenizer
 
 from formloom.llm.arrays import portions
 
+T = TypeVar("T")
+
 # How text is split before the merges of the public byte-level vocabularies.
 RANK_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 MEMO_BYTES = 48 << 20
+_IDLE_SECONDS = 20
 _BYTES_PER_CALL = 1 << 16
 _ID_LISTS = pa.list_(pa.int32())
 
@@ -28,6 +34,32 @@ def vocabulary_path(name: str) -> str:
     return name if os.path.dirname(name) else os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def kept_while_in_use(load: Callable[[str], T]) -> Callable[[str], T]:
+    """Cache what is loaded from a path, for as long as tasks keep asking for it.
+
+    A Python worker outlives its job, and the next job needs the memory.
+    """
+    loaded: dict[str, T] = {}
+    timers: dict[str, threading.Timer] = {}
+
+    def release(path: str) -> None:
+        loaded.pop(path, None)
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+
+    @wraps(load)
+    def cached(path: str) -> T:
+        if path in timers:
+            timers[path].cancel()
+        value = loaded[path] = loaded.get(path) or load(path)
+        timers[path] = threading.Timer(_IDLE_SECONDS, release, [path])
+        timers[path].daemon = True
+        timers[path].start()
+        return value
+
+    return cached
+
+
 class WordMemo:
     """The token ids of words. When it is full, the words that were unused longest are forgotten."""
 
@@ -66,7 +98,7 @@ class WordMemo:
             self._idle = self._idle[kept]
 
 
-@lru_cache(maxsize=2)
+@kept_while_in_use
 def word_memo(path: str) -> WordMemo:
     """This worker's memo for a SentencePiece `.model`, `.tiktoken` ranks or a `tokenizers` file.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import zlib
 
 import numpy as np
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 
 from formloom.llm import queries
 from formloom.llm.packing import N_TERMS, Bm25Index, fill_windows, pack_documents
-from formloom.llm.vocabularies import WordMemo, vocabulary_path
+from formloom.llm.vocabularies import WordMemo, kept_while_in_use, vocabulary_path
 from formloom.llm.words import split_words
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, documents, prose
@@ -111,3 +112,12 @@ def test_a_full_memo_forgets_idle_words_and_stays_right():
         words = ["common", *(f"w{batch}-{n}" for n in range(10))]
         assert memo.ids(pa.array(words)).to_pylist() == [list(word.encode()) for word in words]
     assert (asked.count("common"), asked.count("w0-0")) == (1, 2)
+
+
+def test_a_worker_lets_go_of_a_vocabulary_that_it_no_longer_uses(monkeypatch):
+    monkeypatch.setattr("formloom.llm.vocabularies._IDLE_SECONDS", 0.3)
+    load = kept_while_in_use(list)
+    first = load("path")
+    assert load("path") is first
+    time.sleep(1.5)
+    assert load("path") is not first
