@@ -1,7 +1,7 @@
 """Tell each block of a corpus how common its keys are in all blocks together.
 
-Most keys occur once, and need never be joined. A block sends five bytes per distinct key and gets
-one back, so even a key that is in every document costs one entry per block. Keys are shortened on
+Most keys occur once, and need never be joined. A block sends six bytes per distinct key and gets
+two back, so even a key that is in every document costs one entry per block. Keys are shortened on
 the way: a count may be too high, but never too low.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import GroupedData
 from formloom.llm.arrays import binary_array, flat_bytes, mix, runs
 from formloom.llm.tasks import by_part
 
-MANY = 255
+MANY = 4096
 """The count of every key that occurs this often or more."""
 
 
@@ -50,8 +50,9 @@ def take_census(
 
 def corpus_counts(keys: np.ndarray, answers: pa.Table, n_blocks: int) -> np.ndarray:
     """The count in all blocks, up to `MANY`, of each key that this block asked about."""
-    counts = np.empty(len(keys), np.uint8)
-    counts[_route(keys, n_blocks)[0]] = flat_bytes(answers.sort_by("desk")["counts"])[0]
+    counts = np.empty(len(keys), np.uint16)
+    answered, _ = flat_bytes(answers.sort_by("desk")["counts"])
+    counts[_route(keys, n_blocks)[0]] = answered.view(np.uint16)
     return counts
 
 
@@ -67,9 +68,10 @@ def _answer(questions: pa.Table) -> pa.Table:
     counts, lengths = flat_bytes(questions["counts"])
     tags = pa.array(flat_bytes(questions["tags"])[0].view(np.uint32))
     codes = tags.dictionary_encode().indices.to_numpy()
-    totals = binary_array(_saturated(np.bincount(codes, counts))[codes], lengths)
+    totals = _saturated(np.bincount(codes, counts.view(np.uint16)))
+    totals = binary_array(totals[codes], lengths // totals.itemsize)
     return questions.select(["block", "desk"]).append_column("counts", totals)
 
 
 def _saturated(counts: np.ndarray) -> np.ndarray:
-    return np.minimum(counts, MANY).astype(np.uint8)
+    return np.minimum(counts, MANY).astype(np.uint16)

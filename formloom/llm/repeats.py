@@ -3,6 +3,7 @@
 No suffix array can span a corpus, so equal windows are first brought together:
 
 1. The texts are shuffled once, into blocks, and cut into anchored fragments (see `fragments`).
+   Of equal texts only the first is searched, since it holds every window of the others.
 2. A census finds the anchors that two documents share. No other fragment can hold a repeat.
 3. The remaining fragments go to bins by anchor. A crowded anchor is split window by window, and a
    block sends equal fragments once, so no bin grows with the popularity of a passage.
@@ -10,7 +11,7 @@ No suffix array can span a corpus, so equal windows are first brought together:
    window (see `burrows_wheeler`). All but the least document of an interval lose that window.
 5. The spans return to their blocks, which cut them out.
 
-Hashes only decide where bytes are compared, so the result is exact.
+Equal texts are told by SHA-256. All other hashes only decide where bytes are compared.
 """
 
 from __future__ import annotations
@@ -28,8 +29,9 @@ from formloom.llm.burrows_wheeler import bounded_common_prefixes, transform
 from formloom.llm.census import MANY, corpus_counts, take_census
 from formloom.llm.corpus import read_corpus
 from formloom.llm.fragments import Fragments, find_fragments
-from formloom.llm.tasks import by_part, hash_part
+from formloom.llm.tasks import by_part, hash_part, stored
 from formloom.llm.words import hash_words
+from formloom.operators.joins import join_by_key
 
 BLOCK_BYTES = 8 << 20
 _BINS_PER_SHARD = 1024
@@ -60,7 +62,10 @@ def remove_repeats(
     search = _Search(min_bytes, whole_characters, n_blocks)
     block = hash_part(n_blocks, "doc_id")
 
-    blocks = by_part(corpus.texts.withColumn("block", block), "block", n_blocks)
+    texts = corpus.texts.unionByName(
+        _later_copies(corpus.texts, min_bytes), allowMissingColumns=True
+    )
+    blocks = by_part(texts.withColumn("block", block), "block", n_blocks)
     fragments = blocks.cogroup(take_census(blocks, n_blocks, search.count_anchors)).applyInArrow(
         lambda texts, answers: search.shared_fragments(texts, answers),
         "doc_id long, start int, stop int, bin long, content binary",
@@ -76,15 +81,29 @@ def remove_repeats(
     )
 
 
+def _later_copies(texts: DataFrame, min_bytes: int) -> DataFrame:
+    digests = texts.where(F.octet_length("text") >= min_bytes).select(
+        "doc_id", F.unhex(F.sha2("text", 256)).alias("digest")
+    )
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    later = join_by_key(digests, firsts, ["digest"], "inner").where("doc_id > first")
+    return stored(later.select("doc_id"), "copies")
+
+
 class _Block:
-    """The texts of a block as one array of bytes, in order of id."""
+    """The texts of a block as one array of bytes, by id. A row without text marks a later copy."""
 
-    def __init__(self, texts: pa.Table):
-        texts = texts.sort_by("doc_id")
+    def __init__(self, rows: pa.Table):
+        texts = rows.drop_null().sort_by("doc_id")
         self.ids = texts["doc_id"].to_numpy()
+        self.is_copy = np.isin(self.ids, rows["doc_id"].filter(rows["text"].is_null()))
         self.data, self.lengths = flat_bytes(texts["text"])
         self.offsets = offsets_of(self.lengths)
 
+    def fragments(self, window: int) -> Fragments:
+        found = find_fragments(self.data, self.lengths, window)
+        return found.take(~self.is_copy[found.texts])
+
 
 @dataclass(frozen=True)
 class _Search:
@@ -97,7 +116,7 @@ class _Search:
     def count_anchors(self, texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """A block's anchors, and in how many of its documents each occurs."""
         block = _Block(texts)
-        found = find_fragments(block.data, block.lengths, self.window)
+        found = block.fragments(self.window)
         anchors, codes = np.unique(found.anchors, return_inverse=True)
         uses = np.sort(codes * len(block.ids) + found.texts)
         return anchors, np.bincount(uses[runs(uses)[0]] // len(block.ids))
@@ -105,7 +124,7 @@ class _Search:
     def shared_fragments(self, texts: pa.Table, answers: pa.Table) -> pa.Table:
         """A block's fragments that may hold a repeat. Those that surely do have no content."""
         block = _Block(texts)
-        found = find_fragments(block.data, block.lengths, self.window)
+        found = block.fragments(self.window)
         anchors, codes = np.unique(found.anchors, return_inverse=True)
         counts = corpus_counts(anchors, answers, self.n_blocks)
         crowded = anchors[counts == MANY]
@@ -182,6 +201,10 @@ class _Search:
 
     def cut_spans(self, texts: pa.Table, spans: pa.Table) -> pa.Table:
         block = _Block(texts)
+        everything = _span_table(block.ids, np.zeros_like(block.lengths), block.lengths)
+        spans = pa.concat_tables(
+            [spans, everything.filter(block.is_copy)], promote_options="default"
+        )
         owners = np.searchsorted(block.ids, spans["doc_id"].to_numpy())
         starts, stops = (block.offsets[owners] + spans[end].to_numpy() for end in ("start", "stop"))
         if self.whole_characters:

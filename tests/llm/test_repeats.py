@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 
 from formloom.llm import queries
 from formloom.llm.burrows_wheeler import bounded_common_prefixes, transform
+from formloom.llm.census import MANY
 from formloom.llm.fragments import find_fragments
 from formloom.llm.repeats import remove_repeats
 from tests.llm import support
@@ -64,7 +65,7 @@ def test_spans_equal_those_of_all_windows(spark, width):
     draw = random.Random(0)
     texts = [
         *ODD_TEXTS * 2,
-        *(f"{prose(seed % 9, seed)} {passage} {prose(seed % 7, -seed)}" for seed in range(400)),
+        *(f"{prose(seed % 9, seed)} {passage} {prose(seed % 7, -seed)}" for seed in range(MANY)),
         *(passage[draw.randrange(200) :][: draw.randrange(40, 90)] for _ in range(60)),
         *("".join(draw.choices("ab", [9, 1], k=300)) for _ in range(40)),
         *[fifty[:49], fifty[:25], fifty[25:], f"<{fifty}>", fifty, prose(30, 2) * 3],
@@ -73,7 +74,7 @@ def test_spans_equal_those_of_all_windows(spark, width):
     draw.shuffle(texts)
     corpus = dict(enumerate(texts, start=-5))
     table = documents(spark, support.with_odd_ids(corpus))
-    cut = remove_repeats(table, width, whole_characters=False, block_bytes=150_000)
+    cut = remove_repeats(table, width, whole_characters=False, block_bytes=700_000)
     assert by_id(cut, "doc_id", "n_bytes", "spans", "remainder") == all_windows(corpus, width)
 
 
@@ -91,7 +92,7 @@ def test_the_report_equals_all_windows_and_shuffles_texts_once(spark):
     }
     report = queries.repeated_passages(spark, data_dir("sf0.001"))
     assert set(map(tuple, report.collect())) == expected
-    assert plan_of(report).count("FileScan") == 1
+    assert plan_of(report).count("text:string") == 1
 
 
 def test_no_documents_give_no_rows(spark):
