@@ -29,6 +29,7 @@ from formloom.plans.layout import (
     release_prefix,
     role_patterns,
 )
+from formloom.sources.scratch import materialize, scratch_path
 
 _COHORT_NAMES = [cohort.name for cohort in COHORTS]
 _ANY_COHORT = "|".join(_COHORT_NAMES)
@@ -241,12 +242,25 @@ def snapshot_datasets(files: DataFrame) -> DataFrame:
     )
 
 
+def _outline(files: DataFrame, study: str) -> DataFrame:
+    """A short listing with the same folders, release files and markers. Other names are '-'."""
+    path = F.col("file_path")
+    folders = (f"{_SNAPSHOT_FOLDER}/", _COHORT_FOLDER, r"\A[^/]*/(?:[^/]*/)?")
+    folder = F.regexp_extract(path, "|".join(folders), 0)
+    is_marker = (path == F.concat("folder", F.lit(MARKER))) & (F.col("size_bytes") > 0)
+    matters = F.greatest(is_marker, *(has_role(role, study) for role in ROLES))
+    name = F.when(matters, F.substring_index(path, "/", -1)).otherwise("-")
+    outline = files.withColumn("folder", folder).select(F.concat("folder", name).alias("file_path"))
+    return outline.distinct().withColumn("size_bytes", F.lit(1))
+
+
 def plan_requests(requests: DataFrame, files: DataFrame, study: str = DEFAULT_STUDY) -> DataFrame:
     """The `decision` for each request, and the `folder_path` that it would read.
 
     It is the first that applies of 'unknown_cohort', 'bad_date', 'load' (a finished snapshot),
-    'build' (a release with all its files) and 'missing_files'.
+    'build' (a release with all its files) and 'missing_files'. The listing is scanned once.
     """
+    files = materialize(_outline(files, study), scratch_path(files.sparkSession, "outline"))
     totals = _role_totals(files, study)
     folders = totals.where("NOT is_workspace").select("folder", "is_complete")
     workspaces = totals.where("is_workspace").select(

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formloom.functions.cells import any_filled
+from formloom.functions.cells import any_filled, column
 from formloom.functions.recodes import study_group
 from formloom.functions.values import non_empty
 from formloom.names import BASELINE, EVENT, RECORD
@@ -27,6 +27,15 @@ def greatest_answer(field: str, at_event: str | None = None) -> Column:
     return F.max(answer if at_event is None else F.when(F.col(EVENT) == at_event, answer))
 
 
+def answering_rows(export: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The rows that answer one of `fields`, and an empty row for every record.
+
+    A maximum of texts has to sort its rows, and in a sparse export nearly all of them say nothing.
+    """
+    answered = export.where(any_filled(fields)).select(RECORD, EVENT, *map(column, fields))
+    return answered.unionByName(export.select(RECORD).distinct(), allowMissingColumns=True)
+
+
 def record_values(rows: DataFrame, fields: Sequence[str] = (), **aggregates: Column) -> DataFrame:
     """One row per record: its greatest answer to each field, and any named aggregates."""
     named = {field: greatest_answer(field) for field in fields} | aggregates

@@ -11,7 +11,9 @@ from formloom.names import BASELINE, RECORD, REFUSED
 from formloom.operators.geography import add_region
 from formloom.operators.joins import join_by_key
 from formloom.operators.people import (
+    STUDY_GROUP_FIELDS,
     VACCINE_FIELD,
+    answering_rows,
     greatest_answer,
     record_groups,
     record_values,
@@ -28,8 +30,9 @@ _VACCINE_UNKNOWN = ("9", "10", REFUSED)
 
 def baseline_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, age, sex and smoking of each study group, and of the cohort 'Overall'."""
+    fields = [*STUDY_GROUP_FIELDS, "age_years", "biosex", "never_smoked"]
     people = record_groups(
-        Study(spark, data_dir).export(),
+        answering_rows(Study(spark, data_dir).export(), fields),
         age=whole_number(greatest_answer("age_years"), 18, 110),
         sex=greatest_answer("biosex"),
         never_smoked=greatest_answer("never_smoked"),
@@ -58,7 +61,8 @@ def vaccination_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline vaccination per Census division, among those whose status is known."""
     study = Study(spark, data_dir)
     vaccinated = binarize(greatest_answer(VACCINE_FIELD, BASELINE), ["1"], _VACCINE_UNKNOWN)
-    people = record_values(study.export(), ["zip_code"], vaccinated=vaccinated)
+    answers = answering_rows(study.export(), ["zip_code", VACCINE_FIELD])
+    people = record_values(answers, ["zip_code"], vaccinated=vaccinated)
     return (
         add_region(people, "zip_code", study.table("zip_lookup"))
         .groupBy("region")
@@ -80,7 +84,8 @@ def children_with_caregivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each child with the study group of their caregiver, and their number of enrolled siblings."""
     study, link = Study(spark, data_dir), "caregiver_record_id"
     children = record_values(study.export(PEDIATRIC), ["infect_yn", link])
-    adults = record_groups(study.export()).withColumnRenamed(RECORD, link)
+    adults = record_groups(answering_rows(study.export(), STUDY_GROUP_FIELDS))
+    adults = adults.withColumnRenamed(RECORD, link)
     families = children.groupBy(link).agg((F.count("*") - 1).alias("n_siblings")).join(adults, link)
     return join_by_key(children, families, [link]).select(
         *children.columns,
@@ -93,8 +98,9 @@ def children_with_caregivers(spark: SparkSession, data_dir: str) -> DataFrame:
 def study_group_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many people changed study group, joined or left between the two adult releases."""
     study = Study(spark, data_dir)
+    fields, vaccine = [*STUDY_GROUP_FIELDS, VACCINE_FIELD], greatest_answer(VACCINE_FIELD, BASELINE)
     old, new = (
-        record_groups(export, vaccine=greatest_answer(VACCINE_FIELD, BASELINE))
+        record_groups(answering_rows(export, fields), vaccine=vaccine)
         .fillna("Unknown", "study_grp")
         .toDF(RECORD, f"{side}_group", f"{side}_vaccine")
         for side, export in (("old", study.prior_export()), ("new", study.export()))
