@@ -66,6 +66,26 @@ def decode_pieces(
     return rows.withColumn(target, F.make_valid_utf8(content.cast("string")))
 
 
+def encode_and_verify(rows: DataFrame, model: str) -> DataFrame:
+    """Like `encode_pieces`, and add `restored`: whether decoding the `ids` gives the `text` back.
+
+    Both steps run in one Python worker, where chaining the two operators would take two per task.
+    """
+    path = vocabulary_path(model)
+
+    def round_trip(texts: pa.Array) -> pa.StructArray:
+        ids = _codec(path).encode(texts)
+        restored = pc.equal(_codec(path).decode(ids), texts.cast(pa.binary()))
+        return pa.StructArray.from_arrays([ids, restored], ["ids", "restored"])
+
+    both = map_cells(
+        rows.sparkSession, readable_text(), round_trip, "ids array<int>, restored boolean"
+    )
+    return rows.withColumn("ids", both).withColumns(
+        {"ids": F.col("ids.ids"), "restored": F.col("ids.restored")}
+    )
+
+
 class PieceCodec:
     """A unigram or BPE model, applied to batches."""
 

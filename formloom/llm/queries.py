@@ -15,7 +15,7 @@ from formloom.llm.classifier import fit_quality_classifier
 from formloom.llm.fertility import apply_quality_rules
 from formloom.llm.minhash import near_duplicates
 from formloom.llm.packing import pack_documents
-from formloom.llm.pieces import decode_pieces, encode_pieces
+from formloom.llm.pieces import encode_and_verify
 from formloom.llm.range_join import similar_vectors
 from formloom.llm.repeats import remove_repeats
 from formloom.llm.sharding import assign_shards
@@ -105,10 +105,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them restores its text."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    restored = decode_pieces(encode_pieces(documents, PIECE_MODEL), PIECE_MODEL, target="decoded")
-    return restored.selectExpr(
-        "doc_id", "ids", "bigint(size(ids)) AS n_ids", "decoded = coalesce(text, '') AS restored"
-    )
+    encoded = encode_and_verify(documents, PIECE_MODEL)
+    return encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_ids", "restored")
 
 
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:

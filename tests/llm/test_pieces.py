@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from formloom.llm import queries
 from formloom.llm.lattice import Lattice
-from formloom.llm.pieces import PieceCodec, decode_pieces, encode_pieces
+from formloom.llm.pieces import PieceCodec, decode_pieces, encode_and_verify, encode_pieces
 from formloom.llm.queries import PIECE_MODEL
 from formloom.llm.vocabularies import piece_processor, vocabulary_path
 from tests.llm import support
@@ -88,6 +88,11 @@ def test_odd_ids_decode_to_something(spark, model):
     assert texts == ["", "", "Hi there", "�", "a" + " ⁇ " * 3]
 
 
+def test_verification_finds_the_one_character_that_the_format_loses(spark):
+    verified = encode_and_verify(documents(spark, enumerate(["a▁b", *ODD_TEXTS])), PIECE_MODEL)
+    assert [row.doc_id for row in verified.collect() if not row.restored] == [0]
+
+
 def test_the_report_equals_the_library(spark, model):
     report = queries.piece_round_trip(spark, data_dir("sf0.001"))
     expected = {
