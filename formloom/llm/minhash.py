@@ -37,7 +37,9 @@ _KEYS_PER_BLOCK = 1 << 20
 _ROWS_PER_TASK = 1 << 15
 _SHINGLES_PER_BLOCK = 1 << 20
 _PAIRS_AT_ONCE = 1 << 14
-_CHEAP_PAIRS_PER_MEMBER = 8
+# Another attempt with leaders costs a member about as much as comparing this many signatures.
+_CHEAP_PAIRS_PER_MEMBER = 256
+_PROPOSALS = "meeting long, doc_id long, partners array<long>"
 
 
 def near_duplicates(
@@ -65,48 +67,49 @@ def near_duplicates(
         copies = stored(copies.where("doc_id > first").select("doc_id", "first"), "copies", folder)
         originals = signed.where("n_shingles > 0").join(copies, "doc_id", "left_anti")
 
-        join = _HammingJoin(corpus.texts, signed, matcher, part_rows, folder)
-        roots = join.connect(join.shared_keys(originals, corpus.n_documents), copies)
+        members = stored(_shared_keys(originals, corpus.n_documents, index), "members", folder)
+        involved = signed.join(members.select("doc_id").distinct(), "doc_id").drop("digest")
+        involved = stored(involved.join(corpus.texts, "doc_id"), "involved", folder)
+        roots = _HammingJoin(involved, matcher, part_rows, folder).connect(members, copies)
         classes = signed.join(roots, "doc_id", "left").select(
             "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")
         )
-        return stored(classes, "near-duplicates").withColumn("kept", F.expr("doc_id = component_id"))
+        classes = stored(classes, "near-duplicates")
+    return classes.withColumn("kept", F.expr("doc_id = component_id"))
+
+
+def _shared_keys(originals: DataFrame, n_documents: int, index: HammingIndex) -> DataFrame:
+    """The members of all buckets but those that surely hold one document only."""
+    n_blocks = parts_for(n_documents * len(index.probes()), _KEYS_PER_BLOCK)
+    dealt = originals.select("doc_id", "signature", hash_part(n_blocks, "doc_id").alias("block"))
+    blocks = by_part(dealt, "block", n_blocks)
+
+    def count_keys(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(index.keys(_signatures(block)), return_counts=True)
+
+    def shared(block: pa.Table, answers: pa.Table) -> pa.Table:
+        keys = index.keys(_signatures(block))
+        distinct, codes = np.unique(keys, return_inverse=True)
+        is_shared = corpus_counts(distinct, answers, n_blocks)[codes.reshape(keys.shape)] > 1
+        ids = block["doc_id"].take(np.nonzero(is_shared)[0])
+        return pa.table({"key": keys[is_shared].view(np.int64), "doc_id": ids})
+
+    census = take_census(blocks, n_blocks, count_keys)
+    return blocks.cogroup(census).applyInArrow(shared, "key long, doc_id long")
 
 
 @dataclass(frozen=True)
 class _HammingJoin:
-    """The Spark side of the join. `members` are rows of `key` and `doc_id`."""
+    """The join of bucket members (`key`, `doc_id`). `involved` has their signatures and texts."""
 
-    texts: DataFrame
-    signed: DataFrame
+    involved: DataFrame
     matcher: _Matcher
     part_rows: int
     folder: str
 
-    def shared_keys(self, originals: DataFrame, n_documents: int) -> DataFrame:
-        """The members of all buckets but those that surely hold one document only."""
-        index = self.matcher.index
-        n_blocks = parts_for(n_documents * len(index.probes()), _KEYS_PER_BLOCK)
-        dealt = originals.select("doc_id", "signature", hash_part(n_blocks, "doc_id").alias("block"))
-        blocks = by_part(dealt, "block", n_blocks)
-
-        def count_keys(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-            return np.unique(index.keys(_signatures(block)), return_counts=True)
-
-        def shared(block: pa.Table, answers: pa.Table) -> pa.Table:
-            keys = index.keys(_signatures(block))
-            distinct, codes = np.unique(keys, return_inverse=True)
-            is_shared = corpus_counts(distinct, answers, n_blocks)[codes.reshape(keys.shape)] > 1
-            ids = block["doc_id"].take(np.nonzero(is_shared)[0])
-            return pa.table({"key": keys[is_shared].view(np.int64), "doc_id": ids})
-
-        census = take_census(blocks, n_blocks, count_keys)
-        members = blocks.cogroup(census).applyInArrow(shared, "key long, doc_id long")
-        return stored(members, "members", self.folder)
-
     def connect(self, members: DataFrame, links: DataFrame) -> DataFrame:
         """The `root` of each `doc_id` that is connected to a smaller one."""
-        n_blocks = self._text_blocks(members)
+        n_blocks = self._text_blocks()
         members, pairs_before = members.withColumn("root", F.col("doc_id")), float("inf")
         for attempt in count():
             proposed = self._pairs_with_leaders(members, attempt, n_blocks)
@@ -122,10 +125,9 @@ class _HammingJoin:
         links = links.union(self._confirmed(proposed, "last-links"))
         return components(links).toDF("doc_id", "root")
 
-    def _text_blocks(self, members: DataFrame) -> int:
+    def _text_blocks(self) -> int:
         """In how many blocks the members' texts are confirmed, two blocks at a time."""
-        involved = self.signed.join(members.select("doc_id").distinct(), "doc_id")
-        n_documents, n_shingles = involved.agg(F.count("*"), F.sum("n_shingles")).first()
+        n_documents, n_shingles = self.involved.agg(F.count("*"), F.sum("n_shingles")).first()
         by_rows = parts_for(n_documents, 4 * self.part_rows)
         return max(by_rows, parts_for(n_shingles, _SHINGLES_PER_BLOCK))
 
@@ -137,21 +139,21 @@ class _HammingJoin:
         )
         led = join_by_key(members, leaders, ["key"], "inner").where("root <> leader_root")
         votes = led.groupBy("doc_id").agg(F.mode("leader", deterministic=True).alias("leader"))
-        signatures = self.signed.select("doc_id", "signature")
-        pairs = join_by_key(
-            votes.join(signatures, "doc_id"), signatures.toDF("leader", "other"), ["leader"], "inner"
-        )
+        signatures = self.involved.select("doc_id", "signature")
+        pairs = votes.join(signatures, "doc_id")
+        pairs = join_by_key(pairs, signatures.toDF("leader", "other"), ["leader"], "inner")
         distance = "size(filter(zip_with(signature, other, (a, b) -> a <> b), differs -> differs))"
-        near = pairs.where(F.expr(distance) <= self.matcher.index.radius).select("doc_id", "leader")
+        near = pairs.where(F.expr(distance) <= self.matcher.index.radius)
 
         def propose(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
             return _proposals(*(ids.to_numpy() for ids in batch.columns), n_blocks).to_batches()
 
-        return map_batches(near, propose, _PROPOSALS)
+        return map_batches(near.select("doc_id", "leader"), propose, _PROPOSALS)
 
     def _unsettled(self, members: DataFrame, roots: DataFrame, name: str) -> DataFrame:
         """Members of buckets with several components. The largest is the guest of the others."""
-        members = members.select("key", "doc_id").join(roots.toDF("doc_id", "root"), "doc_id", "left")
+        roots = roots.toDF("doc_id", "root")
+        members = members.select("key", "doc_id").join(roots, "doc_id", "left")
         members = members.withColumn("root", F.coalesce("root", "doc_id"))
         buckets = members.groupBy("key", "root").count().groupBy("key").agg(
             F.max(F.struct("count", "root"))["root"].alias("largest"),
@@ -165,7 +167,7 @@ class _HammingJoin:
     def _pairs_between_components(
         self, members: DataFrame, n_rows: int, n_blocks: int
     ) -> DataFrame:
-        signed = members.join(self.signed.select("doc_id", "n_shingles", "signature"), "doc_id")
+        signed = members.join(self.involved.select("doc_id", "n_shingles", "signature"), "doc_id")
         tiles = deal_into_tiles(signed, "doc_id", self.part_rows)
         n_tasks, matcher = parts_for(n_rows, _ROWS_PER_TASK), self.matcher
         tiles = tiles.withColumn("task", hash_part(n_tasks, "key", "low", "high"))
@@ -179,14 +181,11 @@ class _HammingJoin:
             F.flatten(F.collect_list("partners")).alias("partners")
         )
         matcher = self.matcher
-        meetings = wanted.join(self.texts, "doc_id").groupBy("meeting")
+        meetings = wanted.join(self.involved.select("doc_id", "text"), "doc_id").groupBy("meeting")
         links = meetings.applyInArrow(lambda rows: matcher.confirm(rows), "one long, other long")
         return stored(links, name, self.folder)
 
 
-_PROPOSALS = "meeting long, doc_id long, partners array<long>"
-
-
 def _proposals(one: np.ndarray, other: np.ndarray, n_blocks: int) -> pa.Table:
     """Pairs as a row per document and meeting of two blocks, so a text travels once to each."""
     blocks = np.sort((mix(np.stack([one, other])) % n_blocks).astype(np.int64), axis=0)

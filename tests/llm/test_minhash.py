@@ -41,7 +41,9 @@ def edited(text: str, n_edits: int, seed: int) -> str:
     return " ".join(words)
 
 
-def test_classes_equal_those_of_all_pairs(spark):
+def test_classes_equal_those_of_all_pairs(spark, monkeypatch):
+    # Makes even this small corpus go through several attempts with leaders.
+    monkeypatch.setattr("formloom.llm.minhash._CHEAP_PAIRS_PER_MEMBER", 0)
     base, chain, long = prose(150, 1), prose(400, 2).split(), prose(60_000, 3)
     tie = prose(13, 4).split()
     texts = [
