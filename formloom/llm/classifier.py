@@ -26,6 +26,8 @@ from formloom.llm.words import split_words, word_buckets
 
 N_BUCKETS, WIDTH, N_SPIKES = 1 << 15, 64, 4
 N_FEATURES = 3 * WIDTH + 3
+# Each pooled vector weighs as much as one of the single features, which it would otherwise drown.
+_EMPHASIS = np.repeat([WIDTH**-0.5, 1.0], [3 * WIDTH, 3])
 MAX_EXAMPLES = 20_000
 
 
@@ -81,7 +83,7 @@ def fit_quality_classifier(
     features = map_cells(spark, F.col("text"), pooled, "array<float>").alias("features")
     table = examples.select("doc_id", "label", features).toArrow().sort_by("doc_id")
     matrix = flat_lists(table["features"])[0].reshape(-1, N_FEATURES)
-    return QualityClassifier(contexts, fit_network(matrix, table["label"].to_numpy()))
+    return QualityClassifier(contexts, fit_network(matrix, table["label"].to_numpy(), _EMPHASIS))
 
 
 def context_vectors(texts: DataFrame) -> np.ndarray:

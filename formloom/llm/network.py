@@ -28,10 +28,13 @@ class Network:
         return _logistic(self.logits(features) / self.temperature)
 
 
-def fit_network(features: np.ndarray, labels: np.ndarray, seed: int = 0) -> Network:
+def fit_network(
+    features: np.ndarray, labels: np.ndarray, emphasis: np.ndarray | float = 1.0, seed: int = 0
+) -> Network:
     """Train with Adam on four fifths of the rows, and choose the temperature on the others.
 
-    Without rows, every probability is one half.
+    Each feature is scaled to a spread of its `emphasis`. Without rows, every probability is one
+    half.
     """
     random = np.random.default_rng(seed)
     n_rows, width = features.shape
@@ -41,7 +44,8 @@ def fit_network(features: np.ndarray, labels: np.ndarray, seed: int = 0) -> Netw
         return Network(np.zeros(width), np.ones(width), weights)
     calibration, training = np.split(random.permutation(n_rows), [int(n_rows * _CALIBRATION_SHARE)])
     spread = features[training].std(axis=0)
-    network = Network(features[training].mean(axis=0), np.where(spread > 1e-6, spread, 1), weights)
+    scale = np.where(spread > 1e-6, spread, 1) / emphasis
+    network = Network(features[training].mean(axis=0), scale, weights)
 
     moments = [np.zeros((2, *values.shape)) for values in weights]
     for step in range(1, _STEPS + 1):

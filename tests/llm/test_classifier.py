@@ -27,8 +27,8 @@ def test_held_out_labels_are_predicted_and_calibrated(spark):
     known = [(*scores[x["doc_id"]], x["quality"]) for x in support.stored_rows("labels", "sf0.1")]
     _, score, predicted, truth = np.array([row for row in known if row[0]]).T
     assert len(scores) == 10_000 and (predicted == (score >= 0.3)).all()
-    assert (predicted == truth).mean() > 0.93
-    assert ((score - truth) ** 2).mean() < truth.var() / 2
+    assert (predicted == truth).mean() > 0.99
+    assert ((score - truth) ** 2).mean() < truth.var() / 10
     assert score.mean() == pytest.approx(truth.mean(), abs=0.02)
 
 
