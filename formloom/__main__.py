@@ -7,7 +7,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from formloom.errors import IncompleteReleaseError, RepeatedKeyError
+from formloom.errors import IncompleteReleaseError, RepeatedKeyError, SnapshotConflictError
 from formloom.jobs.build import load_cohort
 from formloom.plans.cohorts import COHORT_BY_ALIAS
 from formloom.plans.layout import DEFAULT_STUDY, check_date
@@ -37,7 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             on_repeats=options.on_repeats,
             study=options.study,
         )
-    except (IncompleteReleaseError, RepeatedKeyError) as error:
+    except (IncompleteReleaseError, RepeatedKeyError, SnapshotConflictError) as error:
         print(f"formloom: {error}", file=sys.stderr)
         return 1
     outcome = "built" if snapshot.was_built else "found"
