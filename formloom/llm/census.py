@@ -3,6 +3,9 @@
 Most keys occur once, and need never be joined. A block sends six bytes per distinct key and gets
 two back, so even a key that is in every document costs one entry per block. Keys are shortened on
 the way: a count may be too high, but never too low.
+
+Keys travel in one row per block and counting desk. Once there are about as many blocks as a block
+has keys, a row holds a single key, and the census costs as much as a plain grouping by key.
 """
 
 from __future__ import annotations

@@ -16,6 +16,8 @@ from formloom.sources.scratch import scratch_path
 from formloom.sources.storage import literal_path
 
 PORTION_BYTES = 4 << 20
+# Spark tracks a block per map and reduce task, so a shuffle cannot have millions of either.
+MAX_TASKS = 1 << 16
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
 _PAGE_CELLS = 1 << 12
 
@@ -39,9 +41,12 @@ def hash_part(n_parts: int | Column, *columns: str | Column) -> Column:
 
 
 def by_part(table: DataFrame, column: str, n_parts: int) -> GroupedData:
-    """Group by a part number, with a task per part whatever the session's shuffle setting."""
+    """Group by a part number, with as many tasks as parts whatever the session's shuffle setting.
+
+    Beyond `MAX_TASKS`, a task takes several parts one after the other, so it needs no more memory.
+    """
     ship_library(table.sparkSession)
-    return table.repartition(n_parts, column).groupBy(column)
+    return table.repartition(min(n_parts, MAX_TASKS), column).groupBy(column)
 
 
 def map_batches(
