@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from formloom.errors import IncompleteReleaseError, RepeatedKeyError, SnapshotConflictError
 from formloom.jobs.build import load_cohort
 from formloom.plans.cohorts import COHORT_BY_ALIAS
-from formloom.plans.layout import DEFAULT_STUDY, check_date
+from formloom.plans.layout import DEFAULT_RELEASES, DEFAULT_SNAPSHOTS, DEFAULT_STUDY, check_date
 from formloom.session import start_session
 
 
@@ -18,8 +18,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="formloom", description=__doc__)
     parser.add_argument("cohort", type=str.lower, choices=COHORT_BY_ALIAS)
     parser.add_argument("dt", type=check_date, help="the date of the snapshot, as YYYYMMDD")
-    parser.add_argument("--releases", required=True, help="the folder with the release folders")
-    parser.add_argument("--snapshots", required=True, help="the folder to write the snapshot in")
+    parser.add_argument("--releases", default=DEFAULT_RELEASES, help="where the releases lie")
+    parser.add_argument("--snapshots", default=DEFAULT_SNAPSHOTS, help="where the snapshots go")
     parser.add_argument("--study", default=DEFAULT_STUDY, help="how the release's names start")
     parser.add_argument("--recompile", action="store_true", help="replace a finished snapshot")
     parser.add_argument("--on-repeats", choices=("fail", "quarantine"), default="fail")

@@ -17,7 +17,13 @@ from formloom.operators.quarantine import rows_of_repeated_records, set_conflict
 from formloom.operators.tables import blanks_to_null, empty_table, select_columns
 from formloom.plans.cohorts import Cohort, resolve_cohort
 from formloom.plans.forms import Form, used_columns
-from formloom.plans.layout import CORE, DEFAULT_STUDY, check_date
+from formloom.plans.layout import (
+    CORE,
+    DEFAULT_RELEASES,
+    DEFAULT_SNAPSHOTS,
+    DEFAULT_STUDY,
+    check_date,
+)
 from formloom.sources.releases import Release, open_release
 from formloom.sources.scratch import materialize, scratch_folder, scratch_path
 from formloom.sources.snapshots import Snapshot, read_snapshot
@@ -32,8 +38,8 @@ def load_cohort(
     spark: SparkSession,
     cohort: Cohort | str,
     dt: str,
-    release: Release | str,
-    out_dir: str,
+    release: Release | str = DEFAULT_RELEASES,
+    out_dir: str = DEFAULT_SNAPSHOTS,
     *,
     recompile: bool = False,
     on_repeats: OnRepeats = "fail",
@@ -58,8 +64,8 @@ def build_snapshot(
     spark: SparkSession,
     cohort: Cohort | str,
     dt: str,
-    release: Release | str,
-    out_dir: str,
+    release: Release | str = DEFAULT_RELEASES,
+    out_dir: str = DEFAULT_SNAPSHOTS,
     *,
     on_repeats: OnRepeats = "fail",
     study: str = DEFAULT_STUDY,

@@ -17,6 +17,10 @@ DATASET_SUFFIX = ".parquet"
 QUARANTINE = "quarantine/rejected_rows.parquet"
 SUPERSEDED_AREA = "_superseded"
 
+# A workspace's usual folders, below the working directory of Spark's default file system.
+DEFAULT_RELEASES = "project-files"
+DEFAULT_SNAPSHOTS = f"{DEFAULT_RELEASES}/{SNAPSHOT_AREA}"
+
 DATE_PATTERN = "[0-9]{8}"
 
 

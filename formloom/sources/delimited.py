@@ -8,6 +8,7 @@ become null. Files of every size are read in the same way; see `records`.
 from __future__ import annotations
 
 import csv
+import logging
 from collections import Counter
 from contextlib import closing
 
@@ -19,6 +20,8 @@ from formloom.functions.delimited import BYTE_ORDER_MARK, split_cells
 from formloom.sources.records import read_records
 from formloom.sources.storage import Storage
 
+logger = logging.getLogger(__name__)
+
 _ORDER = ("file", "split", "place")
 
 
@@ -34,10 +37,13 @@ def read_delimited(spark: SparkSession, path: str, separator: str = ",") -> Data
 def read_in_order(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
     """Read a dictionary or lookup, whose rows count in the order in which they were written.
 
-    Spreadsheets leave out a row's last cells if they are empty, so short rows get nulls.
+    Spreadsheets leave out a row's last cells if they are empty, so short rows get nulls. A file
+    that was cut off looks the same, which is why they are counted in a warning.
     """
     header = _read_header(spark, path, separator)
     rows = _data_rows(spark, path, separator, header, min_cells=1)
+    if n_short := rows.where(F.size("cells") < len(header)).count():
+        logger.warning("padding %d short row(s) of %s with nulls", n_short, path)
     return _as_columns(rows.coalesce(1).sortWithinPartitions(*_ORDER), header)
 
 

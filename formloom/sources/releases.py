@@ -15,6 +15,7 @@ from formloom.plans.dictionary import normalize_dictionary, read_fields
 from formloom.plans.forms import Form, plan_forms
 from formloom.plans.layout import (
     DATASET_SUFFIX,
+    DEFAULT_RELEASES,
     DEFAULT_STUDY,
     ROLES,
     SEPARATORS,
@@ -53,7 +54,7 @@ def open_release(
     spark: SparkSession,
     cohort: Cohort | str,
     dt: str,
-    base_dir: str,
+    base_dir: str = DEFAULT_RELEASES,
     *,
     study: str = DEFAULT_STUDY,
 ) -> Release:

@@ -22,6 +22,7 @@ from formloom.plans.cohorts import Cohort, resolve_cohort
 from formloom.plans.layout import (
     CORE,
     DATASET_SUFFIX,
+    DEFAULT_SNAPSHOTS,
     FORM_PREFIX,
     MARKER,
     QUARANTINE,
@@ -132,7 +133,7 @@ class _Candidate(NamedTuple):
 def read_snapshot(
     spark: SparkSession,
     cohort: Cohort | str,
-    out_dir: str,
+    out_dir: str = DEFAULT_SNAPSHOTS,
     dt: str | None = None,
     *,
     complete_only: bool = False,

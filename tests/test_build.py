@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import subprocess
+import sys
 from dataclasses import replace
 from pathlib import Path
 
@@ -242,6 +246,21 @@ def test_the_command_line_builds_reuses_and_reports_failures(spark, releases, ou
     assert "has no file for" in printed.err
 
 
+def test_in_a_workspace_a_cohort_and_a_date_are_enough(spark, releases, tmp_path):
+    shutil.copytree(releases, tmp_path / "project-files")
+    # A running session cannot change its working directory, so this needs a process of its own.
+    done = subprocess.run(
+        [sys.executable, "-m", "formloom", "adult", DT],
+        cwd=tmp_path,
+        env=os.environ | {"PYTHONPATH": str(Path(__file__).parents[1])},
+        capture_output=True,
+        text=True,
+        timeout=300,
+    )
+    assert f"built project-files/DM/adult_{DT} with 3 forms" in done.stdout, done.stderr
+    assert read_snapshot(spark, "adult", f"{tmp_path}/project-files/DM").core.count() == 2
+
+
 def test_a_build_from_one_file_of_many_splits_leaves_no_scratch(
     spark, releases, out_dir, configure
 ):

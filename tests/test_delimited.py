@@ -98,9 +98,12 @@ def test_an_unclosed_quote_fails_before_any_row_is_read(spark, tmp_path, any_spl
         read_delimited(spark, path)
 
 
-def test_short_metadata_rows_are_padded(spark, tmp_path):
+def test_short_metadata_rows_are_padded_with_a_warning(spark, tmp_path, caplog):
+    read_in_order(spark, write(tmp_path / "whole.csv", "a,b,c\n1,,\n"))
+    assert "short row" not in caplog.text
     table = read_in_order(spark, write(tmp_path / "f.csv", "a,b,c\n1,2\r\n3\n4,,6\r\n"))
     assert table.collect() == [("1", "2", None), ("3", None, None), ("4", None, "6")]
+    assert "padding 2 short row(s)" in caplog.text
 
 
 def test_a_file_that_is_split_anew_is_not_misread(spark, tmp_path, configure):
