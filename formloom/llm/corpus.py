@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from formloom.llm.tasks import parts_for
 
-_BYTES_PER_ROW = 256
+BYTES_PER_ROW = 256
 
 
 class Corpus(NamedTuple):
@@ -21,7 +21,7 @@ class Corpus(NamedTuple):
 
     def n_blocks(self, block_bytes: int) -> int:
         """How many blocks of this size the corpus fills. Rows count too, however short."""
-        return parts_for(self.n_bytes + _BYTES_PER_ROW * self.n_documents, block_bytes)
+        return parts_for(self.n_bytes + BYTES_PER_ROW * self.n_documents, block_bytes)
 
 
 def readable_text(column: str = "text") -> Column:

@@ -3,22 +3,29 @@
 After Staniszewski et al., "Structured Packing in LLM Training Improves Long Context Utilization"
 (2023). The BM25 index is sharded by document, with term statistics from the whole corpus. A shard
 alone decides which of its documents are still unused, so shards fill their windows independently.
+
+A random shard of a large corpus would hold next to nothing related to a seed. So documents are
+dealt by a key term (see `TermStatistics.key_terms`), in lots much smaller than a shard. A term gets
+as many lots as all its holders would fill, so neither a common term nor copies can crowd a shard.
 """
 
 from __future__ import annotations
 
 import string
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from formloom.llm.arrays import binary_array, flat_lists, offsets_of, ranges, runs
-from formloom.llm.corpus import read_corpus, readable_text
-from formloom.llm.tasks import by_part, cell_portions, hash_part, tally
+from formloom.llm.arrays import binary_array, flat_lists, mix, offsets_of, ranges, runs
+from formloom.llm.corpus import BYTES_PER_ROW, read_corpus, readable_text
+from formloom.llm.tasks import by_part, cell_portions, hash_part, map_batches, tally
 from formloom.llm.vocabularies import vocabulary_path, word_memo
 from formloom.llm.words import Words, split_words, word_buckets
 
@@ -26,6 +33,8 @@ SHARD_BYTES = 4 << 20
 N_TERMS = 1 << 20
 # The usual BM25 constants: how soon a term's count saturates, and how much length matters.
 K1, B = 1.2, 0.75
+NO_TERM = -1
+_LOTS_PER_SHARD = 16
 
 
 def pack_documents(
@@ -51,10 +60,8 @@ def pack_documents(
     corpus = read_corpus(documents)
     texts = corpus.texts.withColumn("text", readable_text())
 
-    counts = tally(texts.select("text"), _count_terms, N_TERMS + 1)
-    holders, mean_words = counts[:-1], max(1, counts[-1]) / max(1, corpus.n_documents)
-    rarity = np.log1p((corpus.n_documents - holders + 0.5) / (holders + 0.5))
-    shared_rarity = documents.sparkSession.sparkContext.broadcast(rarity.astype(np.float32))
+    context = documents.sparkSession.sparkContext
+    statistics = context.broadcast(TermStatistics.of(texts, corpus.n_documents))
 
     def pack(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("doc_id")
@@ -64,7 +71,7 @@ def pack_documents(
         ids = np.insert(flat_lists(word_ids.take(words.codes))[0], np.cumsum(n_tokens), end_id)
         n_tokens += 1
 
-        index = Bm25Index(words, shared_rarity.value, mean_words)
+        index = Bm25Index(words, statistics.value.rarity, statistics.value.mean_words)
         docs, starts, lengths = np.array(list(fill_windows(index, n_tokens, window))).T
         sequences, offsets = np.divmod(offsets_of(lengths)[:-1], window)
         origins = offsets_of(n_tokens)[docs] + starts
@@ -79,8 +86,7 @@ def pack_documents(
             "offset": offsets,
         })
 
-    n_shards = corpus.n_blocks(shard_bytes)
-    shards = by_part(texts.withColumn("shard", hash_part(n_shards, "doc_id")), "shard", n_shards)
+    shards = _deal_by_key_term(texts, statistics, corpus.n_blocks(shard_bytes), shard_bytes)
     return shards.applyInArrow(
         pack,
         "doc_id long, start long, length long, ids binary, doc_tokens long, "
@@ -88,13 +94,61 @@ def pack_documents(
     )
 
 
+def _deal_by_key_term(
+    texts: DataFrame, statistics: Broadcast, n_shards: int, shard_bytes: int
+) -> GroupedData:
+    """Group the texts by `shard`. One without a key term is a lot of its own."""
+
+    def keyed(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for part in cell_portions(batch["text"]):
+            some = batch[part]
+            terms = statistics.value.key_terms(split_words(some["text"]))
+            n_lots = 1 + statistics.value.holder_bytes[terms] * _LOTS_PER_SHARD // shard_bytes
+            yield some.append_column("term", terms).append_column("n_lots", n_lots)
+
+    dealt = map_batches(texts, keyed, "doc_id long, text string, term long, n_lots long")
+    lot = F.when(F.col("term") != NO_TERM, hash_part(F.col("n_lots"), "doc_id"))
+    shard = hash_part(n_shards, "term", F.coalesce(lot, "doc_id"))
+    return by_part(dealt.select("doc_id", "text", shard.alias("shard")), "shard", n_shards)
+
+
+class TermStatistics(NamedTuple):
+    """What the whole corpus says of each of `N_TERMS` terms: 16 MB, however large it is."""
+
+    rarity: np.ndarray
+    holder_bytes: np.ndarray  # the size of all documents that hold the term
+    luck: np.ndarray  # one over a fixed exponential draw, or 0 unless two documents hold the term
+    mean_words: float
+
+    @classmethod
+    def of(cls, texts: DataFrame, n_documents: int) -> TermStatistics:
+        counts = tally(texts.select("text"), _count_terms, 2 * N_TERMS + 1)
+        holders, holder_bytes = counts[:-1].reshape(2, N_TERMS)
+        rarity = np.log1p((n_documents - holders + 0.5) / (holders + 0.5))
+        draws = -np.log(((mix(np.arange(N_TERMS)) >> 32) + 0.5) / 2**32)
+        luck = (holders > 1) / draws
+        mean_words = max(1, counts[-1]) / max(1, n_documents)
+        return cls(rarity.astype(np.float32), holder_bytes, luck.astype(np.float32), mean_words)
+
+    def key_terms(self, words: Words) -> np.ndarray:
+        """For each text, one of the terms that it shares with another, or else `NO_TERM`.
+
+        A term's chance is its share of their BM25 weight. All texts use the same draws, as in a
+        weighted MinHash, so the more weight two texts have in common, the likelier they agree.
+        """
+        terms, docs, weights = _weighted_postings(words, self.rarity, self.mean_words)
+        bids, highest = weights * self.luck[terms], np.zeros(words.n_texts)
+        np.maximum.at(highest, docs, bids)
+        won, keys = (bids == highest[docs]) & (bids > 0), np.full(words.n_texts, NO_TERM)
+        np.maximum.at(keys, docs[won], terms[won])
+        return keys
+
+
 class Bm25Index:
     """An inverted index of one shard, in which every document can also serve as a query."""
 
     def __init__(self, words: Words, rarity: np.ndarray, mean_words: float):
-        terms, self._docs, counts = _postings(words)
-        damping = K1 * (1 - B + B * words.counts() / mean_words)
-        self._weights = rarity[terms] * counts * (K1 + 1) / (counts + damping[self._docs])
+        terms, self._docs, self._weights = _weighted_postings(words, rarity, mean_words)
         self._starts, self._lengths = runs(terms)
         lists = np.arange(len(self._starts)).repeat(self._lengths)
         self._queries = np.sort(self._docs * N_TERMS + lists) % N_TERMS
@@ -142,11 +196,24 @@ def _postings(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return uses[starts] >> 32, uses[starts] & 0xFFFFFFFF, counts
 
 
+def _weighted_postings(
+    words: Words, rarity: np.ndarray, mean_words: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(term, document, BM25 weight) by term."""
+    terms, docs, counts = _postings(words)
+    damping = K1 * (1 - B + B * words.counts() / mean_words)
+    return terms, docs, rarity[terms] * counts * (K1 + 1) / (counts + damping[docs])
+
+
 def _count_terms(counts: np.ndarray, batch: pa.RecordBatch) -> None:
-    """Count the documents that hold each term, and in the last cell all words."""
+    """Count the documents that hold each term, then their bytes, and in the last cell all words."""
+    holders, holder_bytes = counts[:-1].reshape(2, N_TERMS)
     for part in cell_portions(batch["text"]):
         words = split_words(batch["text"][part])
-        np.add.at(counts, _postings(words)[0], 1)
+        sizes = pc.binary_length(batch["text"][part]).to_numpy().astype(np.int64) + BYTES_PER_ROW
+        terms, docs, _ = _postings(words)
+        np.add.at(holders, terms, 1)
+        np.add.at(holder_bytes, terms, sizes[docs])
         counts[-1] += len(words.codes)
 
 

@@ -58,6 +58,28 @@ def test_windows_gather_documents_of_one_topic(spark):
     assert (pieces["doc_id"] % 3).groupby(pieces["sequence_id"]).nunique().max() == 1
 
 
+def test_related_documents_meet_although_there_are_many_shards(spark):
+    def about(topic: int, n: int) -> str:
+        return " ".join(["the", f"own{n}", *(f"t{topic}w{w}" for w in range(20) if w != n % 20)])
+
+    rows = [(n, about(n // 4, n)) for n in range(2000)]
+    table = documents(spark, rows)
+    pieces = pack_documents(table, queries.WORD_VOCABULARY, 2, 1024, 40_000).toPandas()
+    assert (pieces["sequence_id"] // 2**32).nunique() >= 20
+    company = pieces.groupby(["sequence_id", pieces["doc_id"] // 4])["length"].transform("size")
+    # In random shards, fewer than one in seven would have a related document within reach.
+    assert (company > 1).mean() > 0.75
+
+
+@pytest.mark.parametrize("copied", [prose(20, 0), "", None])
+def test_a_third_of_the_corpus_in_copies_does_not_crowd_a_shard(spark, copied):
+    rows = [(n, prose(20, n) if n % 3 else copied) for n in range(3000)]
+    table = documents(spark, rows)
+    pieces = pack_documents(table, queries.WORD_VOCABULARY, 2, 128, 80_000).toPandas()
+    per_shard = pieces.groupby(pieces["sequence_id"] // 2**32)["doc_id"].nunique()
+    assert per_shard.sum() == 3000 and per_shard.max() < 2 * per_shard.mean() < 500
+
+
 def test_scores_follow_the_formula():
     texts = ["Red red, fox", "red hen", "", "blue fox fox fox den"]
     index = Bm25Index(split_words(pa.array(texts)), np.full(N_TERMS, 2.0), mean_words=4)
