@@ -11,7 +11,6 @@ as many lots as all its holders would fill, so neither a common term nor copies
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -21,16 +20,16 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from formloom.llm.arrays import binary_array, flat_lists, mix, offsets_of, ranges, runs
 from formloom.llm.corpus import BYTES_PER_ROW, read_corpus, readable_text
 from formloom.llm.tasks import by_part, cell_portions, hash_part, map_batches, tally
-from formloom.llm.vocabularies import vocabulary_path, word_memo
-from formloom.llm.words import Words, split_words, word_buckets
+from formloom.llm.terms import N_TERMS, postings
+from formloom.llm.vocabularies import vocabulary_path
+from formloom.llm.word_tokens import word_tokenizer
+from formloom.llm.words import split_words, word_buckets
 
 SHARD_BYTES = 4 << 20
-N_TERMS = 1 << 20
 # The usual BM25 constants: how soon a term's count saturates, and how much length matters.
 K1, B = 1.2, 0.75
 NO_TERM = -1
@@ -56,7 +55,7 @@ def pack_documents(
     as `read_corpus` says, and no documents give no rows.
     """
     path = vocabulary_path(tokenizer)
-    _require_word_tokenizer(path)
+    word_tokenizer(path)  # An unsuitable file is refused before any job starts.
     corpus = read_corpus(documents)
     texts = corpus.texts.withColumn("text", readable_text())
 
@@ -66,12 +65,12 @@ def pack_documents(
     def pack(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("doc_id")
         words = split_words(shard["text"])
-        word_ids = word_memo(path).ids(words.distinct)
+        word_ids = word_tokenizer(path).ids(words.distinct)
         n_tokens = words.total(word_ids.value_lengths().to_numpy())
         ids = np.insert(flat_lists(word_ids.take(words.codes))[0], np.cumsum(n_tokens), end_id)
         n_tokens += 1
 
-        index = Bm25Index(words, statistics.value.rarity, statistics.value.mean_words)
+        index = Bm25Index(shard["text"], statistics.value.rarity, statistics.value.mean_words)
         docs, starts, lengths = np.array(list(fill_windows(index, n_tokens, window))).T
         sequences, offsets = np.divmod(offsets_of(lengths)[:-1], window)
         origins = offsets_of(n_tokens)[docs] + starts
@@ -102,7 +101,7 @@ def _deal_by_key_term(
     def keyed(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for part in cell_portions(batch["text"]):
             some = batch[part]
-            terms = statistics.value.key_terms(split_words(some["text"]))
+            terms = statistics.value.key_terms(some["text"])
             n_lots = 1 + statistics.value.holder_bytes[terms] * _LOTS_PER_SHARD // shard_bytes
             yield some.append_column("term", terms).append_column("n_lots", n_lots)
 
@@ -130,16 +129,16 @@ class TermStatistics(NamedTuple):
         mean_words = max(1, counts[-1]) / max(1, n_documents)
         return cls(rarity.astype(np.float32), holder_bytes, luck.astype(np.float32), mean_words)
 
-    def key_terms(self, words: Words) -> np.ndarray:
+    def key_terms(self, texts: pa.Array) -> np.ndarray:
         """For each text, one of the terms that it shares with another, or else `NO_TERM`.
 
         A term's chance is its share of their BM25 weight. All texts use the same draws, as in a
         weighted MinHash, so the more weight two texts have in common, the likelier they agree.
         """
-        terms, docs, weights = _weighted_postings(words, self.rarity, self.mean_words)
-        bids, highest = weights * self.luck[terms], np.zeros(words.n_texts)
+        terms, docs, weights = _weighted_postings(texts, self.rarity, self.mean_words)
+        bids, highest = weights * self.luck[terms], np.zeros(len(texts))
         np.maximum.at(highest, docs, bids)
-        won, keys = (bids == highest[docs]) & (bids > 0), np.full(words.n_texts, NO_TERM)
+        won, keys = (bids == highest[docs]) & (bids > 0), np.full(len(texts), NO_TERM)
         np.maximum.at(keys, docs[won], terms[won])
         return keys
 
@@ -147,13 +146,13 @@ class TermStatistics(NamedTuple):
 class Bm25Index:
     """An inverted index of one shard, in which every document can also serve as a query."""
 
-    def __init__(self, words: Words, rarity: np.ndarray, mean_words: float):
-        terms, self._docs, self._weights = _weighted_postings(words, rarity, mean_words)
+    def __init__(self, texts: pa.Array | pa.ChunkedArray, rarity: np.ndarray, mean_words: float):
+        terms, self._docs, self._weights = _weighted_postings(texts, rarity, mean_words)
         self._starts, self._lengths = runs(terms)
         lists = np.arange(len(self._starts)).repeat(self._lengths)
         self._queries = np.sort(self._docs * N_TERMS + lists) % N_TERMS
-        self._query_offsets = offsets_of(np.bincount(self._docs, minlength=words.n_texts))
-        self._n_docs = words.n_texts
+        self._query_offsets = offsets_of(np.bincount(self._docs, minlength=len(texts)))
+        self._n_docs = len(texts)
 
     def scores(self, seed: int) -> np.ndarray:
         """Each document's BM25 score for the distinct terms of the seed."""
@@ -188,20 +187,12 @@ def fill_windows(
             doc = int(np.argmax(np.where(fitting if fitting.any() else unused, scores, -1)))
 
 
-def _postings(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(term, document, count) by term. A term is a hashed word without case or outer marks."""
-    plain = pc.utf8_lower(pc.ascii_trim(words.distinct, string.punctuation))
-    uses = np.sort(word_buckets(plain, N_TERMS)[words.codes] << 32 | words.owners)
-    starts, counts = runs(uses)
-    return uses[starts] >> 32, uses[starts] & 0xFFFFFFFF, counts
-
-
 def _weighted_postings(
-    words: Words, rarity: np.ndarray, mean_words: float
+    texts: pa.Array | pa.ChunkedArray, rarity: np.ndarray, mean_words: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(term, document, BM25 weight) by term."""
-    terms, docs, counts = _postings(words)
-    damping = K1 * (1 - B + B * words.counts() / mean_words)
+    terms, docs, counts = postings(texts)
+    damping = K1 * (1 - B + B * np.bincount(docs, counts) / mean_words)
     return terms, docs, rarity[terms] * counts * (K1 + 1) / (counts + damping[docs])
 
 
@@ -209,17 +200,9 @@ def _count_terms(counts: np.ndarray, batch: pa.RecordBatch) -> None:
     """Count the documents that hold each term, then their bytes, and in the last cell all words."""
     holders, holder_bytes = counts[:-1].reshape(2, N_TERMS)
     for part in cell_portions(batch["text"]):
-        words = split_words(batch["text"][part])
-        sizes = pc.binary_length(batch["text"][part]).to_numpy().astype(np.int64) + BYTES_PER_ROW
-        terms, docs, _ = _postings(words)
+        texts = batch["text"][part]
+        sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + BYTES_PER_ROW
+        terms, docs, n_uses = postings(texts)
         np.add.at(holders, terms, 1)
         np.add.at(holder_bytes, terms, sizes[docs])
-        counts[-1] += len(words.codes)
-
-
-def _require_word_tokenizer(path: str) -> None:
-    tokenizer = Tokenizer.from_file(path)
-    probe = " It's two\twords,\n\nor  3."
-    encodings = [tokenizer.encode(x, add_special_tokens=False).ids for x in (probe, *probe.split())]
-    if encodings[0] != sum(encodings[1:], []):
-        raise ValueError(f"{path} gives white space a meaning, so it cannot work word by word")
+        counts[-1] += n_uses.sum()

@@ -15,7 +15,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tiktoken import Encoding
-from tokenizers import Tokenizer
 
 from formloom.llm.arrays import portions
 
@@ -63,7 +62,7 @@ def kept_while_in_use(load: Callable[[str], T]) -> Callable[[str], T]:
 class WordMemo:
     """The token ids of words. When it is full, the words that were unused longest are forgotten."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], max_bytes: int = MEMO_BYTES):
+    def __init__(self, encode: Callable[[list[str]], list | pa.Array], max_bytes: int = MEMO_BYTES):
         self._encode, self._max_bytes = encode, max_bytes
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
         self._idle = np.zeros(0, np.int32)
@@ -100,21 +99,16 @@ class WordMemo:
 
 @kept_while_in_use
 def word_memo(path: str) -> WordMemo:
-    """This worker's memo for a SentencePiece `.model`, `.tiktoken` ranks or a `tokenizers` file.
+    """This worker's memo for a SentencePiece `.model`, or else a file of `.tiktoken` ranks.
 
     Ranks keep spaces in their tokens, so there each word is encoded with a space before it.
     """
     if path.endswith(".model"):
         return WordMemo(partial(piece_processor(path).encode, num_threads=1))
-    if path.endswith(".tiktoken"):
-        with open(path, "rb") as lines:
-            ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        encoding = Encoding(path, pat_str=RANK_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        return WordMemo(lambda words: [encoding.encode_ordinary(f" {word}") for word in words])
-    # Spark runs a task on every core already.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    encode = partial(Tokenizer.from_file(path).encode_batch_fast, add_special_tokens=False)
-    return WordMemo(lambda words: [encoded.ids for encoded in encode(words)])
+    with open(path, "rb") as lines:
+        ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    encoding = Encoding(path, pat_str=RANK_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return WordMemo(lambda words: [encoding.encode_ordinary(f" {word}") for word in words])
 
 
 @lru_cache(maxsize=2)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import random
+import re
 import time
 import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +14,10 @@ import pytest
 from tokenizers import Tokenizer
 
 from formloom.llm import queries
-from formloom.llm.packing import N_TERMS, Bm25Index, fill_windows, pack_documents
+from formloom.llm.packing import Bm25Index, fill_windows, pack_documents
+from formloom.llm.terms import N_TERMS, postings
 from formloom.llm.vocabularies import WordMemo, kept_while_in_use, vocabulary_path
-from formloom.llm.words import split_words
+from formloom.llm.word_tokens import WordTokenizer
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import data_dir
@@ -80,9 +84,23 @@ def test_a_third_of_the_corpus_in_copies_does_not_crowd_a_shard(spark, copied):
     assert per_shard.sum() == 3000 and per_shard.max() < 2 * per_shard.mean() < 500
 
 
+def test_postings_equal_a_plain_count_of_terms():
+    long_terms = " ".join("x" * n + "Y" + "x" * (30 - n) for n in range(31))
+    texts = [*(x or "" for x in ODD_TEXTS), "x" * 8, "x" * 9, long_terms, long_terms.lower()]
+    texts += ["One, two-one.", *(prose(40, n % 2) for n in range(4))]
+    expected, found = defaultdict(list), defaultdict(list)
+    for doc, text in enumerate(texts):
+        terms = re.findall(rb"[a-z0-9\x80-\xff]+", text.encode().lower())
+        for term, count in Counter(terms).items():
+            expected[term].append((doc, count))
+    for term, doc, count in zip(*postings(pa.array(texts))):
+        found[term].append((doc, count))
+    assert sorted(found.values()) == sorted(expected.values())
+
+
 def test_scores_follow_the_formula():
     texts = ["Red red, fox", "red hen", "", "blue fox fox fox den"]
-    index = Bm25Index(split_words(pa.array(texts)), np.full(N_TERMS, 2.0), mean_words=4)
+    index = Bm25Index(pa.array(texts), np.full(N_TERMS, 2.0), mean_words=4)
 
     def weight(count: int, n_words: int) -> float:
         return 2.0 * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * n_words / 4))
@@ -92,7 +110,7 @@ def test_scores_follow_the_formula():
 
 
 def test_a_neighbour_is_cut_only_when_none_fits_whole():
-    index = Bm25Index(split_words(pa.array(["a b", "a b", "a x", "y z"])), np.ones(N_TERMS), 2)
+    index = Bm25Index(pa.array(["a b", "a b", "a x", "y z"]), np.ones(N_TERMS), 2)
     pieces = list(fill_windows(index, np.array([4, 8, 3, 9]), 10))
     assert pieces == [(0, 0, 4), (2, 0, 3), (1, 0, 3), (1, 3, 5), (3, 0, 5), (3, 5, 4)]
 
@@ -122,6 +140,16 @@ def test_a_tokenizer_that_keeps_white_space_is_refused(spark):
         pack_documents(documents(spark, []), "byte_bpe_50k.json", 2)
 
 
+def test_shortcuts_give_the_ids_of_the_tokenizer_itself():
+    draw = random.Random(0)
+    units = [*"aAJHIsSéÉßяЯΣİ漢1.,;:!?'<-", "\u030c", "\u0331", "\u0958", "</w>", "<|endoftext|>"]
+    words = ["".join(draw.choices(units, k=draw.randint(0, 5))) for _ in range(20_000)]
+    words += [x.format(chr(point)) for point in range(0x21, 0x500) for x in ("{}", "A{}.", "{}B?!")]
+    tokenizer = WordTokenizer(vocabulary_path(queries.WORD_VOCABULARY))
+    expected = token_ids(dict(enumerate(words)))
+    assert tokenizer.ids(pa.array(words)).to_pylist() == [list(x[:-1]) for x in expected.values()]
+
+
 def test_a_full_memo_forgets_idle_words_and_stays_right():
     asked = []
 
