@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import GroupedData
 
 from formloom.llm.arrays import binary_array, flat_bytes, mix, runs
+from formloom.llm.memory import frugally
 from formloom.llm.tasks import by_part
 
 MANY = 4096
@@ -44,7 +45,9 @@ def take_census(
             "counts": binary_array(_saturated(counts[order]), lengths),
         })
 
-    questions = blocks.applyInArrow(ask, "block long, desk long, tags binary, counts binary")
+    questions = blocks.applyInArrow(
+        lambda block: frugally(ask, block), "block long, desk long, tags binary, counts binary"
+    )
     answers = by_part(questions, "desk", n_blocks).applyInArrow(
         _answer, "block long, desk long, counts binary"
     )

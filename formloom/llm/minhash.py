@@ -27,6 +27,7 @@ from formloom.llm.arrays import flat_lists, list_array, mix, offsets_of, portion
 from formloom.llm.census import corpus_counts, take_census
 from formloom.llm.corpus import read_corpus
 from formloom.llm.groups import components, deal_into_tiles
+from formloom.llm.memory import frugally
 from formloom.llm.shingles import HammingIndex, are_similar, shingle_sets
 from formloom.llm.tasks import by_part, cell_portions, hash_part, map_batches, parts_for, stored
 from formloom.operators.joins import join_by_key
@@ -182,7 +183,9 @@ class _HammingJoin:
         )
         matcher = self.matcher
         meetings = wanted.join(self.involved.select("doc_id", "text"), "doc_id").groupBy("meeting")
-        links = meetings.applyInArrow(lambda rows: matcher.confirm(rows), "one long, other long")
+        links = meetings.applyInArrow(
+            lambda rows: frugally(matcher.confirm, rows), "one long, other long"
+        )
         return stored(links, name, self.folder)
 
 

@@ -29,6 +29,7 @@ from formloom.llm.burrows_wheeler import bounded_common_prefixes, transform
 from formloom.llm.census import MANY, corpus_counts, take_census
 from formloom.llm.corpus import read_corpus
 from formloom.llm.fragments import Fragments, find_fragments
+from formloom.llm.memory import frugally
 from formloom.llm.tasks import by_part, hash_part, stored
 from formloom.llm.words import hash_words
 from formloom.operators.joins import join_by_key
@@ -67,16 +68,16 @@ def remove_repeats(
     )
     blocks = by_part(texts.withColumn("block", block), "block", n_blocks)
     fragments = blocks.cogroup(take_census(blocks, n_blocks, search.count_anchors)).applyInArrow(
-        lambda texts, answers: search.shared_fragments(texts, answers),
+        lambda texts, answers: frugally(search.shared_fragments, texts, answers),
         "doc_id long, start int, stop int, bin long, content binary",
     )
     shard = F.expr(f"bin DIV {_BINS_PER_SHARD}")
     spans = by_part(fragments.withColumn("shard", shard), "shard", n_blocks).applyInArrow(
-        lambda rows: search.repeated_spans(rows), "doc_id long, start int, stop int"
+        lambda rows: frugally(search.repeated_spans, rows), "doc_id long, start int, stop int"
     )
     returned = by_part(spans.withColumn("block", block), "block", n_blocks)
     return blocks.cogroup(returned).applyInArrow(
-        lambda texts, rows: search.cut_spans(texts, rows),
+        lambda texts, rows: frugally(search.cut_spans, texts, rows),
         "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, remainder binary",
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from formloom.llm.arrays import binary_array, flat_bytes, portions
+from formloom.llm.memory import frugally, release_freed_memory
 from formloom.shipping import ship_library
 from formloom.sources.scratch import scratch_path
 from formloom.sources.storage import literal_path
@@ -53,8 +54,13 @@ def map_batches(
     table: DataFrame, function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """Turn each Arrow batch into any number of others."""
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (result for batch in batches for result in function(batch))
+        release_freed_memory()
+
     ship_library(table.sparkSession)
-    return table.mapInArrow(lambda batches: (x for b in batches for x in function(b)), schema)
+    return table.mapInArrow(apply, schema)
 
 
 def cell_portions(cells: pa.Array | pa.ChunkedArray) -> Iterator[slice]:
@@ -77,7 +83,7 @@ def map_cells(
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
     def apply(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(batch[part]) for part in cell_portions(batch)])
+        return frugally(pa.concat_arrays, (function(batch[part]) for part in cell_portions(batch)))
 
     return F.arrow_udf(apply, result_type).asNondeterministic()(cells)
 
@@ -113,7 +119,7 @@ def tally(
 
     ship_library(table.sparkSession)
     summed = (
-        table.mapInArrow(lambda batches: iter([filled_pages(count(batches))]), schema)
+        table.mapInArrow(lambda batches: iter([filled_pages(frugally(count, batches))]), schema)
         .repartition("page")
         .mapInArrow(lambda batches: iter([filled_pages(total(batches))]), schema)
     )

@@ -17,6 +17,7 @@ from sentencepiece import SentencePieceProcessor
 from tiktoken import Encoding
 
 from formloom.llm.arrays import portions
+from formloom.llm.memory import release_freed_memory
 
 T = TypeVar("T")
 
@@ -44,7 +45,7 @@ def kept_while_in_use(load: Callable[[str], T]) -> Callable[[str], T]:
     def release(path: str) -> None:
         loaded.pop(path, None)
         gc.collect()
-        pa.default_memory_pool().release_unused()
+        release_freed_memory()
 
     @wraps(load)
     def cached(path: str) -> T:
@@ -86,8 +87,9 @@ class WordMemo:
     def _learn(self, words: pa.Array) -> None:
         calls = portions(pc.binary_length(words).to_numpy(), _BYTES_PER_CALL)
         ids = [pa.array(self._encode(words[call].to_pylist()), _ID_LISTS) for call in calls]
-        self._words = pa.concat_arrays([self._words, words])
-        self._ids = pa.concat_arrays([self._ids, *ids])
+        # The system's pool, since an idle memo is released by another thread.
+        self._words = pa.concat_arrays([self._words, words], pa.system_memory_pool())
+        self._ids = pa.concat_arrays([self._ids, *ids], pa.system_memory_pool())
         self._idle = np.pad(self._idle, (0, len(words)))
 
     def _forget(self) -> None:
