@@ -1,39 +1,42 @@
 """Pack documents into training sequences, each filled with lexically related documents.
 
 After Staniszewski et al., "Structured Packing in LLM Training Improves Long Context Utilization"
-(2023). The BM25 index is sharded by document, with term statistics from the whole corpus. A shard
-alone decides which of its documents are still unused, so shards fill their windows independently.
-
-A random shard of a large corpus would hold next to nothing related to a seed. So documents are
-dealt by a key term (see `TermStatistics.key_terms`), in lots much smaller than a shard. A term gets
-as many lots as all its holders would fill, so neither a common term nor copies can crowd a shard.
+(2023). Seeds search the BM25 index of the whole corpus in blocks, and their windows then take the
+best unused hits in turn. A window that runs out of hits stays open and asks again with the next
+block, so it never settles for a worse neighbour. The work grows with seeds times documents.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import cycle
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formloom.llm.arrays import binary_array, flat_lists, mix, offsets_of, ranges, runs
-from formloom.llm.corpus import BYTES_PER_ROW, read_corpus, readable_text
-from formloom.llm.tasks import by_part, cell_portions, hash_part, map_batches, tally
+from formloom.llm.arrays import binary_array, flat_lists, offsets_of, owners_of, ranges, runs
+from formloom.llm.corpus import read_corpus, readable_text
+from formloom.llm.retrieval import INDEX_SCHEMA, CorpusSearch, index_cells, rows_of
+from formloom.llm.tasks import cell_portions, map_batches, stored, tally
 from formloom.llm.terms import N_TERMS, postings
 from formloom.llm.vocabularies import vocabulary_path
 from formloom.llm.word_tokens import word_tokenizer
-from formloom.llm.words import split_words, word_buckets
+from formloom.llm.words import split_words
+from formloom.sources.scratch import scratch_folder, scratch_path
+from formloom.sources.storage import literal_path
 
 SHARD_BYTES = 4 << 20
 # The usual BM25 constants: how soon a term's count saturates, and how much length matters.
 K1, B = 1.2, 0.75
-NO_TERM = -1
-_LOTS_PER_SHARD = 16
+_SEEDS_PER_SHARD, _MAX_SEEDS = 16, 2048
+_PLACE = ("start", "length", "sequence_id", "offset")
+_PLAN_SCHEMA = ", ".join(f"{name} long" for name in ("doc_id", *_PLACE))
+_PIECES_PER_WRITE = 100_000
 
 
 def pack_documents(
@@ -47,8 +50,8 @@ def pack_documents(
 
     Per piece of a document: `doc_id`, `start` and `length` in the document's tokens, their `ids`
     as little-endian 32-bit integers, `doc_tokens`, and the `sequence_id` and `offset` where it
-    lies. Every sequence is full but the last of each shard. Larger shards give closer neighbours
-    and cost more time.
+    lies. Sequences come in shards, one per `shard_bytes` of the corpus, which hold whole documents
+    and do not limit the search. Every sequence is full but the last of each shard.
 
     `tokenizer` is a `tokenizers` file that drops white space. Each document ends with `end_id`,
     which is all there is of a null or empty text. Equal scores go to the smaller id. Ids are read
@@ -59,92 +62,174 @@ def pack_documents(
     corpus = read_corpus(documents)
     texts = corpus.texts.withColumn("text", readable_text())
 
-    context = documents.sparkSession.sparkContext
-    statistics = context.broadcast(TermStatistics.of(texts, corpus.n_documents))
-
-    def pack(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("doc_id")
-        words = split_words(shard["text"])
-        word_ids = word_tokenizer(path).ids(words.distinct)
-        n_tokens = words.total(word_ids.value_lengths().to_numpy())
-        ids = np.insert(flat_lists(word_ids.take(words.codes))[0], np.cumsum(n_tokens), end_id)
-        n_tokens += 1
-
-        index = Bm25Index(shard["text"], statistics.value.rarity, statistics.value.mean_words)
-        docs, starts, lengths = np.array(list(fill_windows(index, n_tokens, window))).T
-        sequences, offsets = np.divmod(offsets_of(lengths)[:-1], window)
-        origins = offsets_of(n_tokens)[docs] + starts
-        laid = np.concatenate([ids[at : at + n] for at, n in zip(origins, lengths)]).astype("<u4")
-        return pa.table({
-            "doc_id": shard["doc_id"].take(docs),
-            "start": starts,
-            "length": lengths,
-            "ids": binary_array(laid, lengths),
-            "doc_tokens": n_tokens[docs],
-            "sequence_id": (shard["shard"][0].as_py() << 32) + sequences,
-            "offset": offsets,
-        })
-
-    shards = _deal_by_key_term(texts, statistics, corpus.n_blocks(shard_bytes), shard_bytes)
-    return shards.applyInArrow(
-        pack,
+    spark = documents.sparkSession
+    statistics = spark.sparkContext.broadcast(TermStatistics.of(texts, corpus.n_documents))
+
+    def indexed(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for part in cell_portions(batch["text"]):
+            some = batch[part]
+            words = split_words(some["text"])
+            word_ids = word_tokenizer(path).ids(words.distinct)
+            yield pa.record_batch({
+                "doc_id": some["doc_id"],
+                "n_tokens": words.total(word_ids.value_lengths().to_numpy()) + 1,
+                **index_cells(*_weighted_postings(some["text"], *statistics.value), len(some)),
+            })
+
+    def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for part in cell_portions(batch["text"]):
+            yield _cut_pieces(batch[part], path, end_id)
+
+    plan = scratch_path(spark, "packing-plan")
+    with scratch_folder(spark, "packing") as folder:
+        index = stored(map_batches(texts, indexed, INDEX_SCHEMA), "index", folder)
+        planner = _Planner(CorpusSearch(index), window, corpus.n_blocks(shard_bytes))
+        for pieces in planner.plan(texts, statistics.value):
+            spark.createDataFrame(pieces, _PLAN_SCHEMA).write.mode("append").parquet(plan)
+    places = spark.read.schema(_PLAN_SCHEMA).parquet(literal_path(plan))
+    places = places.groupBy("doc_id").agg(F.collect_list(F.struct(*_PLACE)).alias("places"))
+    return map_batches(
+        texts.join(places, "doc_id"),
+        cut,
         "doc_id long, start long, length long, ids binary, doc_tokens long, "
         "sequence_id long, offset long",
     )
 
 
-def _deal_by_key_term(
-    texts: DataFrame, statistics: Broadcast, n_shards: int, shard_bytes: int
-) -> GroupedData:
-    """Group the texts by `shard`. One without a key term is a lot of its own."""
-
-    def keyed(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for part in cell_portions(batch["text"]):
-            some = batch[part]
-            terms = statistics.value.key_terms(some["text"])
-            n_lots = 1 + statistics.value.holder_bytes[terms] * _LOTS_PER_SHARD // shard_bytes
-            yield some.append_column("term", terms).append_column("n_lots", n_lots)
-
-    dealt = map_batches(texts, keyed, "doc_id long, text string, term long, n_lots long")
-    lot = F.when(F.col("term") != NO_TERM, hash_part(F.col("n_lots"), "doc_id"))
-    shard = hash_part(n_shards, "term", F.coalesce(lot, "doc_id"))
-    return by_part(dealt.select("doc_id", "text", shard.alias("shard")), "shard", n_shards)
+def _cut_pieces(rows: pa.RecordBatch, tokenizer: str, end_id: int) -> pa.RecordBatch:
+    """Tokenize each `text`, and give a row for each of its `places`."""
+    words = split_words(rows["text"])
+    word_ids = word_tokenizer(tokenizer).ids(words.distinct)
+    n_tokens = words.total(word_ids.value_lengths().to_numpy())
+    ids = np.insert(flat_lists(word_ids.take(words.codes))[0], np.cumsum(n_tokens), end_id)
+    n_tokens += 1
+
+    docs, places = owners_of(rows["places"].value_lengths().to_numpy()), rows["places"].flatten()
+    starts, lengths, sequences, offsets = (places.field(name).to_numpy() for name in _PLACE)
+    origins = offsets_of(n_tokens)[docs] + starts
+    laid = np.concatenate([ids[at : at + n] for at, n in zip(origins, lengths)]).astype("<u4")
+    return pa.record_batch({
+        "doc_id": rows["doc_id"].take(docs),
+        "start": starts,
+        "length": lengths,
+        "ids": binary_array(laid, lengths),
+        "doc_tokens": n_tokens[docs],
+        "sequence_id": sequences,
+        "offset": offsets,
+    })
 
 
 class TermStatistics(NamedTuple):
-    """What the whole corpus says of each of `N_TERMS` terms: 16 MB, however large it is."""
+    """What the whole corpus says of each of `N_TERMS` terms: 4 MB, however large it is."""
 
     rarity: np.ndarray
-    holder_bytes: np.ndarray  # the size of all documents that hold the term
-    luck: np.ndarray  # one over a fixed exponential draw, or 0 unless two documents hold the term
     mean_words: float
 
     @classmethod
     def of(cls, texts: DataFrame, n_documents: int) -> TermStatistics:
-        counts = tally(texts.select("text"), _count_terms, 2 * N_TERMS + 1)
-        holders, holder_bytes = counts[:-1].reshape(2, N_TERMS)
+        counts = tally(texts.select("text"), _count_terms, N_TERMS + 1)
+        holders = counts[:-1]
         rarity = np.log1p((n_documents - holders + 0.5) / (holders + 0.5))
-        draws = -np.log(((mix(np.arange(N_TERMS)) >> 32) + 0.5) / 2**32)
-        luck = (holders > 1) / draws
-        mean_words = max(1, counts[-1]) / max(1, n_documents)
-        return cls(rarity.astype(np.float32), holder_bytes, luck.astype(np.float32), mean_words)
-
-    def key_terms(self, texts: pa.Array) -> np.ndarray:
-        """For each text, one of the terms that it shares with another, or else `NO_TERM`.
-
-        A term's chance is its share of their BM25 weight. All texts use the same draws, as in a
-        weighted MinHash, so the more weight two texts have in common, the likelier they agree.
-        """
-        terms, docs, weights = _weighted_postings(texts, self.rarity, self.mean_words)
-        bids, highest = weights * self.luck[terms], np.zeros(len(texts))
-        np.maximum.at(highest, docs, bids)
-        won, keys = (bids == highest[docs]) & (bids > 0), np.full(len(texts), NO_TERM)
-        np.maximum.at(keys, docs[won], terms[won])
-        return keys
+        return cls(rarity.astype(np.float32), max(1, counts[-1]) / max(1, n_documents))
+
+
+@dataclass
+class _Window:
+    """A sequence in the making. Its pieces are (document, start, length)."""
+
+    shard: int
+    seed: int
+    room: int
+    pieces: list[tuple[int, int, int]]
+
+
+class _Planner:
+    """Decides where each piece lies, by the rule of `fill_windows` over all unused documents."""
+
+    def __init__(self, search: CorpusSearch, window: int, n_shards: int):
+        self._search, self._window = search, window
+        self._n_tokens, self._unused = search.n_tokens, search.unused
+        self._n_seeds = min(_SEEDS_PER_SHARD * n_shards, _MAX_SEEDS)
+        self._shards, self._n_laid = cycle(range(n_shards)), [0] * n_shards
+        self._by_length, self._n_passed = np.argsort(search.n_tokens), 0
+        self._laid = []
+
+    def plan(self, texts: DataFrame, statistics: TermStatistics) -> Iterator[pa.Table]:
+        """The places of all pieces, in tables of a bounded size."""
+        waiting = []
+        while self._unused.any():
+            fresh = np.flatnonzero(self._unused)[: self._n_seeds - len(waiting)].tolist()
+            seeds = [x.seed for x in waiting] + fresh
+            rooms = [x.room for x in waiting] + [-self._n_tokens[x] % self._window for x in fresh]
+            rankings = self._search.rankings(np.array(seeds), np.array(rooms))
+            windows = [self._fill(x, *ranking) for x, ranking in zip(waiting, rankings)]
+            for seed, ranking in zip(fresh, rankings[len(waiting) :]):
+                if self._unused[seed] and (opened := self._open(next(self._shards), seed, 0)):
+                    windows.append(self._fill(opened, *ranking))
+            waiting = [x for x in windows if x]
+            if len(self._laid) >= _PIECES_PER_WRITE:
+                yield self._hand_over()
+        if waiting:
+            self._close(waiting, texts, statistics)
+        yield self._hand_over()
+
+    def _open(self, shard: int, seed: int, start: int) -> _Window | None:
+        """Lay the windows that a document fills alone. What is left of it seeds another."""
+        self._unused[seed] = False
+        n_full, rest = divmod(self._n_tokens[seed] - start, self._window)
+        self._lay(shard, [(seed, start + n * self._window, self._window) for n in range(n_full)])
+        last = seed, start + n_full * self._window, rest
+        return _Window(shard, seed, self._window - rest, [last]) if rest else None
+
+    def _fill(self, window: _Window, fitting: np.ndarray, best: np.ndarray) -> _Window | None:
+        """Take hits while they last. Returns the window if still open, or the one a cut opens."""
+        while window.room:
+            if self._any_fits(window.room):
+                hits = fitting[self._unused[fitting] & (self._n_tokens[fitting] <= window.room)]
+            else:
+                hits = best[self._unused[best]]
+            if not len(hits):
+                return window
+            doc, length = hits[0], min(window.room, self._n_tokens[hits[0]])
+            self._unused[doc] = False
+            window.pieces.append((doc, 0, length))
+            window.room -= length
+        self._lay(window.shard, window.pieces)
+        return self._open(window.shard, doc, length)
+
+    def _any_fits(self, room: int) -> bool:
+        for doc in self._by_length[self._n_passed :]:
+            if self._unused[doc]:
+                return self._n_tokens[doc] <= room
+            self._n_passed += 1
+        return False
+
+    def _close(self, windows: list[_Window], texts: DataFrame, statistics: TermStatistics) -> None:
+        """With no document left to retrieve, pack each shard's open windows among themselves."""
+        doc_ids, left = self._search.doc_ids, defaultdict(list)
+        for window in windows:
+            left[window.shard] += window.pieces
+        rows = rows_of(texts, doc_ids[[doc for x in windows for doc, _, _ in x.pieces]])
+        for shard, pieces in left.items():
+            docs, starts, lengths = np.array(sorted(pieces)).T
+            own = rows["text"].take(rows["doc_id"].to_numpy().searchsorted(doc_ids[docs]))
+            filled = fill_windows(Bm25Index(own, *statistics), lengths, self._window)
+            self._lay(shard, [(docs[n], starts[n] + at, length) for n, at, length in filled])
+
+    def _lay(self, shard: int, pieces: list[tuple[int, int, int]]) -> None:
+        for doc, start, length in pieces:
+            sequence, offset = divmod(self._n_laid[shard], self._window)
+            doc_id = self._search.doc_ids[doc]
+            self._laid.append((doc_id, start, length, (shard << 32) + sequence, offset))
+            self._n_laid[shard] += length
+
+    def _hand_over(self) -> pa.Table:
+        laid, self._laid = np.array(self._laid, np.int64).reshape(-1, 1 + len(_PLACE)), []
+        return pa.table(dict(zip(("doc_id", *_PLACE), laid.T)))
 
 
 class Bm25Index:
-    """An inverted index of one shard, in which every document can also serve as a query."""
+    """An inverted index of a few texts, each of which can also serve as a query."""
 
     def __init__(self, texts: pa.Array | pa.ChunkedArray, rarity: np.ndarray, mean_words: float):
         terms, self._docs, self._weights = _weighted_postings(texts, rarity, mean_words)
@@ -197,12 +282,8 @@ def _weighted_postings(
 
 
 def _count_terms(counts: np.ndarray, batch: pa.RecordBatch) -> None:
-    """Count the documents that hold each term, then their bytes, and in the last cell all words."""
-    holders, holder_bytes = counts[:-1].reshape(2, N_TERMS)
+    """Count the documents that hold each term, and in the last cell all words."""
     for part in cell_portions(batch["text"]):
-        texts = batch["text"][part]
-        sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + BYTES_PER_ROW
-        terms, docs, n_uses = postings(texts)
-        np.add.at(holders, terms, 1)
-        np.add.at(holder_bytes, terms, sizes[docs])
+        terms, _, n_uses = postings(batch["text"][part])
+        np.add.at(counts, terms, 1)
         counts[-1] += n_uses.sum()

@@ -7,6 +7,7 @@ import re
 import time
 import zlib
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +76,47 @@ def test_related_documents_meet_although_there_are_many_shards(spark):
     assert (company > 1).mean() > 0.75
 
 
+def plain_scores(texts: list[str]) -> np.ndarray:
+    """The BM25 score of each text (column) for each seed (row)."""
+    terms, _, counts = postings(pa.array(texts))
+    holders = np.bincount(terms, minlength=N_TERMS)
+    rarity = np.log1p((len(texts) - holders + 0.5) / (holders + 0.5))
+    index = Bm25Index(pa.array(texts), rarity, counts.sum() / len(texts))
+    return np.array([index.scores(seed) for seed in range(len(texts))])
+
+
+def test_each_seed_gets_its_best_unused_neighbours_of_the_whole_corpus(spark):
+    draw, letters = random.Random(0), "abcdefghijklmnopqrstuvwxyz"
+    texts = [" ".join(draw.choices(letters, range(1, 27), k=15)) for _ in range(200)]
+    table = documents(spark, enumerate(texts))
+    pieces = pack_documents(table, queries.WORD_VOCABULARY, 2, 64, 4000).toPandas()
+
+    scores, unused, expected = plain_scores(texts), list(range(200)), []
+    while unused:
+        seed, *others = unused
+        expected.append([seed, *sorted(others, key=lambda doc: -scores[seed, doc])[:3]])
+        unused = [doc for doc in others if doc not in expected[-1]]
+    found = pieces.sort_values("offset").groupby("sequence_id")["doc_id"].agg(list)
+    assert sorted(found) == expected
+
+
+@pytest.mark.parametrize("held_tokens", [0, 10**6])
+def test_a_window_that_runs_out_of_hits_asks_again(spark, monkeypatch, held_tokens):
+    monkeypatch.setattr("formloom.llm.retrieval.MAX_HELD_TOKENS", held_tokens)
+    monkeypatch.setattr("formloom.llm.retrieval.HITS_PER_SEARCH", 4)
+    monkeypatch.setattr("formloom.llm.packing._MAX_SEEDS", 1)
+    texts = [prose(20 + 7 * n % 40, n) for n in range(20)]
+    table = documents(spark, enumerate(texts))
+    pieces = pack_documents(table, queries.WORD_VOCABULARY, 2, 900).toPandas()
+
+    scores = plain_scores(texts)
+    n_tokens = np.array([len(ids) for ids in token_ids(dict(enumerate(texts))).values()])
+    expected = list(fill_windows(SimpleNamespace(scores=scores.__getitem__), n_tokens, 900))
+    full = pieces[pieces["sequence_id"] < pieces["sequence_id"].max()]
+    found = full.sort_values(["sequence_id", "offset"])[["doc_id", "start", "length"]]
+    assert len(found) > 10 and list(map(tuple, found.to_numpy())) == expected[: len(found)]
+
+
 @pytest.mark.parametrize("copied", [prose(20, 0), "", None])
 def test_a_third_of_the_corpus_in_copies_does_not_crowd_a_shard(spark, copied):
     rows = [(n, prose(20, n) if n % 3 else copied) for n in range(3000)]
