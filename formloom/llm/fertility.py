@@ -60,6 +60,12 @@ _MEASURES = ", ".join(
     [*(f"{name} long" for name in _COUNTS), "script string", *(f"{x} double" for x in _RATES)]
 )
 _ENTROPY_HORIZON = 1024
+# Among which texts a rate is usual or not. Entropy grows with length, so it needs texts as long.
+_PEERS = {
+    "chars_per_piece": ["lang", "script"],
+    "chars_per_token": ["lang", "script"],
+    "entropy": ["lang", "script", "length_class"],
+}
 
 
 def apply_quality_rules(
@@ -67,15 +73,15 @@ def apply_quality_rules(
     piece_model: str,
     byte_vocabulary: str,
     script_bands: Mapping[str, Band] = SCRIPT_BANDS,
-    min_leeway: float = 1.5,
+    min_leeway: float = 1.1,
 ) -> DataFrame:
     """Per row: `doc_id`, `lang`, the fields of `measure_texts`, `base_failed`, `reason` and `kept`.
 
     `piece_model` is a SentencePiece model, and `byte_vocabulary` a file of `.tiktoken` ranks.
     A text fails the base rules with fewer than 50 words, or with over half of them in repeated
-    windows. Otherwise it must keep to the band of its script, if there is one, and to that of its
-    language (see `language_bands`). `reason` names the first rule broken; a limit itself is
-    allowed.
+    windows. Otherwise it must keep to the band of its script, if there is one, and to those of its
+    language for both vocabularies and for entropy (see `language_bands`). `reason` names the first
+    rule broken; a limit itself is allowed.
 
     A null or empty text has no words and fails. A null language is a language of its own. Each row
     is judged, whatever its id and however often it repeats. Other columns are ignored, and no rows
@@ -90,20 +96,24 @@ def apply_quality_rules(
         "base_failed",
         F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"),
     )
-    bands = stored(language_bands(measured.where("NOT base_failed"), min_leeway), "bands")
-    judged = join_by_key(measured, bands, ["lang", "script"])
+    judged = measured.withColumn("length_class", F.floor(F.log2("n_words")))
+    passed = judged.where("NOT base_failed")
+    for rate, group in _PEERS.items():
+        bands = stored(language_bands(passed, rate, group, min_leeway), "bands")
+        judged = join_by_key(judged, bands, group)
     judged = judged.select(*measured.columns, _first_broken_rule(script_bands).alias("reason"))
     return judged.withColumn("kept", F.col("reason").isNull())
 
 
-def language_bands(measured: DataFrame, min_leeway: float) -> DataFrame:
-    """Per `lang` and `script`, the `lowest` and `highest` usual number of characters per piece.
+def language_bands(
+    measured: DataFrame, rate: str, group: list[str], min_leeway: float
+) -> DataFrame:
+    """Per group, the usual values of a rate, from `lowest_{rate}` to `highest_{rate}`.
 
     On a log scale the band reaches three interquartile ranges to each side of the median, and at
     least a factor of `min_leeway`. The quartiles come from a histogram of all rows in steps of 1%.
     """
-    group = ["lang", "script"]
-    steps = measured.groupBy(*group, F.round(F.log("chars_per_piece"), 2).alias("step")).count()
+    steps = measured.groupBy(*group, F.round(F.log(rate), 2).alias("step")).count()
     everything = Window.partitionBy(group)
     share = F.sum("count").over(everything.orderBy("step")) / F.sum("count").over(everything)
     low, median, high = (
@@ -113,7 +123,8 @@ def language_bands(measured: DataFrame, min_leeway: float) -> DataFrame:
     return (
         steps.withColumn("share", share)
         .groupBy(group)
-        .agg(F.exp(median - reach).alias("lowest"), F.exp(median + reach).alias("highest"))
+        .agg(F.exp(median - reach), F.exp(median + reach))
+        .toDF(*group, f"lowest_{rate}", f"highest_{rate}")
     )
 
 
@@ -124,13 +135,14 @@ def _first_broken_rule(script_bands: Mapping[str, Band]) -> Column:
         return lookup.cast("map<string, double>")[F.col("script")]
 
     fertilities = "chars_per_piece", "chars_per_token"
+    unusual = " OR ".join(f"{x} NOT BETWEEN lowest_{x} AND highest_{x}" for x in _PEERS)
     return (
         F.when(F.col("base_failed"), "base")
         .when(F.col("byte_fallback") > limit("max_byte_fallback"), "byte_fallback")
         .when(F.least(*fertilities) < limit("min_chars_per_token"), "short_tokens")
         .when(F.greatest(*fertilities) > limit("max_chars_per_token"), "long_tokens")
         .when(F.col("relative_entropy") < limit("min_relative_entropy"), "low_entropy")
-        .when(F.expr("chars_per_piece NOT BETWEEN lowest AND highest"), "unusual_for_language")
+        .when(F.expr(unusual), "unusual_for_language")
     )
 
 

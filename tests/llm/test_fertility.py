@@ -112,6 +112,14 @@ def test_the_report_counts_right_and_keeps_good_documents(spark):
     assert sum(verdicts) >= 0.99 * len(verdicts)
 
 
+def test_bands_reject_stored_junk_that_the_base_rules_let_through(spark):
+    folder = data_dir("sf0.1")
+    judged = queries.quality_rule_verdicts(spark, folder).where("NOT base_failed")
+    labelled = judged.join(queries.read_table(spark, folder, "labels"), "doc_id").toPandas()
+    kept = labelled.groupby("quality")["kept"].mean()
+    assert kept[0] < 2 / 3 and kept[1] >= 0.99
+
+
 def test_no_documents_give_no_verdicts(spark):
     assert judge(documents(spark, [])).collect() == []
 
