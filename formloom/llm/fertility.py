@@ -60,12 +60,7 @@ _MEASURES = ", ".join(
     [*(f"{name} long" for name in _COUNTS), "script string", *(f"{x} double" for x in _RATES)]
 )
 _ENTROPY_HORIZON = 1024
-# Among which texts a rate is usual or not. Entropy grows with length, so it needs texts as long.
-_PEERS = {
-    "chars_per_piece": ["lang", "script"],
-    "chars_per_token": ["lang", "script"],
-    "entropy": ["lang", "script", "length_class"],
-}
+_FERTILITIES = ("chars_per_piece", "chars_per_token")
 
 
 def apply_quality_rules(
@@ -80,8 +75,8 @@ def apply_quality_rules(
     `piece_model` is a SentencePiece model, and `byte_vocabulary` a file of `.tiktoken` ranks.
     A text fails the base rules with fewer than 50 words, or with over half of them in repeated
     windows. Otherwise it must keep to the band of its script, if there is one, and to those of its
-    language for both vocabularies and for entropy (see `language_bands`). `reason` names the first
-    rule broken; a limit itself is allowed.
+    language (see `language_bands`) for both vocabularies and, from below, for entropy. Copies count
+    once towards these. `reason` names the first rule broken; a limit itself is allowed.
 
     A null or empty text has no words and fails. A null language is a language of its own. Each row
     is judged, whatever its id and however often it repeats. Other columns are ignored, and no rows
@@ -91,18 +86,27 @@ def apply_quality_rules(
     measures = map_cells(
         documents.sparkSession, readable_text(), lambda x: measure_texts(x, *paths), _MEASURES
     )
-    measured = documents.select("doc_id", "lang", measures.alias("measures"))
-    measured = stored(measured.select("doc_id", "lang", "measures.*"), "fertility").withColumn(
+    digest = F.xxhash64("text").alias("digest")
+    measured = documents.select("doc_id", "lang", digest, measures.alias("measures"))
+    measured = measured.select("doc_id", "lang", "digest", "measures.*")
+    measured = stored(measured, "fertility").withColumn(
         "base_failed",
         F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"),
     )
     judged = measured.withColumn("length_class", F.floor(F.log2("n_words")))
-    passed = judged.where("NOT base_failed")
-    for rate, group in _PEERS.items():
-        bands = stored(language_bands(passed, rate, group, min_leeway), "bands")
-        judged = join_by_key(judged, bands, group)
+    language, peers = ["lang", "script"], ["lang", "script", "length_class"]
+    passed = judged.where("NOT base_failed").select("digest", *peers, *_FERTILITIES, "entropy")
+    usual = passed = stored(passed.distinct(), "distinct-rates")
+    for rate in _FERTILITIES:
+        bands = stored(language_bands(passed, rate, language, min_leeway), "bands")
+        judged = join_by_key(judged, bands, language)
+        usual = join_by_key(usual, bands, language).where(_within_band(rate))
+    # Entropy grows with length, so it is compared among texts about as long. Junk could be most of
+    # those, so what the other bands reject has no say.
+    bands = stored(language_bands(usual, "entropy", peers, min_leeway), "bands")
+    judged = join_by_key(judged, bands, peers)
     judged = judged.select(*measured.columns, _first_broken_rule(script_bands).alias("reason"))
-    return judged.withColumn("kept", F.col("reason").isNull())
+    return judged.drop("digest").withColumn("kept", F.col("reason").isNull())
 
 
 def language_bands(
@@ -110,22 +114,28 @@ def language_bands(
 ) -> DataFrame:
     """Per group, the usual values of a rate, from `lowest_{rate}` to `highest_{rate}`.
 
-    On a log scale the band reaches three interquartile ranges to each side of the median, and at
-    least a factor of `min_leeway`. The quartiles come from a histogram of all rows in steps of 1%.
+    On a log scale the band reaches six median absolute deviations to each side of the median, which
+    is three interquartile ranges of a symmetric spread, and at least a factor of `min_leeway`.
+    Unlike a quartile, neither median can be drawn out to a group of less than half the rows. Both
+    come from a histogram of all rows in steps of 1%.
     """
-    steps = measured.groupBy(*group, F.round(F.log(rate), 2).alias("step")).count()
     everything = Window.partitionBy(group)
-    share = F.sum("count").over(everything.orderBy("step")) / F.sum("count").over(everything)
-    low, median, high = (
-        F.min(F.when(F.col("share") >= q, F.col("step"))) for q in (0.25, 0.5, 0.75)
-    )
-    reach = F.greatest(3 * (high - low), F.log(F.lit(min_leeway)))
-    return (
-        steps.withColumn("share", share)
-        .groupBy(group)
-        .agg(F.exp(median - reach), F.exp(median + reach))
-        .toDF(*group, f"lowest_{rate}", f"highest_{rate}")
-    )
+
+    def with_median(steps: DataFrame, value: Column, name: str) -> DataFrame:
+        share = F.sum("count").over(everything.orderBy(value)) / F.sum("count").over(everything)
+        upper_half = steps.withColumn(name, F.when(share >= 0.5, value))
+        return upper_half.withColumn(name, F.min(name).over(everything))
+
+    steps = measured.groupBy(*group, F.round(F.log(rate), 2).alias("step")).count()
+    step, median = F.col("step"), F.col("median")
+    steps = with_median(with_median(steps, step, "median"), F.abs(step - median), "deviation")
+    reach = F.greatest(6 * F.col("deviation"), F.log(F.lit(min_leeway)))
+    bands = steps.select(*group, F.exp(median - reach), F.exp(median + reach))
+    return bands.toDF(*group, f"lowest_{rate}", f"highest_{rate}").distinct()
+
+
+def _within_band(rate: str) -> Column:
+    return F.expr(f"{rate} BETWEEN lowest_{rate} AND highest_{rate}")
 
 
 def _first_broken_rule(script_bands: Mapping[str, Band]) -> Column:
@@ -134,15 +144,14 @@ def _first_broken_rule(script_bands: Mapping[str, Band]) -> Column:
         lookup = F.map_from_arrays(F.lit(list(script_bands)), F.lit(limits))
         return lookup.cast("map<string, double>")[F.col("script")]
 
-    fertilities = "chars_per_piece", "chars_per_token"
-    unusual = " OR ".join(f"{x} NOT BETWEEN lowest_{x} AND highest_{x}" for x in _PEERS)
+    usual = _within_band("chars_per_piece") & _within_band("chars_per_token")
     return (
         F.when(F.col("base_failed"), "base")
         .when(F.col("byte_fallback") > limit("max_byte_fallback"), "byte_fallback")
-        .when(F.least(*fertilities) < limit("min_chars_per_token"), "short_tokens")
-        .when(F.greatest(*fertilities) > limit("max_chars_per_token"), "long_tokens")
+        .when(F.least(*_FERTILITIES) < limit("min_chars_per_token"), "short_tokens")
+        .when(F.greatest(*_FERTILITIES) > limit("max_chars_per_token"), "long_tokens")
         .when(F.col("relative_entropy") < limit("min_relative_entropy"), "low_entropy")
-        .when(F.expr(unusual), "unusual_for_language")
+        .when(~usual | F.expr("entropy < lowest_entropy"), "unusual_for_language")
     )
 
 

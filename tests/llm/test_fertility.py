@@ -120,6 +120,21 @@ def test_bands_reject_stored_junk_that_the_base_rules_let_through(spark):
     assert kept[0] < 2 / 3 and kept[1] >= 0.99
 
 
+@pytest.mark.parametrize("n_copies, ending", [(50, ""), (200, ""), (50, " {}")])
+def test_copies_of_junk_do_not_widen_the_band_of_their_language(spark, n_copies, ending):
+    good = {x["doc_id"] for x in support.stored_rows("labels", "sf0.01") if x["quality"]}
+    rows = support.stored_rows("documents", "sf0.01")
+    texts = [x["text"] for x in rows if x["doc_id"] in good and x["lang"] == "en"]
+    texts = [text for text in texts if not plain_counts(text)[-1]][:100]
+    # The junk is made up: random bytes in base64, as exact copies or with a number after each.
+    draw = random.Random(0)
+    junk = " ".join(base64.b64encode(draw.randbytes(30)).decode() for _ in range(80))
+    copies = [junk + ending.format(n) for n in range(n_copies)]
+    judged = judge(documents(spark, enumerate(copies + texts))).orderBy("doc_id").collect()
+    assert {row.reason for row in judged[:n_copies]} == {"unusual_for_language"}
+    assert sum(row.kept for row in judged[n_copies:]) >= 99
+
+
 def test_no_documents_give_no_verdicts(spark):
     assert judge(documents(spark, [])).collect() == []
 
