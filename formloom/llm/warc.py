@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 from formloom.llm.tasks import PORTION_BYTES, cell_portions, hash_part, map_batches, stored
 from formloom.llm.warc_format import format_record, parse_records, sha1_base32, split_http
 from formloom.operators.joins import join_by_key
+from formloom.operators.linkage import connected_components
+from formloom.operators.tables import union_all
 from formloom.sources.scratch import scratch_folder
 from formloom.sources.storage import Storage, literal_path
 
@@ -195,7 +197,7 @@ def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW
 
     A row has `capture_id`, the `response` (or revisit, or resource), and arrays of its `requests`
     and `metadata`; each holds all columns of its record. Crawlers differ in which record names
-    which as concurrent, so a link counts in both directions, and also through one record in
+    which as concurrent, so a link counts in both directions, and through any number of records in
     between. The nearest response wins, and of several the one with the least id.
 
     Records without a response form a capture whose `response` is null. A record without an id gets
@@ -209,7 +211,7 @@ def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW
     )
     first = F.min_by("record", F.struct("record.file", "record.position"))
     records = stored(named.groupBy("record_id").agg(first.alias("record")), "warc-records")
-    members = stored(_capture_members(records), "warc-members")
+    members = _capture_members(records)
     crowded = members.groupBy("capture_id").count().where(F.col("count") > records_per_row)
     part = hash_part(F.ceil(F.col("count") / records_per_row), "record_id")
     members = join_by_key(members, crowded, ["capture_id"]).withColumn("part", part)
@@ -233,25 +235,27 @@ def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW
 
 
 def _capture_members(records: DataFrame) -> DataFrame:
-    """The `capture_id` of each request and metadata record.
+    """The `capture_id` of each request and metadata record that has a link.
 
-    Each takes the best offer of its neighbours: a response offers itself, and another record the
-    response it is linked to. Where there is none, the least id within two links names the capture.
+    Responses offer their ids to their neighbours, which pass them on, until no new record is
+    reached. Linked records that no response reaches are named by the least id among them.
     """
     links = records.select("record_id", F.explode("record.concurrent_to").alias("other"))
     links = links.union(links.select("other", "record_id"))
-    links = links.union(records.select("record_id", F.col("record_id").alias("other")))
     mains = records.where(F.col("record.record_type").isin(*MAIN_TYPES)).select("record_id")
-    offers = mains.selectExpr("record_id AS other", "(0 AS distance, record_id AS id) AS offer")
     links = join_by_key(links, mains, ["record_id"], "left_anti")
-    offer = F.expr(
-        "if(offer IS NULL, (9 AS distance, other AS id),"
-        " (least(9, offer.distance + int(other <> record_id)) AS distance, offer.id AS id))"
-    )
-    for _ in range(2):
-        heard = join_by_key(links, offers, ["other"]).groupBy("record_id")
-        offers = heard.agg(F.min(offer)).toDF("other", "offer")
-    return offers.selectExpr("other AS record_id", "offer.id AS capture_id")
+    reached, members = mains.withColumn("capture_id", F.col("record_id")), []
+    while not reached.isEmpty():
+        offers = join_by_key(links, reached.toDF("other", "capture_id"), ["other"], "inner")
+        reached = offers.groupBy("record_id").agg(F.min("capture_id").alias("capture_id"))
+        reached = stored(reached, "warc-members")
+        members.append(reached)
+        links = stored(join_by_key(links, reached, ["record_id"], "left_anti"), "warc-links")
+        if links.isEmpty():
+            return union_all(members)
+    strays = connected_components(links).select("node", "root")
+    roots = strays.selectExpr("root AS node", "root").distinct()
+    return union_all([*members, strays.union(roots).toDF("record_id", "capture_id")])
 
 
 def resolve_revisits(captures: DataFrame, *facts: Column) -> DataFrame:

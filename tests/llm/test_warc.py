@@ -127,6 +127,23 @@ def test_records_are_joined_whichever_way_they_point(spark, tmp_path):
     assert [row.part for row in crowded if row.response] == [0]
 
 
+def test_chains_of_links_are_followed_to_their_ends(spark, tmp_path):
+    chains = [
+        record("response", "r1", "m0"),
+        *(record("metadata", f"m{n}", f"m{n + 1}") for n in range(6)),
+        record("metadata", "m6", "r2"),
+        record("response", "r2"),
+        *(record("metadata", f"s{n}", f"s{n + 1}") for n in range(6)),
+    ]
+    (tmp_path / "a.warc").write_bytes(b"".join(chains))
+    captures = warc.assemble_captures(warc.read_records(spark, str(tmp_path)))
+    assert by_id(captures, "capture_id", "response.record_id", "metadata.record_id") == {
+        "r1": ("r1", ["m0", "m1", "m2", "m3"]),
+        "r2": ("r2", ["m4", "m5", "m6"]),
+        "s0": (None, [f"s{n}" for n in range(6)]),
+    }
+
+
 @pytest.mark.parametrize(
     "damaged", [
         b"<html>", record("response", "r")[:-6], gzip.compress(record("response", "r"))[:-9]
