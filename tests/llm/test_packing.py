@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from types import SimpleNamespace
@@ -16,6 +17,7 @@ from tokenizers import Tokenizer
 
 from formloom.llm import queries
 from formloom.llm.packing import Bm25Index, fill_windows, pack_documents
+from formloom.llm.retrieval import CorpusSearch
 from formloom.llm.terms import N_TERMS, postings
 from formloom.llm.vocabularies import WordMemo, kept_while_in_use, vocabulary_path
 from formloom.llm.word_tokens import WordTokenizer
@@ -117,6 +119,19 @@ def test_a_window_that_runs_out_of_hits_asks_again(spark, monkeypatch, held_toke
     assert len(found) > 10 and list(map(tuple, found.to_numpy())) == expected[: len(found)]
 
 
+def test_merging_the_hits_of_a_block_takes_less_memory_than_the_hits(spark, monkeypatch):
+    search = CorpusSearch(spark.range(40_000).selectExpr("id AS doc_id", "1000L AS n_tokens"))
+    parts = np.random.default_rng(0).integers(0, 1 << 40, (6, 1000, 171))
+    monkeypatch.setattr(search, "_search_parts", lambda *_: list(parts))
+    tracemalloc.start()
+    rankings = search.rankings(np.arange(500), np.full(500, 3096))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    best = sorted(parts[:, 0].ravel(), reverse=True)[:171]
+    assert list(rankings[0][0][:171]) == [39_999 - hit % 40_000 for hit in best]
+    assert peak < parts.nbytes
+
+
 @pytest.mark.parametrize("copied", [prose(20, 0), "", None])
 def test_a_third_of_the_corpus_in_copies_does_not_crowd_a_shard(spark, copied):
     rows = [(n, prose(20, n) if n % 3 else copied) for n in range(3000)]
