@@ -5,14 +5,17 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from formloom.functions.cells import evaluated_once, quoted, text_array
 from formloom.names import data_columns, id_columns
 from formloom.operators.changes import is_delete
-from formloom.operators.joins import join_by_key
+from formloom.operators.joins import join_by_key, join_strategy
 from formloom.operators.tables import melt, union_all
+from formloom.sources.scratch import materialize, scratch_path
 
+MAX_GATHERED_ROWS = 64
 _VERSION = ("valid_from", "change_id")
 
 
@@ -22,6 +25,9 @@ def answer_history(releases: Mapping[datetime, DataFrame], changes: DataFrame) -
     Every key has a version at the time of each release, empty if the release lacks it, and one for
     each change to it. Of versions at one instant, the greatest change id counts. Where a version
     repeats a row, the greatest text counts. `valid_to` is null while an answer still holds.
+
+    A row is shuffled once, with its filled cells only, and compared with the other rows of its key.
+    Keys with over `MAX_GATHERED_ROWS` rows are compared cell by cell, which gathers no group.
     """
     key = id_columns(changes.columns)
     asked = {name for export in releases.values() for name in data_columns(export.columns)}
@@ -30,6 +36,80 @@ def answer_history(releases: Mapping[datetime, DataFrame], changes: DataFrame) -
         export.withColumns({"valid_from": F.lit(time), "change_id": F.lit(None).cast("bigint")})
         for time, export in releases.items()
     ]
+    keys = union_all(rows.select(*key) for rows in [*sources, changes])
+    crowded = keys.groupBy(*key).count().where(F.col("count") > MAX_GATHERED_ROWS).drop("count")
+    crowded = materialize(crowded, scratch_path(changes.sparkSession, "crowded-keys"))
+    crowded = crowded.hint(join_strategy(crowded))
+    return union_all(
+        compare(
+            [join_by_key(rows, crowded, key, how) for rows in sources],
+            join_by_key(changes, crowded, key, how),
+            list(releases),
+            sorted(asked),
+        )
+        for compare, how in ((_history_by_key, "left_anti"), (_history_by_cell, "left_semi"))
+    )
+
+
+def answers_as_of(history: DataFrame, moment: datetime) -> DataFrame:
+    """The rows of a history that were valid at a moment."""
+    still_valid = F.col("valid_to").isNull() | (F.col("valid_to") > moment)
+    return history.where((F.col("valid_from") <= moment) & still_valid)
+
+
+def _history_by_key(
+    sources: list[DataFrame], changes: DataFrame, times: list[datetime], asked: list[str]
+) -> DataFrame:
+    """Gather each key's rows. A cell is its column's number in `asked`, followed by its answer."""
+    key, n_digits = id_columns(changes.columns), len(str(len(asked)))
+
+    def packed(rows: DataFrame, has_answers: Column) -> DataFrame:
+        present = set(rows.columns)
+        numbered = ", ".join(
+            f"if(string({quoted(name)}) <> '', '{number:0{n_digits}}' || {quoted(name)}, '')"
+            for number, name in enumerate(asked)
+            if name in present
+        )
+        cells = F.array_remove(F.expr(f"array({numbered})").cast("array<string>"), "")
+        cells = F.when(has_answers, cells).otherwise(text_array([]))
+        return rows.select(*key, F.struct(*_VERSION, cells.alias("cells")).alias("row"))
+
+    rows = union_all([*(packed(x, F.lit(True)) for x in sources), packed(changes, ~is_delete())])
+    versions = f"""
+        transform(
+            transform(
+                transform(times, t -> filter(rows, r -> r.valid_from <=> t)),
+                rivals -> sort_array(flatten(
+                    filter(rivals, r -> r.change_id <=> array_max(rivals.change_id)).cells))),
+            cells -> filter(cells, (cell, i) -> i + 1 = size(cells)
+                OR NOT startswith(get(cells, i + 1), left(cell, {n_digits}))))"""
+    opened = "if(n = 0, cells, array_except(cells, get(versions, n - 1)))"
+    end = "get(filter(times, (t, i) -> i > n AND NOT array_contains(versions[i], cell)), 0)"
+    return (
+        rows.groupBy(*key)
+        .agg(F.collect_list("row").alias("rows"))
+        .withColumn("times", F.sort_array(F.array_union("rows.valid_from", F.lit(times))))
+        .select(*key, "times", evaluated_once(F.expr(versions)).alias("versions"))
+        .select("*", F.posexplode_outer("versions").alias("n", "cells"))
+        .selectExpr(
+            *key,
+            "times[n] AS valid_from",
+            f"inline(transform({opened}, cell -> struct(cell, {end}))) AS (cell, valid_to)",
+        )
+        .select(
+            *key,
+            text_array(asked)[F.substring("cell", 1, n_digits).cast("int")].alias("column_name"),
+            F.substr("cell", F.lit(n_digits + 1)).alias("answer"),
+            "valid_from",
+            "valid_to",
+        )
+    )
+
+
+def _history_by_cell(
+    sources: list[DataFrame], changes: DataFrame, times: list[datetime], asked: list[str]
+) -> DataFrame:
+    key = id_columns(changes.columns)
     cells = union_all(
         melt(rows, [*key, *_VERSION], [c for c in rows.columns if c in asked], "column_name")
         for rows in [*sources, changes.where(~is_delete())]
@@ -37,8 +117,8 @@ def answer_history(releases: Mapping[datetime, DataFrame], changes: DataFrame) -
 
     # Most keys never change between releases, so only changed keys need a list of their versions.
     start = F.col("valid_from")
-    next_release = F.array_min(F.array(*(F.when(start < time, F.lit(time)) for time in releases)))
-    versions = _changed_versions(changes, list(releases), key)
+    next_release = F.array_min(F.array(*(F.when(start < time, F.lit(time)) for time in times)))
+    versions = _changed_versions(changes, times, key)
     periods = (
         join_by_key(cells, versions, [*key, "valid_from"])
         .where("change_id <=> winner")
@@ -48,12 +128,6 @@ def answer_history(releases: Mapping[datetime, DataFrame], changes: DataFrame) -
     return _merge_runs(periods, [*key, "column_name"])
 
 
-def answers_as_of(history: DataFrame, moment: datetime) -> DataFrame:
-    """The rows of a history that were valid at a moment."""
-    still_valid = F.col("valid_to").isNull() | (F.col("valid_to") > moment)
-    return history.where((F.col("valid_from") <= moment) & still_valid)
-
-
 def _changed_versions(changes: DataFrame, times: list[datetime], key: list[str]) -> DataFrame:
     """For each changed key and instant: the `winner` among its changes, and the next instant."""
     releases = changes.select(*key, F.explode(F.lit(times)), F.lit(None))

@@ -15,7 +15,7 @@ from formloom.names import RECORD
 from formloom.operators.history import answer_history, answers_as_of
 from formloom.operators.visits import retention
 from formloom.queries import models
-from tests.support import assert_rows, export_of, row, study_of
+from tests.support import assert_rows, bag, export_of, row, shuffled_rows, study_of
 
 
 def second(number: int) -> datetime:
@@ -70,6 +70,39 @@ def test_a_history_has_a_row_per_unbroken_run_of_an_answer(spark):
     assert_rows(answers_as_of(history, second(20)), [("a", "1"), ("c", "5")], RECORD, "answer")
 
 
+def test_a_history_shuffles_rows_and_not_their_cells(spark):
+    export = spark.range(100).selectExpr(
+        "string(id) AS record_id", *(f"string(id + {n}) AS q{n}" for n in range(30))
+    )
+    changes = export.where("record_id = '0'").selectExpr(
+        "*", "1L AS change_id", "timestamp_seconds(30) AS saved_at", "'delete' AS change_kind"
+    )
+    history = answer_history({second(10): export, second(20): export}, changes)
+    assert len(history.collect()) == 3000 and shuffled_rows(history) <= 201
+
+
+def test_keys_with_many_rows_get_the_same_history_as_others(spark, monkeypatch):
+    draw = random.Random(0)
+
+    def any_row(**fixed) -> dict:
+        cells = {name: draw.choice([None, "", "0", "0", "01", "é"]) for name in "xyz"}
+        return row(str(draw.randrange(20)), instance=draw.choice([None, ""]), **cells, **fixed)
+
+    def any_change(number: int) -> dict:
+        kind, time = draw.choice(["delete", "upsert", "upsert"]), draw.randrange(5, 35, 5)
+        return any_row(change_id=str(number), saved_at=str(time), change_kind=kind)
+
+    releases = {second(t): export_of(spark, [any_row() for _ in range(50)]) for t in (10, 20)}
+    changes = export_of(spark, list(map(any_change, range(120)))).withColumns({
+        "change_id": F.col("change_id").cast("bigint"),
+        "saved_at": F.timestamp_seconds(F.col("saved_at").cast("bigint")),
+    })
+    gathered = bag(answer_history(releases, changes))
+    for limit in (0, 5):
+        monkeypatch.setattr("formloom.operators.history.MAX_GATHERED_ROWS", limit)
+        assert bag(answer_history(releases, changes)) == gathered
+
+
 def test_pairs_are_as_many_and_as_close_as_possible():
     draw = random.Random(0)
     for _ in range(300):
