@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from formloom.functions.cells import quoted, text_array
 from formloom.functions.delimited import BYTE_ORDER_MARK, split_cells
+from formloom.session import keep_code_compilable
 from formloom.sources.records import read_records
 from formloom.sources.storage import Storage
 
@@ -107,5 +108,6 @@ def _data_rows(
 
 
 def _as_columns(rows: DataFrame, header: list[str]) -> DataFrame:
+    keep_code_compilable(rows.sparkSession)
     cell = "if(get(cells, {0}) <> '', get(cells, {0}), NULL) AS {1}".format
     return rows.selectExpr(*(cell(place, quoted(name)) for place, name in enumerate(header)))

@@ -149,3 +149,13 @@ def test_file_texts_are_parsed_in_chunks_without_losing_the_row_order(spark, mon
         (row_no, HEADER, [cell or "" for cell in cells], len(cells) == 3)
         for row_no, cells in enumerate(rows, 1)
     ]
+
+
+def test_reading_keeps_generated_methods_short_unless_the_session_says_otherwise(spark, tmp_path):
+    setting = "spark.sql.codegen.hugeMethodLimit"
+    path = write(tmp_path / "export.tsv", as_text([("a", None, "c")]))
+    fresh, configured = spark.newSession(), spark.newSession()
+    configured.conf.set(setting, "20000")
+    for session, limit in ((fresh, "8000"), (configured, "20000")):
+        assert_rows(read_delimited(session, path, "\t"), [("a", None, "c")])
+        assert session.conf.get(setting) == limit
