@@ -9,7 +9,7 @@ from formloom.jobs.build import choose_core_forms, write_build
 from formloom.names import FORM, ID_COLUMNS, form_key, id_columns
 from formloom.operators.changes import apply_changes, is_delete, latest_changes
 from formloom.operators.forms import answer_columns, stack_answers, stack_form_tables
-from formloom.operators.joins import join_by_key, join_strategy
+from formloom.operators.joins import Sieve, join_by_key, join_strategy, key_hash
 from formloom.operators.quarantine import rows_in_dispute, settle_suspects
 from formloom.operators.tables import local_table, select_columns, union_all
 from formloom.plans.cohorts import Cohort, resolve_cohort
@@ -32,8 +32,9 @@ def refresh_snapshot(
     """Write the full build of `dt` that follows from the full build `earlier` and `changes`.
 
     Its forms, core and quarantine equal those of a build of the merged export with a quarantine.
-    Only rejected rows and those whose key a change names are judged again. Raises `ValueError` if
-    `earlier` is no full build, or if the dictionary now gives other forms or columns.
+    Only rejected rows and those that a sieve of the changed keys catches are shuffled and judged
+    again. Raises `ValueError` if `earlier` is no full build, or if the dictionary now gives other
+    forms or columns.
     """
     spark, cohort = changes.sparkSession, resolve_cohort(cohort)
     forms = plan_forms(read_fields(dictionary), changes.columns, cohort)
@@ -47,11 +48,10 @@ def refresh_snapshot(
         latest = materialize(latest_changes(changes), f"{scratch}/latest")
         changed = latest.select(*ids)
         changed = changed.hint(join_strategy(changed))
-        named = changed.select(*key)
-        untouched = {
-            n: join_by_key(rows, named, key, "left_anti") for n, rows in earlier.forms.items()
-        }
-        rivals = join_by_key(stack_form_tables(earlier.forms), named, key, "left_semi")
+        # A row that is caught by chance is alone with its key, and so returns to its form.
+        sieve = Sieve(latest.select(key_hash(key)), key, f"{scratch}/sieve")
+        untouched = {name: sieve.divide(rows)[1] for name, rows in earlier.forms.items()}
+        rivals = stack_form_tables({n: sieve.divide(rows)[0] for n, rows in earlier.forms.items()})
         if (quarantine := earlier.quarantine) is not None:
             rivals = rivals.unionByName(rows_in_dispute(quarantine))
         suspects = join_by_key(rivals, changed, ids, "left_anti").unionByName(

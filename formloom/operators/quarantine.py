@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formloom.functions.cells import text_array
 from formloom.names import FORM, RECORD, form_key, id_columns
 from formloom.operators.forms import form_table, stack_answers, stack_form_tables, unstack_form
 from formloom.operators.joins import join_by_key
@@ -41,12 +42,19 @@ def settle_suspects(
 ) -> tuple[dict[str, DataFrame], DataFrame]:
     """Add to form tables the stacked `suspects` that are alone with their key; reject the rest."""
     key = [FORM, *form_key(suspects.columns)]
-    rows = materialize(suspects.distinct(), f"{scratch}/suspects")
+    rows = materialize(suspects.drop("names").distinct(), f"{scratch}/suspects")
     disputed = rows.groupBy(*key).count().where("count > 1")
-    rows = materialize(join_by_key(rows, disputed, key), f"{scratch}/settled")
+    # In this order, each form's scan skips the pages of the others.
+    rows = join_by_key(rows, disputed, key).sortWithinPartitions(FORM)
+    rows = materialize(rows, f"{scratch}/settled")
     agreed = rows.where("count IS NULL")
     tables = {form.name: sound[form.name].unionByName(unstack_form(agreed, form)) for form in forms}
-    return tables, _with_reason(rows.where("count > 1"), REPEATED_KEY)
+    names = F.map_from_arrays(
+        text_array(form.name for form in forms),
+        F.array(*(text_array(sorted(form.columns)) for form in forms)),
+    )
+    rejected = rows.where("count > 1").withColumn("names", names[F.col(FORM)])
+    return tables, _with_reason(rejected, REPEATED_KEY)
 
 
 def rows_in_dispute(quarantine: DataFrame) -> DataFrame:
@@ -63,7 +71,8 @@ def rows_of_repeated_records(core_tables: Mapping[str, DataFrame]) -> DataFrame:
     """The rows that stay in their form but miss the core, because of a `REPEATED_RECORD` there."""
     rows = stack_form_tables(core_tables)
     repeated = rows.groupBy(FORM, RECORD).count().where("count > 1").drop("count")
-    return _with_reason(join_by_key(rows, repeated, [FORM, RECORD], "inner"), REPEATED_RECORD)
+    # An inner join would leave Spark free to broadcast all the rows instead of the few records.
+    return _with_reason(join_by_key(rows, repeated, [FORM, RECORD], "left_semi"), REPEATED_RECORD)
 
 
 def _with_reason(stacked: DataFrame, reason: str) -> DataFrame:
