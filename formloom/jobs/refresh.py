@@ -15,7 +15,7 @@ from formloom.operators.tables import local_table, select_columns, union_all
 from formloom.plans.cohorts import Cohort, resolve_cohort
 from formloom.plans.dictionary import read_fields
 from formloom.plans.forms import plan_forms
-from formloom.sources.scratch import materialize, scratch_folder
+from formloom.sources.scratch import materialize, scratch_folder, scratch_path
 from formloom.sources.snapshots import Snapshot
 from formloom.sources.writing import draft_snapshot, write_snapshot
 
@@ -97,9 +97,11 @@ def refresh_report(earlier: Snapshot, later: Snapshot, changes: DataFrame) -> Da
         F.count_if(~is_after).alias("n_before"), F.count_if(is_after).alias("n_after")
     )
     named = select_columns(changes, ID_COLUMNS)
+    path = scratch_path(changes.sparkSession, "changed-keys")
+    caught, _ = Sieve(named.select(key_hash(ID_COLUMNS)), ID_COLUMNS, path).divide(rows)
     named = named.distinct().hint(join_strategy(named))
     turnover = (
-        join_by_key(rows, named, ID_COLUMNS, "left_semi")
+        join_by_key(caught, named, ID_COLUMNS, "left_semi")
         .groupBy(FORM, *ID_COLUMNS)
         .agg(F.bool_and(is_after).alias("added"), F.bool_and(~is_after).alias("removed"))
         .groupBy(FORM)

@@ -57,6 +57,15 @@ def test_a_refresh_shuffles_no_form(spark, release, changes, tmp_path, monkeypat
     assert len(plans) == 2 and not any("hashpartitioning" in plan for plan in plans)
 
 
+def test_a_refresh_report_shuffles_the_changed_keys_only(release, changes, tmp_path):
+    out_dir = f"{tmp_path}/out"
+    old = build.write_forms(release, "adult", "20250101", out_dir)
+    new = refresh.refresh_forms(old, changes, release.dictionary, "adult", "20250201", out_dir)
+    report = refresh.refresh_report(old, new, changes)
+    support.assert_rows(report, [(form, 1001, 1000, 0, 1) for form in ("person", "symptoms")])
+    assert support.shuffled_rows(report) < 100
+
+
 def test_repeated_records_are_found_without_broadcasting_the_core_forms(release):
     rejected = quarantine.rows_of_repeated_records({"person": release.export})
     assert "BuildLeft" not in support.plan_of(rejected)
