@@ -37,8 +37,9 @@ def latest_results(visits: DataFrame, results: DataFrame, max_age_days: int) ->
         & (period("visit_date") == F.col("_period"))
         & F.col("visit_date").between(F.col("result_date"), F.col("_until"))
     )
+    # Judged by their compressed files, the results of a sparse export look fit to broadcast.
     return (
-        visits.join(current, is_current, "left")
+        visits.join(current.hint("merge"), is_current, "left")
         .drop("_record", "_until", "_period")
         .withColumn("days_before", F.datediff("visit_date", "result_date"))
     )

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from formloom.operators.joins import join_by_key, pick_by_key
-from formloom.queries import cleaning, core, deliveries, forms, lake, quality
+from formloom.queries import cleaning, core, deliveries, followup, forms, lake, quality
 from formloom.sources.scratch import scratch_folder, scratch_root
 from tests.support import plan_of
 
@@ -84,6 +84,11 @@ def test_the_core_takes_two_shuffles_for_all_its_forms(spark, rough_tables):
     assert len(re.findall(r"\bExchange", plan_of(core.labelled_core(spark, rough_tables)))) == 2
 
 
+def test_lab_results_are_not_broadcast_however_small_their_files_are(spark, rough_tables):
+    latest = followup.latest_lab_at_visit(spark, rough_tables)
+    assert latest.collect() and "Broadcast" not in plan_of(latest)
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark):
     with scratch_folder(spark, "test") as folder:
         assert folder.startswith(spark.conf.get("spark.checkpoint.dir"))
