@@ -6,9 +6,11 @@ import pytest
 
 from formloom import Release
 from formloom.jobs import build, refresh
-from formloom.operators import quarantine
+from formloom.operators import keys, quarantine
 from tests import support
 
+KEY = ["record_id", "redcap_event_name"]
+
 
 @pytest.fixture
 def release(spark, tmp_path) -> Release:
@@ -71,3 +73,16 @@ def test_repeated_records_are_found_without_broadcasting_the_core_forms(release)
     assert "BuildLeft" not in support.plan_of(rejected)
     support.assert_rows(rejected, [("0", "0"), ("0", "1000")], "record_id", "answers.age")
     assert "LeftSemi" in support.plan_of(rejected)
+
+
+def test_repeats_are_found_with_one_shuffled_row_for_many_forms(spark):
+    fields = [f"q{number}" for number in range(70)]
+    rows = [support.row(str(n), **dict.fromkeys(fields, "1")) for n in range(20)]
+    rows += [support.row("apart", q0="1"), support.row("apart", q32="1", q48="1")]
+    rows += [support.row(name, **{name: "1"}) for name in ("q0", "q47", "q69") * 2]
+    dictionary = support.dictionary_of(spark, **{f"form_{name}": name for name in fields})
+    release = Release(support.export_of(spark, rows), dictionary)
+    found = keys.repeated_hashes(release.export, release.plan_forms("adult"), KEY)
+    expected = release.export.where("record_id LIKE 'q%'").select(keys.key_hash(KEY)).distinct()
+    assert support.bag(found) == support.bag(expected)
+    assert support.shuffled_rows(found) <= 2 * len(rows)
