@@ -167,6 +167,35 @@ def test_merging_the_hits_of_a_block_takes_less_memory_than_the_hits(spark, monk
     assert peak < parts.nbytes
 
 
+def test_searching_the_last_documents_takes_less_memory_than_the_hits_of_a_block(spark):
+    index, weights = random_index(3000, 3)
+    search = CorpusSearch(spark.createDataFrame(pa.table(index)))
+    tracemalloc.start()
+    rankings = search.rankings(np.arange(2048), np.full(2048, 50))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    expected = np.argsort(-((weights[:2048] > 0) @ weights.T), kind="stable")[:, :1024]
+    assert (np.array([best for _, best in rankings]) == expected).all()
+    assert peak < 2 * 2048 * 1024 * 8
+
+
+def test_the_last_windows_are_closed_without_collecting_texts(spark, monkeypatch):
+    corpus = {n: prose(30, n) for n in range(50)}
+    table, collected = documents(spark, corpus.items()), set()
+    to_arrow = type(table).toArrow
+
+    def collect(rows):
+        collected.update(rows.columns)
+        return to_arrow(rows)
+
+    monkeypatch.setattr(type(table), "toArrow", collect)
+    pieces = pack_documents(table, queries.WORD_VOCABULARY, 2, 997, 5000).toPandas()
+    expected = {doc_id: len(ids) for doc_id, ids in token_ids(corpus).items()}
+    assert assert_tiled(pieces, "doc_id", "start") == expected
+    assert min(assert_tiled(pieces, "sequence_id", "offset").values()) < 997
+    assert "text" not in collected
+
+
 @pytest.mark.parametrize("copied", [prose(20, 0), "", None])
 def test_a_third_of_the_corpus_in_copies_does_not_crowd_a_shard(spark, copied):
     rows = [(n, prose(20, n) if n % 3 else copied) for n in range(3000)]
