@@ -86,3 +86,25 @@ def test_repeats_are_found_with_one_shuffled_row_for_many_forms(spark):
     expected = release.export.where("record_id LIKE 'q%'").select(keys.key_hash(KEY)).distinct()
     assert support.bag(found) == support.bag(expected)
     assert support.shuffled_rows(found) <= 2 * len(rows)
+
+
+def test_rows_that_no_form_holds_are_not_shuffled_in_search_of_repeats(release):
+    export = release.export.selectExpr(*KEY, "if(record_id = '0', age, '') AS age", "'' AS cough")
+    found = keys.repeated_hashes(export, release.plan_forms("adult"), KEY)
+    assert len(found.collect()) == 1
+    assert support.shuffled_rows(found) <= 2
+
+
+@pytest.mark.parametrize("n_repeated", [4, 200], ids=["sieve with room", "full sieve"])
+def test_whole_rows_are_stored_only_if_the_sieve_is_full(
+    release, tmp_path, monkeypatch, n_repeated
+):
+    monkeypatch.setattr("formloom.operators.joins._SIEVE_WORDS", 1)
+    export = release.export.union(release.export.where(f"int(record_id) < {n_repeated}"))
+    scratch = tmp_path / "scratch"
+    forms = release.plan_forms("adult")
+    tables, rejected = quarantine.set_conflicts_aside(export, forms, str(scratch))
+    support.assert_rows(tables["person"], [(str(n),) for n in range(1, 1000)], "age")
+    support.assert_rows(tables["symptoms"], [(str(n),) for n in range(1000)], "record_id")
+    support.assert_rows(rejected, [("0", "0"), ("0", "1000")], "record_id", "answers.age")
+    assert any(scratch.rglob("caught")) == (n_repeated == 200)
