@@ -119,6 +119,26 @@ def test_a_window_that_runs_out_of_hits_asks_again(spark, monkeypatch, held_toke
     assert len(found) > 10 and list(map(tuple, found.to_numpy())) == expected[: len(found)]
 
 
+def test_a_nearly_full_window_asks_again_among_short_documents_only(spark, monkeypatch):
+    monkeypatch.setattr("formloom.llm.retrieval.HITS_PER_SEARCH", 2)
+    monkeypatch.setattr("formloom.llm.packing._MAX_SEEDS", 1)
+    score, scored = retrieval._Queries.scores, Counter()
+
+    def count(seeds, tile):
+        scored.update(tile["doc_id"].to_pylist())
+        return score(seeds, tile)
+
+    monkeypatch.setattr(retrieval._Queries, "scores", count)
+    texts = ["a b c " * 300, *["a x " * 5] * 8, "a y " * 505, "a b c " * 3 + "b " * 1001]
+    table = documents(spark, enumerate(texts))
+    pieces = pack_documents(table, queries.WORD_VOCABULARY, 2, 1000).toPandas()
+
+    first = pieces[pieces["sequence_id"] == 0].sort_values("offset")
+    assert list(first["doc_id"]) == [*range(9), 10] and list(first["length"]) == [901] + [11] * 9
+    # Document 9 is scored once for the first window, and once when it seeds one itself.
+    assert (scored[8], scored[9], scored[10]) == (4, 2, 1)
+
+
 def random_index(n_docs: int, max_weight: float) -> tuple[pa.RecordBatch, np.ndarray]:
     """An index of 600 terms in which each document has a copy, and its weights as a matrix."""
     draw = np.random.default_rng(0)
@@ -146,6 +166,35 @@ def test_hits_are_exact_however_great_the_scores(max_weight):
     assert (np.sort(found) == np.sort(np.vstack([fitting, hits]))[:, -21:]).all()
 
 
+def test_seeds_that_ask_only_for_what_fits_get_the_same_hits():
+    index, weights = random_index(1500, 3)
+    index = index.set_column(1, "n_tokens", pa.array(index["n_tokens"].to_numpy() * 7))
+    docs, seeds, only_fitting = np.arange(1500), weights[:300] > 0, np.arange(300) % 3 > 0
+    block = (seeds.nonzero()[1], seeds.sum(axis=1)), np.arange(300) * 37 % 600, docs % 7 > 0
+    both = retrieval._best_hits([index], docs, 21, *block)
+    found = retrieval._best_hits([index], docs, 21, *block, only_fitting)
+    assert (np.sort(found) == np.sort(np.vstack([both[:300], both[300:][~only_fitting]]))).all()
+
+
+def test_four_search_tasks_share_five_index_files_evenly(spark, configure, monkeypatch):
+    configure({"spark.sql.files.maxPartitionBytes": "16m"})
+    shares, settings = [], spark.conf.getAll
+
+    def measure(index):
+        search = CorpusSearch(index)
+        tasks = search._index.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        shares.extend(task["count"] for task in tasks.collect())
+        search.unused[:] = False
+        return search
+
+    monkeypatch.setattr("formloom.llm.packing.CorpusSearch", measure)
+    text = "array_join(transform(sequence(0, 300), n -> pmod(hash(id, n), 5000)), ' ')"
+    table = spark.range(0, 36_000, 1, 5).selectExpr("id AS doc_id", f"{text} AS text")
+    pack_documents(table, queries.WORD_VOCABULARY, 2)
+    assert sum(shares) == 36_000 and max(shares) < 1.2 * 36_000 / 4
+    assert spark.conf.getAll == settings
+
+
 def test_the_tasks_of_a_search_get_like_shares_of_the_index(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "6m"})
     rows = spark.range(0, 350_000, 1, 1).selectExpr("unhex(sha2(string(id), 512)) AS terms")
