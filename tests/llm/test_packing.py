@@ -176,6 +176,19 @@ def test_seeds_that_ask_only_for_what_fits_get_the_same_hits():
     assert (np.sort(found) == np.sort(np.vstack([both[:300], both[300:][~only_fitting]]))).all()
 
 
+def test_the_index_numbers_its_terms_from_the_commonest_on(spark, monkeypatch):
+    terms = {}
+
+    def read(index):
+        terms.update({x.doc_id: np.frombuffer(x.terms, "<i4").tolist() for x in index.collect()})
+        return CorpusSearch(index)
+
+    monkeypatch.setattr("formloom.llm.packing.CorpusSearch", read)
+    texts = ["fox red the", "red the", "the"]
+    pack_documents(documents(spark, enumerate(texts)), queries.WORD_VOCABULARY, 2)
+    assert terms == {0: [0, 1, 2], 1: [0, 1], 2: [0]}
+
+
 def test_four_search_tasks_share_five_index_files_evenly(spark, configure, monkeypatch):
     configure({"spark.sql.files.maxPartitionBytes": "16m"})
     shares, settings = [], spark.conf.getAll
